@@ -38,6 +38,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     keys = list(keys)
+    right = right.dropna(subset=keys)
     grids = _hot_key_grids(left, right, keys)
     if grids is None:
         return left.join(right, keys, how)

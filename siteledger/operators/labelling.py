@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from siteledger.functions.evaluation import computed_once
 from siteledger.functions.patterns import any_of, escaped, first_term, with_flags
 from siteledger.functions.text import fold_case, substrings
 from siteledger.operators.joins import lookup
@@ -51,8 +52,7 @@ class Catalog:
         if canonical and self._listed:
             spellings = {row.folded: row.term for row in reversed(self._listed)}
             label = F.map_from_arrays(F.lit(list(spellings)), F.lit(list(spellings.values())))[fold_case(label)]
-        # A generator keeps a later filter on the label from running the search a second time.
-        return rows.withColumn(into, F.explode(F.array(label)))
+        return rows.withColumn(into, computed_once(label))
 
     def labelled(self, rows: DataFrame, text: str, *, canonical: bool = True) -> DataFrame:
         """Only the rows that have a label, with that label as ``equipment``."""

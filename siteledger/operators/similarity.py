@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siteledger.functions.evaluation import computed_once
 from siteledger.functions.text import substrings
 from siteledger.operators.joins import fan_out_join, lookup
 from siteledger.operators.rows import stack
@@ -50,9 +51,7 @@ def similar_names(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     )
     candidates = lookup(candidates, grams(left_name, "left"), [left_name], "inner")
     candidates = lookup(candidates, grams(right_name, "right"), [right_name], "inner")
-    shared = F.size(F.array_intersect("left_grams", "right_grams"))
-    # A generator keeps the filter below from intersecting the sets again.
-    compared = candidates.withColumn("shared", F.explode(F.array(shared)))
+    compared = candidates.withColumn("shared", computed_once(F.size(F.array_intersect("left_grams", "right_grams"))))
     similarity = F.col("shared") / (F.size("left_grams") + F.size("right_grams") - F.col("shared"))
     return compared.select(left_name, right_name, similarity.alias("similarity")).where(F.col("similarity") >= threshold)
 

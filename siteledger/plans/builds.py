@@ -74,13 +74,15 @@ def _share_of(model: Column) -> Column:
 def _cluster(builds: DataFrame, profiles: int, seed: int) -> DataFrame:
     """Add a ``profile`` to the distinct share vectors, each weighted by its ``count`` of sites."""
     size = builds.count()
-    if not size:
+    if min(size, profiles) < 2:
         return builds.withColumn("profile", F.lit(0))
     # The first centres are drawn partition by partition, so a layout that depends on the data alone repeats them.
     laid_out = builds.repartition(math.ceil(size / rows_per_task(builds.sparkSession)), "shares").sortWithinPartitions("shares")
     points = materialize(laid_out.withColumn("features", array_to_vector("shares")))
-    model = KMeans(k=profiles, seed=seed, maxIter=100, tol=1e-6, weightCol="count", predictionCol="profile").fit(points)
-    return model.transform(points).drop("features")
+    # Spark's k-means fails unless it finds k different first centres, so it gets a seeding step for each.
+    k = min(size, profiles)
+    means = KMeans(k=k, initSteps=k, seed=seed, maxIter=100, tol=1e-6, weightCol="count", predictionCol="profile")
+    return means.fit(points).transform(points).drop("features")
 
 
 def _profile_means(builds: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteledger.functions.evaluation import computed_once
 from siteledger.functions.payloads import body_items, body_status, last_value, parse_body, value_or
 
 # The keys of an item that its data may override, and the keys that only its data has.
@@ -33,10 +34,9 @@ def read_request_files(spark: SparkSession, folder: str) -> DataFrame:
 def check_requests(requests: DataFrame) -> DataFrame:
     """Add each request's ``status`` and, if that is ``ok``, its ``items``. Works on streams too."""
     body, parsed = F.col("body"), F.col("parsed")
-    # Generators keep the optimizer from copying the parse into every filter and column that uses it.
     return (
-        requests.withColumn("parsed", F.explode(F.array(parse_body(body))))
-        .withColumn("status", F.explode(F.array(body_status(body, parsed))))
+        requests.withColumn("parsed", computed_once(parse_body(body)))
+        .withColumn("status", computed_once(body_status(body, parsed)))
         .withColumn("items", F.when(F.col("status") == "ok", body_items(parsed)))
         .drop("parsed")
     )

@@ -97,7 +97,7 @@ def _string(item: Element) -> str:
 
 def _number(stored: str) -> str:
     """A whole number with all its digits and no point; any other in its shortest plain form."""
-    if stored.isdigit():
+    if stored.removeprefix("-").isdigit():
         return str(int(stored))
     shortest = Decimal(repr(float(stored)))
     return str(int(shortest)) if shortest == shortest.to_integral_value() else format(shortest, "f")
