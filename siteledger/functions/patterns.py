@@ -38,6 +38,14 @@ def escaped(term: Column | str) -> Column:
     return F.regexp_replace(term, r"[\\.\[\]{}()*+?^$|]", r"\\$0")
 
 
+def required_text(pattern: Column | str) -> Column:
+    """Plain text that every match of the pattern contains, which is empty if none is evident.
+
+    It is the run of ordinary characters that opens a pattern without alternatives, less a last one that is optional.
+    """
+    return F.regexp_extract(pattern, r"(?s)^(?!.*\|)\^?([^\\.\[\]{}()*+?^$]+)(?![*?{]|\\Q)", 1)
+
+
 def any_of(terms: Sequence[str]) -> str:
     """A pattern for the leftmost of some non-empty literal terms; at one position the earlier term wins."""
     if not terms:

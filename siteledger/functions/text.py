@@ -22,8 +22,8 @@ def normal_name(name: Column | str) -> Column:
 
 def fold_case(text: Column | str) -> Column:
     """One spelling for all the texts that a pattern blind to case treats as equal."""
-    # The dotted capital I is the one letter whose lower case gains a second character.
-    return F.upper(F.lower(F.replace(text, F.lit("İ"), F.lit("i"))))
+    # Signs such as ohm and kelvin meet their letters only in lower case, where a dotted capital I gains a loose dot.
+    return F.upper(F.replace(F.lower(text), F.lit("i\u0307"), F.lit("i")))
 
 
 def fold_lookalikes(text: Column | str) -> Column:

@@ -2,66 +2,87 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteledger import filesystem
 from siteledger.operators.labelling import Catalog
+from siteledger.operators.lists import list_table
 from siteledger.operators.snapshots import dates
 from siteledger.plans.census import book_census, compare_census, field_census
-from siteledger.sinks.tables import Ledger, StoredTable
+from siteledger.sinks.tables import StoredTable
 from siteledger.vocabulary import HOME_REGION
 
 
+class DatedCensus:
+    """A census table with one partition per date, and a flag for each date that is completely written."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, date_column: str):
+        self.spark, self.date_column = spark, date_column
+        self.table = StoredTable(spark, path, f"{columns}, {date_column} date", (date_column,), never_null="qty")
+
+    def replace(self, census: DataFrame, days: Sequence[date]) -> None:
+        """Make the rows that ``census`` has for these days, if any, the only ones stored for them."""
+        if not days:
+            return
+        self._set_complete(days, False)
+        scope = list_table(self.spark, self.date_column, list(map(str, days)), "date")
+        self.table.replace_partitions(census.where(F.col(self.date_column).isin(list(days))), also=scope)
+        self._set_complete(days, True)
+
+    def is_complete(self, day: date) -> bool:
+        """Whether the day's census was written to the end."""
+        return filesystem.flag_is_raised(self.spark, self._flag(day))
+
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The censuses of some days, each of which must be complete, or all that is stored."""
+        if days is None:
+            return self.table.read()
+        if missing := [str(day) for day in days if not self.is_complete(day)]:
+            raise LookupError(f"{self.table.path} has no complete census of {', '.join(missing)}")
+        return self.table.read().where(F.col(self.date_column).isin(list(days)))
+
+    def _set_complete(self, days: Sequence[date], complete: bool) -> None:
+        for day in days:
+            filesystem.set_flag(self.spark, self._flag(day), complete)
+
+    def _flag(self, day: date) -> str:
+        return f"{self.table.path}.complete/{day}"
+
+
 class CensusStore:
     """The book and field censuses of one region, in an output folder."""
 
     def __init__(self, spark: SparkSession, output: str, region: str = HOME_REGION):
         self.region = region
-        self.book = StoredTable(
-            spark,
-            f"{output}/book_census",
-            "site string, equipment string, qty bigint, snapshot_date date",
-            partition_by=("snapshot_date",),
-            key=("snapshot_date",),
-            never_null="qty",
+        self.book = DatedCensus(
+            spark, f"{output}/book_census", "site string, equipment string, qty bigint", "snapshot_date"
         )
-        self.field = StoredTable(
+        self.field = DatedCensus(
             spark,
             f"{output}/field_census",
-            "site string, unit_type string, qty bigint, equipment string, snapshot_week date",
-            partition_by=("snapshot_week",),
-            key=("snapshot_week",),
-            never_null="qty",
+            "site string, unit_type string, qty bigint, equipment string",
+            "snapshot_week",
         )
-        self.complete_dates = Ledger(spark, f"{output}/book_census_dates", "snapshot_date date")
 
-    def store_book(self, register: DataFrame, catalog: Catalog) -> None:
-        """Replace the book census of each date in ``register`` and leave the other dates."""
-        self.book.upsert(book_census(register, catalog, self.region), keys=register)
-        self.complete_dates.mark_done(register)
+    def store_book(self, registers: DataFrame, catalog: Catalog, days: Sequence[date]) -> None:
+        """Replace the book census of these snapshot dates and leave the others."""
+        self.book.replace(book_census(registers, catalog, self.region), days)
 
-    def store_field(self, radio_hw: DataFrame, catalog: Catalog) -> None:
-        """Replace the field census of each week in ``radio_hw`` and leave the other weeks."""
-        self.field.upsert(field_census(radio_hw, catalog, self.region), keys=radio_hw)
+    def store_field(self, radio_hw: DataFrame, catalog: Catalog, weeks: Sequence[date]) -> None:
+        """Replace the field census of these weeks and leave the others."""
+        self.field.replace(field_census(radio_hw, catalog, self.region), weeks)
 
-    def backfill_book(self, registers: DataFrame, catalog: Catalog) -> list[date]:
+    def backfill_book(self, registers: DataFrame, catalog: Catalog, before: date | None = None) -> list[date]:
         """Store, in one pass, the book census of every date that has no complete one, and return those dates."""
-        self.book.recover()
-        missing = dates(self.complete_dates.pending(registers.select("snapshot_date").distinct()), "snapshot_date")
-        if missing:
-            self.store_book(registers.where(F.col("snapshot_date").isin(missing)), catalog)
+        days = [day for day in dates(registers, "snapshot_date") if before is None or day < before]
+        missing = [day for day in days if not self.book.is_complete(day)]
+        self.store_book(registers, catalog, missing)
         return missing
 
-    def book_of(self, day: date | None) -> DataFrame:
-        """The stored book census of one date."""
-        return self.book.read().where(F.col("snapshot_date") == F.lit(day))
-
-    def field_of(self, week: date | None) -> DataFrame:
-        """The stored field census of one week."""
-        return self.field.read().where(F.col("snapshot_week") == F.lit(week))
-
-    def compare(self, day: date | None, week: date | None) -> DataFrame:
+    def compare(self, day: date, week: date) -> DataFrame:
         """Any stored book census and any stored field census, side by side."""
-        return compare_census(self.field_of(week), self.book_of(day))
+        return compare_census(self.field.read([week]), self.book.read([day]))

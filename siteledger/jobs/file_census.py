@@ -2,69 +2,87 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from siteledger.functions.file_names import archive_name_parts
-from siteledger.operators.joins import lookup
+from siteledger.operators.joins import keep_listed
 from siteledger.operators.labelling import Catalog
 from siteledger.plans.census import book_census, compare_census, field_census
 from siteledger.session import materialize
 from siteledger.sinks.tables import Ledger, StoredTable, store
 from siteledger.sources import drive
-from siteledger.sources.files import Decoded, only_files
+from siteledger.sources.files import Decoded
 from siteledger.vocabulary import HOME_REGION, REGISTER_KIND
 
+_BOOK_CENSUS = "file_path string, site string, equipment string, qty bigint"
+_FIELD_CENSUS = "file_path string, site string, unit_type string, qty bigint, equipment string"
+_WEEK = ("export_year", "export_week")
+
+
+def count_pending_archives(files: DataFrame, catalog: Catalog, output: str, region: str = HOME_REGION) -> None:
+    """Store, under its stem, the census of each weekly archive that has an output neither here nor on the drive."""
+
+    def write(decoded: Decoded) -> None:
+        census = field_census(decoded.rows, catalog, region, per=["file_path"])
+        _by_stem(files.sparkSession, output).replace_partitions(census.withColumn("stem", archive_name_parts()["stem"]))
+
+    pending = drive.weekly_archives(files).join(drive.done_stems(files), "stem", "anti")
+    _once_per_file(files, pending, drive.read_radio_exports, write, output, "archives")
+
+
+def archive_censuses(spark: SparkSession, output: str) -> DataFrame:
+    """All that ``count_pending_archives`` has stored."""
+    return _by_stem(spark, output).read().drop("stem")
+
+
+def compare_latest_files(files: DataFrame, catalog: Catalog, output: str, region: str = HOME_REGION) -> DataFrame:
+    """Compare the stored censuses of each branch's newest register and newest archive, counting those that lack one."""
+    spark, by_file = files.sparkSession, ("file_path",)
+    book = StoredTable(
+        spark, f"{output}/register_census", f"{_BOOK_CENSUS}, snapshot_date date", ("snapshot_date",), by_file
+    )
+    field = StoredTable(
+        spark, f"{output}/export_census", f"{_FIELD_CENSUS}, export_year int, export_week int", _WEEK, by_file
+    )
+
+    def write_book(decoded: Decoded) -> None:
+        book.upsert(book_census(decoded.rows, catalog, region, per=["file_path", "snapshot_date"]), keys=decoded.files)
+
+    def write_field(decoded: Decoded) -> None:
+        field.upsert(field_census(decoded.rows, catalog, region, per=["file_path", *_WEEK]), keys=decoded.files)
+
+    registers = materialize(drive.latest_snapshots(files, REGISTER_KIND))
+    exports = materialize(drive.latest_archives(files))
+    book.recover()
+    field.recover()
+    _once_per_file(files, registers, partial(drive.read_snapshots, kind=REGISTER_KIND), write_book, output, "registers")
+    _once_per_file(files, exports, drive.read_radio_exports, write_field, output, "exports")
+    return compare_census(
+        keep_listed(field.read(), exports, "file_path"), keep_listed(book.read(), registers, "file_path")
+    )
+
+
+def _once_per_file(
+    files: DataFrame,
+    chosen: DataFrame,
+    read: Callable[[DataFrame], Decoded],
+    write: Callable[[Decoded], None],
+    output: str,
+    kind: str,
+) -> None:
+    """Read and write the chosen files that are not in ``finished_<kind>``, and list failures in ``failed_<kind>``."""
+    finished = Ledger(files.sparkSession, f"{output}/finished_{kind}", "file_path string")
+    decoded = read(keep_listed(files, finished.pending(chosen), "file_path"))
+    store(decoded.failures, output, f"failed_{kind}")
+    if not decoded.sound_files.isEmpty():
+        write(decoded)
+        finished.mark_done(decoded.sound_files)
+
 
-class FileCensusStore:
-    """One region's censuses of register workbooks, under their date, and of weekly archives, under their stem."""
-
-    def __init__(self, spark: SparkSession, output: str, region: str = HOME_REGION):
-        self.output, self.region = output, region
-        self.book = StoredTable(
-            spark,
-            f"{output}/workbook_census",
-            "file_path string, site string, equipment string, qty bigint, snapshot_date date",
-            partition_by=("snapshot_date",),
-            key=("file_path",),
-        )
-        self.field = StoredTable(
-            spark,
-            f"{output}/archive_census",
-            "file_path string, site string, unit_type string, qty bigint, equipment string, stem string",
-            partition_by=("stem",),
-            key=("file_path",),
-        )
-        self.finished = Ledger(spark, f"{output}/finished_files", "file_path string")
-
-    def count_registers(self, files: DataFrame, chosen: DataFrame, catalog: Catalog) -> None:
-        """Store the census of each chosen register workbook that has none yet."""
-        decoded = drive.read_snapshots(only_files(files, self.finished.pending(chosen)), REGISTER_KIND)
-        census = book_census(decoded.rows, catalog, self.region, per=["file_path", "snapshot_date"])
-        self._finish(decoded, self.book, census, "failed_workbooks")
-
-    def count_archives(self, files: DataFrame, chosen: DataFrame, catalog: Catalog) -> None:
-        """Store the census of each chosen weekly archive that has none yet."""
-        decoded = drive.read_radio_exports(only_files(files, self.finished.pending(chosen)))
-        census = field_census(decoded.rows, catalog, self.region, per=["file_path"])
-        self._finish(decoded, self.field, census.withColumn("stem", archive_name_parts()["stem"]), "failed_archives")
-
-    def count_pending_archives(self, files: DataFrame, catalog: Catalog) -> None:
-        """Store the census of every weekly archive that has an output neither here nor on the drive."""
-        self.count_archives(files, drive.weekly_archives(files).join(drive.done_stems(files), "stem", "anti"), catalog)
-
-    def compare_latest(self, files: DataFrame, catalog: Catalog) -> DataFrame:
-        """Count each branch's newest register and newest archive if need be, and compare the stored censuses."""
-        registers = materialize(drive.latest_snapshots(files, REGISTER_KIND).select("file_path"))
-        archives = materialize(drive.latest_archives(files).select("file_path"))
-        self.count_registers(files, registers, catalog)
-        self.count_archives(files, archives, catalog)
-        return compare_census(
-            lookup(self.field.read(), archives, ["file_path"], "semi"),
-            lookup(self.book.read(), registers, ["file_path"], "semi"),
-        )
-
-    def _finish(self, decoded: Decoded, table: StoredTable, census: DataFrame, failures: str) -> None:
-        table.upsert(census, keys=decoded.files)
-        store(decoded.failures, self.output, failures)
-        self.finished.mark_done(decoded.files.where(F.col("status") == "ok"))
+def _by_stem(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(
+        spark, f"{output}/archive_census", f"{_FIELD_CENSUS}, stem string", ("stem",), small_partitions=True
+    )

@@ -24,12 +24,16 @@ def reconcile_transport(files: DataFrame, match_rules: DataFrame, output: str, r
     """Store the reconciliation of all link workbooks with each branch's newest register."""
     register, hardware = drive.read_latest_snapshots(files, REGISTER_KIND), drive.read_transport(files)
     _list_failures(output, register, hardware)
-    texts = stack(reconcile.book_texts(register.rows, region), reconcile.transport_texts(hardware.rows))
-    store_reconciliation(texts, reconcile.transport_rules(match_rules), output)
+    lines = stack(reconcile.book_lines(register.rows, region), reconcile.transport_lines(hardware.rows))
+    store_reconciliation(lines, reconcile.transport_rules(match_rules), output)
 
 
 def publish_site_balances(
-    files: DataFrame, output: str, site: str | None = None, region: str = HOME_REGION, contractor: str = DEFAULT_CONTRACTOR
+    files: DataFrame,
+    output: str,
+    site: str | None = None,
+    region: str = HOME_REGION,
+    contractor: str = DEFAULT_CONTRACTOR,
 ) -> DataFrame:
     """Publish the balance of one site or, without one, of every place in the region that has assets or returns."""
     register, returns = drive.read_latest_snapshots(files, REGISTER_KIND), drive.read_returns(files)
@@ -40,7 +44,9 @@ def publish_site_balances(
     return publish_json(sites.site_balance(*lists), output, "site_balance")
 
 
-def store_stock_movements(files: DataFrame, output: str, place: str | None = None, region: str = HOME_REGION) -> DataFrame:
+def store_stock_movements(
+    files: DataFrame, output: str, place: str | None = None, region: str = HOME_REGION
+) -> DataFrame:
     """Store the units of one warehouse or of all with their reported moves, and set aside uncountable stock."""
     register, stock = drive.read_latest_snapshots(files, REGISTER_KIND), drive.read_latest_snapshots(files, STOCK_KIND)
     crew_reports = drive.read_reports(files)
@@ -52,7 +58,7 @@ def store_stock_movements(files: DataFrame, output: str, place: str | None = Non
 
 
 def combine_reports(files: DataFrame, output: str, region: str = HOME_REGION, *, strict: bool = False) -> DataFrame:
-    """The new installs and site-bound removals of all report workbooks. If ``strict``, an unsound file fails the job."""
+    """The new installs and site-bound removals of all reports. If ``strict``, an unsound file fails the job."""
     decoded = drive.read_reports(files)
     _list_failures(output, decoded)
     if strict:
@@ -64,7 +70,9 @@ def publish_report_contents(files: DataFrame, output: str, names: str | Sequence
     """Publish one record per report workbook, for the named ones or for all."""
     decoded = drive.read_reports(files, names)
     _list_failures(output, decoded)
-    return publish_json(reports.report_contents(decoded.files, *drive.report_sheets(decoded)), output, "report_contents")
+    return publish_json(
+        reports.report_contents(decoded.files, *drive.report_sheets(decoded)), output, "report_contents"
+    )
 
 
 def store_report_status(files: DataFrame, output: str) -> DataFrame:

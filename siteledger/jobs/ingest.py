@@ -43,7 +43,9 @@ def _land(decoded: Decoded, output: str, name: str, *partition_by: str) -> DataF
     spark, rows = decoded.rows.sparkSession, decoded.rows
     if not partition_by:
         rows, partition_by = rows.withColumn("bucket", bucket_of(spark, "file_path")), ("bucket",)
-    table = StoredTable(spark, f"{output}/{name}.parquet", rows.schema.toNullable().toDDL(), partition_by, key=("file_path",))
+    table = StoredTable(
+        spark, f"{output}/{name}.parquet", rows.schema.toNullable().toDDL(), partition_by, key=("file_path",)
+    )
     table.upsert(rows, keys=decoded.files)
     store(decoded.failures, output, f"{name}_failures")
     return table.read().select(decoded.rows.columns)

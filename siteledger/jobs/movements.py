@@ -26,7 +26,9 @@ def accept_requests(requests: DataFrame, output: str) -> DataFrame:
     """Check each request once, quarantine the rejected ones in ``rejected_requests``, and return all as checked."""
     checked = check_requests(requests.distinct())
     checked = materialize(checked.withColumn("body", F.when(F.col("status") != "ok", F.col("body"))))
-    quarantine = _by_request(requests.sparkSession, f"{output}/rejected_requests", f"{SCHEMAS['movement_requests']}, status string")
+    quarantine = _by_request(
+        requests.sparkSession, f"{output}/rejected_requests", f"{SCHEMAS['movement_requests']}, status string"
+    )
     quarantine.upsert(rejected_requests(checked).withColumn("request_block", _request_block()), keys=checked)
     return checked
 
@@ -34,7 +36,9 @@ def accept_requests(requests: DataFrame, output: str) -> DataFrame:
 def save_reports(requests: DataFrame, install_rows: DataFrame, removal_rows: DataFrame, output: str) -> None:
     """Save the report of each sound request, replacing that request's earlier report and no other."""
     checked = accept_requests(requests, output)
-    lines = materialize(movement_reports(checked, install_rows, removal_rows).withColumn("request_block", _request_block()))
+    lines = materialize(
+        movement_reports(checked, install_rows, removal_rows).withColumn("request_block", _request_block())
+    )
     for sheet, table in _sheet_tables(requests.sparkSession, output).items():
         table.upsert(lines.where(F.col("sheet") == sheet), keys=checked.where(F.col("status") == "ok"))
 
@@ -50,7 +54,9 @@ def _sheet_tables(spark: SparkSession, output: str) -> dict[str, StoredTable]:
 
 
 def _by_request(spark: SparkSession, path: str, schema: str) -> StoredTable:
-    return StoredTable(spark, path, f"{schema}, request_block int", partition_by=("request_block",), key=("request_id",))
+    return StoredTable(
+        spark, path, f"{schema}, request_block int", partition_by=("request_block",), key=("request_id",)
+    )
 
 
 def _request_block() -> Column:

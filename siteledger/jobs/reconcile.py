@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteledger.plans.reconcile import rule_matches, rule_status, site_discrepancies
+from siteledger.plans.reconcile import rule_counts, rule_status, site_discrepancies
 from siteledger.session import materialize
 from siteledger.sinks.tables import StoredTable, store
 
@@ -17,16 +17,16 @@ _RESULTS = (
 )
 
 
-def store_reconciliation(texts: DataFrame, rules: DataFrame, output: str, week: date | None = None) -> None:
+def store_reconciliation(lines: DataFrame, rules: DataFrame, output: str, week: date | None = None) -> None:
     """Replace the stored result of each rule that gives rows, sorted by site, and leave all other results.
 
     ``rule_status`` beside the results tells for each rule of this run whether it was used, and if not, why.
     ``week`` is that of the field's export, if it has one.
     """
-    matches = materialize(rule_matches(texts, rules))
-    status = store(rule_status(matches, rules), output, "rule_status")
+    counts = materialize(rule_counts(lines, rules))
+    status = store(rule_status(counts, rules), output, "rule_status")
     stamps = {"snapshot_week": F.lit(week).cast("date"), "rule_key": _rule_key(F.col("rule_name"))}
-    _results(texts.sparkSession, output).replace_partitions(site_discrepancies(texts, matches, status).withColumns(stamps))
+    _results(lines.sparkSession, output).replace_partitions(site_discrepancies(counts, status).withColumns(stamps))
 
 
 def stored_results(spark: SparkSession, output: str, rule_name: str | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from siteledger.functions.constants import is_among
+from siteledger.operators.lists import rows_if_short
 from siteledger.session import rows_per_task, task_count
 
 # Only the heaviest keys are split. Any other key then has at most one part in this many of the work.
@@ -27,6 +29,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(packed, F.struct(*keys) == F.col("_key"), how).drop("_key")
 
 
+def keep_listed(rows: DataFrame, listing: DataFrame, column: str) -> DataFrame:
+    """The rows whose value in the column occurs in the listing. A short listing becomes a filter on the scan."""
+    values = listing.select(column).dropna()
+    listed = rows_if_short(values)
+    if listed is None:
+        return lookup(rows, values.distinct(), [column], "semi")
+    return rows.where(is_among(column, sorted({row[column] for row in listed})))
+
+
 def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which a key may have many rows on both sides.
 

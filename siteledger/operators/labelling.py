@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from siteledger.functions.constants import nested_constant
 from siteledger.functions.evaluation import computed_once
 from siteledger.functions.patterns import any_of, escaped, first_term, with_flags
 from siteledger.functions.text import fold_case, substrings
@@ -49,9 +50,9 @@ class Catalog:
             return lookup(rows, labels, [text])
 
         label = first_term(text, [row.sought for row in self._listed])
-        if canonical and self._listed:
+        if canonical:
             spellings = {row.folded: row.term for row in reversed(self._listed)}
-            label = F.map_from_arrays(F.lit(list(spellings)), F.lit(list(spellings.values())))[fold_case(label)]
+            label = nested_constant(spellings, "map<string,string>")[fold_case(label)]
         return rows.withColumn(into, computed_once(label))
 
     def labelled(self, rows: DataFrame, text: str, *, canonical: bool = True) -> DataFrame:
@@ -77,7 +78,9 @@ class Catalog:
             terms = sorted((row.sought for row in self._listed), key=len, reverse=True)
             return texts.withColumn(into, F.regexp_replace(text, with_flags(any_of(terms)), " "))
 
-        longest_first = F.sort_array(F.collect_set(F.struct(F.length("sought"), escaped("sought").alias("term"))), False)
+        longest_first = F.sort_array(
+            F.collect_set(F.struct(F.length("sought"), escaped("sought").alias("term"))), False
+        )
         present = (
             self.occurrences(texts.select(text).distinct(), text)
             .groupBy(text)

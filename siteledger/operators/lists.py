@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from siteledger.functions.constants import nested_constant
 from siteledger.session import inline_list_limit
 
 
@@ -17,7 +18,7 @@ def rows_if_short(entries: DataFrame) -> list[Row] | None:
     return rows if len(rows) <= limit else None
 
 
-def list_table(spark: SparkSession, column: str, texts: str | Sequence[str]) -> DataFrame:
-    """One text or several that a caller gave, as a table of one column."""
-    listed = F.lit([texts] if isinstance(texts, str) else list(texts)).cast("array<string>")
+def list_table(spark: SparkSession, column: str, texts: str | Sequence[str], data_type: str = "string") -> DataFrame:
+    """One text or several that a caller gave, as a table of one column of the given type."""
+    listed = nested_constant([texts] if isinstance(texts, str) else list(texts), f"array<{data_type}>")
     return spark.range(1, numPartitions=1).select(F.explode(listed).alias(column))

@@ -2,48 +2,59 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from siteledger.functions.patterns import matches
+from siteledger.functions.constants import nested_constant, sql_text
+from siteledger.functions.patterns import FLAGS, matches, required_text
+from siteledger.functions.text import fold_case
+from siteledger.operators.joins import lookup
 from siteledger.operators.lists import rows_if_short
 from siteledger.session import task_count
 
 
-def match_patterns(texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    """One row per text and pattern of the same source that it matches, with the pattern's other columns.
+def match_patterns(rows: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Each row once for every pattern of its source that its text matches, with the pattern's other columns.
 
-    ``texts`` has ``source`` and ``text``; ``patterns`` has ``source``, a valid ``pattern`` and the
-    columns that identify it. Every text is tested against every pattern of its source, so pass distinct
-    texts. A short list is compiled into the plan and costs no shuffle; a long one is joined.
+    ``rows`` has ``source`` and ``text``; ``patterns`` has ``source``, a valid ``pattern`` and the columns
+    that identify it. A short list is compiled into the plan and applied during the scan. A long one is joined.
     """
-    listed = rows_if_short(patterns)
+    listed = rows_if_short(patterns.withColumn("_required", fold_case(required_text("pattern"))))
     if listed:
-        return _match_inline(texts, listed, patterns.drop("source", "pattern").schema)
-    return _match_in_lanes(texts, patterns)
-
-
-def _match_inline(texts: DataFrame, patterns: list[Row], identity: StructType) -> DataFrame:
-    tests = [
-        F.when(
-            (F.col("source") == row.source) & matches("text", row.pattern),
-            F.struct(*[F.lit(row[name]).alias(name) for name in identity.names]),
-        )
-        for row in patterns
-    ]
-    return texts.select("*", F.inline(F.array_compact(F.array(*tests)).cast(ArrayType(identity.toNullable()))))
+        return _match_inline(rows, listed, patterns.drop("source", "pattern").schema)
+    return _match_in_lanes(rows, patterns)
+
+
+def _match_inline(rows: DataFrame, patterns: list[Row], identity: StructType) -> DataFrame:
+    """A plain search for the text that a pattern requires spares most rows the pattern itself."""
+    tests = defaultdict(list)
+    for position, row in enumerate(patterns):
+        found = f"contains(_folded, {sql_text(row['_required'])}) AND text RLIKE {sql_text(FLAGS + row.pattern)}"
+        tests[row.source].append(f"IF({found}, {position}, NULL)")
+    cases = " ".join(f"WHEN {sql_text(source)} THEN array({', '.join(own)})" for source, own in tests.items())
+    identities = nested_constant(
+        [{name: row[name] for name in identity.names} for row in patterns], ArrayType(identity)
+    )
+    return (
+        rows.withColumn("_folded", fold_case("text"))
+        .withColumn("_position", F.explode(F.expr(f"array_compact(CASE source {cases} END)")))
+        .withColumn("_identity", identities[F.col("_position")])
+        .select(*rows.columns, "_identity.*")
+    )
 
 
-def _match_in_lanes(texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Each task takes one lane of the texts and streams the patterns past it, compiling each once."""
-    lanes = task_count(texts.sparkSession)
+def _match_in_lanes(rows: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Each task takes one lane of the distinct texts and streams the patterns past it, compiling each once."""
+    lanes = task_count(rows.sparkSession)
     cell = ["source", "_lane"]
     patterns = patterns.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    texts = texts.withColumn("_lane", F.pmod(F.hash("text"), F.lit(lanes)))
-    return (
+    texts = rows.select("source", "text").distinct().withColumn("_lane", F.pmod(F.hash("text"), F.lit(lanes)))
+    found = (
         patterns.repartition(lanes, *cell)
         .join(texts.repartition(lanes, *cell).hint("merge"), cell)
         .where(matches("text", F.col("pattern")))
-        .drop("_lane", "pattern")
     )
+    return lookup(rows, found.drop("_lane", "pattern"), ["source", "text"], "inner")

@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.functions.quantities import floor_div
 from siteledger.operators.joins import lookup
 from siteledger.operators.ordering import running_total
 from siteledger.operators.rows import stack
+from siteledger.session import materialize
 
 
 def nest(lists: Mapping[str, DataFrame], key: str, keys: DataFrame | None = None) -> DataFrame:
     """One record per key, with each list's rows of that key as a sorted array named after the list.
 
-    Given distinct ``keys``, exactly those get a record, with empty arrays if they have no rows. Equal rows
-    travel as one row with a count. A record is a single value that one task must hold; use
-    ``nest_in_pages`` where a key may have more rows than that allows.
+    Given distinct ``keys``, exactly those get a record, with empty arrays if they have no rows. A record is
+    a single value that one task must hold; use ``nest_in_pages`` where a key may have too many rows for that.
     """
-    entries = _counted_entries(lists, key)
+    entries = stack(*[rows.select(key, F.struct(*rows.columns).alias(name)) for name, rows in lists.items()])
     if keys is not None:
         entries = stack(lookup(entries, keys, [key], "semi"), keys)
     return _gather(entries, [key], list(lists))
@@ -33,27 +33,20 @@ def nest_in_pages(lists: Mapping[str, DataFrame], key: str, page_size: int) -> D
     """
     if page_size < 1:
         raise ValueError(f"page_size must be at least 1, not {page_size}")
-    list_name = F.coalesce(*[F.when(F.col(name).isNotNull(), name) for name in lists])
-    entries = _counted_entries(lists, key).withColumn("_list", list_name)
-    entries = running_total(entries, [key, "_list"], list(lists), F.col("count"), "_end")
-    start, end, page_end = F.col("_end") - F.col("count"), F.col("_end"), F.col("page") * page_size
+    start, end, page_end = F.col("_end") - F.col("_copies"), F.col("_end"), F.col("page") * page_size
     pages = F.sequence(floor_div(start, page_size) + 1, floor_div(end - 1, page_size) + 1)
     on_page = F.least(end, page_end) - F.greatest(start, page_end - page_size)
-    return _gather(entries.withColumn("page", F.explode(pages)).withColumn("count", on_page), [key, "page"], list(lists))
 
+    def paged(name: str, rows: DataFrame) -> DataFrame:
+        # No order tells equal rows apart, so they are placed as one run that may reach over several pages.
+        runs = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
+        placed = running_total(runs, [key], rows.columns, F.col("_copies"), "_end").withColumn("page", F.explode(pages))
+        return placed.select(key, "page", on_page.cast("int").alias("_copies"), F.struct(*rows.columns).alias(name))
 
-def _counted_entries(lists: Mapping[str, DataFrame], key: str) -> DataFrame:
-    return stack(
-        *[
-            rows.groupBy(*rows.columns).count().select(key, "count", F.struct(*rows.columns).alias(name))
-            for name, rows in lists.items()
-        ]
-    )
+    entries = stack(*[paged(name, rows) for name, rows in lists.items()]).repartition(key, "page")
+    copies = entries.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_copies"))))
+    return _gather(copies, [key, "page"], list(lists))
 
 
 def _gather(entries: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
-    def array(name: str) -> Column:
-        counted = F.sort_array(F.collect_list(F.when(F.col(name).isNotNull(), F.struct(name, "count"))))
-        return F.flatten(F.transform(counted, lambda entry: F.array_repeat(entry[name], entry["count"].cast("int"))))
-
-    return entries.groupBy(*keys).agg(*[array(name).alias(name) for name in names])
+    return entries.groupBy(*keys).agg(*[F.sort_array(F.collect_list(name)).alias(name) for name in names])

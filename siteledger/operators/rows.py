@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siteledger.session import rows_per_task, task_count
 
 _LARGEST_PIECE = 10_000
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)

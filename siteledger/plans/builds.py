@@ -14,14 +14,20 @@ from siteledger.operators.labelling import Catalog
 from siteledger.session import materialize, rows_per_task
 
 
-def missing_companions(radio_hw: DataFrame, catalog: Catalog, min_support: int = 5, min_confidence: float = 0.8) -> DataFrame:
+def missing_companions(
+    radio_hw: DataFrame, catalog: Catalog, min_support: int = 5, min_confidence: float = 0.8
+) -> DataFrame:
     """The models that a site lacks although a model it has nearly always comes with them.
 
     A model implies another if at least ``min_support`` sites have both, and those are at least
     ``min_confidence`` of the sites that have the first. Pairs are counted over distinct builds, each a set
     of catalog models, and not over sites.
     """
-    sites = _labelled_units(radio_hw, catalog).groupBy("site").agg(F.sort_array(F.collect_set("equipment")).alias("build"))
+    sites = (
+        _labelled_units(radio_hw, catalog)
+        .groupBy("site")
+        .agg(F.sort_array(F.collect_set("equipment")).alias("build"))
+    )
     sites = materialize(sites)
     members = sites.groupBy("build").count().withColumn("implied_by", F.explode("build"))
     having = members.groupBy("implied_by").agg(F.sum("count").alias("having"))
@@ -51,7 +57,10 @@ def site_profiles(radio_hw: DataFrame, catalog: Catalog, profiles: int = 6, seed
     counts = _labelled_units(radio_hw, catalog).groupBy("site", "equipment").count()
     sites = materialize(
         counts.groupBy("site")
-        .agg(F.sum("count").alias("units"), F.map_from_entries(F.collect_list(F.struct("equipment", "count"))).alias("counts"))
+        .agg(
+            F.sum("count").alias("units"),
+            F.map_from_entries(F.collect_list(F.struct("equipment", "count"))).alias("counts"),
+        )
         .withColumn("models", catalog.terms.agg(F.sort_array(F.collect_set("term"))).scalar())
         .select("site", "units", F.transform("models", _share_of).alias("shares"))
     )
@@ -77,7 +86,9 @@ def _cluster(builds: DataFrame, profiles: int, seed: int) -> DataFrame:
     if min(size, profiles) < 2:
         return builds.withColumn("profile", F.lit(0))
     # The first centres are drawn partition by partition, so a layout that depends on the data alone repeats them.
-    laid_out = builds.repartition(math.ceil(size / rows_per_task(builds.sparkSession)), "shares").sortWithinPartitions("shares")
+    laid_out = builds.repartition(
+        math.ceil(size / rows_per_task(builds.sparkSession)), "shares"
+    ).sortWithinPartitions("shares")
     points = materialize(laid_out.withColumn("features", array_to_vector("shares")))
     # Spark's k-means fails unless it finds k different first centres, so it gets a seeding step for each.
     k = min(size, profiles)

@@ -22,24 +22,32 @@ from siteledger.session import materialize
 from siteledger.vocabulary import HOME_REGION
 
 
-def census_discrepancy(register: DataFrame, radio_hw: DataFrame, catalog: Catalog, region: str = HOME_REGION) -> DataFrame:
+def census_discrepancy(
+    register: DataFrame, radio_hw: DataFrame, catalog: Catalog, region: str = HOME_REGION
+) -> DataFrame:
     """Both counts, the ``discrepancy`` and its ``status`` per site and model, for one snapshot of each side."""
     counted = _count_sides(_regional_field(radio_hw, region), regional_book(register, region), catalog)
     discrepancy = F.col("discrepancy")
-    return counted.withColumn("status", F.when(discrepancy > 0, "surplus").when(discrepancy < 0, "shortage").otherwise("match"))
+    return counted.withColumn(
+        "status", F.when(discrepancy > 0, "surplus").when(discrepancy < 0, "shortage").otherwise("match")
+    )
 
 
 def discrepancy_rollup(register: DataFrame, radio_hw: DataFrame, catalog: Catalog) -> DataFrame:
     """Surplus and shortage over all sites in the export, by region and model, by each alone, and in total."""
     field = radio_hw.dropna(subset="site")
-    regions = field.select("site", "region_code").distinct().groupBy("site").agg(F.min(F.upper("region_code")).alias("region_code"))
+    regions = field.select("site", "region_code").distinct().groupBy("site").agg(
+        F.min(F.upper("region_code")).alias("region_code")
+    )
     counted = lookup(_count_sides(field, register.where(is_main_record()), catalog), regions, ["site"], "inner")
     cells = materialize(counted.groupBy("region_code", "equipment").agg(*_totals()))
 
     sums = [total(name).alias(name) for name in ("field_qty", "book_qty", "surplus", "shortage")]
     level = F.when(F.grouping("equipment") == 1, "region").when(F.grouping("region_code") == 1, "equipment")
     levels = [["region_code", "equipment"], ["region_code"], ["equipment"]]
-    grouped = cells.groupingSets(levels, "region_code", "equipment").agg(level.otherwise("region_equipment").alias("level"), *sums)
+    grouped = cells.groupingSets(levels, "region_code", "equipment").agg(
+        level.otherwise("region_equipment").alias("level"), *sums
+    )
     return stack(grouped, cells.agg(F.lit("total").alias("level"), *sums)).select("level", *cells.columns)
 
 
@@ -49,7 +57,9 @@ def worst_sites(discrepancies: DataFrame, count: int = 50) -> DataFrame:
     worst = F.min(F.struct(-size, "equipment", "discrepancy")).alias("worst")
     sites = discrepancies.where(size > 0).groupBy("site").agg(F.sum(size).alias("mismatch"), worst)
     top = sites.orderBy(F.desc("mismatch"), "site").limit(count)
-    ranking = top.agg(F.sort_array(F.collect_list(F.struct(-F.col("mismatch"), "site", "mismatch", "worst"))).alias("sites"))
+    ranking = top.agg(
+        F.sort_array(F.collect_list(F.struct(-F.col("mismatch"), "site", "mismatch", "worst"))).alias("sites")
+    )
     return ranking.select(F.posexplode("sites").alias("position", "ranked")).select(
         (F.col("position") + 1).alias("place"),
         "ranked.site",
@@ -118,7 +128,9 @@ def shortage_stock_cover(discrepancies: DataFrame, stock: DataFrame, catalog: Ca
     return cover.withColumn("uncovered", F.greatest(F.col("shortage") - F.col("stock_units"), F.lit(0)))
 
 
-def weekly_discrepancies(registers: DataFrame, radio_hw: DataFrame, catalog: Catalog, region: str = HOME_REGION) -> DataFrame:
+def weekly_discrepancies(
+    registers: DataFrame, radio_hw: DataFrame, catalog: Catalog, region: str = HOME_REGION
+) -> DataFrame:
     """The discrepancies of every weekly export against the register snapshot that was valid in its week."""
     # One row per week, so this is as small as a calendar.
     pairs = valid_on(radio_hw.select("snapshot_week"), registers, "snapshot_date").dropna()
@@ -156,12 +168,16 @@ def _regional_field(radio_hw: DataFrame, region: str) -> DataFrame:
 
 
 def _count_sides(field: DataFrame, book: DataFrame, catalog: Catalog) -> DataFrame:
-    return _count_labelled(catalog.labelled(field, "unit_type"), catalog.labelled(book, "asset_name"), ["site", "equipment"])
+    return _count_labelled(
+        catalog.labelled(field, "unit_type"), catalog.labelled(book, "asset_name"), ["site", "equipment"]
+    )
 
 
 def _count_labelled(field: DataFrame, book: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Counts both sides in one aggregation, which needs a single shuffle and no join."""
-    lines = stack(field.select(*keys, F.lit(True).alias("installed")), book.select(*keys, F.lit(False).alias("installed")))
+    lines = stack(
+        field.select(*keys, F.lit(True).alias("installed")), book.select(*keys, F.lit(False).alias("installed"))
+    )
     return (
         lines.groupBy(*keys)
         .agg(F.count_if("installed").alias("field_qty"), F.count_if(~F.col("installed")).alias("book_qty"))

@@ -40,7 +40,9 @@ def demand_forecast(requests: DataFrame, held_out: int = 2) -> DataFrame:
     def smoothed(skipped: int) -> Column:
         """The forecast from all weeks but the ``skipped`` most recent."""
         decay, weeks = F.col("decay"), F.col("weeks") - skipped
-        weighted = total(F.when(F.col("age") >= skipped, F.col("demand") * F.pow(decay, F.col("age") - skipped)), "double")
+        weighted = total(
+            F.when(F.col("age") >= skipped, F.col("demand") * F.pow(decay, F.col("age") - skipped)), "double"
+        )
         weights = F.when(decay == 1, weeks).otherwise((1 - F.pow(decay, weeks)) / (1 - decay))
         return F.when(weeks > 0, weighted / weights).otherwise(0.0)
 
@@ -62,5 +64,9 @@ def demand_forecast(requests: DataFrame, held_out: int = 2) -> DataFrame:
     )
     trials = fitted.groupBy("decay").agg(F.sum("error").alias("error"))
     best_decay = trials.agg(F.min_by("decay", F.struct("error", -F.col("decay")))).scalar()
-    weeks = fitted.where(F.col("decay") == best_decay).select("*", F.posexplode("actuals").alias("weeks_back", "actual"))
-    return weeks.select("material_name", F.date_sub("last_week", F.col("weeks_back") * 7).alias("week_start"), "actual", "forecast")
+    weeks = fitted.where(F.col("decay") == best_decay).select(
+        "*", F.posexplode("actuals").alias("weeks_back", "actual")
+    )
+    return weeks.select(
+        "material_name", F.date_sub("last_week", F.col("weeks_back") * 7).alias("week_start"), "actual", "forecast"
+    )

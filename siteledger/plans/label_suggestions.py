@@ -29,13 +29,19 @@ def suggest_labels(register: DataFrame, catalog: Catalog) -> DataFrame:
     """Each distinct main asset name with its ``equipment``, the ``suggested`` one and a ``confidence`` in that."""
     names = register.where(is_main_record()).select("asset_name").dropna().distinct()
     names = catalog.cut_out(catalog.label(names, "asset_name"), "asset_name", "rest")
-    names = materialize(names.select("asset_name", "equipment", F.array_append(words("rest"), _EVERY_NAME).alias("words")))
+    names = materialize(
+        names.select("asset_name", "equipment", F.array_append(words("rest"), _EVERY_NAME).alias("words"))
+    )
     mentions = names.select("asset_name", "equipment", F.explode("words").alias("word"))
     counts = mentions.dropna(subset="equipment").groupBy("word", F.col("equipment").alias("model")).count()
-    evidence = counts.groupBy("word").agg(F.sum("count").alias("uses"), F.collect_list(F.struct("model", "count")).alias("models"))
+    evidence = counts.groupBy("word").agg(
+        F.sum("count").alias("uses"), F.collect_list(F.struct("model", "count")).alias("models")
+    )
 
     # A word that only this name has is unknown to a model trained without the name.
-    known = lookup(mentions, evidence, ["word"], "inner").where(F.col("uses") > F.col("equipment").isNotNull().cast("int"))
+    known = lookup(mentions, evidence, ["word"], "inner").where(
+        F.col("uses") > F.col("equipment").isNotNull().cast("int")
+    )
     # The words of one name stay together from here on, so a single shuffle serves all three aggregations.
     votes = (
         known.groupBy("asset_name", "equipment")
@@ -56,7 +62,7 @@ def suggest_labels(register: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def held_out_accuracy(suggestions: DataFrame) -> DataFrame:
-    """One row: how many labelled ``names`` there are, for how many the suggestion is ``correct``, and the ``accuracy``."""
+    """One row: the number of labelled ``names``, of ``correct`` suggestions for them, and the ``accuracy``."""
     correct = F.count_if(F.col("suggested") == F.col("equipment")).alias("correct")
     scored = suggestions.agg(F.count("equipment").alias("names"), correct)
     return scored.withColumn("accuracy", F.try_divide("correct", "names"))

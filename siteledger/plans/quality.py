@@ -55,8 +55,15 @@ def key_faults(register: DataFrame) -> DataFrame:
         )
     )
     rows, sites = F.col("main_rows"), F.col("main_sites")
-    fault = F.when(rows == 0, "no_main").when(sites > 1, "several_sites").when(rows > 1, "repeated_main").when(sites == 0, "no_site")
-    return counted.select("asset_id", fault.alias("fault"), "main_rows", "other_rows", "main_sites").dropna(subset="fault")
+    fault = (
+        F.when(rows == 0, "no_main")
+        .when(sites > 1, "several_sites")
+        .when(rows > 1, "repeated_main")
+        .when(sites == 0, "no_site")
+    )
+    return counted.select(
+        "asset_id", fault.alias("fault"), "main_rows", "other_rows", "main_sites"
+    ).dropna(subset="fault")
 
 
 def site_coverage(sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -78,7 +85,9 @@ def approx_register_counts(registers: DataFrame) -> DataFrame:
 
     sketches = [sketch(column).alias(name) for name, column in counted.items()]
     places = registers.dropna(subset="site").groupBy("site").agg(F.count("*").alias("row_count"), *sketches)
-    overall = places.agg(total("row_count").alias("row_count"), *[F.hll_union_agg(name, True).alias(name) for name in counted])
+    overall = places.agg(
+        total("row_count").alias("row_count"), *[F.hll_union_agg(name, True).alias(name) for name in counted]
+    )
     return stack(places, overall).withColumns({name: F.hll_sketch_estimate(name) for name in counted})
 
 

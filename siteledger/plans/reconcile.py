@@ -1,9 +1,9 @@
 """Reconciliation by rule: does each site have as many matching units installed as it has on the books?
 
-Two shapes run through this module. *Texts* are the lines of a ``source`` (the book, or the ``transport``
-or ``radio`` network) counted per ``site`` and ``text``. *Rules* belong to a ``network`` and pair a
-``field_pattern`` for that network's texts with a ``book_pattern`` for the book's. A line counts for
-every rule that it matches, and all rules are served by one pass over the lines.
+Two shapes run through this module. *Lines* come from a ``source`` (the book, or the ``transport`` or
+``radio`` network) and have a ``site``, a ``text`` and a ``qty`` of 1 or 0. *Rules* belong to a ``network``
+and pair a ``field_pattern`` for that network's lines with a ``book_pattern`` for the book's. A line counts
+for every rule that it matches. All rules and both sides are served by one scan and one shuffle of counts.
 """
 
 from __future__ import annotations
@@ -13,36 +13,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from siteledger.functions.constants import nested_constant
 from siteledger.functions.patterns import is_valid_pattern
-from siteledger.functions.quantities import total
 from siteledger.functions.records import in_region, is_main_record, link_unit_type
 from siteledger.operators.joins import lookup
 from siteledger.operators.matching import match_patterns
+from siteledger.session import materialize
 from siteledger.vocabulary import HOME_REGION
 
 BOOK, TRANSPORT, RADIO = "book", "transport", "radio"
 RULE_ID = ["network", "rule_ord"]
 
 
-def book_texts(register: DataFrame, region: str = HOME_REGION) -> DataFrame:
-    """The names of the region's main assets. A line without an asset number matches rules but adds no ``qty``."""
-    lines = register.where(is_main_record() & in_region("site", region))
-    return _count_texts(lines, BOOK, F.col("asset_name"), F.count("asset_id"))
+def book_lines(register: DataFrame, region: str = HOME_REGION) -> DataFrame:
+    """The names of the region's main assets. A line without an asset number matches rules but has ``qty`` 0."""
+    assets = register.where(is_main_record() & in_region("site", region))
+    return _lines(assets, BOOK, F.col("asset_name"), F.col("asset_id").isNotNull().cast("int"))
 
 
-def transport_texts(transport_hw: DataFrame) -> DataFrame:
+def transport_lines(transport_hw: DataFrame) -> DataFrame:
     """The types of all microwave-link units, whatever their region."""
-    return _count_texts(transport_hw, TRANSPORT, link_unit_type(), F.count("*"))
+    return _lines(transport_hw, TRANSPORT, link_unit_type(), F.lit(1))
 
 
-def radio_texts(radio_hw: DataFrame, region: str = HOME_REGION) -> DataFrame:
+def radio_lines(radio_hw: DataFrame, region: str = HOME_REGION) -> DataFrame:
     """The types of the region's base-station units."""
-    return _count_texts(radio_hw.where(F.col("region_code") == region), RADIO, F.col("unit_type"), F.count("*"))
+    return _lines(radio_hw.where(F.col("region_code") == region), RADIO, F.col("unit_type"), F.lit(1))
 
 
 def transport_rules(match_rules: DataFrame) -> DataFrame:
     """A table of ``rule_ord``, ``rule_name`` and both patterns, as rules for the transport network."""
-    return match_rules.select(F.lit(TRANSPORT).alias("network"), "rule_ord", "rule_name", "field_pattern", "book_pattern")
+    network = F.lit(TRANSPORT).alias("network")
+    return match_rules.select(network, "rule_ord", "rule_name", "field_pattern", "book_pattern")
 
 
 def radio_rules(catalog: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def radio_rules(catalog: DataFrame) -> DataFrame:
     term = F.col("term")
     return catalog.select(
         F.lit(RADIO).alias("network"),
-        F.col("term_ord").alias("rule_ord"),
+        F.col("term_ord").cast("bigint").alias("rule_ord"),
         term.alias("rule_name"),
         term.alias("field_pattern"),
         # An empty term would match every line. Without a book pattern its rule is reported as invalid.
@@ -60,8 +62,8 @@ def radio_rules(catalog: DataFrame) -> DataFrame:
 
 def pattern_rules(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
     """A caller's own patterns as rules for the radio network."""
-    listed = spark.range(1, numPartitions=1).select(F.posexplode(F.lit(list(patterns)).cast("array<string>")))
-    return radio_rules(listed.select(F.col("pos").cast("bigint").alias("term_ord"), F.col("col").alias("term")))
+    terms = F.posexplode(nested_constant(list(patterns), "array<string>")).alias("term_ord", "term")
+    return radio_rules(spark.range(1, numPartitions=1).select(terms))
 
 
 def has_valid_patterns() -> Column:
@@ -69,65 +71,67 @@ def has_valid_patterns() -> Column:
     return is_valid_pattern(F.col("field_pattern")) & is_valid_pattern(F.col("book_pattern"))
 
 
-def rule_matches(texts: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per ``source``, distinct ``text`` and usable rule whose pattern for that source it matches."""
+def rule_matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row once for every usable rule whose pattern for the row's ``source`` matches its ``text``."""
     sides = F.create_map(F.lit(BOOK), "book_pattern", "network", "field_pattern")
-    patterns = rules.where(_is_usable()).select(*RULE_ID, F.explode(sides).alias("source", "pattern"))
-    return match_patterns(texts.select("source", "text").distinct(), patterns)
+    return match_patterns(rows, rules.where(_is_usable()).select(*RULE_ID, F.explode(sides).alias("source", "pattern")))
 
 
-def rule_status(matches: DataFrame, rules: DataFrame) -> DataFrame:
+def rule_counts(lines: DataFrame, rules: DataFrame, per: Sequence[str] = ("site",)) -> DataFrame:
+    """Each rule's ``field_count`` and ``book_count`` per site. A count is null if no line of its side matches."""
+    in_book, qty = F.col("source") == BOOK, F.col("qty")
+    return (
+        rule_matches(lines, rules)
+        .groupBy(*RULE_ID, *per)
+        .agg(F.sum(F.when(~in_book, qty)).alias("field_count"), F.sum(F.when(in_book, qty)).alias("book_count"))
+    )
+
+
+def rule_status(counts: DataFrame, rules: DataFrame) -> DataFrame:
     """Add each rule's ``status``, and whether it is ``in_effect``: the last ``ok`` rule of its name.
 
     The status is the first that applies of ``invalid``, ``missing_book``, ``missing_field`` and ``ok``.
     """
-    in_book = F.col("source") == BOOK
-    found = matches.groupBy(*RULE_ID).agg(F.bool_or(in_book).alias("in_book"), F.bool_or(~in_book).alias("in_field"))
+    found = counts.groupBy(*RULE_ID).agg(F.sum("field_count").alias("in_field"), F.sum("book_count").alias("in_book"))
     status = (
         F.when(~_is_usable(), "invalid")
-        .when(~F.col("in_book"), "missing_book")
-        .when(~F.col("in_field"), "missing_field")
+        .when(F.col("in_book").isNull(), "missing_book")
+        .when(F.col("in_field").isNull(), "missing_field")
         .otherwise("ok")
     )
-    last_ok = F.max(F.when(F.col("status") == "ok", F.col("rule_ord"))).over(Window.partitionBy("network", "rule_name"))
+    namesakes = Window.partitionBy("network", "rule_name")
+    last_ok = F.max(F.when(F.col("status") == "ok", F.col("rule_ord"))).over(namesakes)
     return (
         rules.join(found, RULE_ID, "left")
-        .fillna(False, ["in_book", "in_field"])
         .select(*rules.columns, status.alias("status"))
         .withColumn("in_effect", F.col("rule_ord").eqNullSafe(last_ok))
     )
 
 
-def site_discrepancies(texts: DataFrame, matches: DataFrame, status: DataFrame) -> DataFrame:
+def check_rules(lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """The rules' statuses alone, for which each distinct text needs to be matched only once."""
+    texts = lines.groupBy("source", "text").agg(F.sum("qty").alias("qty"))
+    return rule_status(rule_counts(texts, rules, per=()), rules)
+
+
+def site_discrepancies(counts: DataFrame, status: DataFrame) -> DataFrame:
     """Per rule in effect and site with a match on either side: both counts, and field minus book."""
-    in_book = F.col("source") == BOOK
-    named = lookup(matches, status.where("in_effect").select(*RULE_ID, "rule_name"), RULE_ID, "inner")
-    return (
-        lookup(texts.dropna(subset="site"), named, ["source", "text"], "inner")
-        .groupBy("network", "rule_name", "site")
-        .agg(
-            total(F.when(~in_book, F.col("qty"))).alias("field_count"),
-            total(F.when(in_book, F.col("qty"))).alias("book_count"),
-        )
-        .withColumn("discrepancy", F.col("field_count") - F.col("book_count"))
-        .drop("network")
-    )
+    named = lookup(counts.dropna(subset="site"), status.where("in_effect"), RULE_ID, "inner")
+    filled = named.select("rule_name", "site", "field_count", "book_count").fillna(0)
+    return filled.withColumn("discrepancy", F.col("field_count") - F.col("book_count"))
 
 
-def reconcile(texts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Reconcile the stacked texts of the book and of one network under that network's rules."""
-    matches = rule_matches(texts, rules)
-    return site_discrepancies(texts, matches, rule_status(matches, rules))
+def reconcile(lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """Reconcile the stacked lines of the book and of one network under that network's rules."""
+    counts = materialize(rule_counts(lines, rules))
+    return site_discrepancies(counts, rule_status(counts, rules))
 
 
 def _is_usable() -> Column:
     return F.col("rule_name").isNotNull() & has_valid_patterns()
 
 
-def _count_texts(lines: DataFrame, source: str, text: Column, qty: Column) -> DataFrame:
-    return (
-        lines.where(text.isNotNull())
-        .groupBy("site", text.alias("text"))
-        .agg(F.count("*").alias("row_count"), qty.alias("qty"))
-        .withColumn("source", F.lit(source))
-    )
+def _lines(rows: DataFrame, source: str, text: Column, qty: Column) -> DataFrame:
+    return rows.select(
+        F.lit(source).alias("source"), "site", text.alias("text"), qty.alias("qty")
+    ).dropna(subset="text")

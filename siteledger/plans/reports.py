@@ -7,8 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siteledger.functions.evaluation import computed_once
 from siteledger.functions.quantities import AMOUNT, amount, total
-from siteledger.functions.records import any_filled, has_asset_number, in_region, is_filled, is_main_record, normal_place
+from siteledger.functions.records import (
+    any_filled,
+    has_asset_number,
+    in_region,
+    is_filled,
+    is_main_record,
+    normal_place,
+)
 from siteledger.functions.text import normal_name
 from siteledger.operators.joins import lookup
 from siteledger.operators.ordering import number_rows
@@ -37,7 +45,9 @@ def sheet_cells(installs: DataFrame, removals: DataFrame, keys: Sequence[str]) -
     """The lines of both sheets in one table: the keys, the ``sheet``, and ``cell_a`` to ``cell_e``."""
 
     def cells(lines: DataFrame, sheet: str, columns: list[str]) -> DataFrame:
-        return lines.select(*keys, F.lit(sheet).alias("sheet"), *[F.col(name).alias(cell) for name, cell in zip(columns, CELLS)])
+        return lines.select(
+            *keys, F.lit(sheet).alias("sheet"), *[F.col(name).alias(cell) for name, cell in zip(columns, CELLS)]
+        )
 
     return stack(cells(installs, INSTALL_SHEET, INSTALL_COLUMNS), cells(removals, REMOVAL_SHEET, REMOVAL_COLUMNS))
 
@@ -54,7 +64,9 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 def combine_reports(install_rows: DataFrame, removal_rows: DataFrame, region: str = HOME_REGION) -> DataFrame:
     """The new installs and site-bound removals of all reports, stacked as cells."""
-    lines = sheet_cells(new_installs(install_rows), site_bound_removals(removal_rows, region), ["source_file", "row_no"])
+    lines = sheet_cells(
+        new_installs(install_rows), site_bound_removals(removal_rows, region), ["source_file", "row_no"]
+    )
     return lines.select(F.col("source_file").alias("file_path"), "sheet", "row_no", *CELLS)
 
 
@@ -86,7 +98,9 @@ def site_totals(install_rows: DataFrame, removal_rows: DataFrame, region: str =
     """Per site: its ``new_installs``, the ``arrivals`` of moves, and the number of ``reports`` with either."""
     lines = stack(
         new_installs(install_rows).select("source_file", "site", F.lit(1).alias("install")),
-        site_bound_removals(removal_rows, region).select("source_file", F.col("destination").alias("site"), F.lit(1).alias("arrival")),
+        site_bound_removals(removal_rows, region).select(
+            "source_file", F.col("destination").alias("site"), F.lit(1).alias("arrival")
+        ),
     )
     return lines.groupBy("site").agg(
         F.count("install").alias("new_installs"),
@@ -104,7 +118,9 @@ def duplicate_reports(install_rows: DataFrame, removal_rows: DataFrame) -> DataF
     lines = number_lines(filled_lines(install_rows, removal_rows))
     hashed = lines.select("source_file", F.sha2(F.to_json(F.struct("sheet", "line_no", *CELLS)), 256).alias("digest"))
     folded = [F.bit_xor(F.conv(F.substring("digest", start, 15), 16, 10).cast("bigint")) for start in (1, 16, 31)]
-    reports = materialize(hashed.groupBy("source_file").agg(F.array(*folded).alias("fingerprint"), F.count("*").alias("line_count")))
+    reports = materialize(
+        hashed.groupBy("source_file").agg(F.array(*folded).alias("fingerprint"), F.count("*").alias("line_count"))
+    )
     content = ["fingerprint", "line_count"]
     groups = reports.groupBy(*content).agg(F.min("source_file").alias("group_file"), F.count("*").alias("group_size"))
     copies = lookup(reports, groups.where(F.col("group_size") > 1), content, "inner")
@@ -128,7 +144,9 @@ def removal_posting_status(removal_rows: DataFrame, register: DataFrame) -> Data
     return checked.select(*moves.columns, status.alias("status"))
 
 
-def removals_without_return(removal_rows: DataFrame, returns: DataFrame, contractors: Contractors = CONTRACTORS) -> DataFrame:
+def removals_without_return(
+    removal_rows: DataFrame, returns: DataFrame, contractors: Contractors = CONTRACTORS
+) -> DataFrame:
     """The assets sent to a contractor's warehouse that logistics never logged as coming from that place."""
     warehouses = [code for codes in contractors.values() for code in codes]
     sent = _asset_moves(removal_rows).where(normal_place("destination").isin(warehouses))
@@ -155,22 +173,34 @@ def material_balance(stock: DataFrame, install_rows: DataFrame) -> DataFrame:
         stock.select("material_name", "qty", F.lit(True).alias("in_stock")),
         new_installs(install_rows).select("material_name", "qty", F.lit(False).alias("in_stock")),
     )
-    summed = lines.groupBy(normal_name("material_name").alias("material")).agg(
-        total(F.when(in_stock, qty), AMOUNT).alias("on_hand"),
-        total(F.when(~in_stock, qty), AMOUNT).alias("installed"),
+    # Spellings are summed up first, so that each is brought into its normal form only once.
+    spellings = lines.groupBy("material_name").agg(
+        F.sum(F.when(in_stock, qty)).alias("on_hand"),
+        F.sum(F.when(~in_stock, qty)).alias("installed"),
         F.count_if(qty.isNull()).alias("unread_rows"),
     )
-    difference = (F.col("on_hand") - F.col("installed")).cast(AMOUNT).alias("difference")
-    return summed.where(F.col("material") != "").select("material", "on_hand", "installed", difference, "unread_rows")
+    on_hand, installed = total("on_hand", AMOUNT), total("installed", AMOUNT)
+    return (
+        spellings.withColumn("material", computed_once(normal_name("material_name")))
+        .where(F.col("material") != "")
+        .groupBy("material")
+        .agg(
+            on_hand.alias("on_hand"),
+            installed.alias("installed"),
+            (on_hand - installed).cast(AMOUNT).alias("difference"),
+            F.sum("unread_rows").alias("unread_rows"),
+        )
+    )
 
 
 def match_material_names(install_rows: DataFrame, stock: DataFrame, threshold: float = 0.75) -> DataFrame:
     """The stock names that resemble each name of a new material that crews typed and the stock does not have."""
 
     def names(lines: DataFrame) -> DataFrame:
-        return lines.select("material_name").distinct().select(normal_name("material_name").alias("name")).dropna().distinct()
+        spellings = lines.select("material_name").dropna().distinct()
+        return spellings.select(computed_once(normal_name("material_name")).alias("name")).distinct()
 
-    stocked = names(stock)
+    stocked = materialize(names(stock))
     typed = names(install_rows.where(F.col("material_state") == NEW_MATERIAL)).join(stocked, "name", "anti")
     return similar_names(typed.toDF("typed_name"), stocked.toDF("stock_name"), threshold)
 

@@ -16,18 +16,19 @@ from siteledger.plans.reconcile import BOOK, RADIO, has_valid_patterns, rule_mat
 from siteledger.session import materialize
 
 
-def rule_overlap(texts: DataFrame, rules: DataFrame) -> DataFrame:
+def rule_overlap(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """Per side, the pairs of one network's rules that match the same lines, with the lines they share.
 
     Lines are first summed per set of rules that they match. Pairs are drawn from those sets, so their
     number depends on the rule list and not on the lines.
     """
     side = F.when(F.col("source") == BOOK, "book").otherwise("field").alias("side")
-    matched = rule_matches(texts, rules).groupBy("source", "text").agg(F.sort_array(F.collect_set("rule_ord")).alias("rules"))
-    sized = matched.join(_per_text(texts), ["source", "text"])
+    matched = rule_matches(lines.groupBy("source", "text").count(), rules)
     pairs = materialize(
-        sized.groupBy(side, "rules")
-        .agg(F.sum("row_count").alias("row_count"))
+        matched.groupBy("source", "text", "count")
+        .agg(F.sort_array(F.collect_set("rule_ord")).alias("rules"))
+        .groupBy(side, "rules")
+        .agg(F.sum("count").alias("row_count"))
         .withColumn("rule_a", F.explode("rules"))
         .withColumn("rule_b", F.explode(F.filter("rules", lambda rule: rule >= F.col("rule_a"))))
         .groupBy("side", "rule_a", "rule_b")
@@ -40,10 +41,11 @@ def rule_overlap(texts: DataFrame, rules: DataFrame) -> DataFrame:
     return lookup(overlaps, totals.toDF("side", "rule_b", "rows_b"), ["side", "rule_b"])
 
 
-def unmatched_texts(texts: DataFrame, rules: DataFrame) -> DataFrame:
+def unmatched_texts(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """The names and types that no usable rule matches, with how many lines and sites have them."""
-    unmatched = _per_text(texts).join(rule_matches(texts, rules), ["source", "text"], "anti")
-    return unmatched.withColumnRenamed("text", "description")
+    counts = [F.count("*").alias("row_count"), F.count_distinct("site").alias("sites")]
+    texts = materialize(lines.groupBy("source", "text").agg(*counts))
+    return texts.join(rule_matches(texts, rules), ["source", "text"], "anti").withColumnRenamed("text", "description")
 
 
 def term_usage(radio_hw: DataFrame, terms: DataFrame) -> DataFrame:
@@ -55,9 +57,13 @@ def term_usage(radio_hw: DataFrame, terms: DataFrame) -> DataFrame:
     catalog = Catalog(terms)
     types = materialize(radio_hw.groupBy(F.lit(RADIO).alias("source"), F.col("unit_type").alias("text")).count())
     checked = catalog.terms.select("term_ord", "term", is_valid_pattern(F.col("term")).alias("is_pattern"))
-    patterns = checked.where("is_pattern").select(F.lit(RADIO).alias("source"), F.col("term").alias("pattern"), "term_ord")
+    patterns = checked.where("is_pattern").select(
+        F.lit(RADIO).alias("source"), F.col("term").alias("pattern"), "term_ord"
+    )
     contained = catalog.occurrences(types, "text")
-    winners = contained.groupBy("text", "count").agg(F.min(F.struct("position", "term_ord"))["term_ord"].alias("term_ord"))
+    winners = contained.groupBy("text", "count").agg(
+        F.min(F.struct("position", "term_ord"))["term_ord"].alias("term_ord")
+    )
     usage = stack(
         checked,
         contained.select("term_ord", F.col("count").alias("literal_rows")),
@@ -112,7 +118,3 @@ def list_as_rules(checked_lists: DataFrame, file_path: str) -> DataFrame:
 def list_as_catalog(checked_lists: DataFrame, file_path: str) -> DataFrame:
     """One loaded list with the columns of ``equipment_catalog``."""
     return list_as_rules(checked_lists, file_path).select("rule_ord", "field_pattern").toDF("term_ord", "term")
-
-
-def _per_text(texts: DataFrame) -> DataFrame:
-    return texts.groupBy("source", "text").agg(F.sum("row_count").alias("row_count"), F.count("site").alias("sites"))

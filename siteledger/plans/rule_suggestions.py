@@ -9,7 +9,7 @@ from siteledger.functions.records import in_region
 from siteledger.functions.text import CYRILLIC_LOOKALIKES, LATIN_LOOKALIKES, fold_lookalikes
 from siteledger.operators.joins import lookup
 from siteledger.operators.similarity import similar_names
-from siteledger.plans.reconcile import BOOK, RULE_ID, rule_matches, rule_status
+from siteledger.plans.reconcile import BOOK, check_rules, rule_matches
 from siteledger.session import materialize
 from siteledger.vocabulary import HOME_REGION
 
@@ -20,7 +20,7 @@ _NO_VARIANT_FOLLOWS = r"(?![-_\s]+[^\W\d_]\b)"
 
 
 def suggest_rules(
-    texts: DataFrame,
+    lines: DataFrame,
     rules: DataFrame,
     region: str = HOME_REGION,
     min_similarity: float = 0.4,
@@ -34,7 +34,7 @@ def suggest_rules(
     the region's sites of the smaller count, divided by that of the larger: 1 means that the proposed rule
     would show no discrepancy. The patterns also accept Cyrillic lookalike letters.
     """
-    texts = materialize(texts)
+    texts = materialize(lines.groupBy("source", "text", "site").agg(F.sum("qty").alias("qty")))
     models = materialize(texts.select("source", "text").distinct().withColumn("model", F.explode(_models())))
     counts = lookup(texts.where(in_region("site", region)), models, ["source", "text"], "inner")
     counts = materialize(counts.groupBy("source", "model", "site").agg(F.sum("qty").alias("qty")))
@@ -80,8 +80,8 @@ def _models() -> Column:
 
 
 def _gaps(field_models: DataFrame, texts: DataFrame, rules: DataFrame) -> DataFrame:
-    matches = materialize(rule_matches(texts, rules))
-    effective = lookup(matches, rule_status(matches, rules).where("in_effect"), RULE_ID, "semi")
+    in_effect = materialize(check_rules(texts, rules).where("in_effect"))
+    effective = rule_matches(field_models.select("source", "text").distinct(), in_effect)
     counted_by = lookup(field_models, effective, ["source", "text"]).select("model", "rule_ord").distinct()
     breadth = counted_by.groupBy("rule_ord").agg(F.count("*").alias("models"))
     gap = F.when(F.bool_or(F.col("rule_ord").isNull()), "no_rule").when(F.min("models") > 1, "no_own_rule")

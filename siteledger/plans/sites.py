@@ -29,7 +29,9 @@ def site_assets(register: DataFrame, sites: str | Sequence[str] | None = None, p
     """The named main assets at some places or at all, narrowed to names that match ``pattern`` if it is given."""
     require_valid_pattern(register.sparkSession, pattern)
     named = matches("asset_name", pattern) if pattern else F.col("asset_name").isNotNull()
-    return register.where(is_main_record() & is_one_of("site", sites) & named).select("asset_id", "asset_name", "batch", "site")
+    return register.where(
+        is_main_record() & is_one_of("site", sites) & named
+    ).select("asset_id", "asset_name", "batch", "site")
 
 
 def site_returns(
@@ -58,7 +60,9 @@ def site_balance_pages(assets: DataFrame, returns: DataFrame, page_size: int = 5
     return nest_in_pages(_balance_lists(assets, returns), "site", page_size)
 
 
-def contractor_returns_status(returns: DataFrame, register: DataFrame, contractors: Contractors = CONTRACTORS) -> DataFrame:
+def contractor_returns_status(
+    returns: DataFrame, register: DataFrame, contractors: Contractors = CONTRACTORS
+) -> DataFrame:
     """Each contractor's returns per site, with the number of returned assets that are ``still_booked`` there.
 
     A line belongs to every contractor whose warehouse it names, and to ``unassigned`` if it names none.
@@ -67,7 +71,9 @@ def contractor_returns_status(returns: DataFrame, register: DataFrame, contracto
     lines = returns.withColumn("contractor", F.explode_outer(owners)).fillna("unassigned", "contractor")
     booked = register.where(is_main_record()).select("asset_id", "site").distinct()
     still_booked = lines.select("contractor", "site", "asset_id").distinct().join(booked, ["asset_id", "site"], "semi")
-    requests = lines.groupBy("contractor", "site", "request_no").agg(F.count("*").alias("lines"), F.sum("qty").alias("qty"))
+    requests = lines.groupBy("contractor", "site", "request_no").agg(
+        F.count("*").alias("lines"), F.sum("qty").alias("qty")
+    )
     return (
         stack(requests, still_booked)
         .groupBy("contractor", "site")

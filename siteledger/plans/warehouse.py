@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from siteledger.functions.patterns import matches, require_valid_pattern
 from siteledger.functions.quantities import is_unit_count, total, unit_count, unit_count_fault
 from siteledger.functions.records import has_asset_number, is_one_of
-from siteledger.operators.joins import fan_out_join, lookup
+from siteledger.operators.joins import fan_out_join, keep_listed
 from siteledger.operators.ordering import pair_off
 from siteledger.operators.rows import repeat_rows, stack
 from siteledger.plans.sites import site_assets
@@ -30,7 +30,9 @@ def quantity_rejects(stock: DataFrame, warehouse: str | None = None) -> DataFram
     return lines.withColumn("reason", unit_count_fault("qty")).dropna(subset="reason")
 
 
-def warehouse_units(stock: DataFrame, register: DataFrame, warehouse: str | None = None, pattern: str = "") -> DataFrame:
+def warehouse_units(
+    stock: DataFrame, register: DataFrame, warehouse: str | None = None, pattern: str = ""
+) -> DataFrame:
     """One row per stock unit and asset booked on its batch at its warehouse, or per unit if there is none.
 
     So a batch of q units and m assets gives q times m rows. ``pattern`` narrows the materials, not the
@@ -60,10 +62,10 @@ def stock_movements(
 
 def paired_units(stock: DataFrame, register: DataFrame, warehouse: str | None = None) -> DataFrame:
     """Exactly one row per stock unit. Each asset of a batch is ``paired`` with one unit, while units last."""
-    lines = materialize(_stock_lines(stock, warehouse))
+    lines = _stock_lines(stock, warehouse)
     # Each batch gets a blank partner for every unit. Blanks line up last, behind the real assets.
     blanks = lines.groupBy(*BATCH).agg(F.sum("units").alias("units")).withColumn("is_blank", F.lit(True))
-    partners = stack(_batch_assets(register, warehouse).withColumn("is_blank", F.lit(False)), blanks)
+    partners = stack(_counted(_batch_assets(register, lines), "units").withColumn("is_blank", F.lit(False)), blanks)
     # Packed into one value, a null batch equals itself and so still meets its blanks.
     lot = F.struct(*BATCH).alias("lot")
     pairs = pair_off(
@@ -78,13 +80,12 @@ def paired_units(stock: DataFrame, register: DataFrame, warehouse: str | None =
 
 def batch_balance(stock: DataFrame, register: DataFrame) -> DataFrame:
     """Per batch in a warehouse that has stock: its units, the assets booked on it, and how the two compare."""
-    lines = _countable_stock(stock)
-    assets = site_assets(register).select(F.col("site").alias("warehouse"), "batch", F.lit(1).alias("assets"))
+    lines = _stock_lines(stock)
     counted = (
-        stack(lines.select(*BATCH, "units"), assets)
+        stack(lines, _batch_assets(register, lines))
         .dropna(subset="batch")
         .groupBy(*BATCH)
-        .agg(total("units").alias("stock_units"), total("assets").alias("asset_rows"))
+        .agg(total("units").alias("stock_units"), F.count("asset_name").alias("asset_rows"))
     )
     units, booked = F.col("stock_units"), F.col("asset_rows")
     status = (
@@ -94,29 +95,32 @@ def batch_balance(stock: DataFrame, register: DataFrame) -> DataFrame:
         .when(units > booked, "more_stock")
         .otherwise("more_assets")
     )
-    return lookup(counted, lines.select("warehouse").distinct(), ["warehouse"], "semi").withColumn("status", status)
+    return counted.withColumn("status", status)
 
 
-def _countable_stock(stock: DataFrame, warehouse: str | None = None, pattern: str = "") -> DataFrame:
+def _stock_lines(stock: DataFrame, warehouse: str | None = None, pattern: str = "") -> DataFrame:
+    """The countable stock, with the ``units`` of equal lines added up."""
     require_valid_pattern(stock.sparkSession, pattern)
     named = matches("material_name", pattern) if pattern else F.col("material_name").isNotNull()
-    return stock.where(is_one_of("warehouse", warehouse) & named & is_unit_count("qty")).withColumn("units", unit_count("qty"))
+    lines = stock.where(is_one_of("warehouse", warehouse) & named & is_unit_count("qty"))
+    return materialize(lines.groupBy(*BATCH, "material_name", "wbs").agg(F.sum(unit_count("qty")).alias("units")))
 
 
-def _stock_lines(stock: DataFrame, warehouse: str | None, pattern: str = "") -> DataFrame:
-    lines = _countable_stock(stock, warehouse, pattern)
-    return lines.groupBy(*BATCH, "material_name", "wbs").agg(F.sum("units").alias("units"))
+def _batch_assets(register: DataFrame, lines: DataFrame) -> DataFrame:
+    """The assets booked on a batch in the lines' warehouses. Those at sites, which are most, are never shuffled."""
+    assets = site_assets(register).dropna(subset="batch").withColumnRenamed("site", "warehouse")
+    return keep_listed(assets, lines.select("warehouse").distinct(), "warehouse")
 
 
-def _batch_assets(register: DataFrame, warehouse: str | None) -> DataFrame:
-    assets = site_assets(register, warehouse).dropna(subset="batch").withColumnRenamed("site", "warehouse")
-    return assets.groupBy(*BATCH, "asset_id", "asset_name").agg(F.count("*").alias("units"))
+def _counted(assets: DataFrame, name: str) -> DataFrame:
+    return assets.groupBy(*assets.columns).agg(F.count("*").alias(name))
 
 
 def _unit_groups(stock: DataFrame, register: DataFrame, warehouse: str | None, pattern: str = "") -> DataFrame:
-    assets = _batch_assets(register, warehouse).withColumnRenamed("units", "copies").withColumn("site", F.col("warehouse"))
+    lines = _stock_lines(stock, warehouse, pattern)
+    assets = materialize(_counted(_batch_assets(register, lines), "copies")).withColumn("site", F.col("warehouse"))
     return (
-        fan_out_join(_stock_lines(stock, warehouse, pattern), assets, BATCH, "left")
+        fan_out_join(lines, assets, BATCH, "left")
         .withColumns({"qty": F.lit(1).cast("bigint"), "units": F.col("units") * F.coalesce("copies", F.lit(1))})
         .select(*UNIT_COLUMNS, "units")
         .fillna(NO_ASSET)

@@ -22,5 +22,7 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
         name: function
         for module in modules
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
+        if inspect.isfunction(
+            function
+        ) and not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
     }

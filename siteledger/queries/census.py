@@ -5,9 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from siteledger.jobs.census import CensusStore
+from siteledger.plans import census
 from siteledger.queries import sql_parts as sql
 from siteledger.session import output_folder
 from siteledger.sources.tables import Tables
@@ -26,12 +26,14 @@ def _book_census_of(register: str) -> str:
 BOOK_CENSUS_SQL = _book_census_of(sql.REGISTER)
 
 
-def book_census(spark: SparkSession, data_dir: str, *, region: str = HOME_REGION, output: str | None = None) -> DataFrame:
+def book_census(
+    spark: SparkSession, data_dir: str, *, region: str = HOME_REGION, output: str | None = None
+) -> DataFrame:
     """Count the newest register's equipment per site and label, and store the census under its date."""
     tables, store = Tables(spark, data_dir), CensusStore(spark, output_folder(spark, output), region)
-    day = tables.newest_date("asset_register")
-    store.store_book(tables.snapshot("asset_register", day), tables.catalog())
-    return store.book_of(day)
+    newest = tables.dates("asset_register")[-1:]
+    store.store_book(tables.read("asset_register"), tables.catalog(), newest)
+    return store.book.read(newest)
 
 
 FIELD_CENSUS_SQL = f"""
@@ -41,12 +43,14 @@ FROM (SELECT site, unit_type, snapshot_week, count(*) AS qty FROM {sql.RADIO}
 """
 
 
-def field_census(spark: SparkSession, data_dir: str, *, region: str = HOME_REGION, output: str | None = None) -> DataFrame:
+def field_census(
+    spark: SparkSession, data_dir: str, *, region: str = HOME_REGION, output: str | None = None
+) -> DataFrame:
     """Count the newest export's units per site and raw type, label them, and store the census under its week."""
     tables, store = Tables(spark, data_dir), CensusStore(spark, output_folder(spark, output), region)
-    week = tables.newest_date("radio_hw")
-    store.store_field(tables.snapshot("radio_hw", week), tables.catalog())
-    return store.field_of(week)
+    newest = tables.dates("radio_hw")[-1:]
+    store.store_field(tables.read("radio_hw"), tables.catalog(), newest)
+    return store.field.read(newest)
 
 
 COMPARE_CENSUS_SQL = f"""
@@ -64,22 +68,31 @@ def compare_census(
     region: str = HOME_REGION,
     output: str | None = None,
 ) -> DataFrame:
-    """Store the censuses of a register date and an export week, by default the newest, and set them side by side."""
+    """Set a stored book census and a stored field census side by side.
+
+    A date or week that is given must be in ``output`` already. For a side without one, the newest snapshot
+    is counted and stored first.
+    """
     tables, store = Tables(spark, data_dir), CensusStore(spark, output_folder(spark, output), region)
-    day, week = snapshot_date or tables.newest_date("asset_register"), snapshot_week or tables.newest_date("radio_hw")
-    catalog = tables.catalog()
-    store.store_book(tables.snapshot("asset_register", day), catalog)
-    store.store_field(tables.snapshot("radio_hw", week), catalog)
-    return store.compare(day, week)
+    catalog, days, weeks = tables.catalog(), [snapshot_date], [snapshot_week]
+    if snapshot_date is None:
+        days = tables.dates("asset_register")[-1:]
+        store.store_book(tables.read("asset_register"), catalog, days)
+    if snapshot_week is None:
+        weeks = tables.dates("radio_hw")[-1:]
+        store.store_field(tables.read("radio_hw"), catalog, weeks)
+    return census.compare_census(store.field.read(weeks), store.book.read(days))
 
 
 BOOK_CENSUS_BACKFILL_SQL = f"SELECT snapshot_date, site, equipment, qty FROM ({_book_census_of('asset_register')})"
 
 
-def book_census_backfill(spark: SparkSession, data_dir: str, *, region: str = HOME_REGION, output: str | None = None) -> DataFrame:
+def book_census_backfill(
+    spark: SparkSession, data_dir: str, *, region: str = HOME_REGION, output: str | None = None
+) -> DataFrame:
     """Store the book census of every snapshot that has none: first the history, then the newest snapshot."""
     tables, store = Tables(spark, data_dir), CensusStore(spark, output_folder(spark, output), region)
     registers, catalog = tables.read("asset_register"), tables.catalog()
-    store.backfill_book(registers.where(F.col("snapshot_date") < F.lit(tables.newest_date("asset_register"))), catalog)
+    store.backfill_book(registers, catalog, before=max(tables.dates("asset_register"), default=date.min))
     store.backfill_book(registers, catalog)
     return store.book.read().select("snapshot_date", "site", "equipment", "qty")

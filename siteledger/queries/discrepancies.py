@@ -45,7 +45,8 @@ pairs AS (
 weekly AS (
     SELECT snapshot_week, snapshot_date, site, equipment, {_COUNTS}
     FROM (SELECT pairs.*, site, equipment, 1 AS n FROM pairs JOIN field USING (snapshot_week) WHERE region_code = 'NS'
-          UNION ALL SELECT pairs.*, site, equipment, -1 FROM pairs JOIN book USING (snapshot_date) WHERE site LIKE '%NS%')
+          UNION ALL SELECT pairs.*, site, equipment, -1 FROM pairs JOIN book USING (snapshot_date)
+          WHERE site LIKE '%NS%')
     GROUP BY ALL
 )"""
 
@@ -58,7 +59,9 @@ SELECT *, CASE sign(discrepancy) WHEN 1 THEN 'surplus' WHEN -1 THEN 'shortage' E
 def census_discrepancy(spark: SparkSession, data_dir: str, *, region: str = HOME_REGION) -> DataFrame:
     """Compare the newest export with the newest register per site and model, with a signed difference."""
     tables = Tables(spark, data_dir)
-    return discrepancies.census_discrepancy(tables.newest("asset_register"), tables.newest("radio_hw"), tables.catalog(), region)
+    return discrepancies.census_discrepancy(
+        tables.newest("asset_register"), tables.newest("radio_hw"), tables.catalog(), region
+    )
 
 
 DISCREPANCY_ROLLUP_SQL = f"""
@@ -78,7 +81,9 @@ FROM counted GROUP BY CUBE (region_code, equipment)
 def discrepancy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the whole network's surplus and shortage by region, by model, by both, and overall."""
     tables = Tables(spark, data_dir)
-    return discrepancies.discrepancy_rollup(tables.newest("asset_register"), tables.newest("radio_hw"), tables.catalog())
+    return discrepancies.discrepancy_rollup(
+        tables.newest("asset_register"), tables.newest("radio_hw"), tables.catalog()
+    )
 
 
 WORST_SITES_SQL = f"""
@@ -122,7 +127,9 @@ def explained_discrepancy(spark: SparkSession, data_dir: str, *, region: str = H
     """Show what is left of each discrepancy once the moves that crews reported, and the books lack, are applied."""
     tables = Tables(spark, data_dir)
     return discrepancies.explained_discrepancy(
-        tables.newest("asset_register"), tables.newest("radio_hw"), tables.read("removal_rows"), tables.catalog(), region
+        tables.newest(
+            "asset_register"
+        ), tables.newest("radio_hw"), tables.read("removal_rows"), tables.catalog(), region
     )
 
 
@@ -192,11 +199,15 @@ FROM unbroken GROUP BY ALL HAVING count(*) >= 3
 """
 
 
-def persistent_discrepancies(spark: SparkSession, data_dir: str, *, min_weeks: int = 3, region: str = HOME_REGION) -> DataFrame:
+def persistent_discrepancies(
+    spark: SparkSession, data_dir: str, *, min_weeks: int = 3, region: str = HOME_REGION
+) -> DataFrame:
     """Tell lasting discrepancies from posting delays: list those that are open for several exports in a row."""
     tables = Tables(spark, data_dir)
     return discrepancies.persistent_discrepancies(_weekly(tables, region), tables.read("radio_hw"), min_weeks)
 
 
 def _weekly(tables: Tables, region: str) -> DataFrame:
-    return discrepancies.weekly_discrepancies(tables.read("asset_register"), tables.read("radio_hw"), tables.catalog(), region)
+    return discrepancies.weekly_discrepancies(
+        tables.read("asset_register"), tables.read("radio_hw"), tables.catalog(), region
+    )

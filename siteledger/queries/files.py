@@ -6,8 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siteledger.jobs import from_files, ingest
-from siteledger.jobs.file_census import FileCensusStore
+from siteledger.jobs import file_census, from_files, ingest
 from siteledger.jobs.reconcile import stored_results
 from siteledger.plans.rule_audit import check_rule_lists
 from siteledger.session import output_folder
@@ -83,29 +82,35 @@ def load_rule_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_rule_lists(drive.read_rule_lists(Tables(spark, data_dir).files()).rows)
 
 
-def reconcile_transport_files(spark: SparkSession, data_dir: str, *, region: str = HOME_REGION, output: str | None = None) -> DataFrame:
+def reconcile_transport_files(
+    spark: SparkSession, data_dir: str, *, region: str = HOME_REGION, output: str | None = None
+) -> DataFrame:
     """Run the microwave-link reconciliation from the raw workbooks to stored results per rule."""
     tables, output = Tables(spark, data_dir), output_folder(spark, output)
     from_files.reconcile_transport(tables.files(), tables.read("match_rules"), output, region)
     return stored_results(spark, output).drop("snapshot_week")
 
 
-def compare_census_files(spark: SparkSession, data_dir: str, *, region: str = HOME_REGION, output: str | None = None) -> DataFrame:
+def compare_census_files(
+    spark: SparkSession, data_dir: str, *, region: str = HOME_REGION, output: str | None = None
+) -> DataFrame:
     """Store the censuses of each branch's newest register workbook and weekly archive, and compare them."""
     tables = Tables(spark, data_dir)
-    return FileCensusStore(spark, output_folder(spark, output), region).compare_latest(tables.files(), tables.catalog())
+    return file_census.compare_latest_files(tables.files(), tables.catalog(), output_folder(spark, output), region)
 
 
-def pending_archive_census(spark: SparkSession, data_dir: str, *, passes: int = 2, region: str = HOME_REGION, output: str | None = None) -> DataFrame:
+def pending_archive_census(
+    spark: SparkSession, data_dir: str, *, passes: int = 2, region: str = HOME_REGION, output: str | None = None
+) -> DataFrame:
     """Store a field census for every weekly archive that has none yet, and return all stored censuses.
 
     Each pass lists the drive anew, so a later one picks up only what failed or arrived during the one before.
     """
-    tables, store = Tables(spark, data_dir), FileCensusStore(spark, output_folder(spark, output), region)
+    tables, output = Tables(spark, data_dir), output_folder(spark, output)
     catalog = tables.catalog()
     for _ in range(passes):
-        store.count_pending_archives(tables.files(), catalog)
-    return store.field.read().drop("stem")
+        file_census.count_pending_archives(tables.files(), catalog, output, region)
+    return file_census.archive_censuses(spark, output)
 
 
 def site_balance_files(
@@ -118,24 +123,37 @@ def site_balance_files(
     output: str | None = None,
 ) -> DataFrame:
     """Publish the booked assets and returns of one site or of a region as JSON, straight from the raw workbooks."""
-    return from_files.publish_site_balances(Tables(spark, data_dir).files(), output_folder(spark, output), site, region, contractor)
+    return from_files.publish_site_balances(
+        Tables(spark, data_dir).files(), output_folder(spark, output), site, region, contractor
+    )
 
 
 def stock_movements_files(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, region: str = HOME_REGION, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    region: str = HOME_REGION,
+    output: str | None = None,
 ) -> DataFrame:
     """Store the warehouse units and their reported moves, from the raw stock, register and report workbooks."""
-    return from_files.store_stock_movements(Tables(spark, data_dir).files(), output_folder(spark, output), warehouse, region)
+    return from_files.store_stock_movements(
+        Tables(spark, data_dir).files(), output_folder(spark, output), warehouse, region
+    )
 
 
 def combine_report_files(
     spark: SparkSession, data_dir: str, *, region: str = HOME_REGION, strict: bool = False, output: str | None = None
 ) -> DataFrame:
     """Stack the new installs and site-bound removals of all report workbooks."""
-    return from_files.combine_reports(Tables(spark, data_dir).files(), output_folder(spark, output), region, strict=strict)
+    return from_files.combine_reports(
+        Tables(spark, data_dir).files(), output_folder(spark, output), region, strict=strict
+    )
 
 
-def report_contents(spark: SparkSession, data_dir: str, *, names: str | Sequence[str] | None = None, output: str | None = None) -> DataFrame:
+def report_contents(
+    spark: SparkSession, data_dir: str, *, names: str | Sequence[str] | None = None, output: str | None = None
+) -> DataFrame:
     """Publish both sheets of the named report workbooks, or of all, as one JSON record per file."""
     return from_files.publish_report_contents(Tables(spark, data_dir).files(), output_folder(spark, output), names)
 

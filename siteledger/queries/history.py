@@ -57,9 +57,10 @@ marked AS (
     FROM places now JOIN calendar USING (snapshot_date)
     LEFT JOIN places before ON before.asset_id = now.asset_id AND before.snapshot_date = previous
 )
-SELECT asset_id, site, valid_from, (SELECT min(snapshot_date) FROM calendar WHERE snapshot_date > last_date) AS valid_to,
-       snapshots
-FROM (SELECT asset_id, site, valid_from, max(snapshot_date) AS last_date, count(*) AS snapshots FROM marked GROUP BY ALL)
+SELECT asset_id, site, valid_from,
+       (SELECT min(snapshot_date) FROM calendar WHERE snapshot_date > last_date) AS valid_to, snapshots
+FROM (SELECT asset_id, site, valid_from, max(snapshot_date) AS last_date, count(*) AS snapshots
+      FROM marked GROUP BY ALL)
 """
 
 

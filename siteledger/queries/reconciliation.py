@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siteledger.jobs.reconcile import store_reconciliation, stored_results
 from siteledger.operators.rows import stack
-from siteledger.operators.snapshots import dates
 from siteledger.plans import reconcile, rule_audit
 from siteledger.plans.rule_suggestions import suggest_rules
 from siteledger.queries import sql_parts as sql
@@ -59,10 +58,14 @@ results AS (
 RECONCILE_TRANSPORT_SQL = f"WITH {_RULES_AND_LINES} SELECT * EXCLUDE (network) FROM results WHERE network = 'transport'"
 
 
-def reconcile_transport(spark: SparkSession, data_dir: str, *, region: str = HOME_REGION, output: str | None = None) -> DataFrame:
+def reconcile_transport(
+    spark: SparkSession, data_dir: str, *, region: str = HOME_REGION, output: str | None = None
+) -> DataFrame:
     """Compare installed microwave-link hardware with the books for every rule and site, and store the results."""
     tables, output = Tables(spark, data_dir), output_folder(spark, output)
-    store_reconciliation(_transport_and_book(tables, region), reconcile.transport_rules(tables.read("match_rules")), output)
+    store_reconciliation(
+        _transport_and_book(tables, region), reconcile.transport_rules(tables.read("match_rules")), output
+    )
     return stored_results(spark, output).drop("snapshot_week")
 
 
@@ -83,7 +86,7 @@ def reconcile_radio(
         rules = reconcile.radio_rules(tables.read("equipment_catalog"))
     else:
         rules = reconcile.pattern_rules(spark, patterns)
-    _store_radio_week(tables, rules, tables.newest_date("radio_hw"), region, output)
+    _store_radio_week(tables, rules, max(tables.dates("radio_hw"), default=None), region, output)
     return stored_results(spark, output).drop("snapshot_week")
 
 
@@ -125,7 +128,7 @@ def refresh_pattern_results(
     A pattern that the second run does not have, or skips, keeps its earlier result; ``snapshot_week`` shows which.
     """
     tables, output = Tables(spark, data_dir), output_folder(spark, output)
-    newest_first = zip(reversed(dates(tables.read("radio_hw"), "snapshot_week")), [patterns, earlier_patterns])
+    newest_first = zip(reversed(tables.dates("radio_hw")), [patterns, earlier_patterns])
     for week, run_patterns in reversed(list(newest_first)):
         _store_radio_week(tables, reconcile.pattern_rules(spark, run_patterns), week, region, output)
     return stored_results(spark, output)
@@ -136,8 +139,8 @@ RULE_STATUS_SQL = f"WITH {_RULES_AND_LINES} SELECT * FROM statuses"
 
 def rule_status(spark: SparkSession, data_dir: str, *, region: str = HOME_REGION) -> DataFrame:
     """Tell for each transport rule and catalog term whether it is usable and finds anything on both sides."""
-    texts, rules = _both_networks(Tables(spark, data_dir), region)
-    return reconcile.rule_status(reconcile.rule_matches(texts, rules), rules).drop("book_pattern", "in_effect")
+    lines, rules = _both_networks(Tables(spark, data_dir), region)
+    return reconcile.check_rules(lines, rules).drop("book_pattern", "in_effect")
 
 
 RULE_OVERLAP_SQL = f"""
@@ -155,7 +158,9 @@ FROM sized a JOIN sized b ON a.line = b.line AND a.rule_ord < b.rule_ord GROUP B
 def rule_overlap(spark: SparkSession, data_dir: str, *, region: str = HOME_REGION) -> DataFrame:
     """Find the pairs of transport rules that count the same lines, and whose results must not be added up."""
     tables = Tables(spark, data_dir)
-    return rule_audit.rule_overlap(_transport_and_book(tables, region), reconcile.transport_rules(tables.read("match_rules")))
+    return rule_audit.rule_overlap(
+        _transport_and_book(tables, region), reconcile.transport_rules(tables.read("match_rules"))
+    )
 
 
 UNMATCHED_EQUIPMENT_SQL = f"""
@@ -172,7 +177,8 @@ def unmatched_equipment(spark: SparkSession, data_dir: str, *, region: str = HOM
 
 CATALOG_TERM_USAGE_SQL = f"""
 WITH types AS (
-    SELECT *, {sql.label("unit_type", "term_ord")} AS winner FROM (SELECT unit_type, count(*) AS n FROM radio_hw GROUP BY 1)
+    SELECT *, {sql.label("unit_type", "term_ord")} AS winner
+    FROM (SELECT unit_type, count(*) AS n FROM radio_hw GROUP BY 1)
 )
 SELECT term_ord, term,
        coalesce(sum(n) FILTER (contains(lower(unit_type), lower(term))), 0)::BIGINT AS literal_rows,
@@ -197,7 +203,8 @@ LOOKALIKE_LABELS_SQL = f"""
 SELECT * FROM (
     SELECT asset_name, {sql.label("asset_name")} AS equipment,
            {sql.label("folded_name", sought=_folded("term"))} AS folded_equipment, row_count
-    FROM (SELECT asset_name, {_folded("asset_name")} AS folded_name, count(*) AS row_count FROM {sql.REGISTER} GROUP BY 1)
+    FROM (SELECT asset_name, {_folded("asset_name")} AS folded_name, count(*) AS row_count
+          FROM {sql.REGISTER} GROUP BY 1)
 ) WHERE equipment IS DISTINCT FROM folded_equipment
 """
 
@@ -208,7 +215,9 @@ def lookalike_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_audit.lookalike_labels(tables.newest("asset_register"), tables.read("equipment_catalog"))
 
 
-def suggest_match_rules(spark: SparkSession, data_dir: str, *, region: str = HOME_REGION, min_agreement: float = 0.5) -> DataFrame:
+def suggest_match_rules(
+    spark: SparkSession, data_dir: str, *, region: str = HOME_REGION, min_agreement: float = 0.5
+) -> DataFrame:
     """Propose pairs of patterns for link hardware without a rule of its own, from wording and agreeing counts."""
     tables = Tables(spark, data_dir)
     rules = reconcile.transport_rules(tables.read("match_rules"))
@@ -216,16 +225,20 @@ def suggest_match_rules(spark: SparkSession, data_dir: str, *, region: str = HOM
 
 
 def _transport_and_book(tables: Tables, region: str) -> DataFrame:
-    book = reconcile.book_texts(tables.newest("asset_register"), region)
-    return stack(book, reconcile.transport_texts(tables.read("transport_hw")))
+    book = reconcile.book_lines(tables.newest("asset_register"), region)
+    return stack(book, reconcile.transport_lines(tables.read("transport_hw")))
 
 
 def _both_networks(tables: Tables, region: str) -> tuple[DataFrame, DataFrame]:
-    texts = stack(_transport_and_book(tables, region), reconcile.radio_texts(tables.newest("radio_hw"), region))
-    rules = stack(reconcile.transport_rules(tables.read("match_rules")), reconcile.radio_rules(tables.read("equipment_catalog")))
-    return texts, rules
+    lines = stack(_transport_and_book(tables, region), reconcile.radio_lines(tables.newest("radio_hw"), region))
+    rules = stack(
+        reconcile.transport_rules(tables.read("match_rules")), reconcile.radio_rules(tables.read("equipment_catalog"))
+    )
+    return lines, rules
 
 
 def _store_radio_week(tables: Tables, rules: DataFrame, week: date | None, region: str, output: str) -> None:
-    field = reconcile.radio_texts(tables.snapshot("radio_hw", week), region)
-    store_reconciliation(stack(reconcile.book_texts(tables.newest("asset_register"), region), field), rules, output, week)
+    field = reconcile.radio_lines(tables.snapshot("radio_hw", week), region)
+    store_reconciliation(
+        stack(reconcile.book_lines(tables.newest("asset_register"), region), field), rules, output, week
+    )

@@ -74,7 +74,8 @@ REMOVALS_WITHOUT_RETURN_SQL = f"""
 WITH {_ASSET_MOVES}
 SELECT *, EXISTS (FROM returns_log r WHERE r.asset_id = moves.asset_id) AS logged_elsewhere FROM moves
 WHERE {sql.place("destination")} IN ('KZ01', 'K026', 'KZ02', 'K046', 'KZ03', 'K018')
-  AND NOT EXISTS (FROM returns_log r WHERE r.asset_id = moves.asset_id AND {sql.place("r.site")} = {sql.place("origin")})
+  AND NOT EXISTS (FROM returns_log r
+                  WHERE r.asset_id = moves.asset_id AND {sql.place("r.site")} = {sql.place("origin")})
 """
 
 

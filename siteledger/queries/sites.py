@@ -51,7 +51,9 @@ WHERE site IS NOT NULL AND (contractor_code ILIKE '%KZ01%' OR contractor_code IL
 """
 
 
-def site_returns(spark: SparkSession, data_dir: str, *, contractor: str = DEFAULT_CONTRACTOR, site: str | None = None) -> DataFrame:
+def site_returns(
+    spark: SparkSession, data_dir: str, *, contractor: str = DEFAULT_CONTRACTOR, site: str | None = None
+) -> DataFrame:
     """List the returns that one contractor handled, from one site or from all."""
     return plans.site_returns(Tables(spark, data_dir).read("returns_log"), site, contractor)
 
@@ -81,7 +83,9 @@ def site_balance(
     wanted = tables.read("radio_hw").select("site").dropna() if sites is None else list_table(spark, "site", sites)
     assets = plans.site_assets(tables.newest("asset_register"), sites)
     returns = plans.site_returns(tables.read("returns_log"), sites, contractor)
-    return publish_json(plans.site_balance(assets, returns, wanted.distinct()), output_folder(spark, output), "site_balance")
+    return publish_json(
+        plans.site_balance(assets, returns, wanted.distinct()), output_folder(spark, output), "site_balance"
+    )
 
 
 SITE_BALANCE_PAGES_SQL = f"""
@@ -106,7 +110,9 @@ def site_balance_pages(
     output: str | None = None,
 ) -> DataFrame:
     """Publish the balance of every place, warehouses included, as JSON pages of bounded size."""
-    pages = plans.site_balance_pages(site_assets(spark, data_dir), site_returns(spark, data_dir, contractor=contractor), page_size)
+    pages = plans.site_balance_pages(
+        site_assets(spark, data_dir), site_returns(spark, data_dir, contractor=contractor), page_size
+    )
     return publish_json(pages, output_folder(spark, output), "site_balance_pages")
 
 

@@ -29,7 +29,8 @@ def transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ASSET_ROUTE_TRACE_SQL = f"""
 WITH RECURSIVE moves AS (
-    FROM (SELECT DISTINCT asset_id, {sql.place("origin")} AS place, {sql.place("destination")} AS target FROM removal_rows)
+    FROM (SELECT DISTINCT asset_id, {sql.place("origin")} AS place, {sql.place("destination")} AS target
+          FROM removal_rows)
     WHERE asset_id <> 'ТМЦ' AND place <> target AND place NOT IN ('', 'NULL') AND target NOT IN ('', 'NULL')
 ),
 starts AS (
@@ -37,7 +38,8 @@ starts AS (
     WHERE place NOT IN ('', 'NULL')
 ),
 reached(asset_id, place, hops) USING KEY (asset_id, place) AS (
-    SELECT asset_id, place, 0 FROM starts WHERE asset_id IN (SELECT asset_id FROM starts JOIN moves USING (asset_id, place))
+    SELECT asset_id, place, 0 FROM starts
+    WHERE asset_id IN (SELECT asset_id FROM starts JOIN moves USING (asset_id, place))
     UNION ALL
     SELECT DISTINCT asset_id, target, hops + 1 FROM reached JOIN moves USING (asset_id, place)
     WHERE NOT EXISTS (FROM recurring.reached seen WHERE seen.asset_id = moves.asset_id AND seen.place = target)
@@ -75,7 +77,9 @@ QUALIFY row_number() OVER (PARTITION BY site, missing ORDER BY confidence DESC,
 """
 
 
-def missing_companion_units(spark: SparkSession, data_dir: str, *, min_support: int = 5, min_confidence: float = 0.8) -> DataFrame:
+def missing_companion_units(
+    spark: SparkSession, data_dir: str, *, min_support: int = 5, min_confidence: float = 0.8
+) -> DataFrame:
     """Learn which models usually come together, and list the sites that lack the usual companion."""
     tables = Tables(spark, data_dir)
     return builds.missing_companions(tables.newest("radio_hw"), tables.catalog(), min_support, min_confidence)

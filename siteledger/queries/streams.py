@@ -61,8 +61,8 @@ draws AS (
     GROUP BY ALL
 ),
 counted AS (SELECT warehouse, batch, sum({sql.AMOUNT}) AS n FROM {sql.STOCK} GROUP BY ALL)
-SELECT warehouse, batch, coalesce(counted.n, 0)::DECIMAL(28, 3) AS opening, coalesce(draws.n, 0)::DECIMAL(28, 3) AS drawn,
-       (opening - drawn)::DECIMAL(28, 3) AS remaining
+SELECT warehouse, batch, coalesce(counted.n, 0)::DECIMAL(28, 3) AS opening,
+       coalesce(draws.n, 0)::DECIMAL(28, 3) AS drawn, (opening - drawn)::DECIMAL(28, 3) AS remaining
 FROM draws LEFT JOIN counted USING (warehouse, batch)
 """
 
@@ -115,15 +115,23 @@ SELECT *, {sql.label_as_spelled("unit_type")} AS equipment FROM (
 """
 
 
-def stream_current_census(spark: SparkSession, data_dir: str, *, region: str = HOME_REGION, output: str | None = None) -> DataFrame:
+def stream_current_census(
+    spark: SparkSession, data_dir: str, *, region: str = HOME_REGION, output: str | None = None
+) -> DataFrame:
     """Keep each site's latest known hardware census up to date as export rows arrive."""
     tables = Tables(spark, data_dir)
-    return totals.current_census(tables.stream("radio_hw"), tables.catalog(), output_folder(spark, output), region).catch_up()
+    return totals.current_census(
+        tables.stream("radio_hw"), tables.catalog(), output_folder(spark, output), region
+    ).catch_up()
 
 
-def stream_report_folder(spark: SparkSession, data_dir: str, *, region: str = HOME_REGION, output: str | None = None) -> DataFrame:
+def stream_report_folder(
+    spark: SparkSession, data_dir: str, *, region: str = HOME_REGION, output: str | None = None
+) -> DataFrame:
     """Watch the report folder and keep running totals per site as workbooks arrive."""
-    return totals.report_totals(Tables(spark, data_dir).stream("share_files"), output_folder(spark, output), region).catch_up()
+    return totals.report_totals(
+        Tables(spark, data_dir).stream("share_files"), output_folder(spark, output), region
+    ).catch_up()
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:

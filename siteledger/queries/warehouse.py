@@ -32,7 +32,9 @@ FROM units LEFT JOIN assets USING (warehouse, batch)
 """
 
 
-def warehouse_units(spark: SparkSession, data_dir: str, *, warehouse: str | None = None, output: str | None = None) -> DataFrame:
+def warehouse_units(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, output: str | None = None
+) -> DataFrame:
     """Expand the stock of one warehouse or of all to single units, each with the assets booked on its batch.
 
     Lines whose quantity is no number of single units are set aside in ``rejected_stock``.
@@ -83,7 +85,9 @@ def stock_movements(
     tables = Tables(spark, data_dir)
     removals = site_bound_removals(tables.read("removal_rows"), region)
     movements = plans.stock_movements(
-        tables.newest("warehouse_stock"), tables.newest("asset_register"), removals, warehouse, match_materials=match_materials
+        tables.newest(
+            "warehouse_stock"
+        ), tables.newest("asset_register"), removals, warehouse, match_materials=match_materials
     )
     return store(movements, output_folder(spark, output), "stock_movements")
 

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siteledger import filesystem
-from siteledger.operators.joins import lookup
-from siteledger.operators.lists import rows_if_short
-from siteledger.operators.rows import stack
-from siteledger.session import materialize
+from siteledger.operators.joins import keep_listed, lookup
+from siteledger.operators.rows import no_rows, stack
+from siteledger.session import materialize, task_count
 
 
 def bucket_of(spark: SparkSession, *columns: str) -> Column:
@@ -26,9 +25,10 @@ class StoredTable:
     """A Parquet table with a declared schema and one writer at a time.
 
     ``key`` names the columns by which ``upsert`` replaces rows; several rows may share a key. Rows are
-    kept in key order within each file, or across files too if ``sorted_by`` is given.
+    kept in key order within each file, or across files too if ``sorted_by`` is given. Set
+    ``small_partitions`` if there are so many that creating their files, not filling them, takes the time.
 
-    Spark replaces only partitions that it has rows for. So when an upsert empties a partition, it leaves
+    Spark replaces only partitions that it has rows for. So a write that empties a partition leaves
     one blank row there, which ``read`` tells from real rows by the column ``never_null`` (by default the
     first of the key).
     """
@@ -39,15 +39,15 @@ class StoredTable:
     partition_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     sorted_by: tuple[str, ...] = ()
+    small_partitions: bool = False
     never_null: str | None = None
 
     def read(self) -> DataFrame:
         """The rows stored now. A table that was never written is empty."""
         if not filesystem.exists(self.spark, self.path):
-            fields = StructType.fromDDL(self.schema)
-            return self.spark.range(1).where("false").select([F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+            return no_rows(self.spark, StructType.fromDDL(self.schema))
         rows = self._scan()
-        return rows.where(self._is_real()) if self.key else rows
+        return rows.where(self._is_real()) if self.key or self.never_null else rows
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -57,8 +57,10 @@ class StoredTable:
         """Add rows to the table."""
         self._write(rows, "append", "static")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into and leave the others."""
+    def replace_partitions(self, rows: DataFrame, also: DataFrame | None = None) -> None:
+        """Replace the partitions that ``rows`` fall into, empty any others that ``also`` lists, and leave the rest."""
+        if also is not None and filesystem.exists(self.spark, self.path):
+            rows = self._with_blanks(materialize(rows), also)
         self._write(rows, "overwrite", "dynamic")
 
     def upsert(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
@@ -72,7 +74,11 @@ class StoredTable:
         keys = (rows.select(key) if keys is None else rows.select(key).union(keys.select(key))).distinct()
         stored = self.read()
         touched = materialize(stack(lookup(stored, keys, key, "semi"), rows).select(partition).distinct())
-        kept = lookup(self._within(stored, touched), keys, key, "anti")
+        for column in partition:
+            stored = keep_listed(stored, touched, column)
+        if len(partition) > 1:
+            stored = lookup(stored, touched, partition, "semi")
+        kept = lookup(stored, keys, key, "anti")
         # Replacing a partition is not atomic, so its new content is complete elsewhere before that starts.
         self._staged().overwrite(stack(kept, rows, touched))
         filesystem.set_flag(self.spark, self._publishing_flag(), True)
@@ -96,25 +102,22 @@ class StoredTable:
         rows = self._conform(rows)
         if self.sorted_by:
             rows = rows.orderBy(*self.partition_by, *self.sorted_by)
+        elif self.small_partitions:
+            rows = rows.repartition(task_count(self.spark), *self.partition_by)
         elif self.partition_by:
             # Unlike repartition, rebalance splits a partition that is too large for one task.
             rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.key)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", partition_mode)
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
-    def _within(self, stored: DataFrame, partitions: DataFrame) -> DataFrame:
-        """The rows in some partitions. If these are few, the scan is told to skip the others."""
-        listed = rows_if_short(partitions)
-        if listed is not None:
-            for column in self.partition_by:
-                stored = stored.where(F.col(column).isin(list({row[column] for row in listed})))
-        return lookup(stored, partitions, self.partition_by, "semi")
+    def _with_blanks(self, rows: DataFrame, partitions: DataFrame) -> DataFrame:
+        """The rows, and a blank one for each of the partitions that they leave empty."""
+        partition = list(self.partition_by)
+        return stack(rows, partitions.select(partition).join(rows.select(partition).distinct(), partition, "anti"))
 
     def _publish_staged(self) -> None:
         staged = self._staged()._scan()
-        rows, blanks = staged.where(self._is_real()), staged.where(~self._is_real())
-        emptied = blanks.join(rows.select(*self.partition_by).distinct(), list(self.partition_by), "anti")
-        self.replace_partitions(stack(rows, emptied))
+        self.replace_partitions(self._with_blanks(staged.where(self._is_real()), staged.where(~self._is_real())))
         filesystem.set_flag(self.spark, self._publishing_flag(), False)
 
     def _staged(self) -> StoredTable:

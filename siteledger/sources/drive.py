@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from siteledger.functions.file_names import archive_name_parts, done_stem, snapshot_name_parts
 from siteledger.functions.records import link_unit_type
+from siteledger.operators.joins import keep_listed
 from siteledger.operators.lists import list_table
 from siteledger.sources import layouts
 from siteledger.sources.archives import read_archives
-from siteledger.sources.files import Decoded, in_folder, named_cells, only_files
+from siteledger.sources.files import Decoded, in_folder, named_cells
 from siteledger.sources.workbooks import SheetLayout, read_sheets, read_workbooks
 from siteledger.vocabulary import REGISTER_KIND, STOCK_KIND
 
@@ -68,14 +69,16 @@ def read_snapshots(files: DataFrame, kind: str) -> Decoded:
 
 def read_latest_snapshots(files: DataFrame, kind: str) -> Decoded:
     """Only each branch's newest workbook of one kind. An unreadable one is not replaced by an older one."""
-    return read_snapshots(only_files(files, latest_snapshots(files, kind)), kind)
+    return read_snapshots(keep_listed(files, latest_snapshots(files, kind), "file_path"), kind)
 
 
 def read_radio_exports(files: DataFrame) -> Decoded:
     """All well-named weekly archives, each record with the year and week of its archive."""
     decoded = read_archives(weekly_archives(files), layouts.RADIO_EXPORT)
     rows = decoded.rows.withColumns(archive_name_parts())
-    return decoded._replace(rows=rows.select("file_path", "record_no", "export_year", "export_week", *layouts.RADIO_EXPORT))
+    return decoded._replace(
+        rows=rows.select("file_path", "record_no", "export_year", "export_week", *layouts.RADIO_EXPORT)
+    )
 
 
 def read_transport(files: DataFrame) -> Decoded:

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger import filesystem
-from siteledger.operators.lists import rows_if_short
 from siteledger.session import materialize, task_count
 
 # A decoded row: the sheet that it is on, its row number and its chosen cells.
@@ -65,6 +64,11 @@ class Decoded(NamedTuple):
     rows: DataFrame
     files: DataFrame
 
+    @property
+    def sound_files(self) -> DataFrame:
+        """The files that were read in full."""
+        return self.files.where(F.col("status") == "ok")
+
     @property
     def failures(self) -> DataFrame:
         """The files that gave nothing, and why."""
@@ -86,7 +90,9 @@ def read_drive(spark: SparkSession, folder: str) -> DataFrame:
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     return files.select(
-        F.substr(path, F.lit(len(root) + 2)).alias("file_path"), F.col("modificationTime").alias("modified_at"), "content"
+        F.substr(
+            path, F.lit(len(root) + 2)
+        ).alias("file_path"), F.col("modificationTime").alias("modified_at"), "content"
     )
 
 
@@ -95,15 +101,6 @@ def in_folder(files: DataFrame, folder: str) -> DataFrame:
     return files.where(F.col("file_path").startswith(f"{folder}/"))
 
 
-def only_files(files: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The files whose ``file_path`` is in ``chosen``. A short choice becomes a filter on the scan."""
-    paths = chosen.select("file_path")
-    listed = rows_if_short(paths)
-    if listed is None:
-        return files.join(paths, "file_path", "semi")
-    return files.where(F.col("file_path").isin([row.file_path for row in listed]))
-
-
 def decode_files(files: DataFrame, decoder: Decoder) -> Decoded:
     """Decode each file once, in parallel, into rows of ``file_path``, ``sheet``, ``row_no`` and ``cells``.
 

@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from siteledger import filesystem
 from siteledger.operators.labelling import Catalog
-from siteledger.operators.snapshots import newest
+from siteledger.operators.snapshots import dates, newest
 from siteledger.sources.files import read_drive
 
 SCHEMAS = {
-    "asset_register": "asset_id string, sub_no string, asset_name string, batch string, site string, snapshot_date date",
-    "warehouse_stock": "warehouse string, material_name string, batch string, qty string, wbs string, snapshot_date date",
+    "asset_register": (
+        "asset_id string, sub_no string, asset_name string, batch string, site string, snapshot_date date"
+    ),
+    "warehouse_stock": (
+        "warehouse string, material_name string, batch string, qty string, wbs string, snapshot_date date"
+    ),
     "radio_hw": "region_code string, site string, unit_type string, snapshot_week date",
     "transport_hw": "site string, chassis_type string, board_type string",
     "returns_log": (
@@ -26,7 +30,9 @@ SCHEMAS = {
         "source_file string, row_no bigint, material_name string, work_type string, site string, qty string, "
         "material_state string"
     ),
-    "removal_rows": "source_file string, row_no bigint, asset_id string, asset_name string, origin string, destination string",
+    "removal_rows": (
+        "source_file string, row_no bigint, asset_id string, asset_name string, origin string, destination string"
+    ),
     "movement_requests": "request_id bigint, posted_at timestamp, base_file string, body string",
     "share_files": "file_path string, modified_at timestamp, content binary",
     "match_rules": "rule_ord bigint, rule_name string, field_pattern string, book_pattern string",
@@ -51,9 +57,9 @@ class Tables:
         """The newest snapshot of the register, the stock or the radio hardware."""
         return newest(self.read(name), SNAPSHOT_COLUMNS[name])
 
-    def newest_date(self, name: str) -> date | None:
-        """The date of that snapshot, or ``None`` if the table is empty."""
-        return self.read(name).agg(F.max(SNAPSHOT_COLUMNS[name])).first()[0]
+    def dates(self, name: str) -> list[date]:
+        """The dates of all its snapshots, oldest first."""
+        return dates(self.read(name), SNAPSHOT_COLUMNS[name])
 
     def snapshot(self, name: str, day: date | None) -> DataFrame:
         """The snapshot of one date."""

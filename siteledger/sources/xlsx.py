@@ -37,7 +37,9 @@ class Workbook:
             if name.endswith("}id")
         }
         self._shared = [
-            _string(item) for kind, part in related.values() if kind == "sharedStrings" for item in self._elements(part, "si")
+            _string(item) for kind, part in related.values() if kind == "sharedStrings" for item in self._elements(
+                part, "si"
+            )
         ]
 
     def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, str]]]:

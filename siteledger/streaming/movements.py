@@ -6,6 +6,10 @@ changed, and storing totals, unlike adding to them, is safe to repeat.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +31,15 @@ from siteledger.vocabulary import NO_ASSET
 
 def first_deliveries(requests: DataFrame) -> DataFrame:
     """The stream's requests, checked, each only the first time that it is delivered."""
-    return check_requests(requests.dropDuplicates(["request_id"]))
+    thinned = requests.mapInArrow(_drop_nearby_copies, requests.schema)
+    return check_requests(thinned.dropDuplicates(["request_id"]))
+
+
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's dedupe has no map-side step, so a storm of redeliveries would all be shuffled to one task."""
+    for batch in batches:
+        _, firsts = np.unique(batch["request_id"], return_index=True)
+        yield batch if len(firsts) == len(batch) else batch.take(firsts)
 
 
 def report_lines(requests: DataFrame, output: str) -> StreamJob:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from siteledger.functions.quantities import total
-from siteledger.operators.rows import stack
+from siteledger.operators.rows import no_rows, stack
 
 # Without a watermark the state only grows, so it is kept on disk instead of on the executors' heap.
 _STATE_DEFAULTS = {
@@ -38,7 +38,7 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the job with any of Spark's triggers, such as ``processingTime="1 minute"``."""
-        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.store_batch)
+        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._store)
         writer = writer.option("checkpointLocation", f"{self.output}/checkpoint")
         with _state_defaults(self.rows.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -48,6 +48,10 @@ class StreamJob:
         self.start(availableNow=True).awaitTermination()
         return self.read()
 
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream's own session has adaptive execution off. A union runs in its first operand's session.
+        self.store_batch(no_rows(self.rows.sparkSession, batch.schema).union(batch), batch_id)
+
 
 def add_once(stored: DataFrame, increments: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
     """Stored totals plus a micro-batch's increments, where each row's ``batch_id`` names the last one added.
@@ -55,7 +59,11 @@ def add_once(stored: DataFrame, increments: DataFrame, keys: Sequence[str], batc
     A row that an interrupted attempt at this micro-batch has already updated keeps its totals.
     """
     is_updated = F.col("batch_id") == batch_id
-    totals = [F.coalesce(F.max(F.when(is_updated, F.col(name))), total(name)).alias(name) for name in increments.columns if name not in keys]
+    totals = [
+        F.coalesce(F.max(F.when(is_updated, F.col(name))), total(name)).alias(name)
+        for name in increments.columns
+        if name not in keys
+    ]
     return of_batch(stack(stored, increments).groupBy(*keys).agg(*totals), batch_id)
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from siteledger.functions.records import has_asset_number
 from siteledger.functions.times import micros, period_no
 from siteledger.operators.joins import fan_out_join, lookup
-from siteledger.operators.rows import stack
 from siteledger.plans.movements import ITEM_ID, is_install, is_removal, work_site
 from siteledger.sinks.tables import StoredTable, bucket_of
 from siteledger.sources.requests import request_items
@@ -28,7 +27,8 @@ def reinstalled_assets(requests: DataFrame, output: str, within: timedelta = tim
     log = StoredTable(
         spark,
         f"{output}/asset_moves",
-        "request_id bigint, item_no int, posted_at timestamp, item_type string, asset_id string, site string, batch_id bigint",
+        "request_id bigint, item_no int, posted_at timestamp, item_type string, asset_id string, site string, "
+        "batch_id bigint",
         partition_by=("batch_id",),
     )
     pairs = StoredTable(
@@ -57,7 +57,9 @@ def resent_requests(requests: DataFrame, output: str, gap: timedelta = timedelta
     """Keep the bursts in which one body was sent several times, each time at most ``gap`` after the last."""
     spark = requests.sparkSession
     log = StoredTable(
-        spark, f"{output}/sendings", "request_id bigint, posted_at timestamp, digest binary, batch_id bigint", ("batch_id",)
+        spark, f"{output}/sendings", "request_id bigint, posted_at timestamp, digest binary, batch_id bigint", (
+            "batch_id",
+        )
     )
     table = StoredTable(
         spark,
@@ -72,7 +74,9 @@ def resent_requests(requests: DataFrame, output: str, gap: timedelta = timedelta
         found = bursts(lookup(log.read(), bodies, ["digest"], "semi"), gap)
         table.upsert(found.withColumn("bucket", bucket_of(spark, "digest")))
 
-    sendings = requests.dropna(subset="body").select("request_id", "posted_at", F.unhex(F.sha2("body", 256)).alias("digest"))
+    sendings = requests.dropna(subset="body").select(
+        "request_id", "posted_at", F.unhex(F.sha2("body", 256)).alias("digest")
+    )
     return StreamJob(sendings, output, store_batch, lambda: table.read().drop("digest", "bucket"))
 
 
@@ -132,4 +136,6 @@ def _new_pairs(moves: DataFrame, batch_id: int, within: timedelta) -> DataFrame:
         .toDF("asset_id", "install_request", "install_item", "to_site", "installed_at", "period", "new_install")
     )
     wait = F.unix_micros("installed_at") - F.unix_micros("removed_at")
-    return fan_out_join(removals, installs, ["asset_id", "period", "new_install"]).where(wait.between(1, micros(within)))
+    return fan_out_join(
+        removals, installs, ["asset_id", "period", "new_install"]
+    ).where(wait.between(1, micros(within)))

@@ -25,7 +25,9 @@ def report_totals(files: DataFrame, output: str, region: str = HOME_REGION) -> S
     while one that was not sound gets another chance when it is delivered anew.
     """
     spark = files.sparkSession
-    seen = StoredTable(spark, f"{output}/report_files", "file_path string, status string, error string, batch_id bigint", ("batch_id",))
+    seen = StoredTable(
+        spark, f"{output}/report_files", "file_path string, status string, error string, batch_id bigint", ("batch_id",)
+    )
     table = StoredTable(
         spark,
         f"{output}/site_totals",

@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 from xml.sax.saxutils import escape
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 RELATION = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 MODIFIED = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
@@ -19,8 +20,10 @@ def zipped(members):
 
 
 def _links(targets):
-    links = "".join(f'<Relationship Id="{id_}" Type="{RELATION}/{kind}" Target="{path}"/>' for id_, kind, path in targets)
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{links}</Relationships>'
+    links = "".join(
+        f'<Relationship Id="{id_}" Type="{RELATION}/{kind}" Target="{path}"/>' for id_, kind, path in targets
+    )
+    return f'<Relationships xmlns="{PACKAGE}">{links}</Relationships>'
 
 
 def _cell(address, value):
@@ -31,10 +34,11 @@ def _cell(address, value):
 
 def sheet(rows, letters="ABCDEFGHIJKLMNO"):
     """The XML of rows that are given by row number, each as its values in the order of ``letters``."""
-    return "".join(
-        f'<row r="{row_no}">{"".join(_cell(f"{letter}{row_no}", value) for letter, value in zip(letters, values))}</row>'
-        for row_no, values in sorted(rows.items())
-    )
+
+    def cells(row_no):
+        return "".join(_cell(f"{letter}{row_no}", value) for letter, value in zip(letters, rows[row_no]))
+
+    return "".join(f'<row r="{row_no}">{cells(row_no)}</row>' for row_no in sorted(rows))
 
 
 def workbook(sheets, shared=""):

@@ -79,7 +79,11 @@ class PlainDrive:
         days = {path: day for day, path, _ in dated}
         letters = "DEGNO" if kind == "ОС" else "DEIJK"
         sheets = self.first_sheets(days)
-        return [(path, row_no, days[path], *cells) for path, grid in sheets.items() for row_no, *cells in _rows(grid, letters)]
+        return [
+            (path, row_no, days[path], *cells)
+            for path, grid in sheets.items()
+            for row_no, *cells in _rows(grid, letters)
+        ]
 
     def transport(self):
         sheets = self.first_sheets(self.folder("transport"))
@@ -98,7 +102,9 @@ class PlainDrive:
     def rule_lists(self):
         lists = {}
         for path, grid in self.first_sheets(self.folder("lists")).items():
-            letters = {title: letter for letter, title in grid[1].items() if title in ("name list", "hw list", "os list")}
+            letters = {
+                title: letter for letter, title in grid[1].items() if title in ("name list", "hw list", "os list")
+            }
             titles = ["hw list"] * 3 if set(letters) == {"hw list"} else ["name list", "hw list", "os list"]
             if set(titles) == set(letters):
                 lists[path] = [row[1:] for row in _rows(grid, [letters[title] for title in titles])]
@@ -112,10 +118,15 @@ class PlainDrive:
             try:
                 text = zipfile.ZipFile(io.BytesIO(self.contents[name[0]] or b"")).read(name[1]).decode("utf-8-sig")
                 records = csv.DictReader(io.StringIO(text, newline=""))
-                units = [[record[title] or None for title in ("Region", "SiteName", "inventoryUnitType")] for record in records]
+                units = [
+                    [record[title] or None for title in ("Region", "SiteName", "inventoryUnitType")]
+                    for record in records
+                ]
             except (zipfile.BadZipFile, KeyError):
                 continue
-            rows += [(name[0], number, 2000 + int(name[3]), int(name[4]), *unit) for number, unit in enumerate(units, 1)]
+            rows += [
+                (name[0], number, 2000 + int(name[3]), int(name[4]), *unit) for number, unit in enumerate(units, 1)
+            ]
         return rows
 
     def reports(self):

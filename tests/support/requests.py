@@ -11,7 +11,12 @@ def install(asset_id, site, **data):
 
 
 def removal(asset_id, site, **data):
-    return {"id": "r", "type": "demontage", "destination": "KZ01", "data": {"sap": asset_id, "baseStation": site, **data}}
+    return {
+        "id": "r",
+        "type": "demontage",
+        "destination": "KZ01",
+        "data": {"sap": asset_id, "baseStation": site, **data},
+    }
 
 
 def body(*items):

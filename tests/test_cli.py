@@ -17,7 +17,9 @@ def test_help_lists_every_query(capsys):
 def test_options_reach_the_query(spark, data_dir, tmp_path, output):
     saved = str(tmp_path / "saved")
     main(["site_balance", data_dir, "--sites", "KZ01", "nowhere", "--output", output, "--save", saved])
-    assert_rows(spark.read.parquet(saved).selectExpr("site", "size(balance_site) > 0"), [("KZ01", True), ("nowhere", False)])
+    assert_rows(
+        spark.read.parquet(saved).selectExpr("site", "size(balance_site) > 0"), [("KZ01", True), ("nowhere", False)]
+    )
     assert spark.read.json(f"{output}/site_balance").count() == 2
 
 

@@ -68,7 +68,9 @@ def test_quantiles_are_sizes_near_their_rank(spark, sized_dir):
         sizes = exact.pop((week, region))
         assert (sites, largest) == (len(sizes), sizes[-1])
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
-            assert estimate in [size for rank, size in enumerate(sizes, 1) if abs(rank - share * sites) <= sites / 100 + 1]
+            assert estimate in [
+                size for rank, size in enumerate(sizes, 1) if abs(rank - share * sites) <= sites / 100 + 1
+            ]
     assert not exact
 
 
@@ -98,13 +100,17 @@ def test_paired_units_keep_the_totals_and_use_no_asset_twice(spark, sized_dir):
         SELECT warehouse, material_name, batch, wbs, unnest(range({sql.UNITS})) FROM {sql.STOCK}
         WHERE warehouse IS NOT NULL AND material_name IS NOT NULL"""
     units = [row[:4] for row in sql_rows(sized_dir, statement)]
-    statement = f"SELECT site, batch, asset_id, asset_name FROM {sql.REGISTER} WHERE sub_no = '0' AND asset_name || batch IS NOT NULL"
+    statement = f"""
+        SELECT site, batch, asset_id, asset_name FROM {sql.REGISTER}
+        WHERE sub_no = '0' AND asset_name IS NOT NULL AND batch IS NOT NULL"""
     assets = sql_rows(sized_dir, statement)
     rows = warehouse.warehouse_units_paired(spark, sized_dir).collect()
     used = [(row.warehouse, row.batch, row.asset_id, row.asset_name) for row in rows if row.paired]
     assert_rows([row[:4] for row in rows], units)
     assert Counter(used) <= Counter(assets)
-    assert Counter(row[:2] for row in used) == Counter(row[:2] for row in assets) & Counter((row[0], row[2]) for row in units)
+    assert Counter(row[:2] for row in used) == Counter(row[:2] for row in assets) & Counter(
+        (row[0], row[2]) for row in units
+    )
     assert {(row.asset_id, row.asset_name) for row in rows if not row.paired} == {(None, None)}
 
 
@@ -131,14 +137,18 @@ def test_profiles_are_tight_stable_and_repeatable(spark, sized_dir):
 
 def test_profiles_with_fewer_builds_than_clusters(table, catalog):
     units = [("a", "VQRA"), ("b", "vqra"), ("b", "VQRA"), ("c", "DVK2"), ("d", "FAN"), (None, "DVK2")]
-    rows = builds.site_profiles(table("radio_hw", [("NS", *unit, DAY) for unit in units]), catalog).orderBy("site").collect()
+    rows = builds.site_profiles(
+        table("radio_hw", [("NS", *unit, DAY) for unit in units]), catalog
+    ).orderBy("site").collect()
     assert [(row.site, row.units, row.distance) for row in rows] == [("a", 1, 0), ("b", 2, 0), ("c", 1, 0)]
     assert rows[0].profile == rows[1].profile != rows[2].profile
 
 
 def test_label_suggestions_are_right_for_most_held_out_names(spark, sized_dir, output):
     rows = stocktaking.suggest_equipment_labels(spark, sized_dir, output=output).collect()
-    statement = f"SELECT DISTINCT asset_name, {sql.label('asset_name')} FROM {sql.REGISTER} WHERE sub_no = '0' AND asset_name IS NOT NULL"
+    statement = f"""
+        SELECT DISTINCT asset_name, {sql.label("asset_name")} FROM {sql.REGISTER}
+        WHERE sub_no = '0' AND asset_name IS NOT NULL"""
     assert_rows([row[:2] for row in rows], run_sql(sized_dir, statement))
     assert {row.suggested for row in rows} <= {row.equipment for row in rows} - {None}
     assert all(0 < row.confidence <= 1 for row in rows)
@@ -153,7 +163,11 @@ def test_a_name_never_teaches_its_own_label(table, catalog, either_list_size):
         register = table("asset_register", [("A", "0", name, "b", "NS01", DAY) for name in names])
         return {row.asset_name: row.suggested for row in suggest_labels(register, catalog).collect()}
 
-    assert suggested("модуль VQRA", "модем DVK2", "МОДЕМ", None) == {"модуль VQRA": "DVK2", "модем DVK2": "VQRA", "МОДЕМ": "DVK2"}
+    assert suggested("модуль VQRA", "модем DVK2", "МОДЕМ", None) == {
+        "модуль VQRA": "DVK2",
+        "модем DVK2": "VQRA",
+        "МОДЕМ": "DVK2",
+    }
     assert suggested("VQRA", "") == {"VQRA": None, "": "VQRA"}
 
 
@@ -169,7 +183,9 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sized_dir):
     known = {name for name, week in demand if week <= before}
     assert_rows([row[:3] for row in rows], [(name, week, demand[name, week]) for name in known for week in held_out])
     assert all(0 <= row.forecast < math.inf for row in rows)
-    assert sum((row.actual - row.forecast) ** 2 for row in rows) < sum((row.actual - demand[row[0], before]) ** 2 for row in rows)
+    assert sum((row.actual - row.forecast) ** 2 for row in rows) < sum(
+        (row.actual - demand[row[0], before]) ** 2 for row in rows
+    )
 
 
 def test_the_forecast_does_not_see_the_held_out_weeks(table):
@@ -184,9 +200,11 @@ def test_the_forecast_does_not_see_the_held_out_weeks(table):
 
 def test_rules_that_are_held_out_are_proposed_again(spark, data_dir):
     tables = Tables(spark, data_dir)
-    texts = stack(reconcile.book_texts(tables.newest("asset_register")), reconcile.transport_texts(tables.read("transport_hw")))
+    lines = stack(
+        reconcile.book_lines(tables.newest("asset_register")), reconcile.transport_lines(tables.read("transport_hw"))
+    )
     rules = reconcile.transport_rules(tables.read("match_rules").where(~F.col("field_pattern").rlike("(?i)NRB|LNK")))
-    proposed = {row.rule_name: row for row in suggest_rules(texts, rules).collect()}
+    proposed = {row.rule_name: row for row in suggest_rules(lines, rules).collect()}
     codes = ["NRB-18", "NRB-23", "NRB-38", "NRB-80", "LNK16"]
     assert {name for name, row in proposed.items() if row.gap == "no_rule"} == {code.replace("-", "") for code in codes}
     assert "OKR6" not in proposed
@@ -200,11 +218,14 @@ def test_rules_that_are_held_out_are_proposed_again(spark, data_dir):
 def test_a_proposed_rule_goes_by_counts_and_reconciles_as_promised(table):
     units = [("NS01", "xkm4-e r2"), ("NS01", "XKM4_E"), ("NS02", "XKM4-E"), ("NS02", "Fan unit"), (None, None)]
     names = [("NS01", "Модем XКМ4 E"), ("NS01", "XKM-4 E 10G"), ("NS02", "модем xkm4 e"), ("NS03", "Модем XKM4")]
-    texts = stack(
-        reconcile.book_texts(table("asset_register", [("A", "0", name, "b", site, DAY) for site, name in names])),
-        reconcile.transport_texts(table("transport_hw", [(site, None, kind) for site, kind in units])),
+    lines = stack(
+        reconcile.book_lines(table("asset_register", [("A", "0", name, "b", site, DAY) for site, name in names])),
+        reconcile.transport_lines(table("transport_hw", [(site, None, kind) for site, kind in units])),
+    )
+    proposed = suggest_rules(lines, reconcile.transport_rules(table("match_rules", [])))
+    assert_rows(
+        proposed.select("rule_name", "gap", "agreement", "field_count", "book_count"),
+        [("XKM4 E", "no_rule", 1.0, 3, 3)],
     )
-    proposed = suggest_rules(texts, reconcile.transport_rules(table("match_rules", [])))
-    assert_rows(proposed.select("rule_name", "gap", "agreement", "field_count", "book_count"), [("XKM4 E", "no_rule", 1.0, 3, 3)])
     adopted = reconcile.transport_rules(proposed.withColumn("rule_ord", F.lit(0)))
-    assert_rows(reconcile.reconcile(texts, adopted), [("XKM4 E", "NS01", 2, 2, 0), ("XKM4 E", "NS02", 1, 1, 0)])
+    assert_rows(reconcile.reconcile(lines, adopted), [("XKM4 E", "NS01", 2, 2, 0), ("XKM4 E", "NS02", 1, 1, 0)])

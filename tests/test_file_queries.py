@@ -138,7 +138,9 @@ def test_transport_reconciliation(spark, big_dir, drive):
                 booked[site] += asset_id is not None
         if installed and booked:
             sites = {*installed, *booked} - {None}
-            results[name] = [(name, site, installed[site], booked[site], installed[site] - booked[site]) for site in sites]
+            results[name] = [
+                (name, site, installed[site], booked[site], installed[site] - booked[site]) for site in sites
+            ]
     assert_rows(queries.reconcile_transport_files(spark, big_dir), sum(results.values(), []))
 
 
@@ -155,7 +157,9 @@ def test_census_comparison(spark, big_dir, drive, label):
 def test_pending_archives(spark, big_dir, drive, label):
     pending = [row for row in drive.archives() if f"done/{row[0][7:-8]}.xlsx" not in drive.contents]
     counts = Counter((row[0], *row[5:]) for row in pending if row[4] == "NS" and row[6])
-    assert_rows(queries.pending_archive_census(spark, big_dir), [(*key, qty, label(key[2])) for key, qty in counts.items()])
+    assert_rows(
+        queries.pending_archive_census(spark, big_dir), [(*key, qty, label(key[2])) for key, qty in counts.items()]
+    )
 
 
 def named_main_assets(drive):
@@ -169,7 +173,9 @@ def test_site_balances(spark, big_dir, drive):
     for row in drive.returns():
         if has("KZ01|K026", row[6]):
             records[row[4]][1].append(row[2:])
-    expected = [(site, *[sorted(rows, key=nulls_first) for rows in lists]) for site, lists in records.items() if has("NS", site)]
+    expected = [
+        (site, *[sorted(rows, key=nulls_first) for rows in lists]) for site, lists in records.items() if has("NS", site)
+    ]
     assert_rows(queries.site_balance_files(spark, big_dir), expected)
 
 

@@ -22,7 +22,7 @@ def evaluate(table):
 
 
 def test_patterns_ignore_case_and_know_unicode(evaluate):
-    cases = {"МОДУЛЬ VQ1": True, "x модуль  js": True, "модульvq": False, "мoдуль vq": False, None: None}
+    cases = {"МОДУЛЬ\u00a0VQ1": True, "x модуль  js": True, "модульvq": False, "мoдуль vq": False, None: None}
     evaluate(patterns.matches("value", r"модуль\s+(vq|js)"), cases)
 
 
@@ -38,20 +38,53 @@ def test_pattern_validity(spark, evaluate):
 
 def test_an_escaped_term_matches_itself(evaluate):
     terms = ["a.b", "[x", r"\E\d", "(a|b)*+?{2}", "^$", "a-b &c #d"]
-    evaluate(patterns.matches("value", F.concat(F.lit("^"), patterns.escaped("value"), F.lit("$"))), dict.fromkeys(terms, True))
+    evaluate(
+        patterns.matches("value", F.concat(F.lit("^"), patterns.escaped("value"), F.lit("$"))),
+        dict.fromkeys(terms, True),
+    )
 
 
 def test_first_term_is_leftmost_then_earliest_and_literal(evaluate):
     terms = ["JBBA", "JBBA X", "JBBC X", "JBBC", "Y.2", "щрк", "^", "]"]
-    cases = {"a jbba x": "jbba", "JBBC X JBBA": "JBBC X", "Y12 ЩРК": "ЩРК", "y.2": "y.2", "a]^": "]", "none": None, None: None}
+    cases = {
+        "a jbba x": "jbba",
+        "JBBC X JBBA": "JBBC X",
+        "Y12 ЩРК": "ЩРК",
+        "y.2": "y.2",
+        "a]^": "]",
+        "none": None,
+        None: None,
+    }
     evaluate(patterns.first_term("value", terms), cases)
     evaluate(patterns.first_term("value", []), {"anything": None})
 
 
 def test_normal_forms(evaluate):
-    evaluate(text.normal_name("value"), {" Кабель \t2X10\n": "кабель 2x10", "": "", None: None})
-    evaluate(text.fold_lookalikes("value"), {"nrв-23  дvк": "NRB-23 ДVK"})
-    evaluate(records.known_place("value"), {" ns01 ": "NS01", "null": None, " ": None, " x": " X"})
+    evaluate(text.normal_name("value"), {" Кабель\u00a0\t2X10\n": "кабель 2x10", "": "", None: None})
+    evaluate(text.fold_lookalikes("value"), {"nrв-23\u00a0 дvк": "NRB-23 ДVK"})
+    evaluate(records.known_place("value"), {" ns01 ": "NS01", "null": None, " ": None, "\u00a0x": "\u00a0X"})
+
+
+def test_folding_agrees_with_patterns_on_every_letter(table):
+    pairs = {(letter, other[0]) for letter in map(chr, range(0xD800)) for other in (letter.lower(), letter.upper())}
+    rows = table("a string, b string", [pair for pair in pairs if pair[0] != pair[1]])
+    equal = rows.where(patterns.matches("a", F.col("b")))
+    assert equal.count() > 2000
+    assert equal.where(text.fold_case("a") != text.fold_case("b")).collect() == []
+
+
+def test_required_text_is_in_every_match(evaluate):
+    cases = {
+        "OKR-2$": "OKR-2",
+        "^ab.c": "ab",
+        "abc?": "ab",
+        "ab{0}": "a",
+        "ab+": "ab",
+        "a*": "",
+        "ab|c": "",
+        "(ab)?": "",
+    }
+    evaluate(patterns.required_text("value"), cases)
 
 
 def test_substrings_count_code_points(evaluate):
@@ -66,7 +99,9 @@ def test_region_tests(evaluate):
 
 
 def test_unit_counts(evaluate):
-    evaluate(quantities.unit_count("value"), {"3": 3, "2.000": 2, "007": 7, "0": None, "2.": None, "2\n": None, "٣": None})
+    evaluate(
+        quantities.unit_count("value"), {"3": 3, "2.000": 2, "007": 7, "0": None, "2.": None, "2\n": None, "٣": None}
+    )
     faults = {
         None: "missing",
         "": "missing",
@@ -83,11 +118,16 @@ def test_unit_counts(evaluate):
 
 
 def test_amounts(evaluate):
-    evaluate(quantities.amount("value"), {"7.5": Decimal("7.5"), "9" * 12: 10**12 - 1, "9" * 13: None, "1.0001": None, "-1": None})
+    evaluate(
+        quantities.amount("value"),
+        {"7.5": Decimal("7.5"), "9" * 12: 10**12 - 1, "9" * 13: None, "1.0001": None, "-1": None},
+    )
 
 
 def test_floor_division_is_exact(evaluate):
-    evaluate(quantities.floor_div(F.col("value"), 7), {n: n // 7 for n in (-8, -7, -1, 0, 6, 2**62 + 1)}, "value bigint")
+    evaluate(
+        quantities.floor_div(F.col("value"), 7), {n: n // 7 for n in (-8, -7, -1, 0, 6, 2**62 + 1)}, "value bigint"
+    )
 
 
 def test_days_and_weeks_are_in_utc(spark, evaluate):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from siteledger.jobs import from_files, ingest
 from siteledger.jobs.census import CensusStore
-from siteledger.jobs.file_census import FileCensusStore
+from siteledger.jobs.file_census import archive_censuses, compare_latest_files, count_pending_archives
 from siteledger.jobs.master import MasterRegister
 from siteledger.jobs.movements import save_reports, saved_reports
 from siteledger.jobs.reconcile import store_reconciliation, stored_results
@@ -18,7 +18,7 @@ from siteledger.operators.labelling import Catalog
 from siteledger.operators.rows import stack
 from siteledger.plans import reconcile
 from siteledger.queries.sites import site_assets
-from siteledger.sinks.tables import Ledger
+from siteledger.sinks.tables import Ledger, StoredTable
 from siteledger.sources.files import UnsoundFile
 from tests.support import sample
 from tests.support.files import file_rows, report, table_workbook, weekly_archive
@@ -55,8 +55,11 @@ def data_files(*folder):
 
 def test_a_rerun_replaces_only_the_rules_that_gave_rows(spark, table, output):
     def run(hardware, rules):
-        texts = stack(reconcile.book_texts(table("asset_register", sample.REGISTER)), reconcile.transport_texts(table("transport_hw", hardware)))
-        store_reconciliation(texts, reconcile.transport_rules(table("match_rules", rules)), output)
+        lines = stack(
+            reconcile.book_lines(table("asset_register", sample.REGISTER)),
+            reconcile.transport_lines(table("transport_hw", hardware)),
+        )
+        store_reconciliation(lines, reconcile.transport_rules(table("match_rules", rules)), output)
 
     odd_name = "Ввод DC=48V/" * 40
     rules = [(0, "radio", "VQRA", "VQRA"), (1, "RADIO", "VQRA", "VQRA"), (2, odd_name, "DVK2", "DVK2")]
@@ -66,8 +69,12 @@ def test_a_rerun_replaces_only_the_rules_that_gave_rows(spark, table, output):
 
     assert_rows(stored_results(spark, output, "RADIO"), first)
     assert_rows(stored_results(spark, output, odd_name), [(odd_name, "NS02", 2, 1, 1, None)])
-    assert_rows(stored_results(spark, output, "radio").select("site", "field_count"), [("NS01", 5), ("NS04", 0), ("ns03", 0)])
-    assert_rows(spark.read.parquet(f"{output}/rule_status").select("rule_ord", "status"), [(0, "ok"), (2, "missing_field")])
+    assert_rows(
+        stored_results(spark, output, "radio").select("site", "field_count"), [("NS01", 5), ("NS04", 0), ("ns03", 0)]
+    )
+    assert_rows(
+        spark.read.parquet(f"{output}/rule_status").select("rule_ord", "status"), [(0, "ok"), (2, "missing_field")]
+    )
     for result in Path(output, "results").glob("rule_key=*"):
         sites = [site for path in data_files(result) for site in pq.read_table(path)["site"].to_pylist()]
         assert sites == sorted(sites)
@@ -75,56 +82,73 @@ def test_a_rerun_replaces_only_the_rules_that_gave_rows(spark, table, output):
 
 def test_a_census_rerun_replaces_its_date_even_by_nothing(spark, table, catalog, output):
     store = CensusStore(spark, output)
-    store.store_book(table("asset_register", sample.REGISTER + dated(sample.REGISTER[3:4], EARLIER)), catalog)
-    store.store_book(table("asset_register", sample.REGISTER[-1:]), catalog)
-    store.store_field(table("radio_hw", sample.RADIO_HW[:1]), catalog)
+    store.store_book(
+        table("asset_register", sample.REGISTER + dated(sample.REGISTER[3:4], EARLIER)), catalog, [EARLIER, DAY]
+    )
+    store.store_book(table("asset_register", sample.REGISTER[-1:]), catalog, [DAY])
+    store.store_field(table("radio_hw", sample.RADIO_HW[:1]), catalog, [DAY])
     assert_rows(store.book.read(), [("NS02", "DVK2", 1, EARLIER)])
     assert_rows(store.compare(EARLIER, DAY), [("NS02", "DVK2", None, None, 1), ("NS01", "VQRA", "VQRA a", 1, None)])
+    with pytest.raises(LookupError, match="no complete census of 2025-01-30"):
+        store.compare(DAY, EARLIER)
 
 
-def test_backfill_redoes_a_half_written_date_and_no_complete_one(spark, table, catalog, output):
+def test_backfill_redoes_a_half_written_date_and_no_complete_one(spark, table, catalog, output, monkeypatch):
     store = CensusStore(spark, output)
-    history = dated(sample.REGISTER, EARLIER)
-    assert store.backfill_book(table("asset_register", history), catalog) == [EARLIER]
-    complete = data_files(store.book.path)
-    with stopped_before_marking_done():
-        store.backfill_book(table("asset_register", history + sample.REGISTER[:1]), catalog)
+    registers = table("asset_register", dated(sample.REGISTER, EARLIER) + sample.REGISTER)
+    assert store.backfill_book(registers, catalog, before=DAY) == [EARLIER]
+    complete = data_files(output, "book_census")
+    assert store.backfill_book(registers, catalog) == [DAY]
+    replace_partitions = StoredTable.replace_partitions
+
+    def write_some_and_stop(self, rows, also):
+        replace_partitions(self, rows.limit(1))
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "replace_partitions", write_some_and_stop)
+        store.store_book(registers, catalog, [DAY])
 
-    registers = table("asset_register", history + sample.REGISTER)
     assert store.backfill_book(registers, catalog) == [DAY]
     assert store.backfill_book(registers, catalog) == []
     assert_rows(store.book.read().groupBy("snapshot_date").count(), [(EARLIER, 4), (DAY, 4)])
-    assert set(complete) < set(data_files(store.book.path))
+    assert set(complete) < set(data_files(output, "book_census"))
 
 
 def test_each_archive_is_counted_once_and_a_failed_one_stays_pending(spark, share, catalog, output):
     def archive(week):
         return {f"weekly/1_hw_W250{week}.csv.zip": weekly_archive(f"1_hw_W250{week}", [("NS", "NS01", "VQRA")] * week)}
 
-    store = FileCensusStore(spark, output)
     contents = {**archive(1), **archive(2), "weekly/1_hw_W2503.csv.zip": b"cut off", "done/1_hw_W2501.xlsx": None}
     with stopped_before_marking_done():
-        store.count_pending_archives(share(contents), catalog)
-    store.count_pending_archives(share(contents), catalog)
-    assert_rows(store.field.read().select("stem", "qty"), [("1_hw_W2502", 2)])
-    assert_rows(spark.read.parquet(f"{output}/failed_archives").drop("error"), [("weekly/1_hw_W2503.csv.zip", "unreadable")])
+        count_pending_archives(share(contents), catalog, output)
+    count_pending_archives(share(contents), catalog, output)
+    assert_rows(archive_censuses(spark, output), [("weekly/1_hw_W2502.csv.zip", "NS01", "VQRA", 2, "VQRA")])
+    assert_rows(
+        spark.read.parquet(f"{output}/failed_archives").drop("error"), [("weekly/1_hw_W2503.csv.zip", "unreadable")]
+    )
 
-    finished = data_files(store.field.path)
-    store.count_pending_archives(share({**contents, **archive(3)}), catalog)
-    assert_rows(store.field.read().select("stem", "qty"), [("1_hw_W2502", 2), ("1_hw_W2503", 3)])
-    assert set(finished) < set(data_files(store.field.path))
+    finished = data_files(output, "archive_census", "stem=1_hw_W2502")
+    count_pending_archives(share({**contents, **archive(3)}), catalog, output)
+    assert_rows(archive_censuses(spark, output).select("qty"), [(2,), (3,)])
+    assert finished and set(finished) < set(data_files(output, "archive_census"))
 
 
-def test_file_censuses_are_reused_and_only_the_latest_are_compared(spark, share, catalog, output):
+def test_file_censuses_are_reused_and_only_the_latest_are_compared(share, catalog, output):
     def register(day, lines):
-        return {f"balances/1_ОС_auto_{day}.02.2025.xlsx": table_workbook("DEGNO", [["A", 0, "VQRA", "b", "NS01"]] * lines)}
+        return {
+            f"balances/1_ОС_auto_{day}.02.2025.xlsx": table_workbook("DEGNO", [["A", 0, "VQRA", "b", "NS01"]] * lines)
+        }
 
-    store = FileCensusStore(spark, output)
-    contents = {**register("03", 1), "weekly/1_hw_W2506.csv.zip": weekly_archive("1_hw_W2506", [("NS", "NS01", "VQRA")])}
-    assert_rows(store.compare_latest(share(contents), catalog), [("NS01", "VQRA", "VQRA", 1, 1)])
-    finished = data_files(store.field.path)
-    assert_rows(store.compare_latest(share({**contents, **register("10", 3)}), catalog), [("NS01", "VQRA", "VQRA", 1, 3)])
-    assert data_files(store.field.path) == finished
+    contents = {
+        **register("03", 1),
+        "weekly/1_hw_W2506.csv.zip": weekly_archive("1_hw_W2506", [("NS", "NS01", "VQRA")]),
+    }
+    assert_rows(compare_latest_files(share(contents), catalog, output), [("NS01", "VQRA", "VQRA", 1, 1)])
+    finished = data_files(output, "export_census")
+    contents.update(register("10", 3))
+    assert_rows(compare_latest_files(share(contents), catalog, output), [("NS01", "VQRA", "VQRA", 1, 3)])
+    assert finished and data_files(output, "export_census") == finished
 
 
 def test_landing_a_file_again_replaces_its_rows_only(spark, share, output):
@@ -162,19 +186,29 @@ def test_the_master_is_the_same_in_steps_after_a_stop_and_with_a_late_snapshot(s
     assert master.merge_new(table("asset_register", snapshots), snapshots_per_step=1) == [EARLIER, DAY]
     assert master.merge_new(table("asset_register", snapshots + late)) == [oldest]
     assert master.merge_new(table("asset_register", snapshots + late)) == []
-    expected = [("A", "0", None, None, "NS02", oldest, DAY, True), ("gone", "0", "name", "b", "NS01", EARLIER, EARLIER, False)]
+    expected = [
+        ("A", "0", None, None, "NS02", oldest, DAY, True),
+        ("gone", "0", "name", "b", "NS01", EARLIER, EARLIER, False),
+    ]
     assert_rows(master.read(), expected)
     assert_rows(master.keyless.read(), snapshots[-1:])
 
 
 def test_a_rerun_replaces_one_requests_report_and_leaves_the_others(spark, table, output):
     def run(*requests):
-        base = table("install_rows", [("base", 30, "second", *[None] * 4), ("base", 20, *[None] * 5), ("base", 9, "first", *[None] * 4)])
+        base = table(
+            "install_rows",
+            [("base", 30, "second", *[None] * 4), ("base", 20, *[None] * 5), ("base", 9, "first", *[None] * 4)],
+        )
         save_reports(table("movement_requests", requests), base, table("removal_rows", []), output)
         return saved_reports(spark, output).select("request_id", "sheet", "line_no", "is_new", "cell_a")
 
     def quarantined():
-        return spark.read.parquet(f"{output}/rejected_requests").where(F.col("request_id").isNotNull()).select("body", "status")
+        return (
+            spark.read.parquet(f"{output}/rejected_requests")
+            .where(F.col("request_id").isNotNull())
+            .select("body", "status")
+        )
 
     extended = request(1, removal("A", "NS01"), install("B", "NS01", name="third"), base_file="base")
     kept = [
@@ -184,7 +218,9 @@ def test_a_rerun_replaces_one_requests_report_and_leaves_the_others(spark, table
         (1, "демонтаж", 1, True, "A"),
         (1, "демонтаж", 2, True, "B"),
     ]
-    lines = run(extended, extended, request(2, install("C", "NS02", name="x"), base_file="unknown"), (3, START, None, "[]"))
+    lines = run(
+        extended, extended, request(2, install("C", "NS02", name="x"), base_file="unknown"), (3, START, None, "[]")
+    )
     assert_rows(lines, [*kept, (2, "монтаж", 1, True, "x"), (2, "демонтаж", 1, True, "C")])
     assert_rows(quarantined(), [("[]", "empty")])
 

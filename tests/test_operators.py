@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from siteledger.operators import snapshots
 from siteledger.operators.graphs import connected_groups, reachable
-from siteledger.operators.joins import fan_out_join, lookup
+from siteledger.operators.joins import fan_out_join, keep_listed, lookup
 from siteledger.operators.labelling import Catalog
 from siteledger.operators.matching import match_patterns
 from siteledger.operators.nesting import nest, nest_in_pages
@@ -34,7 +34,9 @@ def test_lookup_equals_a_plain_join(table, how):
 
 
 def test_lookup_lets_spark_split_a_hot_key_against_a_grouped_table(spark):
-    rows = spark.range(0, 90_000, numPartitions=16).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    rows = spark.range(0, 90_000, numPartitions=16).withColumn(
+        "key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    )
     sizes = rows.groupBy("key").count()
     small_partitions = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -47,11 +49,28 @@ def test_lookup_lets_spark_split_a_hot_key_against_a_grouped_table(spark):
         assert "skew=true" in final_plan(lookup(rows, sizes, ["key"]))
 
 
+def test_keep_listed_takes_any_text_literally(table, either_list_size):
+    listed = [("it's \\ ${x}",), ("отчёт",), ("",)]
+    rows = table("name string", [*listed, ("other",), (None,)])
+    assert_rows(keep_listed(rows, table("name string", [*listed, *listed, (None,)]), "name"), listed)
+    assert_rows(keep_listed(rows, table("name string", []), "name"), [])
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_fan_out_join_equals_a_plain_join(table, either_key_size, how):
-    sizes = {"both": (9, 7), "wide": (1, 12), "tall": (12, 1), "alone": (9, 0), "unused": (0, 9), "small": (1, 1), None: (6, 6)}
+    sizes = {
+        "both": (9, 7),
+        "wide": (1, 12),
+        "tall": (12, 1),
+        "alone": (9, 0),
+        "unused": (0, 9),
+        "small": (1, 1),
+        None: (6, 6),
+    }
     left = table("key string, l int", [(key, n // 2) for key, (count, _) in sizes.items() for n in range(count)])
-    right = table("key string, r int", [(key, n // 2 or None) for key, (_, count) in sizes.items() for n in range(count)])
+    right = table(
+        "key string, r int", [(key, n // 2 or None) for key, (_, count) in sizes.items() for n in range(count)]
+    )
     assert_rows(fan_out_join(left, right, ["key"], how), left.join(right, "key", how))
 
 
@@ -86,14 +105,20 @@ def test_running_total(table, either_key_size):
 def test_pair_off(table, either_key_size):
     chance = random.Random(2)
     sides = [
-        [(key, f"{name}{n:02}", chance.choice([1, 1, 2, 128, 700])) for key in keys for n in range(chance.randrange(3, 20))]
+        [
+            (key, f"{name}{n:02}", chance.choice([1, 1, 2, 128, 700]))
+            for key in keys
+            for n in range(chance.randrange(3, 20))
+        ]
         for name, keys in (("l", "abc"), ("r", "bcd"))
     ]
     expected = Counter()
     for key in "abcd":
         queues = [[name for k, name, units in side if k == key for _ in range(units)] for side in sides]
         expected.update((key, *pair) for pair in zip(*queues))
-    left, right = table("key string, l string, units bigint", sides[0]), table("key string, r string, units bigint", sides[1])
+    left, right = table(
+        "key string, l string, units bigint", sides[0]
+    ), table("key string, r string, units bigint", sides[1])
     assert_rows(pair_off(left, right, ["key"]), [(*pair, units) for pair, units in expected.items()])
 
 
@@ -134,7 +159,12 @@ def test_labels(table, either_list_size):
 
 def test_cutting_terms_out(table, either_list_size):
     cuts = [("a jbba x b JBBA y+", "a   b    "), ("plain", "plain"), (None, None)]
-    assert_rows(Catalog(table("equipment_catalog", TERMS)).cut_out(table("name string", [row[:1] for row in cuts]), "name", "rest"), cuts)
+    assert_rows(
+        Catalog(table("equipment_catalog", TERMS)).cut_out(
+            table("name string", [row[:1] for row in cuts]), "name", "rest"
+        ),
+        cuts,
+    )
 
 
 def test_connected_groups(table):
@@ -149,10 +179,20 @@ def test_connected_groups(table):
 
 
 def test_reachable_places(table, either_key_size):
-    edges = [("x", "a", "b"), ("x", "b", "c"), ("x", "c", "a"), ("x", "c", "d"), ("x", "s", "d"), ("x", "z", "a"), ("y", "a", "q")]
+    edges = [
+        ("x", "a", "b"),
+        ("x", "b", "c"),
+        ("x", "c", "a"),
+        ("x", "c", "d"),
+        ("x", "s", "d"),
+        ("x", "z", "a"),
+        ("y", "a", "q"),
+    ]
     starts = table("key string, node string", [("x", "a"), ("x", "s"), ("y", "a")])
     found = reachable(table("key string, node string, peer string", edges), starts, "key")
-    assert_rows(found, [("x", "a", 0), ("x", "s", 0), ("x", "b", 1), ("x", "d", 1), ("x", "c", 2), ("y", "a", 0), ("y", "q", 1)])
+    assert_rows(
+        found, [("x", "a", 0), ("x", "s", 0), ("x", "b", 1), ("x", "d", 1), ("x", "c", 2), ("y", "a", 0), ("y", "q", 1)]
+    )
 
 
 @pytest.mark.parametrize("threshold", [0.4, 0.75])
@@ -163,7 +203,9 @@ def test_similar_names_misses_no_pair(table, either_key_size, threshold):
     scored = [(a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b])) for a, b in product(left, right) if grams[a]]
     expected = [pair for pair in scored if pair[2] >= threshold]
     assert any(pair[2] == threshold for pair in expected)
-    assert_rows(similar_names(table("l string", list(zip(left))), table("r string", list(zip(right))), threshold), expected)
+    assert_rows(
+        similar_names(table("l string", list(zip(left))), table("r string", list(zip(right))), threshold), expected
+    )
 
 
 def test_nesting_sorts_keeps_repeats_and_fills_wanted_keys(table):

@@ -31,13 +31,13 @@ def catalog(table):
 
 
 @pytest.fixture
-def texts(table, register):
-    return stack(reconcile.book_texts(register), reconcile.transport_texts(table("transport_hw", sample.TRANSPORT_HW)))
+def lines(table, register):
+    return stack(reconcile.book_lines(register), reconcile.transport_lines(table("transport_hw", sample.TRANSPORT_HW)))
 
 
-def test_transport_reconciliation(table, texts, either_list_size):
+def test_transport_reconciliation(table, lines, either_list_size):
     assert_rows(
-        reconcile.reconcile(texts, reconcile.transport_rules(table("match_rules", sample.MATCH_RULES))),
+        reconcile.reconcile(lines, reconcile.transport_rules(table("match_rules", sample.MATCH_RULES))),
         [
             ("radio", "NS01", 1, 2, -1),
             ("radio", "NS04", 0, 0, 0),
@@ -48,24 +48,26 @@ def test_transport_reconciliation(table, texts, either_list_size):
     )
 
 
-def test_the_last_working_rule_of_a_name_is_in_effect(table, texts):
+def test_the_last_working_rule_of_a_name_is_in_effect(table, lines):
     more = [(4, "modem", "DVK2 B", "DVK2"), (5, "modem", "ZZZ", "DVK2"), (6, "typo", "[", "a"), (7, None, "a", "a")]
     rules = reconcile.transport_rules(table("match_rules", sample.MATCH_RULES + more))
-    status = reconcile.rule_status(reconcile.rule_matches(texts, rules), rules).orderBy("rule_ord").collect()
+    status = reconcile.check_rules(lines, rules).orderBy("rule_ord").collect()
     expected = ["ok", "ok", "missing_book", "missing_field", "ok", "missing_field", "invalid", "invalid"]
     assert [row.status for row in status] == expected
     assert [row.rule_ord for row in status if row.in_effect] == [0, 4]
 
 
 def test_radio_reconciliation_with_a_callers_patterns(spark, table, register):
-    texts = stack(reconcile.book_texts(register), reconcile.radio_texts(table("radio_hw", sample.RADIO_HW)))
-    result = reconcile.reconcile(texts, reconcile.pattern_rules(spark, ["vq.a", "vq.a", "", "DVK2", "("]))
+    lines = stack(reconcile.book_lines(register), reconcile.radio_lines(table("radio_hw", sample.RADIO_HW)))
+    result = reconcile.reconcile(lines, reconcile.pattern_rules(spark, ["vq.a", "vq.a", "", "DVK2", "("]))
     assert_rows(result, [("vq.a", "NS01", 3, 2, 1), ("vq.a", "NS04", 0, 0, 0), ("vq.a", "ns03", 0, 1, -1)])
 
 
 def test_term_usage_shows_hidden_terms_and_invalid_patterns(table):
     units = table("radio_hw", [("NS", "NS01", kind, DAY) for kind in ("JBBA X", "JBBA X", "Y12", "a[", None)])
-    usage = rule_audit.term_usage(units, table("equipment_catalog", list(enumerate(["JBBA", "jbba x", "Y.2", "a[", ""]))))
+    usage = rule_audit.term_usage(
+        units, table("equipment_catalog", list(enumerate(["JBBA", "jbba x", "Y.2", "a[", ""])))
+    )
     assert_rows(usage, [(0, "JBBA", 2, 2, 2), (1, "jbba x", 2, 0, 2), (2, "Y.2", 0, 0, 1), (3, "a[", 1, 1, None)])
 
 
@@ -102,7 +104,14 @@ def test_site_lookups(register):
 
 
 def test_returns_by_contractor(table):
-    lines = [("NS01", "kz01"), ("NS01", "x-K026/KZ01"), ("NS01", "KZ02"), ("NS02", "KZ01"), ("NS01", None), ("NS01", "КZ01")]
+    lines = [
+        ("NS01", "kz01"),
+        ("NS01", "x-K026/KZ01"),
+        ("NS01", "KZ02"),
+        ("NS02", "KZ01"),
+        ("NS01", None),
+        ("NS01", "КZ01"),
+    ]
     returns = table("returns_log", [("A", "name", site, "to", code, 1, None, "R") for site, code in lines])
     assert_rows(sites.site_returns(returns, "NS01").select("site", "contractor_code"), lines[:2])
     assert_rows(sites.site_returns(returns, contractor="c2").select("site", "contractor_code"), lines[2:3])
@@ -115,11 +124,15 @@ def test_each_unit_meets_each_asset_of_its_batch(stock, register, either_key_siz
     batteries = [("KZ01", "Батарея", "B9", 1, "ТМЦ", "ТМЦ", "ТМЦ", "ТМЦ")] * 3
     assert_rows(warehouse.warehouse_units(stock, register, "KZ01"), modules + batteries)
     assert_rows(warehouse.warehouse_units(stock, register, "KZ01", "БАТАР"), batteries)
-    assert_rows(warehouse.quantity_rejects(stock).select("batch", "reason"), [("B8", "fractional"), ("B0", "not_positive")])
+    assert_rows(
+        warehouse.quantity_rejects(stock).select("batch", "reason"), [("B8", "fractional"), ("B0", "not_positive")]
+    )
 
 
 def test_materials_match_removals_only_on_request(table, stock, register, either_key_size):
-    removals = table("removal_rows", [("f", row_no, asset, "n", "KZ01", "NS01") for row_no, asset in enumerate(["ТМЦ", "ТМЦ", "A6"])])
+    removals = table(
+        "removal_rows", [("f", row_no, asset, "n", "KZ01", "NS01") for row_no, asset in enumerate(["ТМЦ", "ТМЦ", "A6"])]
+    )
 
     def moves(**options):
         return warehouse.stock_movements(stock, register, removals, "KZ01", **options).select("asset_id", "row_no")
@@ -132,7 +145,14 @@ def test_materials_match_removals_only_on_request(table, stock, register, either
 def test_pairing_uses_each_asset_row_once(table, either_key_size):
     lines = [("few assets", "2"), ("few assets", "2"), ("many assets", "1"), (None, "2")]
     stock = table("warehouse_stock", [("W", "m", batch, qty, None, DAY) for batch, qty in lines])
-    booked = [(None, "few assets"), ("A", "few assets"), ("A", "few assets"), ("B", "many assets"), ("C", "many assets"), ("D", None)]
+    booked = [
+        (None, "few assets"),
+        ("A", "few assets"),
+        ("A", "few assets"),
+        ("B", "many assets"),
+        ("C", "many assets"),
+        ("D", None),
+    ]
     register = table("asset_register", [(asset, "0", "name", batch, "W", DAY) for asset, batch in booked])
     assert_rows(
         warehouse.paired_units(stock, register).select("batch", "paired", "asset_id"),
@@ -152,7 +172,9 @@ def test_copies_of_a_report_agree_in_order_and_in_nulls(table, either_key_size):
         "blank": [blank],
         "also blank": [blank],
     }
-    installs = table("install_rows", [(name, row_no, *line) for name, lines in contents.items() for row_no, line in enumerate(lines)])
+    installs = table(
+        "install_rows", [(name, row_no, *line) for name, lines in contents.items() for row_no, line in enumerate(lines)]
+    )
     copies = reports.duplicate_reports(installs, table("removal_rows", []))
     assert_rows(copies, [("first", "first", 2, 2), ("spaced copy", "first", 2, 2)])
 
@@ -160,7 +182,9 @@ def test_copies_of_a_report_agree_in_order_and_in_nulls(table, either_key_size):
 def test_a_missing_snapshot_ends_a_period(table):
     bookings = [("A", "NS01", 0), ("A", "NS01", 1), ("A", "NS09", 1), ("A", "NS01", 3), (None, "NS01", 2)]
     registers = table("asset_register", [(asset, "0", "n", "b", site, WEEKS[week]) for asset, site, week in bookings])
-    assert_rows(history.location_history(registers), [("A", "NS01", WEEKS[0], WEEKS[2], 2), ("A", "NS01", WEEKS[3], None, 1)])
+    assert_rows(
+        history.location_history(registers), [("A", "NS01", WEEKS[0], WEEKS[2], 2), ("A", "NS01", WEEKS[3], None, 1)]
+    )
 
 
 def test_a_site_that_is_missing_from_an_export_has_not_changed(table, catalog):
@@ -171,7 +195,12 @@ def test_a_site_that_is_missing_from_an_export_has_not_changed(table, catalog):
 
 def test_a_discrepancy_persists_only_while_it_keeps_its_sign(table, catalog):
     installed = {"NS lasting": [1, 2, 3, 2], "NS flips": [2, 2, 0, 2], "NS mended": [2, 2, 2, 1]}
-    units = [("NS", site, "VQRA", week) for site, counts in installed.items() for week, n in zip(WEEKS, counts) for _ in range(n)]
+    units = [
+        ("NS", site, "VQRA", week)
+        for site, counts in installed.items()
+        for week, n in zip(WEEKS, counts)
+        for _ in range(n)
+    ]
     radio_hw = table("radio_hw", units)
     registers = table("asset_register", [("A", "0", "VQRA", "b", site, WEEKS[0]) for site in installed])
     weekly = discrepancies.weekly_discrepancies(registers, radio_hw, catalog)
@@ -179,5 +208,8 @@ def test_a_discrepancy_persists_only_while_it_keeps_its_sign(table, catalog):
 
 
 def test_transfers_pair_missing_and_spare_units_in_site_order(table, either_key_size):
-    off = table("site string, equipment string, discrepancy bigint", [(site, "M", n) for site, n in zip("abcde", [-3, 2, -2, 0, 2])])
+    off = table(
+        "site string, equipment string, discrepancy bigint",
+        [(site, "M", n) for site, n in zip("abcde", [-3, 2, -2, 0, 2])],
+    )
     assert_rows(discrepancies.transfer_proposals(off), [("M", "a", "b", 2), ("M", "a", "e", 1), ("M", "c", "e", 1)])

@@ -52,7 +52,9 @@ def rough_dir(data_root, tmp_path_factory):
 def empty_dir(data_root, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name in SCHEMAS:
-        pq.write_table(pq.read_schema(data_root / "sf0.001" / f"{name}.parquet").empty_table(), folder / f"{name}.parquet")
+        pq.write_table(
+            pq.read_schema(data_root / "sf0.001" / f"{name}.parquet").empty_table(), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 

@@ -69,15 +69,25 @@ def test_statuses(table):
 
 
 def test_values_become_text_and_the_last_repeated_key_counts(table):
-    data = '{"count": 1, "count": 2.0, "name": "\\u0436\\n", "party": {"a": [1, true]}, "sap": "A", "sap": null, "id": 7}'
-    items = explode_items(check_requests(as_requests(table, [f'{{"items": [{{"id": "x", "type": false, "data": {data}}}]}}'])))
-    assert_rows(items.select("item_id", "item_type", "qty", "name", "batch", "asset_id"), [("7", "false", "2.0", "ж\n", '{"a":[1,true]}', None)])
+    data = '{"count":1, "count":2.0, "name":"\\u0436\\n", "party":{"a": [1, true]}, "sap":"A", "sap":null, "id":7}'
+    items = explode_items(
+        check_requests(as_requests(table, [f'{{"items": [{{"id": "x", "type": false, "data": {data}}}]}}']))
+    )
+    assert_rows(
+        items.select("item_id", "item_type", "qty", "name", "batch", "asset_id"),
+        [("7", "false", "2.0", "ж\n", '{"a":[1,true]}', None)],
+    )
 
 
 def test_a_key_that_is_present_wins_even_if_null(table):
     sent = request(
         1,
-        {"id": "1", "type": "demontage", "destination": "KZ01", "data": {"name": "modem", "baseStation": "NS02", "sap": "A3"}},
+        {
+            "id": "1",
+            "type": "demontage",
+            "destination": "KZ01",
+            "data": {"name": "modem", "baseStation": "NS02", "sap": "A3"},
+        },
         install("ТМЦ", "KZ01", name="battery", count=1, warehouse="K026", destination="NS01"),
         install("A6", "NS01", name="radio", count=1, baseStation=None, warehouse="KZ01", destination=None),
         {"id": "4", "type": "montage", "data": {}},
@@ -124,9 +134,15 @@ def with_noise(members, keys):
     return objects(st.tuples(st.tuples(*members), noise).flatmap(lambda parts: st.permutations([*parts[0], *parts[1]])))
 
 
-VALUES = st.sampled_from(["null", "0", "2.5", "true", '""', '"x"', '"{}"', '"[]"', "[]", '["x"]', "[{}]", "{}", '{"sap":[1]}'])
+VALUES = st.sampled_from(
+    ["null", "0", "2.5", "true", '""', '"x"', '"{}"', '"[]"', "[]", '["x"]', "[{}]", "{}", '{"sap":[1]}']
+)
 ITEMS = with_noise(
-    [st.tuples(st.just("id"), VALUES), st.tuples(st.just("type"), VALUES), st.tuples(st.just("data"), with_noise([], ["sap", "type"]))],
+    [
+        st.tuples(st.just("id"), VALUES),
+        st.tuples(st.just("type"), VALUES),
+        st.tuples(st.just("data"), with_noise([], ["sap", "type"])),
+    ],
     ["id", "type", "data", "items"],
 )
 LISTS = st.lists(ITEMS | ITEMS | VALUES, max_size=2).map(lambda items: f"[{','.join(items)}]")
@@ -143,7 +159,9 @@ def plain_check(text):
     items = value.get("items")
     if not isinstance(items, list):
         return "no_items", []
-    if not all(isinstance(item, dict) and {"id", "type"} <= set(item) and isinstance(item.get("data"), dict) for item in items):
+    if not all(
+        isinstance(item, dict) and {"id", "type"} <= set(item) and isinstance(item.get("data"), dict) for item in items
+    ):
         return "bad_item", []
     return "ok", [{"type": item["type"], **item["data"]} for item in items]
 
@@ -155,7 +173,9 @@ def as_text(value):
 def test_random_bodies_agree_with_the_standard_parser(table):
     bodies = []
 
-    @settings(max_examples=1500, derandomize=True, database=None, deadline=None, suppress_health_check=list(HealthCheck))
+    @settings(
+        max_examples=1500, derandomize=True, database=None, deadline=None, suppress_health_check=list(HealthCheck)
+    )
     @given(BODIES, st.integers(0, 200))
     def gather(text, cut):
         bodies.extend([text, text[:cut] + text[cut + 1 :]])

@@ -66,8 +66,10 @@ def test_storing_replaces_the_table_and_nothing_else_in_the_folder(table, tmp_pa
 
 
 def test_json_keeps_nulls_and_non_ascii_text(table, output):
-    rows = [("Модуль \"1\"\n", [(None, 2**62)]), (None, []), ("", [("", None)])]
-    assert_rows(publish_json(table("name string, parts array<struct<a:string,b:bigint>>", rows), output, "records"), rows)
+    rows = [("Модуль\u00a0\"1\"\n", [(None, 2**62)]), (None, []), ("", [("", None)])]
+    assert_rows(
+        publish_json(table("name string, parts array<struct<a:string,b:bigint>>", rows), output, "records"), rows
+    )
     lines = [line for path in Path(output, "records").glob("*.json") for line in path.read_text("utf-8").splitlines()]
     assert any("Модуль" in line for line in lines)
     assert {"name": None, "parts": []} in map(json.loads, lines)

@@ -5,12 +5,13 @@ from datetime import date
 
 import pytest
 
+from siteledger.operators.joins import keep_listed
 from siteledger.plans.rule_audit import check_rule_lists, list_as_catalog, list_as_rules
 from siteledger.sources import drive, files
 from siteledger.sources.database import read_radio_table
-from siteledger.sources.files import UnsoundFile, only_files, read_drive
+from siteledger.sources.files import UnsoundFile, read_drive
 from siteledger.sources.xlsx import Workbook
-from tests.support.files import file_rows, report, sheet, table_workbook, weekly_archive, workbook, zipped
+from tests.support.files import file_rows, report, sheet, table_workbook, workbook, zipped
 from tests.support.frames import assert_rows, final_plan, settings
 from tests.support.plain_drive import RETURN_HEADERS
 
@@ -45,7 +46,8 @@ def statuses(decoded):
     ],
 )
 def test_cell_values(cell, text):
-    shared = '<si><r><rPr><b/></rPr><t xml:space="preserve"> rich</t></r><r><t> text</t></r><rPh><t>x</t></rPh></si><si><t/></si>'
+    rich = '<r><rPr><b/></rPr><t xml:space="preserve"> rich</t></r><r><t> text</t></r><rPh><t>x</t></rPh>'
+    shared = f"<si>{rich}</si><si><t/></si>"
     ((_, cells),) = Workbook(workbook({"s": f"<row>{cell}</row>"}, shared)).rows("s")
     assert cells.get(1) == text
 
@@ -56,18 +58,30 @@ def test_omitted_rows_cells_and_addresses():
 
 
 def test_a_register_survives_the_trip_through_a_workbook(share):
-    lines = {1: list("header"), 2: [520000001464, 0, " Модуль <1>\n", "007", "NS01"], 3: [None] * 5, 9: [None, "0000"]}
+    lines = {
+        1: list("header"),
+        2: [520000001464, 0, " Модуль\u00a0<1>\n", "007", "NS01"],
+        3: [None] * 5,
+        9: [None, "0000"],
+    }
     path = "balances/1_ОС_auto_10.02.2025.xlsx"
-    decoded = drive.read_snapshots(share({path: workbook({"first": sheet(lines, "DEGNO"), "extra": sheet({2: "decoy"})})}), "ОС")
+    decoded = drive.read_snapshots(
+        share({path: workbook({"first": sheet(lines, "DEGNO"), "extra": sheet({2: "decoy"})})}), "ОС"
+    )
     day = date(2025, 2, 10)
-    expected = [(path, 2, day, "520000001464", "0", " Модуль <1>\n", "007", "NS01"), (path, 9, day, None, "0000", None, None, None)]
+    expected = [
+        (path, 2, day, "520000001464", "0", " Модуль\u00a0<1>\n", "007", "NS01"),
+        (path, 9, day, None, "0000", None, None, None),
+    ]
     assert_rows(decoded.rows, expected)
 
 
 def test_returns_are_found_by_header(share):
     line = ["A1", "name", "NS01", "KZ01", "kz01", 2, "note", "R1"]
     contents = {
-        "returns/a.xlsx": table_workbook("ABCDEFGHI", [[*reversed(line), "later"], [None, None, "2 шт"]], [*reversed(RETURN_HEADERS), "ОС"]),
+        "returns/a.xlsx": table_workbook(
+            "ABCDEFGHI", [[*reversed(line), "later"], [None, None, "2 шт"]], [*reversed(RETURN_HEADERS), "ОС"]
+        ),
         "returns/b.xlsx": table_workbook("ABCDEFGH", [line], [title.strip() for title in RETURN_HEADERS]),
     }
     decoded = drive.read_returns(share(contents))
@@ -83,7 +97,10 @@ def test_a_fault_in_either_sheet_empties_the_whole_report(share):
         "one sheet": (workbook({"монтаж": installs}), "missing_sheet"),
         "one shifted sheet": (workbook({"монтаж": sheet({8: [None, None, "БС"]})}), "missing_sheet"),
         "shifted": (report([install], [["A", "n", "x", "y"]], install_header="бс"), "bad_header"),
-        "broken xml": (workbook({"монтаж": installs, "демонтаж": sheet({5: [None, None, "NS___"]}) + "<row>"}), "unreadable"),
+        "broken xml": (
+            workbook({"монтаж": installs, "демонтаж": sheet({5: [None, None, "NS___"]}) + "<row>"}),
+            "unreadable",
+        ),
         "cut off": (report([install])[:-30], "unreadable"),
         "other zip": (zipped({"a.txt": "a"}), "unreadable"),
         "text": (b"plain text", "unreadable"),
@@ -101,11 +118,14 @@ def test_a_fault_in_either_sheet_empties_the_whole_report(share):
 def test_reports_can_be_chosen_by_name(share):
     folder = share({"reports/a.xlsx": report(), "reports/b.xlsx": report()})
     assert_rows(statuses(drive.read_reports(folder, "a.xlsx")), [("reports/a.xlsx", "ok")])
-    assert_rows(statuses(drive.read_reports(folder, ["b.xlsx", "gone.xlsx"])), [("reports/b.xlsx", "ok"), ("reports/gone.xlsx", "unreadable")])
+    assert_rows(
+        statuses(drive.read_reports(folder, ["b.xlsx", "gone.xlsx"])),
+        [("reports/b.xlsx", "ok"), ("reports/gone.xlsx", "unreadable")],
+    )
 
 
 def test_archives(share):
-    records = '﻿SiteName,inventoryUnitType,Slot,Region\r\n NS01,"19"", two\nlines",1,NS\r\n\r\n,"",2,\nNS02\n'
+    records = '\ufeffSiteName,inventoryUnitType,Slot,Region\r\n NS01,"19"", two\nlines",1,NS\r\n\r\n,"",2,\nNS02\n'
     contents = {
         "weekly/1_hw_W2501.csv.zip": zipped({"about.csv": "decoy", "1_hw_W2501.csv": records}),
         "weekly/1_hw_W2502.csv.zip": zipped({"export.csv": records}),
@@ -114,7 +134,11 @@ def test_archives(share):
         "weekly/1_hw_W2561.csv.zip": zipped({"1_hw_W2561.csv": records}),
     }
     decoded = drive.read_radio_exports(share(contents))
-    expected = [(1, 2025, 1, "NS", " NS01", '19", two\nlines'), (2, 2025, 1, None, None, None), (3, 2025, 1, None, "NS02", None)]
+    expected = [
+        (1, 2025, 1, "NS", " NS01", '19", two\nlines'),
+        (2, 2025, 1, None, None, None),
+        (3, 2025, 1, None, "NS02", None),
+    ]
     assert_rows(decoded.rows.drop("file_path"), expected)
     assert_rows(statuses(decoded), zip(contents, ["ok", "missing_member", "bad_header", "unreadable"]))
 
@@ -130,15 +154,28 @@ def test_a_file_too_long_to_hold_still_gives_all_or_nothing(share, monkeypatch):
 
 
 def test_rule_lists(share):
-    rules = [["b1", "one", "f1"], [None] * 3, ["b2", "one", "f2"], ["b[", "two", "f"], [None, "three", "f"], ["b", "two", "f"]]
+    rules = [
+        ["b1", "one", "f1"],
+        [None] * 3,
+        ["b2", "one", "f2"],
+        ["b[", "two", "f"],
+        [None, "three", "f"],
+        ["b", "two", "f"],
+    ]
     contents = {
         "lists/rules.xlsx": table_workbook("ABC", rules, ["os list", "name list", "hw list"]),
         "lists/terms.xlsx": table_workbook("AB", [["x", "VQRA"], ["x", 2100]], ["note", "hw list"]),
         "lists/half.xlsx": table_workbook("AB", [["a", "b"]], ["name list", "hw list"]),
     }
     checked = check_rule_lists(drive.read_rule_lists(share(contents)).rows)
-    expected = [("lists/rules.xlsx", *entry) for entry in enumerate(["ok", "repeated_name", "bad_pattern", "incomplete", "repeated_name"])]
-    assert_rows(checked.select("file_path", "list_pos", "status"), [*expected, ("lists/terms.xlsx", 0, "ok"), ("lists/terms.xlsx", 1, "ok")])
+    expected = [
+        ("lists/rules.xlsx", *entry)
+        for entry in enumerate(["ok", "repeated_name", "bad_pattern", "incomplete", "repeated_name"])
+    ]
+    assert_rows(
+        checked.select("file_path", "list_pos", "status"),
+        [*expected, ("lists/terms.xlsx", 0, "ok"), ("lists/terms.xlsx", 1, "ok")],
+    )
     assert_rows(list_as_catalog(checked, "lists/terms.xlsx"), [(0, "VQRA"), (1, "2100")])
     assert tuple(list_as_rules(checked, "lists/rules.xlsx").orderBy("rule_ord").first()) == (0, "one", "f1", "b1")
 
@@ -150,7 +187,12 @@ def test_the_latest_snapshot_goes_by_calendar_date_then_path(share):
 
 
 def test_the_latest_archive_goes_by_year_then_week(share):
-    paths = ["weekly/1_hw_W2452.csv.zip", "weekly/1_hw_W2502.csv.zip", "done/1_hw_W2502.xlsx", "weekly/2_hw_W2502.csv.zip"]
+    paths = [
+        "weekly/1_hw_W2452.csv.zip",
+        "weekly/1_hw_W2502.csv.zip",
+        "done/1_hw_W2502.xlsx",
+        "weekly/2_hw_W2502.csv.zip",
+    ]
     latest = drive.latest_archives(share(dict.fromkeys(paths)))
     assert_rows(latest, [("1", paths[1], 2025, 2, True, 1), ("2", paths[3], 2025, 2, False, 1)])
 
@@ -160,17 +202,13 @@ def test_a_raw_drive_opens_only_the_chosen_files(spark, table, tmp_path):
     (root / "reports").mkdir(parents=True)
     for name in ("act 1+2%.xlsx", "other.xlsx"):
         (root / "reports" / name).write_bytes(name.encode())
-    chosen = only_files(read_drive(spark, str(root)), table("file_path string", [("reports/act 1+2%.xlsx",)])).drop("modified_at")
+    listing = table("file_path string", [("reports/act 1+2%.xlsx",)])
+    chosen = keep_listed(read_drive(spark, str(root)), listing, "file_path").drop("modified_at")
     assert [tuple(row) for row in chosen.collect()] == [("reports/act 1+2%.xlsx", b"act 1+2%.xlsx")]
     scan = chosen._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().get("numFiles").get().value() == 1
 
 
-def test_choosing_files(share, table, either_list_size):
-    folder = share({name: weekly_archive(name, []) for name in "abc"})
-    assert_rows(only_files(folder, table("file_path string", [("a",), ("c",), ("z",)])).select("file_path"), [("a",), ("c",)])
-
-
 UNITS = [("NS", f"NS{number:02}", "ЩРК-4 ") for number in range(30)] * 2 + [("NS", None, "VQRA"), ("NS", "it's", None)]
 
 
@@ -179,8 +217,8 @@ def database(spark):
     """A database inside the test's own process, with no server."""
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     connection = spark._jvm.java.sql.DriverManager.getConnection(url)
-    columns = '"Region" VARCHAR(9), "SiteName" VARCHAR(9), "inventoryUnitType" VARCHAR(9), "ExportWeek" DATE, "Slot" INT'
-    connection.createStatement().execute(f"CREATE TABLE mdb ({columns})")
+    columns = '"Region" VARCHAR(9), "SiteName" VARCHAR(9), "inventoryUnitType" VARCHAR(9), "ExportWeek" DATE'
+    connection.createStatement().execute(f'CREATE TABLE mdb ({columns}, "Slot" INT)')
     insert = connection.prepareStatement("INSERT INTO mdb VALUES (?, ?, ?, ?, 1)")
     others = [(region, "NS01", "VQRA") for region in ("NS ", "ns", "XV", None)]
     for row in [*[(*unit, "2025-02-10") for unit in UNITS + others], ("NS", "NS01", "old", "2025-02-03")]:

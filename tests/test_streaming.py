@@ -27,7 +27,12 @@ JOBS = {
         "movement_requests",
         lambda rows, tables, output: movements.stock_drawdown(rows, tables.read("warehouse_stock"), output),
     ),
-    "reinstalled_assets": ("movement_requests", lambda rows, tables, output: sequences.reinstalled_assets(rows, output)),
+    "reinstalled_assets": (
+        "movement_requests",
+        lambda rows,
+        tables,
+        output: sequences.reinstalled_assets(rows, output),
+    ),
     "resent_requests": ("movement_requests", lambda rows, tables, output: sequences.resent_requests(rows, output)),
     "current_census": ("radio_hw", lambda rows, tables, output: totals.current_census(rows, tables.catalog(), output)),
 }
@@ -84,7 +89,9 @@ def test_reinstalls_count_from_just_after_the_removal_to_exactly_thirty_days(spa
     inbox = Inbox(spark, tmp_path, "movement_requests")
     job = sequences.reinstalled_assets(inbox.stream, output)
     waits = [{}, {"microseconds": 1}, {"hours": 720}, {"hours": 720, "microseconds": 1}, {"hours": -1}]
-    inbox.deliver([request(number, install("A", "NS02"), install("ТМЦ", "NS02"), **wait) for number, wait in enumerate(waits)])
+    inbox.deliver(
+        [request(number, install("A", "NS02"), install("ТМЦ", "NS02"), **wait) for number, wait in enumerate(waits)]
+    )
     assert job.catch_up().isEmpty()
     for _ in range(2):
         inbox.deliver([request(9, removal("A", "NS01"), removal("ТМЦ", "NS01"))])
@@ -95,7 +102,11 @@ def test_a_newer_week_replaces_a_site_and_an_older_one_does_not(spark, table, tm
     old, new = date(2025, 2, 3), date(2025, 2, 10)
     inbox = Inbox(spark, tmp_path, "radio_hw")
     job = totals.current_census(inbox.stream, Catalog(table("equipment_catalog", sample.CATALOG)), output)
-    for units in ([("a", "FAN", old), ("b", "FAN", old)], [("a", "vqra", new)], [("a", "vqra", new), ("a", "FAN", old)]):
+    for units in (
+        [("a", "FAN", old), ("b", "FAN", old)],
+        [("a", "vqra", new)],
+        [("a", "vqra", new), ("a", "FAN", old)],
+    ):
         inbox.deliver([("NS", *unit) for unit in units])
         job.catch_up()
     assert_rows(job.read(), [("a", "vqra", new, 2, "vqra"), ("b", "FAN", old, 1, None)])
@@ -119,6 +130,8 @@ def test_a_new_stock_snapshot_starts_the_drawdown_afresh(spark, table, tmp_path,
     draw = install("ТМЦ", "NS01", warehouse="KZ01", party="B", count=2.5)
     inbox.deliver([request(1, draw, microseconds=-1), request(2, draw), request(3, draw, days=7)])
     stock = [("KZ01", "cable", "B", "4", None, date(2025, 1, 6)), ("KZ01", "cable", "B", "10", None, date(2025, 1, 13))]
-    balances = [movements.stock_drawdown(inbox.stream, table("warehouse_stock", stock[:n]), output).catch_up() for n in (1, 2)]
+    balances = [
+        movements.stock_drawdown(inbox.stream, table("warehouse_stock", stock[:n]), output).catch_up() for n in (1, 2)
+    ]
     assert_rows(balances[0], [("KZ01", "B", 4, 5, -1)])
     assert_rows(balances[1], [("KZ01", "B", 10, Decimal("2.5"), Decimal("7.5"))])
