@@ -22,10 +22,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and authority, as Spark reports the paths of files."""
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, without scheme and host."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toString()
+    return system.makeQualified(location).toUri().getPath()
 
 
 def set_flag(spark: SparkSession, path: str, raised: bool) -> None:

@@ -25,6 +25,12 @@ def utc_day(moment: Column | str) -> Column:
     return F.date_from_unix_date(period_no(moment, timedelta(days=1)).cast("int"))
 
 
+def iso_week_start(year: Column, week: Column) -> Column:
+    """The Monday of an ISO week. Week 1 is the one that holds the 4th of January."""
+    fourth = F.make_date(year, F.lit(1), F.lit(4))
+    return F.date_add(fourth, (week - 1) * 7 - F.weekday(fourth))
+
+
 def utc_week(moment: Column | str) -> Column:
     """The Monday of the moment's week in UTC."""
     day = utc_day(moment)

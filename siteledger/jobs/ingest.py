@@ -1,13 +1,16 @@
 """Landing raw files as Parquet tables.
 
 Each job lands the files that it is given, replacing whatever those files gave before, lists the files that
-failed in ``<table>_failures``, and returns the whole landed table.
+failed in ``<table>_failures``, and returns the whole landed table. The output folder then serves as the data
+folder of the queries on those tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from siteledger.functions.times import iso_week_start
 from siteledger.sinks.tables import StoredTable, bucket_of, store
 from siteledger.sources import drive
 from siteledger.sources.files import Decoded
@@ -35,17 +38,28 @@ def land_transport(files: DataFrame, output: str) -> DataFrame:
 
 
 def land_radio_exports(files: DataFrame, output: str) -> DataFrame:
-    """Land the weekly archives as ``radio_exports``, divided by year and week."""
-    return _land(drive.read_radio_exports(files), output, "radio_exports", "export_year", "export_week")
+    """Land the weekly archives as ``radio_hw``, divided by year and week."""
+    decoded = drive.read_radio_exports(files)
+    rows = decoded.rows.withColumn("snapshot_week", iso_week_start(F.col("export_year"), F.col("export_week")))
+    return _land(decoded._replace(rows=rows), output, "radio_hw", "export_year", "export_week")
+
+
+def land_reports(files: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
+    """Land the two sheets of the crews' reports as ``install_rows`` and ``removal_rows``."""
+    decoded = drive.read_reports(files)
+    installs, removals = drive.report_sheets(decoded)
+    return (
+        _land(decoded._replace(rows=installs), output, "install_rows", file_column="source_file"),
+        _land(decoded._replace(rows=removals), output, "removal_rows", file_column="source_file"),
+    )
 
 
-def _land(decoded: Decoded, output: str, name: str, *partition_by: str) -> DataFrame:
+def _land(decoded: Decoded, output: str, name: str, *partition_by: str, file_column: str = "file_path") -> DataFrame:
     spark, rows = decoded.rows.sparkSession, decoded.rows
     if not partition_by:
-        rows, partition_by = rows.withColumn("bucket", bucket_of(spark, "file_path")), ("bucket",)
-    table = StoredTable(
-        spark, f"{output}/{name}.parquet", rows.schema.toNullable().toDDL(), partition_by, key=("file_path",)
-    )
-    table.upsert(rows, keys=decoded.files)
+        rows, partition_by = rows.withColumn("bucket", bucket_of(spark, file_column)), ("bucket",)
+    schema = rows.schema.toNullable().toDDL()
+    table = StoredTable(spark, f"{output}/{name}.parquet", schema, partition_by, key=(file_column,))
+    table.upsert(rows, keys=decoded.files.withColumnRenamed("file_path", file_column))
     store(decoded.failures, output, f"{name}_failures")
     return table.read().select(decoded.rows.columns)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.clustering import KMeans
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,9 @@ from siteledger.operators.joins import lookup
 from siteledger.operators.labelling import Catalog
 from siteledger.session import materialize, rows_per_task
 
+# K-means can settle on a poor split, so the tightest of several runs is kept; near ties go to the first.
+_STARTS = 4
+
 
 def missing_companions(
     radio_hw: DataFrame, catalog: Catalog, min_support: int = 5, min_confidence: float = 0.8
@@ -90,10 +95,17 @@ def _cluster(builds: DataFrame, profiles: int, seed: int) -> DataFrame:
         math.ceil(size / rows_per_task(builds.sparkSession)), "shares"
     ).sortWithinPartitions("shares")
     points = materialize(laid_out.withColumn("features", array_to_vector("shares")))
-    # Spark's k-means fails unless it finds k different first centres, so it gets a seeding step for each.
     k = min(size, profiles)
-    means = KMeans(k=k, initSteps=k, seed=seed, maxIter=100, tol=1e-6, weightCol="count", predictionCol="profile")
-    return means.fit(points).transform(points).drop("features")
+
+    @inheritable_thread_target(builds.sparkSession)
+    def fit(start: int) -> KMeansModel:
+        # Spark's k-means fails unless it finds k different first centres, so it gets a seeding step for each.
+        means = KMeans(k=k, initSteps=k, seed=seed * _STARTS + start, maxIter=100, tol=1e-6, weightCol="count")
+        return means.setPredictionCol("profile").fit(points)
+
+    with ThreadPoolExecutor(_STARTS) as threads:
+        best = min(threads.map(fit, range(_STARTS)), key=lambda model: float(f"{model.summary.trainingCost:.6g}"))
+    return best.transform(points).drop("features")
 
 
 def _profile_means(builds: DataFrame) -> DataFrame:

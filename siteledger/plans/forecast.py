@@ -1,12 +1,15 @@
-"""Weekly demand for materials, forecast by exponential smoothing."""
+"""Demand for materials: how long the stock will last, and a weekly forecast by exponential smoothing."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.functions.quantities import total
-from siteledger.functions.times import utc_week
+from siteledger.functions.quantities import AMOUNT, amount, total
+from siteledger.functions.text import normal_name
+from siteledger.functions.times import utc_day, utc_week
+from siteledger.operators.rows import stack
+from siteledger.operators.snapshots import newest_date
 from siteledger.plans.movements import is_install
 from siteledger.session import materialize
 from siteledger.sources.requests import request_items
@@ -20,12 +23,24 @@ _TRIAL_WEEKS = 3
 
 def weekly_demand(requests: DataFrame) -> DataFrame:
     """The installs of each material that has no asset number, per week."""
-    items = request_items(requests, "posted_at", "item_type", "name", "asset_id")
-    installs = items.where(is_install() & (F.col("asset_id") == NO_ASSET) & F.col("name").isNotNull())
-    weeks = installs.groupBy(F.col("name").alias("material_name"), utc_week("posted_at").alias("week_start"))
+    weeks = _material_installs(requests).groupBy("material_name", utc_week("posted_at").alias("week_start"))
     return weeks.agg(F.count("*").alias("demand"))
 
 
+def days_of_cover(stock: DataFrame, requests: DataFrame, days: int = 28) -> DataFrame:
+    """Per material ``used`` in the ``days`` before a stock snapshot: the days that its stock lasts at that rate."""
+    counted_on, day = newest_date(stock, "snapshot_date"), utc_day("posted_at")
+    recent = requests.where((day < counted_on) & (day >= F.date_sub(counted_on, days)))
+    lines = stack(
+        stock.select("material_name", amount("qty").alias("on_hand")),
+        _material_installs(recent, "qty").select("material_name", amount("qty").alias("used")),
+    )
+    sums = [total(name, AMOUNT).alias(name) for name in ("on_hand", "used")]
+    spellings = lines.groupBy("material_name").agg(*sums)
+    materials = spellings.groupBy(normal_name("material_name").alias("material")).agg(*sums).where(F.col("used") > 0)
+    return materials.withColumn("days_of_cover", F.call_function("div", F.col("on_hand") * days, F.col("used")))
+
+
 def demand_forecast(requests: DataFrame, held_out: int = 2) -> DataFrame:
     """The ``actual`` demand of the log's last ``held_out`` weeks, beside a ``forecast`` from the earlier ones.
 
@@ -70,3 +85,9 @@ def demand_forecast(requests: DataFrame, held_out: int = 2) -> DataFrame:
     return weeks.select(
         "material_name", F.date_sub("last_week", F.col("weeks_back") * 7).alias("week_start"), "actual", "forecast"
     )
+
+
+def _material_installs(requests: DataFrame, *columns: str) -> DataFrame:
+    items = request_items(requests, "posted_at", "item_type", "name", "asset_id", *columns)
+    installs = items.where(is_install() & (F.col("asset_id") == NO_ASSET) & F.col("name").isNotNull())
+    return installs.withColumnRenamed("name", "material_name")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siteledger.jobs import file_census, from_files, ingest
 from siteledger.jobs.reconcile import stored_results
+from siteledger.plans.reports import sheet_cells
 from siteledger.plans.rule_audit import check_rule_lists
 from siteledger.session import output_folder
 from siteledger.sources import drive
@@ -74,7 +75,14 @@ def ingest_transport_workbooks(spark: SparkSession, data_dir: str, *, output: st
 
 def ingest_weekly_archives(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Unpack all weekly hardware archives into one table of installed units."""
-    return ingest.land_radio_exports(Tables(spark, data_dir).files(), output_folder(spark, output))
+    landed = ingest.land_radio_exports(Tables(spark, data_dir).files(), output_folder(spark, output))
+    return landed.drop("snapshot_week")
+
+
+def ingest_report_workbooks(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Land both sheets of all sound report workbooks as two tables, and return their lines as cells."""
+    sheets = ingest.land_reports(Tables(spark, data_dir).files(), output_folder(spark, output))
+    return sheet_cells(*sheets, ["source_file", "row_no"])
 
 
 def load_rule_lists(spark: SparkSession, data_dir: str) -> DataFrame:

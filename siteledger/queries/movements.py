@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.jobs.movements import accept_requests, save_reports, saved_reports
-from siteledger.plans import movements
-from siteledger.plans.forecast import demand_forecast
+from siteledger.plans import custody, movements
+from siteledger.plans.forecast import days_of_cover, demand_forecast
 from siteledger.queries import sql_parts as sql
 from siteledger.session import output_folder
 from siteledger.sources.requests import explode_items, request_items
@@ -113,6 +113,74 @@ def movement_origin_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.origin_check(tables.read("movement_requests"), tables.read("asset_register"))
 
 
+def _decided(place: str) -> str:
+    return f"CASE WHEN {sql.place(place)} NOT IN ('', 'NULL', 'УТОЧНЯЕТСЯ') THEN {sql.place(place)} END"
+
+
+_ASSET_MOVES = f"""
+{sql.REQUESTS},
+moves AS (
+    SELECT request_id, item_no, posted_at, make_timestamp(epoch_us(posted_at))::DATE AS moved_on, asset_id,
+           {_decided("origin")} AS origin, {_decided("destination")} AS destination
+    FROM items WHERE asset_id <> 'ТМЦ'
+)"""
+
+POSTING_DELAYS_SQL = f"""
+WITH {_ASSET_MOVES}
+SELECT request_id, item_no, asset_id, destination, moved_on, posted_on, (posted_on - moved_on)::INT AS delay_days
+FROM (
+    SELECT *, (
+        SELECT min(snapshot_date) FROM asset_register r
+        WHERE r.asset_id = moves.asset_id AND sub_no = '0' AND {sql.place("site")} = destination
+          AND snapshot_date >= moved_on
+    ) AS posted_on
+    FROM moves WHERE destination IS NOT NULL
+)
+"""
+
+
+def posting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how many days the register took to show each reported move of an asset."""
+    tables = Tables(spark, data_dir)
+    return custody.posting_delays(custody.asset_moves(tables.read("movement_requests")), tables.read("asset_register"))
+
+
+CUSTODY_GAPS_SQL = f"""
+WITH {_ASSET_MOVES}
+SELECT request_id, item_no, asset_id, lag(request_id) OVER trail AS previous_request,
+       lag(destination) OVER trail AS left_at, origin AS found_at
+FROM moves WINDOW trail AS (PARTITION BY asset_id ORDER BY posted_at, request_id, item_no)
+QUALIFY origin <> left_at
+    AND (origin IS DISTINCT FROM lag(origin) OVER trail OR destination IS DISTINCT FROM left_at)
+"""
+
+
+def custody_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the moves that start somewhere else than the asset was last left, which points to an unreported move."""
+    return custody.custody_gaps(custody.asset_moves(Tables(spark, data_dir).read("movement_requests")))
+
+
+STOCK_DAYS_OF_COVER_SQL = f"""
+WITH {sql.REQUESTS},
+usage AS (
+    SELECT {sql.normal_name("name")} AS material, sum({sql.AMOUNT})::DECIMAL(28, 3) AS used FROM items
+    WHERE item_type = 'montage' AND asset_id = 'ТМЦ' AND name IS NOT NULL
+      AND (SELECT max(snapshot_date) FROM warehouse_stock) - make_timestamp(epoch_us(posted_at))::DATE BETWEEN 1 AND 28
+    GROUP BY 1
+),
+held AS (SELECT {sql.normal_name("material_name")} AS material, sum({sql.AMOUNT}) AS n FROM {sql.STOCK} GROUP BY 1)
+SELECT material, coalesce(n, 0)::DECIMAL(28, 3) AS on_hand, used,
+       ((on_hand * 28000)::HUGEINT // (used * 1000)::HUGEINT)::BIGINT AS days_of_cover
+FROM usage LEFT JOIN held USING (material) WHERE used > 0
+"""
+
+
+def stock_days_of_cover(spark: SparkSession, data_dir: str, *, days: int = 28) -> DataFrame:
+    """Tell for each material how many days its stock will last if crews go on using it at the recent rate."""
+    tables = Tables(spark, data_dir)
+    return days_of_cover(tables.newest("warehouse_stock"), tables.read("movement_requests"), days)
+
+
 EQUIPMENT_SWAPS_SQL = f"""
 WITH {sql.REQUESTS},
 labelled AS (FROM (SELECT *, {sql.label("name")} AS equipment FROM items) WHERE equipment IS NOT NULL)

@@ -129,9 +129,8 @@ def stream_report_folder(
     spark: SparkSession, data_dir: str, *, region: str = HOME_REGION, output: str | None = None
 ) -> DataFrame:
     """Watch the report folder and keep running totals per site as workbooks arrive."""
-    return totals.report_totals(
-        Tables(spark, data_dir).stream("share_files"), output_folder(spark, output), region
-    ).catch_up()
+    files = Tables(spark, data_dir).arriving_files("reports")
+    return totals.report_totals(files, output_folder(spark, output), region).catch_up()
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:

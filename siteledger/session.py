@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = "spark.siteledger.rowsPerTask"
 INLINE_LIST_LIMIT = "spark.siteledger.inlineListLimit"
+MICRO_BATCH_BYTES = "spark.siteledger.microBatchBytes"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -37,6 +38,11 @@ def inline_list_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(INLINE_LIST_LIMIT, "1000"))
 
 
+def micro_batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of new files a stream takes into one micro-batch."""
+    return int(spark.conf.get(MICRO_BATCH_BYTES, str(256 * 2**30)))
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks for steps whose cost cannot be told from the size of their input."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

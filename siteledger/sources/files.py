@@ -13,16 +13,18 @@ from xml.etree.ElementTree import ParseError
 from zipfile import BadZipFile
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from siteledger import filesystem
-from siteledger.session import materialize, task_count
+from siteledger.session import materialize, micro_batch_bytes, task_count
 
 # A decoded row: the sheet that it is on, its row number and its chosen cells.
 FileRow = tuple[str | None, int, list[str | None]]
 Decoder = Callable[[str, bytes], Iterator[FileRow]]
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _DECODED = "file_path string, sheet string, row_no bigint, cells array<string>, status string, error string"
 _ARROW_TYPES = {
     "file_path": pa.string(),
@@ -86,14 +88,26 @@ def read_drive(spark: SparkSession, folder: str) -> DataFrame:
 
     The path is derived from the listing, so a filter on it keeps the other files from being opened.
     """
-    root = filesystem.qualified(spark, folder).rstrip("/")
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return files.select(
-        F.substr(
-            path, F.lit(len(root) + 2)
-        ).alias("file_path"), F.col("modificationTime").alias("modified_at"), "content"
-    )
+    return _load_files(spark, spark.read, folder, folder)
+
+
+def watch_drive(spark: SparkSession, folder: str, watched: str) -> DataFrame:
+    """The files that arrive in one top-level folder of the drive, as a stream."""
+    return _load_files(spark, stream_reader(spark), folder, f"{folder}/{watched}")
+
+
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader for arriving files of any age, in micro-batches of bounded size."""
+    # A copied file may keep its old modification time, and by default a stream passes over files older than a week.
+    return spark.readStream.options(maxBytesPerTrigger=micro_batch_bytes(spark), maxFileAge="36500d")
+
+
+def _load_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str, folder: str) -> DataFrame:
+    files = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", "true").load(folder)
+    encoded = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    below_root = F.substr(path, F.lit(len(filesystem.absolute(spark, root).rstrip("/")) + 2))
+    return files.select(below_root.alias("file_path"), F.col("modificationTime").alias("modified_at"), "content")
 
 
 def in_folder(files: DataFrame, folder: str) -> DataFrame:

@@ -7,11 +7,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siteledger import filesystem
 from siteledger.operators.labelling import Catalog
 from siteledger.operators.snapshots import dates, newest
-from siteledger.sources.files import read_drive
+from siteledger.sources.files import in_folder, read_drive, stream_reader, watch_drive
 
 SCHEMAS = {
     "asset_register": (
@@ -50,8 +51,9 @@ class Tables:
     folder: str
 
     def read(self, name: str) -> DataFrame:
-        """The whole table."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        """The whole table, with exactly the declared columns however it is partitioned."""
+        schema = StructType.fromDDL(SCHEMAS[name])
+        return self.spark.read.schema(schema).parquet(self._path(name)).select(schema.names)
 
     def newest(self, name: str) -> DataFrame:
         """The newest snapshot of the register, the stock or the radio hardware."""
@@ -71,16 +73,27 @@ class Tables:
 
     def files(self) -> DataFrame:
         """The shared drive: the raw files under ``drive/`` if that folder exists, else the table of files."""
-        drive = f"{self.folder}/drive"
-        return read_drive(self.spark, drive) if filesystem.is_folder(self.spark, drive) else self.read("share_files")
+        drive = self._raw_drive()
+        return read_drive(self.spark, drive) if drive else self.read("share_files")
+
+    def arriving_files(self, watched: str) -> DataFrame:
+        """One top-level folder of the shared drive, as a stream."""
+        drive = self._raw_drive()
+        return watch_drive(self.spark, drive, watched) if drive else in_folder(self.stream("share_files"), watched)
 
-    def stream(self, name: str, max_batch_bytes: int = 64 * 2**30) -> DataFrame:
-        """The table as a stream of the files that are added to it, in micro-batches of bounded size."""
+    def stream(self, name: str) -> DataFrame:
+        """The table as a stream of the files that are added to it."""
         path = self._path(name)
         if not filesystem.is_folder(self.spark, path):
+            if not filesystem.exists(self.spark, path):
+                raise FileNotFoundError(path)
             # A file stream takes a folder or a pattern, so a single file is given as a pattern.
             path = f"{self.folder}/{{{name}}}.parquet"
-        return self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
+        return stream_reader(self.spark).schema(SCHEMAS[name]).parquet(path)
+
+    def _raw_drive(self) -> str | None:
+        drive = f"{self.folder}/drive"
+        return drive if filesystem.is_folder(self.spark, drive) else None
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

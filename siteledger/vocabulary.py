@@ -12,6 +12,9 @@ NO_ASSET = "ТМЦ"
 # What exports write into a cell whose value is unknown.
 NULL_TEXT = "null"
 
+# What crews give as a destination that has not been chosen yet.
+UNDECIDED_PLACE = "Уточняется"
+
 # The kinds of dated workbook: fixed-asset register and warehouse stock.
 REGISTER_KIND = "ОС"
 STOCK_KIND = "ТМЦ"

@@ -129,8 +129,8 @@ class PlainDrive:
             ]
         return rows
 
-    def reports(self):
-        """Per path, the status and each sheet's rows that name a place."""
+    def reports(self, placed_only=True):
+        """Per path, the status and each sheet's rows: those that name a place, or all."""
         reports = {}
         for path in self.folder("reports"):
             grids = _grids(self.contents[path])
@@ -142,5 +142,6 @@ class PlainDrive:
                 reports[path] = ("bad_header", [], [])
             else:
                 sheets = _rows(grids["монтаж"], "ABCDE", 7), _rows(grids["демонтаж"], "ABCD", 5)
-                reports[path] = ("ok", *[[row for row in rows if row[3] not in (None, "null")] for rows in sheets])
+                dropped = (None, "null") if placed_only else ()
+                reports[path] = ("ok", *[[row for row in rows if row[3] not in dropped] for rows in sheets])
         return reports

@@ -101,6 +101,14 @@ def test_report_contents(spark, big_dir, drive):
     assert_rows(queries.report_contents(spark, big_dir), expected)
 
 
+def test_report_workbooks(spark, big_dir, drive):
+    expected = []
+    for path, (_, installs, removals) in drive.reports(placed_only=False).items():
+        expected += [(path, row_no, "монтаж", *cells) for row_no, *cells in installs]
+        expected += [(path, row_no, "демонтаж", *cells, None) for row_no, *cells in removals]
+    assert_rows(queries.ingest_report_workbooks(spark, big_dir), expected)
+
+
 def combined(drive):
     lines = []
     for path, (_, installs, removals) in drive.reports().items():

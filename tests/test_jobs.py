@@ -20,6 +20,7 @@ from siteledger.plans import reconcile
 from siteledger.queries.sites import site_assets
 from siteledger.sinks.tables import Ledger, StoredTable
 from siteledger.sources.files import UnsoundFile
+from siteledger.sources.tables import Tables
 from tests.support import sample
 from tests.support.files import file_rows, report, table_workbook, weekly_archive
 from tests.support.frames import assert_rows
@@ -163,6 +164,18 @@ def test_landing_a_file_again_replaces_its_rows_only(spark, share, output):
     assert_rows(site_assets(spark, output, site="NS01").select("asset_id"), [("E",), ("C",)])
 
 
+def test_landed_archives_and_reports_serve_as_tables(spark, share, output):
+    contents = {
+        "weekly/1_hw_W2501.csv.zip": weekly_archive("1_hw_W2501", [("NS", "NS01", "VQRA")]),
+        "reports/a.xlsx": report(removals=[["A", "name", "KZ01", "NS01"]]),
+    }
+    ingest.land_radio_exports(share(contents), output)
+    ingest.land_reports(share(contents), output)
+    assert_rows(Tables(spark, output).newest("radio_hw"), [("NS", "NS01", "VQRA", date(2024, 12, 30))])
+    assert_rows(Tables(spark, output).read("removal_rows"), [("reports/a.xlsx", 6, "A", "name", "KZ01", "NS01")])
+    assert_rows(Tables(spark, output).read("install_rows"), [])
+
+
 def test_strict_mode_names_the_unsound_report(share, output):
     files = share({"reports/good.xlsx": report([["cable", "монтаж", "NS01", 1, "новое"]]), "reports/bad.xlsx": b""})
     assert from_files.combine_reports(files, output).count() == 1

@@ -1,11 +1,13 @@
 """Every query that has a SQL statement, against that statement: on sample data, on roughened data and on none."""
 
 import random
+import re
 import sys
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from siteledger.queries import all_queries
 from siteledger.session import ROWS_PER_TASK
@@ -20,6 +22,8 @@ STATEMENTS = {
 }
 LISTS = {"share_files", "match_rules", "equipment_catalog"}
 ROW_IDS = {"source_file", "row_no", "request_id", "posted_at", "snapshot_date", "snapshot_week"}
+# A join without a key, a Python call per row, or all rows sorted in one task.
+UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Sort \[.*\n.*Exchange SinglePartition"
 
 
 def roughened(rows, chance):
@@ -58,6 +62,23 @@ def empty_dir(data_root, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(autouse=True)
+def scalable_plans(monkeypatch):
+    """Fails a test in which anything that is stored or returned is planned with a step that cannot scale."""
+
+    def checked(action):
+        def check_then_act(rows, *arguments):
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            assert not re.findall(UNSCALABLE, plan)
+            return action(rows, *arguments)
+
+        return check_then_act
+
+    for name in ("checkpoint", "collect", "toArrow"):
+        monkeypatch.setattr(DataFrame, name, checked(getattr(DataFrame, name)))
+    monkeypatch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
+
+
 def assert_matches_sql(spark, folder, name):
     actual, expected = QUERIES[name](spark, folder), run_sql(folder, STATEMENTS[name])
     assert actual.columns == expected.column_names

@@ -1,5 +1,6 @@
 """The streaming jobs give the same tables however their input is batched and wherever they are stopped."""
 
+import os
 import random
 from dataclasses import replace
 from datetime import date
@@ -135,3 +136,12 @@ def test_a_new_stock_snapshot_starts_the_drawdown_afresh(spark, table, tmp_path,
     ]
     assert_rows(balances[0], [("KZ01", "B", 4, 5, -1)])
     assert_rows(balances[1], [("KZ01", "B", 10, Decimal("2.5"), Decimal("7.5"))])
+
+
+def test_a_real_folder_is_watched_even_for_old_files(spark, tmp_path, output):
+    folder = tmp_path / "drive" / "reports"
+    folder.mkdir(parents=True)
+    for number, modified in enumerate([1_700_000_000, 1_000_000_000], start=1):
+        (folder / f"act {number}.xlsx").write_bytes(report([["cable", "монтаж", "NS01", 1, "новое"]]))
+        os.utime(folder / f"act {number}.xlsx", (modified, modified))
+        assert_rows(streams.stream_report_folder(spark, str(tmp_path), output=output), [("NS01", number, 0, number)])
