@@ -35,11 +35,6 @@ def amount(qty: str) -> Column:
     return F.when(F.col(qty).rlike(r"^[0-9]{1,12}(\.[0-9]{1,3})?\z"), F.col(qty).cast("decimal(18,3)"))
 
 
-def total(values: Column | str, data_type: str = "bigint") -> Column:
-    """The sum of the values, and 0 where there are none."""
-    return F.coalesce(F.sum(values), F.lit(0)).cast(data_type)
-
-
 def surplus(discrepancy: str = "discrepancy") -> Column:
     """The units that are installed but not booked."""
     return F.greatest(F.col(discrepancy), F.lit(0))

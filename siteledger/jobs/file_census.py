@@ -17,8 +17,10 @@ from siteledger.sources import drive
 from siteledger.sources.files import Decoded
 from siteledger.vocabulary import HOME_REGION, REGISTER_KIND
 
-_BOOK_CENSUS = "file_path string, site string, equipment string, qty bigint"
+_REGISTER_CENSUS = "file_path string, site string, equipment string, qty bigint, snapshot_date date"
 _FIELD_CENSUS = "file_path string, site string, unit_type string, qty bigint, equipment string"
+_EXPORT_CENSUS = f"{_FIELD_CENSUS}, export_year int, export_week int"
+_ARCHIVE_CENSUS = f"{_FIELD_CENSUS}, stem string"
 _WEEK = ("export_year", "export_week")
 
 
@@ -40,13 +42,9 @@ def archive_censuses(spark: SparkSession, output: str) -> DataFrame:
 
 def compare_latest_files(files: DataFrame, catalog: Catalog, output: str, region: str = HOME_REGION) -> DataFrame:
     """Compare the stored censuses of each branch's newest register and newest archive, counting those that lack one."""
-    spark, by_file = files.sparkSession, ("file_path",)
-    book = StoredTable(
-        spark, f"{output}/register_census", f"{_BOOK_CENSUS}, snapshot_date date", ("snapshot_date",), by_file
-    )
-    field = StoredTable(
-        spark, f"{output}/export_census", f"{_FIELD_CENSUS}, export_year int, export_week int", _WEEK, by_file
-    )
+    spark = files.sparkSession
+    book = StoredTable(spark, f"{output}/register_census", _REGISTER_CENSUS, ("snapshot_date",), key=("file_path",))
+    field = StoredTable(spark, f"{output}/export_census", _EXPORT_CENSUS, _WEEK, key=("file_path",))
 
     def write_book(decoded: Decoded) -> None:
         book.upsert(book_census(decoded.rows, catalog, region, per=["file_path", "snapshot_date"]), keys=decoded.files)
@@ -83,6 +81,4 @@ def _once_per_file(
 
 
 def _by_stem(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(
-        spark, f"{output}/archive_census", f"{_FIELD_CENSUS}, stem string", ("stem",), small_partitions=True
-    )
+    return StoredTable(spark, f"{output}/archive_census", _ARCHIVE_CENSUS, ("stem",), small_partitions=True)

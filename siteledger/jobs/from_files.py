@@ -70,9 +70,8 @@ def publish_report_contents(files: DataFrame, output: str, names: str | Sequence
     """Publish one record per report workbook, for the named ones or for all."""
     decoded = drive.read_reports(files, names)
     _list_failures(output, decoded)
-    return publish_json(
-        reports.report_contents(decoded.files, *drive.report_sheets(decoded)), output, "report_contents"
-    )
+    contents = reports.report_contents(decoded.files, *drive.report_sheets(decoded))
+    return publish_json(contents, output, "report_contents")
 
 
 def store_report_status(files: DataFrame, output: str) -> DataFrame:

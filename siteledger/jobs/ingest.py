@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.functions.times import iso_week_start
-from siteledger.sinks.tables import StoredTable, bucket_of, store
+from siteledger.sinks.tables import KeyedTable, StoredTable, store
 from siteledger.sources import drive
 from siteledger.sources.files import Decoded
 from siteledger.vocabulary import REGISTER_KIND, STOCK_KIND
@@ -41,7 +41,7 @@ def land_radio_exports(files: DataFrame, output: str) -> DataFrame:
     """Land the weekly archives as ``radio_hw``, divided by year and week."""
     decoded = drive.read_radio_exports(files)
     rows = decoded.rows.withColumn("snapshot_week", iso_week_start(F.col("export_year"), F.col("export_week")))
-    return _land(decoded._replace(rows=rows), output, "radio_hw", "export_year", "export_week")
+    return _land(decoded.with_rows(rows), output, "radio_hw", "export_year", "export_week")
 
 
 def land_reports(files: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
@@ -49,17 +49,18 @@ def land_reports(files: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     decoded = drive.read_reports(files)
     installs, removals = drive.report_sheets(decoded)
     return (
-        _land(decoded._replace(rows=installs), output, "install_rows", file_column="source_file"),
-        _land(decoded._replace(rows=removals), output, "removal_rows", file_column="source_file"),
+        _land(decoded.with_rows(installs), output, "install_rows", file_column="source_file"),
+        _land(decoded.with_rows(removals), output, "removal_rows", file_column="source_file"),
     )
 
 
 def _land(decoded: Decoded, output: str, name: str, *partition_by: str, file_column: str = "file_path") -> DataFrame:
     spark, rows = decoded.rows.sparkSession, decoded.rows
-    if not partition_by:
-        rows, partition_by = rows.withColumn("bucket", bucket_of(spark, file_column)), ("bucket",)
-    schema = rows.schema.toNullable().toDDL()
-    table = StoredTable(spark, f"{output}/{name}.parquet", schema, partition_by, key=(file_column,))
+    path, schema = f"{output}/{name}.parquet", rows.schema.toNullable().toDDL()
+    if partition_by:
+        table = StoredTable(spark, path, schema, partition_by, key=(file_column,))
+    else:
+        table = KeyedTable(spark, path, schema, [file_column])
     table.upsert(rows, keys=decoded.files.withColumnRenamed("file_path", file_column))
     store(decoded.failures, output, f"{name}_failures")
-    return table.read().select(decoded.rows.columns)
+    return table.read()

@@ -9,22 +9,19 @@ from pyspark.sql import functions as F
 
 from siteledger.operators.snapshots import dates, newest_date
 from siteledger.plans.history import RECORD_KEY, master_rows, merge_master_rows
-from siteledger.sinks.tables import Ledger, StoredTable, bucket_of
+from siteledger.sinks.tables import KeyedTable, Ledger, StoredTable
 from siteledger.sources.tables import SCHEMAS
 
+_RECORD = (
+    "asset_id string, sub_no string, asset_name string, batch string, site string, first_seen date, last_seen date"
+)
+
 
 class MasterRegister:
     """One row for every asset record that any snapshot has had, in an output folder."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self.records = StoredTable(
-            spark,
-            f"{output}/master",
-            "asset_id string, sub_no string, asset_name string, batch string, site string, "
-            "first_seen date, last_seen date, bucket int",
-            partition_by=("bucket",),
-            key=tuple(RECORD_KEY),
-        )
+        self.records = KeyedTable(spark, f"{output}/master", _RECORD, RECORD_KEY)
         self.keyless = StoredTable(spark, f"{output}/keyless_lines", SCHEMAS["asset_register"], ("snapshot_date",))
         self.merged = Ledger(spark, f"{output}/merged_snapshots", "snapshot_date date")
 
@@ -37,14 +34,11 @@ class MasterRegister:
         for start in range(0, len(pending), snapshots_per_step):
             snapshots = registers.where(F.col("snapshot_date").isin(pending[start : start + snapshots_per_step]))
             self.keyless.replace_partitions(snapshots.where(F.col("asset_id").isNull() | F.col("sub_no").isNull()))
-            self.records.merge(master_rows(snapshots), self._combine)
+            self.records.merge(master_rows(snapshots), merge_master_rows)
             self.merged.mark_done(snapshots)
         return pending
 
     def read(self) -> DataFrame:
         """The master rows. A record is ``active`` if the newest merged snapshot has it."""
         active = F.col("last_seen") == newest_date(self.merged.read(), "snapshot_date")
-        return self.records.read().drop("bucket").withColumn("active", active)
-
-    def _combine(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        return merge_master_rows(stored, new).withColumn("bucket", bucket_of(self.records.spark, *RECORD_KEY))
+        return self.records.read().withColumn("active", active)

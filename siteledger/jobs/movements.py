@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.functions.quantities import floor_div
@@ -10,55 +10,47 @@ from siteledger.operators.rows import stack
 from siteledger.plans.movements import movement_reports
 from siteledger.plans.reports import CELLS
 from siteledger.session import materialize
-from siteledger.sinks.tables import StoredTable
+from siteledger.sinks.tables import KeyedTable
 from siteledger.sources.requests import check_requests, rejected_requests
 from siteledger.sources.tables import SCHEMAS
 from siteledger.vocabulary import INSTALL_SHEET, REMOVAL_SHEET
 
 SHEET_TABLES = {INSTALL_SHEET: "install_lines", REMOVAL_SHEET: "removal_lines"}
 CELL_SCHEMA = ", ".join(f"{cell} string" for cell in CELLS)
+REJECTED_SCHEMA = f"{SCHEMAS['movement_requests']}, status string"
 
-_REQUESTS_PER_BLOCK = 100_000
-_BLOCKS = 4096
+_IDS_IN_A_ROW = 100_000
+_BUCKETS = 4096
 
 
 def accept_requests(requests: DataFrame, output: str) -> DataFrame:
     """Check each request once, quarantine the rejected ones in ``rejected_requests``, and return all as checked."""
     checked = check_requests(requests.distinct())
     checked = materialize(checked.withColumn("body", F.when(F.col("status") != "ok", F.col("body"))))
-    quarantine = _by_request(
-        requests.sparkSession, f"{output}/rejected_requests", f"{SCHEMAS['movement_requests']}, status string"
-    )
-    quarantine.upsert(rejected_requests(checked).withColumn("request_block", _request_block()), keys=checked)
+    quarantine = _by_request(requests.sparkSession, f"{output}/rejected_requests", REJECTED_SCHEMA)
+    quarantine.upsert(rejected_requests(checked), keys=checked)
     return checked
 
 
 def save_reports(requests: DataFrame, install_rows: DataFrame, removal_rows: DataFrame, output: str) -> None:
     """Save the report of each sound request, replacing that request's earlier report and no other."""
     checked = accept_requests(requests, output)
-    lines = materialize(
-        movement_reports(checked, install_rows, removal_rows).withColumn("request_block", _request_block())
-    )
+    lines = materialize(movement_reports(checked, install_rows, removal_rows))
     for sheet, table in _sheet_tables(requests.sparkSession, output).items():
         table.upsert(lines.where(F.col("sheet") == sheet), keys=checked.where(F.col("status") == "ok"))
 
 
 def saved_reports(spark: SparkSession, output: str) -> DataFrame:
     """The lines of both sheets of all saved reports."""
-    return stack(*[table.read() for table in _sheet_tables(spark, output).values()]).drop("request_block")
+    return stack(*[table.read() for table in _sheet_tables(spark, output).values()])
 
 
-def _sheet_tables(spark: SparkSession, output: str) -> dict[str, StoredTable]:
+def _sheet_tables(spark: SparkSession, output: str) -> dict[str, KeyedTable]:
     schema = f"request_id bigint, sheet string, line_no bigint, is_new boolean, {CELL_SCHEMA}"
     return {sheet: _by_request(spark, f"{output}/{name}", schema) for sheet, name in SHEET_TABLES.items()}
 
 
-def _by_request(spark: SparkSession, path: str, schema: str) -> StoredTable:
-    return StoredTable(
-        spark, path, f"{schema}, request_block int", partition_by=("request_block",), key=("request_id",)
-    )
-
-
-def _request_block() -> Column:
-    """Neighbouring ids share a partition, so new requests touch few; the partitions stay few whatever the ids."""
-    return F.pmod(floor_div(F.col("request_id"), _REQUESTS_PER_BLOCK), F.lit(_BLOCKS)).cast("int")
+def _by_request(spark: SparkSession, path: str, schema: str) -> KeyedTable:
+    # Neighbouring ids share a bucket, so a run over new requests rewrites few.
+    bucket = F.pmod(floor_div(F.col("request_id"), _IDS_IN_A_ROW), F.lit(_BUCKETS))
+    return KeyedTable(spark, path, schema, ["request_id"], bucket)

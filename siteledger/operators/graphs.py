@@ -103,7 +103,7 @@ def _search_by_hops(graph: DataFrame, key: str) -> DataFrame:
     while not (frontier := found.where(F.col("hops") == hops)).isEmpty():
         hops += 1
         ahead = lookup(graph, frontier, [key, "node"], "semi").select(key, F.col("peer").alias("node")).distinct()
-        found = materialize(
-            stack(found, ahead.join(found, [key, "node"], "anti").withColumn("hops", F.lit(hops))).hint("rebalance")
-        )
+        new = ahead.join(found, [key, "node"], "anti").withColumn("hops", F.lit(hops))
+        # Without the rebalance, every hop would add its partitions to those of all earlier hops.
+        found = materialize(stack(found, new).hint("rebalance"))
     return found

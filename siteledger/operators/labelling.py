@@ -78,9 +78,8 @@ class Catalog:
             terms = sorted((row.sought for row in self._listed), key=len, reverse=True)
             return texts.withColumn(into, F.regexp_replace(text, with_flags(any_of(terms)), " "))
 
-        longest_first = F.sort_array(
-            F.collect_set(F.struct(F.length("sought"), escaped("sought").alias("term"))), False
-        )
+        sized = F.struct(F.length("sought"), escaped("sought").alias("term"))
+        longest_first = F.sort_array(F.collect_set(sized), asc=False)
         present = (
             self.occurrences(texts.select(text).distinct(), text)
             .groupBy(text)

@@ -35,13 +35,11 @@ def _match_inline(rows: DataFrame, patterns: list[Row], identity: StructType) ->
         found = f"contains(_folded, {sql_text(row['_required'])}) AND text RLIKE {sql_text(FLAGS + row.pattern)}"
         tests[row.source].append(f"IF({found}, {position}, NULL)")
     cases = " ".join(f"WHEN {sql_text(source)} THEN array({', '.join(own)})" for source, own in tests.items())
-    identities = nested_constant(
-        [{name: row[name] for name in identity.names} for row in patterns], ArrayType(identity)
-    )
+    identities = [{name: row[name] for name in identity.names} for row in patterns]
     return (
         rows.withColumn("_folded", fold_case("text"))
         .withColumn("_position", F.explode(F.expr(f"array_compact(CASE source {cases} END)")))
-        .withColumn("_identity", identities[F.col("_position")])
+        .withColumn("_identity", nested_constant(identities, ArrayType(identity))[F.col("_position")])
         .select(*rows.columns, "_identity.*")
     )
 

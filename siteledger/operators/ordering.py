@@ -22,9 +22,8 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], we
     """
 
     def so_far(*partition: str) -> Column:
-        return F.sum(weight).over(
-            Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        )
+        in_order = Window.partitionBy(*partition).orderBy(*order)
+        return F.sum(weight).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
     spark = rows.sparkSession
     if rows.groupBy(*keys).count().where(F.col("count") > rows_per_task(spark)).isEmpty():

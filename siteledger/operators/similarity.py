@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siteledger.functions.aggregates import collect_in_order
 from siteledger.functions.evaluation import computed_once
 from siteledger.functions.text import substrings
 from siteledger.operators.joins import fan_out_join, lookup
@@ -53,9 +54,7 @@ def similar_names(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     candidates = lookup(candidates, grams(right_name, "right"), [right_name], "inner")
     compared = candidates.withColumn("shared", computed_once(F.size(F.array_intersect("left_grams", "right_grams"))))
     similarity = F.col("shared") / (F.size("left_grams") + F.size("right_grams") - F.col("shared"))
-    return compared.select(
-        left_name, right_name, similarity.alias("similarity")
-    ).where(F.col("similarity") >= threshold)
+    return compared.where(similarity >= threshold).select(left_name, right_name, similarity.alias("similarity"))
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:
@@ -65,6 +64,4 @@ def _rarest_first(names: DataFrame) -> DataFrame:
     first, second, third = (F.ascii(F.substring("gram", position, 1)).cast("bigint") for position in (1, 2, 3))
     grams = grams.withColumn("gram", F.shiftleft(first, 42) + F.shiftleft(second, 21) + third)
     counted = lookup(grams, grams.groupBy("gram").count(), ["gram"], "inner")
-    return counted.groupBy(*names.columns).agg(
-        F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams")
-    )
+    return counted.groupBy(*names.columns).agg(collect_in_order("gram", "count").alias("grams"))

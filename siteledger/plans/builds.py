@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siteledger.functions.aggregates import collect_in_order
 from siteledger.operators.joins import lookup
 from siteledger.operators.labelling import Catalog
 from siteledger.session import materialize, rows_per_task
@@ -91,9 +92,8 @@ def _cluster(builds: DataFrame, profiles: int, seed: int) -> DataFrame:
     if min(size, profiles) < 2:
         return builds.withColumn("profile", F.lit(0))
     # The first centres are drawn partition by partition, so a layout that depends on the data alone repeats them.
-    laid_out = builds.repartition(
-        math.ceil(size / rows_per_task(builds.sparkSession)), "shares"
-    ).sortWithinPartitions("shares")
+    partitions = math.ceil(size / rows_per_task(builds.sparkSession))
+    laid_out = builds.repartition(partitions, "shares").sortWithinPartitions("shares")
     points = materialize(laid_out.withColumn("features", array_to_vector("shares")))
     k = min(size, profiles)
 
@@ -116,5 +116,5 @@ def _profile_means(builds: DataFrame) -> DataFrame:
         .groupBy("profile", "model")
         .agg((F.sum(weighted).cast("double") / F.sum("count")).alias("mean"))
         .groupBy("profile")
-        .agg(F.sort_array(F.collect_list(F.struct("model", "mean")))["mean"].alias("mean"))
+        .agg(collect_in_order("mean", "model"))
     )

@@ -45,9 +45,8 @@ def field_census(
     """The ``qty`` of the region's installed units per site and raw type, with the type's label or null."""
     units = radio_hw.where((F.col("region_code") == region) & F.col("unit_type").isNotNull())
     counted = units.groupBy("site", "unit_type", *per).agg(F.count("*").alias("qty"))
-    return catalog.label(counted, "unit_type", canonical=canonical).select(
-        "site", "unit_type", "qty", "equipment", *per
-    )
+    labelled = catalog.label(counted, "unit_type", canonical=canonical)
+    return labelled.select("site", "unit_type", "qty", "equipment", *per)
 
 
 def compare_census(field: DataFrame, book: DataFrame) -> DataFrame:

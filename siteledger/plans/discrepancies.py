@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.functions.quantities import is_unit_count, shortage, surplus, total, unit_count
+from siteledger.functions.aggregates import collect_in_order, total
+from siteledger.functions.quantities import is_unit_count, shortage, surplus, unit_count
 from siteledger.functions.records import in_region, is_filled, is_main_record
 from siteledger.operators.joins import lookup
 from siteledger.operators.labelling import Catalog
@@ -28,26 +29,27 @@ def census_discrepancy(
     """Both counts, the ``discrepancy`` and its ``status`` per site and model, for one snapshot of each side."""
     counted = _count_sides(_regional_field(radio_hw, region), regional_book(register, region), catalog)
     discrepancy = F.col("discrepancy")
-    return counted.withColumn(
-        "status", F.when(discrepancy > 0, "surplus").when(discrepancy < 0, "shortage").otherwise("match")
-    )
+    status = F.when(discrepancy > 0, "surplus").when(discrepancy < 0, "shortage").otherwise("match")
+    return counted.withColumn("status", status)
 
 
 def discrepancy_rollup(register: DataFrame, radio_hw: DataFrame, catalog: Catalog) -> DataFrame:
     """Surplus and shortage over all sites in the export, by region and model, by each alone, and in total."""
     field = radio_hw.dropna(subset="site")
-    regions = field.select("site", "region_code").distinct().groupBy("site").agg(
-        F.min(F.upper("region_code")).alias("region_code")
-    )
+    codes = field.select("site", "region_code").distinct()
+    regions = codes.groupBy("site").agg(F.min(F.upper("region_code")).alias("region_code"))
     counted = lookup(_count_sides(field, register.where(is_main_record()), catalog), regions, ["site"], "inner")
     cells = materialize(counted.groupBy("region_code", "equipment").agg(*_totals()))
 
     sums = [total(name).alias(name) for name in ("field_qty", "book_qty", "surplus", "shortage")]
-    level = F.when(F.grouping("equipment") == 1, "region").when(F.grouping("region_code") == 1, "equipment")
-    levels = [["region_code", "equipment"], ["region_code"], ["equipment"]]
-    grouped = cells.groupingSets(levels, "region_code", "equipment").agg(
-        level.otherwise("region_equipment").alias("level"), *sums
+    level = (
+        F.when(F.grouping("equipment") == 1, "region")
+        .when(F.grouping("region_code") == 1, "equipment")
+        .otherwise("region_equipment")
     )
+    levels = [["region_code", "equipment"], ["region_code"], ["equipment"]]
+    grouped = cells.groupingSets(levels, "region_code", "equipment").agg(level.alias("level"), *sums)
+    # The total is an aggregation of its own, because grouping sets give no row at all for an empty table.
     return stack(grouped, cells.agg(F.lit("total").alias("level"), *sums)).select("level", *cells.columns)
 
 
@@ -57,10 +59,8 @@ def worst_sites(discrepancies: DataFrame, count: int = 50) -> DataFrame:
     worst = F.min(F.struct(-size, "equipment", "discrepancy")).alias("worst")
     sites = discrepancies.where(size > 0).groupBy("site").agg(F.sum(size).alias("mismatch"), worst)
     top = sites.orderBy(F.desc("mismatch"), "site").limit(count)
-    ranking = top.agg(
-        F.sort_array(F.collect_list(F.struct(-F.col("mismatch"), "site", "mismatch", "worst"))).alias("sites")
-    )
-    return ranking.select(F.posexplode("sites").alias("position", "ranked")).select(
+    ranking = top.withColumn("ranked", F.struct("*")).agg(collect_in_order("ranked", -F.col("mismatch")))
+    return ranking.select(F.posexplode("ranked").alias("position", "ranked")).select(
         (F.col("position") + 1).alias("place"),
         "ranked.site",
         "ranked.mismatch",
@@ -168,16 +168,13 @@ def _regional_field(radio_hw: DataFrame, region: str) -> DataFrame:
 
 
 def _count_sides(field: DataFrame, book: DataFrame, catalog: Catalog) -> DataFrame:
-    return _count_labelled(
-        catalog.labelled(field, "unit_type"), catalog.labelled(book, "asset_name"), ["site", "equipment"]
-    )
+    field, book = catalog.labelled(field, "unit_type"), catalog.labelled(book, "asset_name")
+    return _count_labelled(field, book, ["site", "equipment"])
 
 
 def _count_labelled(field: DataFrame, book: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Counts both sides in one aggregation, which needs a single shuffle and no join."""
-    lines = stack(
-        field.select(*keys, F.lit(True).alias("installed")), book.select(*keys, F.lit(False).alias("installed"))
-    )
+    lines = stack(field.withColumn("installed", F.lit(True)), book.withColumn("installed", F.lit(False)))
     return (
         lines.groupBy(*keys)
         .agg(F.count_if("installed").alias("field_qty"), F.count_if(~F.col("installed")).alias("book_qty"))

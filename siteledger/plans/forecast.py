@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.functions.quantities import AMOUNT, amount, total
+from siteledger.functions.aggregates import total
+from siteledger.functions.quantities import AMOUNT, amount
 from siteledger.functions.text import normal_name
 from siteledger.functions.times import utc_day, utc_week
 from siteledger.operators.rows import stack
@@ -52,41 +53,41 @@ def demand_forecast(requests: DataFrame, held_out: int = 2) -> DataFrame:
     age = (F.datediff("last_week", "week_start") / 7).cast("int") - held_out
     demand = materialize(weekly_demand(requests).withColumn("last_week", last_week).withColumn("age", age))
 
-    def smoothed(skipped: int) -> Column:
-        """The forecast from all weeks but the ``skipped`` most recent."""
-        decay, weeks = F.col("decay"), F.col("weeks") - skipped
-        weighted = total(
-            F.when(F.col("age") >= skipped, F.col("demand") * F.pow(decay, F.col("age") - skipped)), "double"
-        )
-        weights = F.when(decay == 1, weeks).otherwise((1 - F.pow(decay, weeks)) / (1 - decay))
-        return F.when(weeks > 0, weighted / weights).otherwise(0.0)
-
-    def actual(week_age: int) -> Column:
-        return total(F.when(F.col("age") == week_age, F.col("demand")))
-
-    error = sum(F.pow(actual(week) - smoothed(week + 1), 2) for week in range(_TRIAL_WEEKS))
+    error = sum(F.pow(_demand_at(week) - _smoothed(from_age=week + 1), 2) for week in range(_TRIAL_WEEKS))
     fitted = (
         demand.withColumn("weeks", demand.agg(F.max("age") + 1).scalar())
         .withColumn("decay", F.explode(F.lit(list(DECAYS))))
         .groupBy("material_name", "last_week", "weeks", "decay")
         .agg(
             error.cast("decimal(38,6)").alias("error"),
-            F.bround(smoothed(0), 6).alias("forecast"),
-            F.array(*[actual(weeks_back - held_out) for weeks_back in range(held_out)]).alias("actuals"),
+            F.bround(_smoothed(from_age=0), 6).alias("forecast"),
+            F.array(*[_demand_at(weeks_back - held_out) for weeks_back in range(held_out)]).alias("actuals"),
             F.max("age").alias("first_age"),
         )
         .where(F.col("first_age") >= 0)
     )
     trials = fitted.groupBy("decay").agg(F.sum("error").alias("error"))
     best_decay = trials.agg(F.min_by("decay", F.struct("error", -F.col("decay")))).scalar()
-    weeks = fitted.where(F.col("decay") == best_decay).select(
-        "*", F.posexplode("actuals").alias("weeks_back", "actual")
-    )
-    return weeks.select(
-        "material_name", F.date_sub("last_week", F.col("weeks_back") * 7).alias("week_start"), "actual", "forecast"
+    week_start = F.date_sub("last_week", F.col("weeks_back") * 7).alias("week_start")
+    return (
+        fitted.where(F.col("decay") == best_decay)
+        .select("*", F.posexplode("actuals").alias("weeks_back", "actual"))
+        .select("material_name", week_start, "actual", "forecast")
     )
 
 
+def _demand_at(age: int) -> Column:
+    return total(F.when(F.col("age") == age, F.col("demand")))
+
+
+def _smoothed(from_age: int) -> Column:
+    """A material's weighted mean demand over the log's ``weeks`` of this age and older."""
+    decay, age, weeks = F.col("decay"), F.col("age") - from_age, F.col("weeks") - from_age
+    weighted = total(F.when(age >= 0, F.col("demand") * F.pow(decay, age)), "double")
+    weights = F.when(decay == 1, weeks).otherwise((1 - F.pow(decay, weeks)) / (1 - decay))
+    return F.when(weeks > 0, weighted / weights).otherwise(0.0)
+
+
 def _material_installs(requests: DataFrame, *columns: str) -> DataFrame:
     items = request_items(requests, "posted_at", "item_type", "name", "asset_id", *columns)
     installs = items.where(is_install() & (F.col("asset_id") == NO_ASSET) & F.col("name").isNotNull())

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteledger.functions.quantities import AMOUNT, amount, total
+from siteledger.functions.aggregates import total
+from siteledger.functions.quantities import AMOUNT, amount
 from siteledger.functions.records import is_main_record
 from siteledger.operators.labelling import Catalog
 from siteledger.operators.rows import stack
@@ -74,9 +75,8 @@ def merge_master_rows(*masters: DataFrame) -> DataFrame:
 
 def radio_weekly_changes(radio_hw: DataFrame, catalog: Catalog) -> DataFrame:
     """The models whose count at a site differs from the export before. A site missing from either is no change."""
-    counted = catalog.label(
-        radio_hw.dropna(subset="site"), "unit_type"
-    ).groupBy("snapshot_week", "site", "equipment").count()
+    units = catalog.label(radio_hw.dropna(subset="site"), "unit_type")
+    counted = units.groupBy("snapshot_week", "site", "equipment").count()
     week, qty = F.col("snapshot_week"), F.col("count")
     # Each count is the new side of its own week and the old side of the next.
     none = F.lit(0).cast("bigint")
@@ -99,9 +99,8 @@ def idle_stock(stock: DataFrame, min_days: int = 30) -> DataFrame:
     """The batches on hand whose total has been the same in every snapshot for at least ``min_days``."""
     key = ["warehouse", "batch"]
     totals = stock.dropna(subset=key).groupBy(*key, "snapshot_date").agg(total(amount("qty"), AMOUNT).alias("on_hand"))
-    runs = unchanged_runs(
-        totals.where(F.col("on_hand") > 0), calendar(stock, "snapshot_date"), "snapshot_date", key, "on_hand"
-    )
+    held = totals.where(F.col("on_hand") > 0)
+    runs = unchanged_runs(held, calendar(stock, "snapshot_date"), "snapshot_date", key, "on_hand")
     newest_if_reached = F.max(F.when(F.col("next").isNull(), F.col("snapshot_date")))
     since = F.min("snapshot_date")
     return (

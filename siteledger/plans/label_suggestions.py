@@ -16,6 +16,7 @@ from siteledger.operators.joins import lookup
 from siteledger.operators.labelling import Catalog
 from siteledger.session import materialize
 
+_NAME = ["asset_name", "equipment"]
 # A word that every name has. Its counts are the models' sizes, and it makes every model a candidate.
 _EVERY_NAME = ""
 # What is added to each word's count and to each model's size, so that unseen words stay possible.
@@ -29,33 +30,13 @@ def suggest_labels(register: DataFrame, catalog: Catalog) -> DataFrame:
     """Each distinct main asset name with its ``equipment``, the ``suggested`` one and a ``confidence`` in that."""
     names = register.where(is_main_record()).select("asset_name").dropna().distinct()
     names = catalog.cut_out(catalog.label(names, "asset_name"), "asset_name", "rest")
-    names = materialize(
-        names.select("asset_name", "equipment", F.array_append(words("rest"), _EVERY_NAME).alias("words"))
-    )
-    mentions = names.select("asset_name", "equipment", F.explode("words").alias("word"))
-    counts = mentions.dropna(subset="equipment").groupBy("word", F.col("equipment").alias("model")).count()
-    evidence = counts.groupBy("word").agg(
-        F.sum("count").alias("uses"), F.collect_list(F.struct("model", "count")).alias("models")
-    )
-
-    # A word that only this name has is unknown to a model trained without the name.
-    known = lookup(mentions, evidence, ["word"], "inner").where(
-        F.col("uses") > F.col("equipment").isNotNull().cast("int")
-    )
-    # The words of one name stay together from here on, so a single shuffle serves all three aggregations.
-    votes = (
-        known.groupBy("asset_name", "equipment")
-        .agg(F.collect_list(F.struct("word", "models")).alias("evidence"))
-        .select("asset_name", "equipment", (F.size("evidence") - 1).alias("known_words"), F.inline("evidence"))
-        .select("asset_name", "equipment", "known_words", "word", F.inline("models"))
-        .withColumn("count", F.col("count") - F.col("model").eqNullSafe(F.col("equipment")).cast("int"))
-        .where(F.col("count") > 0)
-    )
+    names = materialize(names.select(*_NAME, F.array_append(words("rest"), _EVERY_NAME).alias("words")))
     best = (
-        votes.groupBy("asset_name", "equipment", "model")
+        _word_counts_without_each_name(names)
+        .groupBy(*_NAME, "model")
         .agg(F.sum((_log_weight() * _SCALE).cast("bigint")).alias("score"))
-        .groupBy("asset_name", "equipment")
-        .agg(F.sort_array(F.collect_list(F.struct("score", "model")), False).alias("ranking"))
+        .groupBy(*_NAME)
+        .agg(F.sort_array(F.collect_list(F.struct("score", "model")), asc=False).alias("ranking"))
         .select("asset_name", F.col("ranking")[0]["model"].alias("suggested"), _confidence().alias("confidence"))
     )
     return names.drop("words").join(best, "asset_name", "left")
@@ -68,6 +49,31 @@ def held_out_accuracy(suggestions: DataFrame) -> DataFrame:
     return scored.withColumn("accuracy", F.try_divide("correct", "names"))
 
 
+def _word_counts_without_each_name(names: DataFrame) -> DataFrame:
+    """Per name, ``word`` of it and ``model``: the ``count`` of that model's other names that have the word."""
+    mentions = names.select(*_NAME, F.explode("words").alias("word"))
+    evidence = (
+        mentions.dropna(subset="equipment")
+        .groupBy("word", F.col("equipment").alias("model"))
+        .count()
+        .groupBy("word")
+        .agg(F.sum("count").alias("uses"), F.collect_list(F.struct("model", "count")).alias("models"))
+    )
+    # A word that only this name has is unknown to a model trained without the name.
+    is_known = F.col("uses") > F.col("equipment").isNotNull().cast("int")
+    return (
+        lookup(mentions, evidence, ["word"], "inner")
+        .where(is_known)
+        # A name's words are brought together before they fan out to models, so the larger table is never shuffled.
+        .groupBy(*_NAME)
+        .agg(F.collect_list(F.struct("word", "models")).alias("evidence"))
+        .select(*_NAME, (F.size("evidence") - 1).alias("known_words"), F.inline("evidence"))
+        .select(*_NAME, "known_words", "word", F.inline("models"))
+        .withColumn("count", F.col("count") - F.col("model").eqNullSafe(F.col("equipment")).cast("int"))
+        .where(F.col("count") > 0)
+    )
+
+
 def _log_weight() -> Column:
     """A model's score starts as if it had seen none of the name's words; each word that it has seen adds to that."""
     count = F.col("count")

@@ -56,12 +56,10 @@ def movement_reports(checked: DataFrame, install_rows: DataFrame, removal_rows:
 
     ``checked`` holds each checked request once. Any number of requests may extend the same base report.
     """
-    requests = checked.where(F.col("status") == "ok").select(
-        "request_id", F.col("base_file").alias("source_file")
-    ).dropna()
-    extended = lookup(
-        filled_lines(install_rows, removal_rows), requests.select("source_file").distinct(), ["source_file"], "semi"
-    )
+    extending = checked.where((F.col("status") == "ok") & F.col("base_file").isNotNull())
+    requests = extending.select("request_id", F.col("base_file").alias("source_file"))
+    base_files = requests.select("source_file").distinct()
+    extended = lookup(filled_lines(install_rows, removal_rows), base_files, ["source_file"], "semi")
     base = number_lines(materialize(extended))
     base_lines = fan_out_join(requests, base, ["source_file"]).withColumn("is_new", F.lit(False))
 
@@ -87,9 +85,7 @@ def origin_check(requests: DataFrame, registers: DataFrame) -> DataFrame:
     # One row per day, so this is as small as a calendar.
     valid = F.broadcast(valid_on(requests.select(day), registers, "snapshot_date"))
     items = request_items(requests, "posted_at", "asset_id", "origin").where(has_asset_number())
-    items = materialize(
-        items.select("*", day).join(valid, "day").select(*ITEM_ID, "asset_id", "origin", "snapshot_date")
-    )
+    items = materialize(items.select("*", day).join(valid, "day").drop("day", "posted_at"))
 
     asset = ["asset_id", "snapshot_date"]
     bookings = registers.where(is_main_record()).select(*asset, F.col("site").alias("origin"))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.functions.quantities import total
+from siteledger.functions.aggregates import total
 from siteledger.functions.records import is_main_record, known_place
 from siteledger.operators.rows import stack
 
@@ -61,9 +61,8 @@ def key_faults(register: DataFrame) -> DataFrame:
         .when(rows > 1, "repeated_main")
         .when(sites == 0, "no_site")
     )
-    return counted.select(
-        "asset_id", fault.alias("fault"), "main_rows", "other_rows", "main_sites"
-    ).dropna(subset="fault")
+    faulty = counted.withColumn("fault", fault).dropna(subset="fault")
+    return faulty.select("asset_id", "fault", "main_rows", "other_rows", "main_sites")
 
 
 def site_coverage(sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -85,9 +84,8 @@ def approx_register_counts(registers: DataFrame) -> DataFrame:
 
     sketches = [sketch(column).alias(name) for name, column in counted.items()]
     places = registers.dropna(subset="site").groupBy("site").agg(F.count("*").alias("row_count"), *sketches)
-    overall = places.agg(
-        total("row_count").alias("row_count"), *[F.hll_union_agg(name, True).alias(name) for name in counted]
-    )
+    unions = [F.hll_union_agg(name, allowDifferentLgConfigK=True).alias(name) for name in counted]
+    overall = places.agg(total("row_count").alias("row_count"), *unions)
     return stack(places, overall).withColumns({name: F.hll_sketch_estimate(name) for name in counted})
 
 

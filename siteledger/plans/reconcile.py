@@ -132,6 +132,5 @@ def _is_usable() -> Column:
 
 
 def _lines(rows: DataFrame, source: str, text: Column, qty: Column) -> DataFrame:
-    return rows.select(
-        F.lit(source).alias("source"), "site", text.alias("text"), qty.alias("qty")
-    ).dropna(subset="text")
+    lines = rows.select(F.lit(source).alias("source"), "site", text.alias("text"), qty.alias("qty"))
+    return lines.dropna(subset="text")

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siteledger.functions.aggregates import collect_in_order, total
 from siteledger.functions.evaluation import computed_once
-from siteledger.functions.quantities import AMOUNT, amount, total
+from siteledger.functions.quantities import AMOUNT, amount
 from siteledger.functions.records import (
     any_filled,
     has_asset_number,
@@ -45,9 +46,8 @@ def sheet_cells(installs: DataFrame, removals: DataFrame, keys: Sequence[str]) -
     """The lines of both sheets in one table: the keys, the ``sheet``, and ``cell_a`` to ``cell_e``."""
 
     def cells(lines: DataFrame, sheet: str, columns: list[str]) -> DataFrame:
-        return lines.select(
-            *keys, F.lit(sheet).alias("sheet"), *[F.col(name).alias(cell) for name, cell in zip(columns, CELLS)]
-        )
+        renamed = [F.col(name).alias(cell) for name, cell in zip(columns, CELLS)]
+        return lines.select(*keys, F.lit(sheet).alias("sheet"), *renamed)
 
     return stack(cells(installs, INSTALL_SHEET, INSTALL_COLUMNS), cells(removals, REMOVAL_SHEET, REMOVAL_COLUMNS))
 
@@ -64,9 +64,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 def combine_reports(install_rows: DataFrame, removal_rows: DataFrame, region: str = HOME_REGION) -> DataFrame:
     """The new installs and site-bound removals of all reports, stacked as cells."""
-    lines = sheet_cells(
-        new_installs(install_rows), site_bound_removals(removal_rows, region), ["source_file", "row_no"]
-    )
+    installs, removals = new_installs(install_rows), site_bound_removals(removal_rows, region)
+    lines = sheet_cells(installs, removals, ["source_file", "row_no"])
     return lines.select(F.col("source_file").alias("file_path"), "sheet", "row_no", *CELLS)
 
 
@@ -75,13 +74,8 @@ def report_contents(files: DataFrame, install_rows: DataFrame, removal_rows: Dat
 
     A record is no larger than the workbook that a single task has already read.
     """
-
-    def in_order(name: str) -> Column:
-        lines = F.collect_list(F.when(F.col(name).isNotNull(), F.struct("row_no", name)))
-        return F.sort_array(lines)[name].alias(name)
-
     lines = _placed_lines(files.select("file_path"), install_rows, removal_rows)
-    return lines.groupBy("file_path").agg(in_order("installs"), in_order("removals"))
+    return lines.groupBy("file_path").agg(*[collect_in_order(name, "row_no") for name in ("installs", "removals")])
 
 
 def report_status(files: DataFrame, install_rows: DataFrame, removal_rows: DataFrame) -> DataFrame:
@@ -96,11 +90,10 @@ def report_status(files: DataFrame, install_rows: DataFrame, removal_rows: DataF
 
 def site_totals(install_rows: DataFrame, removal_rows: DataFrame, region: str = HOME_REGION) -> DataFrame:
     """Per site: its ``new_installs``, the ``arrivals`` of moves, and the number of ``reports`` with either."""
+    arrivals = site_bound_removals(removal_rows, region).withColumnRenamed("destination", "site")
     lines = stack(
         new_installs(install_rows).select("source_file", "site", F.lit(1).alias("install")),
-        site_bound_removals(removal_rows, region).select(
-            "source_file", F.col("destination").alias("site"), F.lit(1).alias("arrival")
-        ),
+        arrivals.select("source_file", "site", F.lit(1).alias("arrival")),
     )
     return lines.groupBy("site").agg(
         F.count("install").alias("new_installs"),
@@ -118,9 +111,8 @@ def duplicate_reports(install_rows: DataFrame, removal_rows: DataFrame) -> DataF
     lines = number_lines(filled_lines(install_rows, removal_rows))
     hashed = lines.select("source_file", F.sha2(F.to_json(F.struct("sheet", "line_no", *CELLS)), 256).alias("digest"))
     folded = [F.bit_xor(F.conv(F.substring("digest", start, 15), 16, 10).cast("bigint")) for start in (1, 16, 31)]
-    reports = materialize(
-        hashed.groupBy("source_file").agg(F.array(*folded).alias("fingerprint"), F.count("*").alias("line_count"))
-    )
+    fingerprint = F.array(*folded).alias("fingerprint")
+    reports = materialize(hashed.groupBy("source_file").agg(fingerprint, F.count("*").alias("line_count")))
     content = ["fingerprint", "line_count"]
     groups = reports.groupBy(*content).agg(F.min("source_file").alias("group_file"), F.count("*").alias("group_size"))
     copies = lookup(reports, groups.where(F.col("group_size") > 1), content, "inner")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from siteledger.functions.aggregates import total
 from siteledger.functions.patterns import is_valid_pattern
-from siteledger.functions.quantities import total
 from siteledger.functions.text import fold_lookalikes
 from siteledger.operators.joins import lookup
 from siteledger.operators.labelling import Catalog
@@ -57,13 +57,11 @@ def term_usage(radio_hw: DataFrame, terms: DataFrame) -> DataFrame:
     catalog = Catalog(terms)
     types = materialize(radio_hw.groupBy(F.lit(RADIO).alias("source"), F.col("unit_type").alias("text")).count())
     checked = catalog.terms.select("term_ord", "term", is_valid_pattern(F.col("term")).alias("is_pattern"))
-    patterns = checked.where("is_pattern").select(
-        F.lit(RADIO).alias("source"), F.col("term").alias("pattern"), "term_ord"
-    )
+    valid = checked.where("is_pattern")
+    patterns = valid.select(F.lit(RADIO), "term", "term_ord").toDF("source", "pattern", "term_ord")
     contained = catalog.occurrences(types, "text")
-    winners = contained.groupBy("text", "count").agg(
-        F.min(F.struct("position", "term_ord"))["term_ord"].alias("term_ord")
-    )
+    first = F.min_by("term_ord", F.struct("position", "term_ord")).alias("term_ord")
+    winners = contained.groupBy("text", "count").agg(first)
     usage = stack(
         checked,
         contained.select("term_ord", F.col("count").alias("literal_rows")),

@@ -8,8 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siteledger.functions.aggregates import total
 from siteledger.functions.patterns import matches, require_valid_pattern
-from siteledger.functions.quantities import total
 from siteledger.functions.records import in_region, is_main_record, is_one_of
 from siteledger.operators.nesting import nest, nest_in_pages
 from siteledger.operators.rows import stack
@@ -29,9 +29,8 @@ def site_assets(register: DataFrame, sites: str | Sequence[str] | None = None, p
     """The named main assets at some places or at all, narrowed to names that match ``pattern`` if it is given."""
     require_valid_pattern(register.sparkSession, pattern)
     named = matches("asset_name", pattern) if pattern else F.col("asset_name").isNotNull()
-    return register.where(
-        is_main_record() & is_one_of("site", sites) & named
-    ).select("asset_id", "asset_name", "batch", "site")
+    assets = register.where(is_main_record() & is_one_of("site", sites) & named)
+    return assets.select("asset_id", "asset_name", "batch", "site")
 
 
 def site_returns(

@@ -33,9 +33,8 @@ def route_trace(register: DataFrame, removal_rows: DataFrame) -> DataFrame:
     )
     moves = materialize(moves.where(F.col("node") != F.col("peer")).distinct())
     origins = moves.select(node).distinct()
-    bookings = register.where(is_main_record()).select(
-        "asset_id", known_place("site").alias("node")
-    ).dropna().distinct()
+    booked = register.where(is_main_record())
+    bookings = booked.select("asset_id", known_place("site").alias("node")).dropna().distinct()
     departed = bookings.join(origins, node, "semi").select("asset_id").distinct()
     starts = materialize(lookup(bookings, departed, ["asset_id"], "semi"))
     edges = lookup(moves, starts.select("asset_id").distinct(), ["asset_id"], "semi")

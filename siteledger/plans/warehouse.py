@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siteledger.functions.aggregates import total
 from siteledger.functions.patterns import matches, require_valid_pattern
-from siteledger.functions.quantities import is_unit_count, total, unit_count, unit_count_fault
+from siteledger.functions.quantities import is_unit_count, unit_count, unit_count_fault
 from siteledger.functions.records import has_asset_number, is_one_of
 from siteledger.operators.joins import fan_out_join, keep_listed
 from siteledger.operators.ordering import pair_off

@@ -18,11 +18,9 @@ from pyspark.sql import DataFrame
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every entry point by name: the public functions of this package's modules that take a ``data_dir``."""
     modules = [importlib.import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__)]
+    functions = [member for module in modules for member in vars(module).values() if inspect.isfunction(member)]
     return {
-        name: function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(
-            function
-        ) and not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
+        function.__name__: function
+        for function in functions
+        if not function.__name__.startswith("_") and "data_dir" in inspect.signature(function).parameters
     }

@@ -59,9 +59,7 @@ SELECT *, CASE sign(discrepancy) WHEN 1 THEN 'surplus' WHEN -1 THEN 'shortage' E
 def census_discrepancy(spark: SparkSession, data_dir: str, *, region: str = HOME_REGION) -> DataFrame:
     """Compare the newest export with the newest register per site and model, with a signed difference."""
     tables = Tables(spark, data_dir)
-    return discrepancies.census_discrepancy(
-        tables.newest("asset_register"), tables.newest("radio_hw"), tables.catalog(), region
-    )
+    return discrepancies.census_discrepancy(*_newest_sides(tables), tables.catalog(), region)
 
 
 DISCREPANCY_ROLLUP_SQL = f"""
@@ -81,9 +79,7 @@ FROM counted GROUP BY CUBE (region_code, equipment)
 def discrepancy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the whole network's surplus and shortage by region, by model, by both, and overall."""
     tables = Tables(spark, data_dir)
-    return discrepancies.discrepancy_rollup(
-        tables.newest("asset_register"), tables.newest("radio_hw"), tables.catalog()
-    )
+    return discrepancies.discrepancy_rollup(*_newest_sides(tables), tables.catalog())
 
 
 WORST_SITES_SQL = f"""
@@ -126,11 +122,8 @@ FROM counted FULL JOIN remaining USING (site, equipment) WHERE discrepancy <> 0
 def explained_discrepancy(spark: SparkSession, data_dir: str, *, region: str = HOME_REGION) -> DataFrame:
     """Show what is left of each discrepancy once the moves that crews reported, and the books lack, are applied."""
     tables = Tables(spark, data_dir)
-    return discrepancies.explained_discrepancy(
-        tables.newest(
-            "asset_register"
-        ), tables.newest("radio_hw"), tables.read("removal_rows"), tables.catalog(), region
-    )
+    moves = tables.read("removal_rows")
+    return discrepancies.explained_discrepancy(*_newest_sides(tables), moves, tables.catalog(), region)
 
 
 TRANSFER_PROPOSALS_SQL = f"""
@@ -207,7 +200,10 @@ def persistent_discrepancies(
     return discrepancies.persistent_discrepancies(_weekly(tables, region), tables.read("radio_hw"), min_weeks)
 
 
+def _newest_sides(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    return tables.newest("asset_register"), tables.newest("radio_hw")
+
+
 def _weekly(tables: Tables, region: str) -> DataFrame:
-    return discrepancies.weekly_discrepancies(
-        tables.read("asset_register"), tables.read("radio_hw"), tables.catalog(), region
-    )
+    registers, radio_hw = tables.read("asset_register"), tables.read("radio_hw")
+    return discrepancies.weekly_discrepancies(registers, radio_hw, tables.catalog(), region)

@@ -131,9 +131,8 @@ def site_balance_files(
     output: str | None = None,
 ) -> DataFrame:
     """Publish the booked assets and returns of one site or of a region as JSON, straight from the raw workbooks."""
-    return from_files.publish_site_balances(
-        Tables(spark, data_dir).files(), output_folder(spark, output), site, region, contractor
-    )
+    files, output = Tables(spark, data_dir).files(), output_folder(spark, output)
+    return from_files.publish_site_balances(files, output, site, region, contractor)
 
 
 def stock_movements_files(
@@ -145,18 +144,16 @@ def stock_movements_files(
     output: str | None = None,
 ) -> DataFrame:
     """Store the warehouse units and their reported moves, from the raw stock, register and report workbooks."""
-    return from_files.store_stock_movements(
-        Tables(spark, data_dir).files(), output_folder(spark, output), warehouse, region
-    )
+    files, output = Tables(spark, data_dir).files(), output_folder(spark, output)
+    return from_files.store_stock_movements(files, output, warehouse, region)
 
 
 def combine_report_files(
     spark: SparkSession, data_dir: str, *, region: str = HOME_REGION, strict: bool = False, output: str | None = None
 ) -> DataFrame:
     """Stack the new installs and site-bound removals of all report workbooks."""
-    return from_files.combine_reports(
-        Tables(spark, data_dir).files(), output_folder(spark, output), region, strict=strict
-    )
+    files, output = Tables(spark, data_dir).files(), output_folder(spark, output)
+    return from_files.combine_reports(files, output, region, strict=strict)
 
 
 def report_contents(

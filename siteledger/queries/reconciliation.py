@@ -63,9 +63,7 @@ def reconcile_transport(
 ) -> DataFrame:
     """Compare installed microwave-link hardware with the books for every rule and site, and store the results."""
     tables, output = Tables(spark, data_dir), output_folder(spark, output)
-    store_reconciliation(
-        _transport_and_book(tables, region), reconcile.transport_rules(tables.read("match_rules")), output
-    )
+    store_reconciliation(*_transport_network(tables, region), output)
     return stored_results(spark, output).drop("snapshot_week")
 
 
@@ -157,10 +155,7 @@ FROM sized a JOIN sized b ON a.line = b.line AND a.rule_ord < b.rule_ord GROUP B
 
 def rule_overlap(spark: SparkSession, data_dir: str, *, region: str = HOME_REGION) -> DataFrame:
     """Find the pairs of transport rules that count the same lines, and whose results must not be added up."""
-    tables = Tables(spark, data_dir)
-    return rule_audit.rule_overlap(
-        _transport_and_book(tables, region), reconcile.transport_rules(tables.read("match_rules"))
-    )
+    return rule_audit.rule_overlap(*_transport_network(Tables(spark, data_dir), region))
 
 
 UNMATCHED_EQUIPMENT_SQL = f"""
@@ -219,26 +214,26 @@ def suggest_match_rules(
     spark: SparkSession, data_dir: str, *, region: str = HOME_REGION, min_agreement: float = 0.5
 ) -> DataFrame:
     """Propose pairs of patterns for link hardware without a rule of its own, from wording and agreeing counts."""
-    tables = Tables(spark, data_dir)
-    rules = reconcile.transport_rules(tables.read("match_rules"))
-    return suggest_rules(_transport_and_book(tables, region), rules, region, min_agreement=min_agreement)
+    return suggest_rules(*_transport_network(Tables(spark, data_dir), region), region, min_agreement=min_agreement)
 
 
-def _transport_and_book(tables: Tables, region: str) -> DataFrame:
-    book = reconcile.book_lines(tables.newest("asset_register"), region)
-    return stack(book, reconcile.transport_lines(tables.read("transport_hw")))
+def _book(tables: Tables, region: str) -> DataFrame:
+    return reconcile.book_lines(tables.newest("asset_register"), region)
+
+
+def _transport_network(tables: Tables, region: str) -> tuple[DataFrame, DataFrame]:
+    lines = stack(_book(tables, region), reconcile.transport_lines(tables.read("transport_hw")))
+    return lines, reconcile.transport_rules(tables.read("match_rules"))
 
 
 def _both_networks(tables: Tables, region: str) -> tuple[DataFrame, DataFrame]:
-    lines = stack(_transport_and_book(tables, region), reconcile.radio_lines(tables.newest("radio_hw"), region))
-    rules = stack(
-        reconcile.transport_rules(tables.read("match_rules")), reconcile.radio_rules(tables.read("equipment_catalog"))
+    lines, rules = _transport_network(tables, region)
+    return (
+        stack(lines, reconcile.radio_lines(tables.newest("radio_hw"), region)),
+        stack(rules, reconcile.radio_rules(tables.read("equipment_catalog"))),
     )
-    return lines, rules
 
 
 def _store_radio_week(tables: Tables, rules: DataFrame, week: date | None, region: str, output: str) -> None:
     field = reconcile.radio_lines(tables.snapshot("radio_hw", week), region)
-    store_reconciliation(
-        stack(reconcile.book_lines(tables.newest("asset_register"), region), field), rules, output, week
-    )
+    store_reconciliation(stack(_book(tables, region), field), rules, output, week)

@@ -83,9 +83,8 @@ def site_balance(
     wanted = tables.read("radio_hw").select("site").dropna() if sites is None else list_table(spark, "site", sites)
     assets = plans.site_assets(tables.newest("asset_register"), sites)
     returns = plans.site_returns(tables.read("returns_log"), sites, contractor)
-    return publish_json(
-        plans.site_balance(assets, returns, wanted.distinct()), output_folder(spark, output), "site_balance"
-    )
+    records = plans.site_balance(assets, returns, wanted.distinct())
+    return publish_json(records, output_folder(spark, output), "site_balance")
 
 
 SITE_BALANCE_PAGES_SQL = f"""
@@ -110,9 +109,8 @@ def site_balance_pages(
     output: str | None = None,
 ) -> DataFrame:
     """Publish the balance of every place, warehouses included, as JSON pages of bounded size."""
-    pages = plans.site_balance_pages(
-        site_assets(spark, data_dir), site_returns(spark, data_dir, contractor=contractor), page_size
-    )
+    assets, returns = site_assets(spark, data_dir), site_returns(spark, data_dir, contractor=contractor)
+    pages = plans.site_balance_pages(assets, returns, page_size)
     return publish_json(pages, output_folder(spark, output), "site_balance_pages")
 
 

@@ -119,10 +119,8 @@ def stream_current_census(
     spark: SparkSession, data_dir: str, *, region: str = HOME_REGION, output: str | None = None
 ) -> DataFrame:
     """Keep each site's latest known hardware census up to date as export rows arrive."""
-    tables = Tables(spark, data_dir)
-    return totals.current_census(
-        tables.stream("radio_hw"), tables.catalog(), output_folder(spark, output), region
-    ).catch_up()
+    tables, output = Tables(spark, data_dir), output_folder(spark, output)
+    return totals.current_census(tables.stream("radio_hw"), tables.catalog(), output, region).catch_up()
 
 
 def stream_report_folder(

@@ -84,11 +84,8 @@ def stock_movements(
     """Mark which warehouse units the crews' reports have already sent to a site, and store the list."""
     tables = Tables(spark, data_dir)
     removals = site_bound_removals(tables.read("removal_rows"), region)
-    movements = plans.stock_movements(
-        tables.newest(
-            "warehouse_stock"
-        ), tables.newest("asset_register"), removals, warehouse, match_materials=match_materials
-    )
+    stock, register = tables.newest("warehouse_stock"), tables.newest("asset_register")
+    movements = plans.stock_movements(stock, register, removals, warehouse, match_materials=match_materials)
     return store(movements, output_folder(spark, output), "stock_movements")
 
 

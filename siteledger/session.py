@@ -44,8 +44,14 @@ def micro_batch_bytes(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession) -> int:
-    """The number of tasks for steps whose cost cannot be told from the size of their input."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """The number of tasks for steps whose cost cannot be told from the size of their input.
+
+    It is the number of shuffle partitions, at least one per core. One machine has no use for Spark's default of 200.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if _is_one_machine(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        return cores
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,7 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="siteledger-")
     if context.getCheckpointDir() is None:
@@ -70,3 +76,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive the loss of any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

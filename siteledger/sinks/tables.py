@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,11 +15,6 @@ from siteledger.operators.rows import no_rows, stack
 from siteledger.session import materialize, task_count
 
 
-def bucket_of(spark: SparkSession, *columns: str) -> Column:
-    """A partition for tables without a natural one. The number of buckets may change from run to run."""
-    return F.pmod(F.hash(*columns), F.lit(spark.sparkContext.defaultParallelism))
-
-
 @dataclass(frozen=True)
 class StoredTable:
     """A Parquet table with a declared schema and one writer at a time.
@@ -42,9 +37,13 @@ class StoredTable:
     small_partitions: bool = False
     never_null: str | None = None
 
+    def exists(self) -> bool:
+        """Whether the table has ever been written."""
+        return filesystem.exists(self.spark, self.path)
+
     def read(self) -> DataFrame:
         """The rows stored now. A table that was never written is empty."""
-        if not filesystem.exists(self.spark, self.path):
+        if not self.exists():
             return no_rows(self.spark, StructType.fromDDL(self.schema))
         rows = self._scan()
         return rows.where(self._is_real()) if self.key or self.never_null else rows
@@ -59,14 +58,14 @@ class StoredTable:
 
     def replace_partitions(self, rows: DataFrame, also: DataFrame | None = None) -> None:
         """Replace the partitions that ``rows`` fall into, empty any others that ``also`` lists, and leave the rest."""
-        if also is not None and filesystem.exists(self.spark, self.path):
+        if also is not None and self.exists():
             rows = self._with_blanks(materialize(rows), also)
         self._write(rows, "overwrite", "dynamic")
 
     def upsert(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys, and leave no rows for any other key in ``keys``."""
         self.recover()
-        if not filesystem.exists(self.spark, self.path):
+        if not self.exists():
             self.replace_partitions(rows)
             return
         rows = materialize(self._conform(rows))
@@ -84,15 +83,6 @@ class StoredTable:
         filesystem.set_flag(self.spark, self._publishing_flag(), True)
         self._publish_staged()
 
-    def merge(self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Upsert ``combine(stored, updates)``, where ``stored`` are the present rows of the updates' keys."""
-        self.recover()
-        stored = self.read()
-        if filesystem.exists(self.spark, self.path):
-            updates = materialize(updates)
-            stored = lookup(stored, updates.select(*self.key).distinct(), self.key, "semi")
-        self.upsert(combine(stored, updates))
-
     def recover(self) -> None:
         """Finish an upsert that was stopped while it was replacing partitions."""
         if filesystem.flag_is_raised(self.spark, self._publishing_flag()):
@@ -136,6 +126,35 @@ class StoredTable:
         return F.col(self.never_null or self.key[0]).isNotNull()
 
 
+class KeyedTable:
+    """A table that is upserted by key and has no natural partition, so is divided into buckets.
+
+    By default a row's bucket is a hash of its key, with one bucket per core. Upserts find a key's stored rows
+    wherever they are, so the buckets may change from run to run.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], bucket: Column | None = None):
+        self._table = StoredTable(spark, path, f"{schema}, bucket int", partition_by=("bucket",), key=tuple(key))
+        self._bucket = F.pmod(F.hash(*key), F.lit(spark.sparkContext.defaultParallelism)) if bucket is None else bucket
+
+    def read(self) -> DataFrame:
+        """The rows stored now."""
+        return self._table.read().drop("bucket")
+
+    def upsert(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        """Make ``rows`` the only rows of their keys, and leave no rows for any other key in ``keys``."""
+        self._table.upsert(rows.withColumn("bucket", self._bucket.cast("int")), keys)
+
+    def merge(self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Upsert ``combine(stored, updates)``, where ``stored`` are the present rows of the updates' keys."""
+        self._table.recover()
+        stored, key = self.read(), self._table.key
+        if self._table.exists():
+            updates = materialize(updates)
+            stored = lookup(stored, updates.select(*key).distinct(), key, "semi")
+        self.upsert(combine(stored, updates))
+
+
 class Ledger(StoredTable):
     """The units of work, such as dates or files, whose output is complete."""
 

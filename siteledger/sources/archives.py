@@ -24,7 +24,7 @@ def read_archives(files: DataFrame, headers: Mapping[str, str]) -> Decoded:
     """
     decoded = decode_files(files, partial(_archive_rows, titles=list(headers.values())))
     rows = decoded.rows.select("file_path", F.col("row_no").alias("record_no"), *named_cells(headers))
-    return decoded._replace(rows=rows)
+    return decoded.with_rows(rows)
 
 
 def _archive_rows(path: str, content: bytes, titles: list[str]) -> Iterator[FileRow]:

@@ -64,7 +64,7 @@ def read_snapshots(files: DataFrame, kind: str) -> Decoded:
     layout = _SNAPSHOT_LAYOUTS[kind]
     decoded = read_workbooks(snapshot_files(files, kind), layout)
     dated = snapshot_name_parts()["snapshot_date"].alias("snapshot_date")
-    return decoded._replace(rows=decoded.rows.select("file_path", "row_no", dated, *layout.columns))
+    return decoded.with_rows(decoded.rows.select("file_path", "row_no", dated, *layout.columns))
 
 
 def read_latest_snapshots(files: DataFrame, kind: str) -> Decoded:
@@ -76,22 +76,20 @@ def read_radio_exports(files: DataFrame) -> Decoded:
     """All well-named weekly archives, each record with the year and week of its archive."""
     decoded = read_archives(weekly_archives(files), layouts.RADIO_EXPORT)
     rows = decoded.rows.withColumns(archive_name_parts())
-    return decoded._replace(
-        rows=rows.select("file_path", "record_no", "export_year", "export_week", *layouts.RADIO_EXPORT)
-    )
+    return decoded.with_rows(rows.select("file_path", "record_no", "export_year", "export_week", *layouts.RADIO_EXPORT))
 
 
 def read_transport(files: DataFrame) -> Decoded:
     """All microwave-link workbooks, with each line's ``unit_type``."""
     decoded = read_workbooks(in_folder(files, "transport"), layouts.TRANSPORT)
-    return decoded._replace(rows=decoded.rows.withColumn("unit_type", link_unit_type()))
+    return decoded.with_rows(decoded.rows.withColumn("unit_type", link_unit_type()))
 
 
 def read_returns(files: DataFrame) -> Decoded:
     """All returns workbooks. A quantity that is no whole number is null."""
     decoded = read_workbooks(in_folder(files, "returns"), layouts.RETURNS)
     qty = F.when(F.col("qty").rlike(r"^-?[0-9]{1,18}\z"), F.col("qty").cast("bigint"))
-    return decoded._replace(rows=decoded.rows.withColumn("qty", qty))
+    return decoded.with_rows(decoded.rows.withColumn("qty", qty))
 
 
 def read_rule_lists(files: DataFrame) -> Decoded:

@@ -76,6 +76,10 @@ class Decoded(NamedTuple):
         """The files that gave nothing, and why."""
         return self.files.where(F.col("status") != "ok")
 
+    def with_rows(self, rows: DataFrame) -> Decoded:
+        """The same files, with their rows in another shape."""
+        return Decoded(rows, self.files)
+
     def require_sound(self) -> None:
         """Fail, naming a file, unless every file is sound."""
         failure = self.failures.orderBy("file_path").first()

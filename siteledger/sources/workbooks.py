@@ -49,7 +49,7 @@ class SheetLayout:
 def read_workbooks(files: DataFrame, layout: SheetLayout) -> Decoded:
     """The rows below the header that have a chosen cell filled, with ``file_path`` and the sheet's ``row_no``."""
     decoded = read_sheets(files, [layout])
-    return decoded._replace(rows=decoded.rows.select("file_path", "row_no", *named_cells(layout.columns)))
+    return decoded.with_rows(decoded.rows.select("file_path", "row_no", *named_cells(layout.columns)))
 
 
 def read_sheets(files: DataFrame, layouts: Sequence[SheetLayout]) -> Decoded:

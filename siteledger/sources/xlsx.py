@@ -36,11 +36,8 @@ class Workbook:
             for name, value in sheet.items()
             if name.endswith("}id")
         }
-        self._shared = [
-            _string(item) for kind, part in related.values() if kind == "sharedStrings" for item in self._elements(
-                part, "si"
-            )
-        ]
+        string_parts = [part for kind, part in related.values() if kind == "sharedStrings"]
+        self._shared = [_string(item) for part in string_parts for item in self._elements(part, "si")]
 
     def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, str]]]:
         """Each stored row's number and the text of its filled cells by column number."""

@@ -13,21 +13,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.functions.quantities import AMOUNT, amount, total
+from siteledger.functions.aggregates import total
+from siteledger.functions.quantities import AMOUNT, amount
 from siteledger.functions.records import has_asset_number
 from siteledger.functions.times import utc_day
-from siteledger.jobs.movements import CELL_SCHEMA, SHEET_TABLES
+from siteledger.jobs.movements import CELL_SCHEMA, REJECTED_SCHEMA, SHEET_TABLES
 from siteledger.operators.rows import stack
 from siteledger.operators.snapshots import dates
 from siteledger.plans.movements import ITEM_ID, install_entries, is_install, is_removal, removal_entries, work_site
 from siteledger.plans.reports import sheet_cells
 from siteledger.session import materialize
-from siteledger.sinks.tables import StoredTable, bucket_of
+from siteledger.sinks.tables import KeyedTable
 from siteledger.sources.requests import check_requests, explode_items, rejected_requests
-from siteledger.sources.tables import SCHEMAS
-from siteledger.streaming.runner import StreamJob, of_batch
+from siteledger.streaming.runner import BatchLog, StreamJob
 from siteledger.vocabulary import NO_ASSET
 
+_LINE = f"request_id bigint, sheet string, item_no int, {CELL_SCHEMA}"
+_LOCATION = "asset_id string, location string, moved_at timestamp, request_id bigint, moves bigint"
+_ACTIVITY = "work_day date, site string, installs bigint, new_installs bigint, removals bigint"
+_BALANCE = f"warehouse string, batch string, opening {AMOUNT}, drawn {AMOUNT}, remaining {AMOUNT}"
+
 
 def first_deliveries(requests: DataFrame) -> DataFrame:
     """The stream's requests, checked, each only the first time that it is delivered."""
@@ -44,58 +49,40 @@ def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 def report_lines(requests: DataFrame, output: str) -> StreamJob:
     """Append each sound request's lines to ``install_lines`` and ``removal_lines``, and quarantine the others."""
-
-    def log(name: str, schema: str) -> StoredTable:
-        return StoredTable(requests.sparkSession, f"{output}/{name}", f"{schema}, batch_id bigint", ("batch_id",))
-
-    quarantine = log("rejected_requests", f"{SCHEMAS['movement_requests']}, status string")
-    line = f"request_id bigint, sheet string, item_no int, {CELL_SCHEMA}"
-    sheets = {sheet: log(name, line) for sheet, name in SHEET_TABLES.items()}
+    spark = requests.sparkSession
+    quarantine = BatchLog(spark, f"{output}/rejected_requests", REJECTED_SCHEMA)
+    sheets = {sheet: BatchLog(spark, f"{output}/{name}", _LINE) for sheet, name in SHEET_TABLES.items()}
 
     def store_batch(checked: DataFrame, batch_id: int) -> None:
         checked = materialize(checked)
-        quarantine.replace_partitions(of_batch(rejected_requests(checked), batch_id))
+        quarantine.add(rejected_requests(checked), batch_id)
         items = explode_items(checked)
-        lines = of_batch(sheet_cells(install_entries(items), removal_entries(items), ITEM_ID), batch_id)
-        for sheet, table in sheets.items():
-            table.replace_partitions(lines.where(F.col("sheet") == sheet))
+        lines = sheet_cells(install_entries(items), removal_entries(items), ITEM_ID)
+        for sheet, log in sheets.items():
+            log.add(lines.where(F.col("sheet") == sheet), batch_id)
 
     def read() -> DataFrame:
-        return stack(*[table.read() for table in sheets.values()]).drop("batch_id")
+        return stack(*[log.read() for log in sheets.values()]).drop("batch_id")
 
     return StreamJob(first_deliveries(requests), output, store_batch, read)
 
 
 def asset_locations(requests: DataFrame, output: str) -> StreamJob:
     """Keep each asset's last reported ``location`` and its number of ``moves``. A late, older move only counts."""
-    spark = requests.sparkSession
-    table = StoredTable(
-        spark,
-        f"{output}/asset_location",
-        "asset_id string, location string, moved_at timestamp, request_id bigint, moves bigint, bucket int",
-        partition_by=("bucket",),
-        key=("asset_id",),
-    )
     move = F.struct(F.col("posted_at").alias("moved_at"), *ITEM_ID, F.col("destination").alias("location"))
     locations = (
         explode_items(first_deliveries(requests))
         .where(has_asset_number() & F.col("destination").isNotNull())
         .groupBy("asset_id")
         .agg(F.max(move).alias("last"), F.count("*").alias("moves"))
-        .select("asset_id", "last.*", "moves", bucket_of(spark, "asset_id").alias("bucket"))
+        .select("asset_id", "last.*", "moves")
     )
+    table = KeyedTable(requests.sparkSession, f"{output}/asset_location", _LOCATION, ["asset_id"])
     return _upserting(locations, table, output)
 
 
 def daily_activity(requests: DataFrame, output: str) -> StreamJob:
     """Keep the installs, new installs and removals per site and day. A late request corrects its own day."""
-    table = StoredTable(
-        requests.sparkSession,
-        f"{output}/daily_activity",
-        "work_day date, site string, installs bigint, new_installs bigint, removals bigint, work_month date",
-        partition_by=("work_month",),
-        key=("work_day", "site"),
-    )
     activity = (
         explode_items(first_deliveries(requests))
         .where(work_site().isNotNull())
@@ -105,8 +92,9 @@ def daily_activity(requests: DataFrame, output: str) -> StreamJob:
             F.count_if(is_install() & (F.col("asset_id") == NO_ASSET)).alias("new_installs"),
             F.count_if(is_removal()).alias("removals"),
         )
-        .withColumn("work_month", F.trunc("work_day", "month"))
     )
+    month = F.year("work_day") * 100 + F.month("work_day")
+    table = KeyedTable(requests.sparkSession, f"{output}/daily_activity", _ACTIVITY, ["work_day", "site"], bucket=month)
     return _upserting(activity, table, output)
 
 
@@ -120,13 +108,7 @@ def stock_drawdown(requests: DataFrame, stock: DataFrame, output: str) -> Stream
     key = ["warehouse", "batch"]
     counted_on = max(dates(stock, "snapshot_date"), default=None)
     output = f"{output}/since_{counted_on or 'never'}"
-    table = StoredTable(
-        spark,
-        f"{output}/stock_balance",
-        f"warehouse string, batch string, opening {AMOUNT}, drawn {AMOUNT}, remaining {AMOUNT}, bucket int",
-        partition_by=("bucket",),
-        key=tuple(key),
-    )
+    table = KeyedTable(spark, f"{output}/stock_balance", _BALANCE, key)
     quantity = total(amount("qty"), AMOUNT)
     opening = stock.where(F.col("snapshot_date") == F.lit(counted_on)).groupBy(key).agg(quantity.alias("opening"))
     draws = (
@@ -140,13 +122,10 @@ def stock_drawdown(requests: DataFrame, stock: DataFrame, output: str) -> Stream
     def store_batch(drawn: DataFrame, _: int) -> None:
         balances = opening.join(drawn, key, "right").fillna(0, "opening")
         remaining = (F.col("opening") - F.col("drawn")).cast(AMOUNT)
-        table.upsert(balances.withColumns({"remaining": remaining, "bucket": bucket_of(spark, *key)}))
+        table.upsert(balances.withColumn("remaining", remaining))
 
-    return StreamJob(draws, output, store_batch, lambda: table.read().drop("bucket"), "update")
+    return StreamJob(draws, output, store_batch, table.read, "update")
 
 
-def _upserting(totals: DataFrame, table: StoredTable, output: str) -> StreamJob:
-    def read() -> DataFrame:
-        return table.read().drop(*table.partition_by)
-
-    return StreamJob(totals, output, lambda changed, _: table.upsert(changed), read, "update")
+def _upserting(totals: DataFrame, table: KeyedTable, output: str) -> StreamJob:
+    return StreamJob(totals, output, lambda changed, _: table.upsert(changed), table.read, "update")

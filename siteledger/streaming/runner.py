@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from siteledger.functions.quantities import total
+from siteledger.functions.aggregates import total
 from siteledger.operators.rows import no_rows, stack
+from siteledger.session import task_count
+from siteledger.sinks.tables import StoredTable
 
 # Without a watermark the state only grows, so it is kept on disk instead of on the executors' heap.
 _STATE_DEFAULTS = {
@@ -53,6 +55,25 @@ class StreamJob:
         self.store_batch(no_rows(self.rows.sparkSession, batch.schema).union(batch), batch_id)
 
 
+class BatchLog:
+    """An append-only table with a partition per micro-batch, so that a repeated micro-batch replaces its own rows."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._table = StoredTable(spark, path, f"{schema}, batch_id bigint", partition_by=("batch_id",))
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one micro-batch."""
+        self._table.replace_partitions(_of_batch(rows, batch_id))
+
+    def read(self) -> DataFrame:
+        """All rows, each with its ``batch_id``."""
+        return self._table.read()
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows of earlier micro-batches, without any from an interrupted attempt at this one."""
+        return self.read().where(F.col("batch_id") < batch_id)
+
+
 def add_once(stored: DataFrame, increments: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
     """Stored totals plus a micro-batch's increments, where each row's ``batch_id`` names the last one added.
 
@@ -64,20 +85,20 @@ def add_once(stored: DataFrame, increments: DataFrame, keys: Sequence[str], batc
         for name in increments.columns
         if name not in keys
     ]
-    return of_batch(stack(stored, increments).groupBy(*keys).agg(*totals), batch_id)
+    return _of_batch(stack(stored, increments).groupBy(*keys).agg(*totals), batch_id)
 
 
-def of_batch(rows: DataFrame, batch_id: int) -> DataFrame:
-    """Add the ``batch_id`` under which an append-only table stores a micro-batch, so that a repeat replaces it."""
+def _of_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so the caller's session can be left as it was."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(task_count(spark))}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

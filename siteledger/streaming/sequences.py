@@ -16,28 +16,23 @@ from siteledger.functions.records import has_asset_number
 from siteledger.functions.times import micros, period_no
 from siteledger.operators.joins import fan_out_join, lookup
 from siteledger.plans.movements import ITEM_ID, is_install, is_removal, work_site
-from siteledger.sinks.tables import StoredTable, bucket_of
+from siteledger.sinks.tables import KeyedTable
 from siteledger.sources.requests import request_items
-from siteledger.streaming.runner import StreamJob, of_batch
+from siteledger.streaming.runner import BatchLog, StreamJob
+
+_MOVE = "request_id bigint, item_no int, posted_at timestamp, item_type string, asset_id string, site string"
+_PAIR = (
+    "asset_id string, removal_request bigint, removal_item int, install_request bigint, install_item int, "
+    "from_site string, to_site string, removed_at timestamp, installed_at timestamp"
+)
+_SENDING = "request_id bigint, posted_at timestamp, digest binary"
+_BURST = "digest binary, request_id bigint, first_at timestamp, last_at timestamp, requests bigint"
 
 
 def reinstalled_assets(requests: DataFrame, output: str, within: timedelta = timedelta(hours=720)) -> StreamJob:
     """Append each pair of a removal and a later install of the same asset, at most ``within`` apart."""
-    spark = requests.sparkSession
-    log = StoredTable(
-        spark,
-        f"{output}/asset_moves",
-        "request_id bigint, item_no int, posted_at timestamp, item_type string, asset_id string, site string, "
-        "batch_id bigint",
-        partition_by=("batch_id",),
-    )
-    pairs = StoredTable(
-        spark,
-        f"{output}/reinstalled_assets",
-        "asset_id string, removal_request bigint, removal_item int, install_request bigint, install_item int, "
-        "from_site string, to_site string, removed_at timestamp, installed_at timestamp, batch_id bigint",
-        partition_by=("batch_id",),
-    )
+    log = BatchLog(requests.sparkSession, f"{output}/asset_moves", _MOVE)
+    pairs = BatchLog(requests.sparkSession, f"{output}/reinstalled_assets", _PAIR)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         items = request_items(batch, "posted_at", "item_type", "asset_id", "base_station", "destination")
@@ -48,36 +43,23 @@ def reinstalled_assets(requests: DataFrame, output: str, within: timedelta = tim
         earliest, latest = arrived.agg(F.min(moment) - reach, F.max(moment) + reach).first()
         if earliest is not None:
             near = F.col("posted_at").between(F.timestamp_micros(F.lit(earliest)), F.timestamp_micros(F.lit(latest)))
-            pairs.replace_partitions(of_batch(_new_pairs(log.read().where(near), batch_id, within), batch_id))
+            pairs.add(_new_pairs(log.read().where(near), batch_id, within), batch_id)
 
     return StreamJob(requests, output, store_batch, lambda: pairs.read().drop("batch_id"))
 
 
 def resent_requests(requests: DataFrame, output: str, gap: timedelta = timedelta(seconds=600)) -> StreamJob:
     """Keep the bursts in which one body was sent several times, each time at most ``gap`` after the last."""
-    spark = requests.sparkSession
-    log = StoredTable(
-        spark, f"{output}/sendings", "request_id bigint, posted_at timestamp, digest binary, batch_id bigint", (
-            "batch_id",
-        )
-    )
-    table = StoredTable(
-        spark,
-        f"{output}/resent_requests",
-        "digest binary, request_id bigint, first_at timestamp, last_at timestamp, requests bigint, bucket int",
-        partition_by=("bucket",),
-        key=("digest",),
-    )
+    log = BatchLog(requests.sparkSession, f"{output}/sendings", _SENDING)
+    table = KeyedTable(requests.sparkSession, f"{output}/resent_requests", _BURST, ["digest"])
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         bodies = _log_first_deliveries(log, batch.distinct(), batch_id).select("digest").distinct()
-        found = bursts(lookup(log.read(), bodies, ["digest"], "semi"), gap)
-        table.upsert(found.withColumn("bucket", bucket_of(spark, "digest")))
+        table.upsert(bursts(lookup(log.read(), bodies, ["digest"], "semi"), gap))
 
-    sendings = requests.dropna(subset="body").select(
-        "request_id", "posted_at", F.unhex(F.sha2("body", 256)).alias("digest")
-    )
-    return StreamJob(sendings, output, store_batch, lambda: table.read().drop("digest", "bucket"))
+    digest = F.unhex(F.sha2("body", 256)).alias("digest")
+    sendings = requests.dropna(subset="body").select("request_id", "posted_at", digest)
+    return StreamJob(sendings, output, store_batch, lambda: table.read().drop("digest"))
 
 
 def bursts(sendings: DataFrame, gap: timedelta) -> DataFrame:
@@ -108,10 +90,9 @@ def bursts(sendings: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def _log_first_deliveries(log: StoredTable, rows: DataFrame, batch_id: int) -> DataFrame:
+def _log_first_deliveries(log: BatchLog, rows: DataFrame, batch_id: int) -> DataFrame:
     """Log the rows of requests that no earlier micro-batch had, and return them as logged."""
-    earlier = log.read().where(F.col("batch_id") < batch_id)
-    log.replace_partitions(of_batch(rows.join(earlier, "request_id", "anti"), batch_id))
+    log.add(rows.join(log.before(batch_id), "request_id", "anti"), batch_id)
     return log.read().where(F.col("batch_id") == batch_id)
 
 
@@ -136,6 +117,5 @@ def _new_pairs(moves: DataFrame, batch_id: int, within: timedelta) -> DataFrame:
         .toDF("asset_id", "install_request", "install_item", "to_site", "installed_at", "period", "new_install")
     )
     wait = F.unix_micros("installed_at") - F.unix_micros("removed_at")
-    return fan_out_join(
-        removals, installs, ["asset_id", "period", "new_install"]
-    ).where(wait.between(1, micros(within)))
+    met = fan_out_join(removals, installs, ["asset_id", "period", "new_install"])
+    return met.where(wait.between(1, micros(within)))

@@ -5,18 +5,23 @@ The stored table is the only copy of the counts: each micro-batch is counted on
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.operators.joins import lookup
 from siteledger.operators.labelling import Catalog
 from siteledger.plans.reports import site_totals
-from siteledger.sinks.tables import StoredTable, bucket_of
+from siteledger.sinks.tables import KeyedTable
 from siteledger.sources import drive
 from siteledger.sources.files import in_folder
-from siteledger.streaming.runner import StreamJob, add_once, of_batch
+from siteledger.streaming.runner import BatchLog, StreamJob, add_once
 from siteledger.vocabulary import HOME_REGION
 
+_SITE_TOTALS = "site string, new_installs bigint, arrivals bigint, reports bigint, batch_id bigint"
+_CENSUS = "site string, unit_type string, snapshot_week date, qty bigint, equipment string, batch_id bigint"
+
 
 def report_totals(files: DataFrame, output: str, region: str = HOME_REGION) -> StreamJob:
     """Keep each site's new installs, arrivals and reports as workbooks arrive.
@@ -24,28 +29,17 @@ def report_totals(files: DataFrame, output: str, region: str = HOME_REGION) -> S
     ``report_files`` lists every file with its status. A path that has been counted is not counted again,
     while one that was not sound gets another chance when it is delivered anew.
     """
-    spark = files.sparkSession
-    seen = StoredTable(
-        spark, f"{output}/report_files", "file_path string, status string, error string, batch_id bigint", ("batch_id",)
-    )
-    table = StoredTable(
-        spark,
-        f"{output}/site_totals",
-        "site string, new_installs bigint, arrivals bigint, reports bigint, batch_id bigint, bucket int",
-        partition_by=("bucket",),
-        key=("site",),
-    )
+    seen = BatchLog(files.sparkSession, f"{output}/report_files", "file_path string, status string, error string")
+    table = KeyedTable(files.sparkSession, f"{output}/site_totals", _SITE_TOTALS, ["site"])
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        def combine(stored: DataFrame, increments: DataFrame) -> DataFrame:
-            return add_once(stored, increments, ["site"], batch_id).withColumn("bucket", bucket_of(spark, "site"))
-
-        counted = seen.read().where((F.col("batch_id") < batch_id) & (F.col("status") == "ok"))
+        counted = seen.before(batch_id).where(F.col("status") == "ok")
         decoded = drive.read_reports(batch.join(counted, "file_path", "anti").dropDuplicates(["file_path"]))
-        seen.replace_partitions(of_batch(decoded.files, batch_id))
-        table.merge(site_totals(*drive.report_sheets(decoded), region), combine)
+        seen.add(decoded.files, batch_id)
+        increments = site_totals(*drive.report_sheets(decoded), region)
+        table.merge(increments, partial(add_once, keys=["site"], batch_id=batch_id))
 
-    return StreamJob(in_folder(files, "reports"), output, store_batch, lambda: table.read().drop("batch_id", "bucket"))
+    return StreamJob(in_folder(files, "reports"), output, store_batch, lambda: table.read().drop("batch_id"))
 
 
 def current_census(radio_hw: DataFrame, catalog: Catalog, output: str, region: str = HOME_REGION) -> StreamJob:
@@ -53,24 +47,17 @@ def current_census(radio_hw: DataFrame, catalog: Catalog, output: str, region: s
 
     A newer week replaces all of a site's rows, late rows of that week add to them, and older weeks are ignored.
     """
-    spark = radio_hw.sparkSession
     grain = ["site", "unit_type", "snapshot_week"]
-    table = StoredTable(
-        spark,
-        f"{output}/current_census",
-        "site string, unit_type string, snapshot_week date, qty bigint, equipment string, batch_id bigint, bucket int",
-        partition_by=("bucket",),
-        key=("site",),
-    )
+    table = KeyedTable(radio_hw.sparkSession, f"{output}/current_census", _CENSUS, ["site"])
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         def combine(stored: DataFrame, increments: DataFrame) -> DataFrame:
             counts = add_once(stored, increments, grain, batch_id)
             weeks = counts.groupBy("site").agg(F.max("snapshot_week").alias("snapshot_week"))
             current = lookup(counts, weeks, ["site", "snapshot_week"], "semi")
-            return catalog.label(current, "unit_type", canonical=False).withColumn("bucket", bucket_of(spark, "site"))
+            return catalog.label(current, "unit_type", canonical=False)
 
         table.merge(batch.groupBy(grain).agg(F.count("*").alias("qty")), combine)
 
     units = radio_hw.where(F.col("region_code") == region).select(grain).dropna()
-    return StreamJob(units, output, store_batch, lambda: table.read().drop("batch_id", "bucket"))
+    return StreamJob(units, output, store_batch, lambda: table.read().drop("batch_id"))
