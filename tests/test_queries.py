@@ -3,6 +3,7 @@
 import random
 import re
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -62,47 +63,77 @@ def empty_dir(data_root, tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(autouse=True)
-def scalable_plans(monkeypatch):
-    """Fails a test in which anything that is stored or returned is planned with a step that cannot scale."""
+@pytest.fixture(scope="module")
+def scalable_plans():
+    """Fails a query in which anything that is stored or returned is planned with a step that cannot scale."""
 
     def checked(action):
-        def check_then_act(rows, *arguments):
-            plan = rows._jdf.queryExecution().executedPlan().toString()
-            assert not re.findall(UNSCALABLE, plan)
-            return action(rows, *arguments)
+        def check_then_act(rows):
+            assert not re.findall(UNSCALABLE, rows._jdf.queryExecution().executedPlan().toString())
+            return action(rows)
 
         return check_then_act
 
-    for name in ("checkpoint", "collect", "toArrow"):
-        monkeypatch.setattr(DataFrame, name, checked(getattr(DataFrame, name)))
-    monkeypatch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "toArrow"):
+            patch.setattr(DataFrame, name, checked(getattr(DataFrame, name)))
+        patch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
+        yield
+
+
+@pytest.fixture(scope="module")
+def run_query(request, spark, scalable_plans):
+    """Gives a query's result. Small jobs leave most cores idle, so a test's other cases are started alongside."""
+    started = {}
+
+    def run_alone(name, folder, own_settings):
+        session = spark.newSession()
+        with settings(session, own_settings):
+            return QUERIES[name](session, folder).toArrow()
 
+    def result(case, folder, own_settings=None):
+        for other in request.session.items:
+            if other.function is case.function and other not in started:
+                started[other] = threads.submit(run_alone, other.callspec.params["name"], folder, own_settings or {})
+        return started[case].result()
 
-def assert_matches_sql(spark, folder, name):
-    actual, expected = QUERIES[name](spark, folder), run_sql(folder, STATEMENTS[name])
-    assert actual.columns == expected.column_names
+    threads = ThreadPoolExecutor(4)
+    yield result
+    threads.shutdown(cancel_futures=True)
+
+
+def assert_matches_sql(actual, folder, name):
+    expected = run_sql(folder, STATEMENTS[name])
+    assert actual.column_names == expected.column_names
     assert_rows(actual, expected)
-    return expected
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_data(spark, data_dir, name):
-    assert assert_matches_sql(spark, data_dir, name).num_rows > 0
+def test_sample_data(request, run_query, data_dir, name):
+    actual = run_query(request.node, data_dir)
+    assert actual.num_rows > 0
+    assert_matches_sql(actual, data_dir, name)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_hot_keys_nulls_and_repeats_in_another_time_zone(spark, rough_dir, name):
-    with settings(spark, {ROWS_PER_TASK: "20", "spark.sql.session.timeZone": "Asia/Tokyo"}):
-        assert_matches_sql(spark, rough_dir, name)
+def test_hot_keys_nulls_and_repeats_in_another_time_zone(request, run_query, rough_dir, name):
+    actual = run_query(request.node, rough_dir, {ROWS_PER_TASK: "20", "spark.sql.session.timeZone": "Asia/Tokyo"})
+    assert_matches_sql(actual, rough_dir, name)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name != "latest_snapshot_files"])
-def test_empty_tables(spark, empty_dir, name):
+def test_empty_tables(request, run_query, empty_dir, name):
     total_rows = 1 if name in ("discrepancy_rollup", "approx_register_counts") else 0
-    assert len(QUERIES[name](spark, empty_dir).collect()) == total_rows
+    assert run_query(request.node, empty_dir).num_rows == total_rows
 
 
 def test_a_drive_without_dated_workbooks_is_an_error(spark, empty_dir):
     with pytest.raises(LookupError, match="no file is named like"):
         QUERIES["latest_snapshot_files"](spark, empty_dir)
+
+
+def test_the_plan_check_catches_what_it_should(spark, scalable_plans):
+    rows = spark.range(100)
+    for unscalable in (rows.join(rows.toDF("other")), rows.selectExpr("rank() OVER (ORDER BY -id)")):
+        with pytest.raises(AssertionError):
+            unscalable.collect()
