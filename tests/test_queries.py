@@ -1,4 +1,4 @@
-"""Every query that has a SQL statement, against that statement: on sample data, on roughened data and on none."""
+"""Every query that has a SQL statement, against that statement: on sample, roughened, random and no data."""
 
 import random
 import re
@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from siteledger.queries import all_queries
-from siteledger.session import ROWS_PER_TASK
+from siteledger.session import INLINE_LIST_LIMIT, ROWS_PER_TASK
 from siteledger.sources.tables import SCHEMAS
 from tests.support.frames import assert_rows, run_sql, settings
+from tests.support.random_tables import write_random_tables
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -53,6 +54,13 @@ def rough_dir(data_root, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def random_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("random")
+    write_random_tables(folder, seed=0)
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
 def empty_dir(data_root, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
@@ -121,6 +129,11 @@ def test_hot_keys_nulls_and_repeats_in_another_time_zone(request, run_query, rou
     assert_matches_sql(actual, rough_dir, name)
 
 
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_awkward_values_with_lists_too_long_to_inline(request, run_query, random_dir, name):
+    assert_matches_sql(run_query(request.node, random_dir, {INLINE_LIST_LIMIT: "2"}), random_dir, name)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name != "latest_snapshot_files"])
 def test_empty_tables(request, run_query, empty_dir, name):
     total_rows = 1 if name in ("discrepancy_rollup", "approx_register_counts") else 0
