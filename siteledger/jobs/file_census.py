@@ -11,7 +11,7 @@ from siteledger.functions.file_names import archive_name_parts
 from siteledger.operators.joins import keep_listed
 from siteledger.operators.labelling import Catalog
 from siteledger.plans.census import book_census, compare_census, field_census
-from siteledger.session import materialize
+from siteledger.session import materialize, side_by_side
 from siteledger.sinks.tables import Ledger, StoredTable, store
 from siteledger.sources import drive
 from siteledger.sources.files import Decoded
@@ -42,25 +42,30 @@ def archive_censuses(spark: SparkSession, output: str) -> DataFrame:
 
 def compare_latest_files(files: DataFrame, catalog: Catalog, output: str, region: str = HOME_REGION) -> DataFrame:
     """Compare the stored censuses of each branch's newest register and newest archive, counting those that lack one."""
-    spark = files.sparkSession
-    book = StoredTable(spark, f"{output}/register_census", _REGISTER_CENSUS, ("snapshot_date",), key=("file_path",))
-    field = StoredTable(spark, f"{output}/export_census", _EXPORT_CENSUS, _WEEK, key=("file_path",))
+    sides = [partial(side, files, catalog, output, region) for side in (_latest_field_census, _latest_book_census)]
+    return compare_census(*side_by_side(files.sparkSession, *sides))
 
-    def write_book(decoded: Decoded) -> None:
-        book.upsert(book_census(decoded.rows, catalog, region, per=["file_path", "snapshot_date"]), keys=decoded.files)
 
-    def write_field(decoded: Decoded) -> None:
-        field.upsert(field_census(decoded.rows, catalog, region, per=["file_path", *_WEEK]), keys=decoded.files)
+def _latest_book_census(files: DataFrame, catalog: Catalog, output: str, region: str) -> DataFrame:
+    table = _by_file(files.sparkSession, f"{output}/register_census", _REGISTER_CENSUS, "snapshot_date")
+
+    def write(decoded: Decoded) -> None:
+        table.upsert(book_census(decoded.rows, catalog, region, per=["file_path", "snapshot_date"]), keys=decoded.files)
+
+    latest = materialize(drive.latest_snapshots(files, REGISTER_KIND))
+    _once_per_file(files, latest, partial(drive.read_snapshots, kind=REGISTER_KIND), write, output, "registers")
+    return keep_listed(table.read(), latest, "file_path")
 
-    registers = materialize(drive.latest_snapshots(files, REGISTER_KIND))
-    exports = materialize(drive.latest_archives(files))
-    book.recover()
-    field.recover()
-    _once_per_file(files, registers, partial(drive.read_snapshots, kind=REGISTER_KIND), write_book, output, "registers")
-    _once_per_file(files, exports, drive.read_radio_exports, write_field, output, "exports")
-    return compare_census(
-        keep_listed(field.read(), exports, "file_path"), keep_listed(book.read(), registers, "file_path")
-    )
+
+def _latest_field_census(files: DataFrame, catalog: Catalog, output: str, region: str) -> DataFrame:
+    table = _by_file(files.sparkSession, f"{output}/export_census", _EXPORT_CENSUS, *_WEEK)
+
+    def write(decoded: Decoded) -> None:
+        table.upsert(field_census(decoded.rows, catalog, region, per=["file_path", *_WEEK]), keys=decoded.files)
+
+    latest = materialize(drive.latest_archives(files))
+    _once_per_file(files, latest, drive.read_radio_exports, write, output, "exports")
+    return keep_listed(table.read(), latest, "file_path")
 
 
 def _once_per_file(
@@ -80,5 +85,12 @@ def _once_per_file(
         finished.mark_done(decoded.sound_files)
 
 
+def _by_file(spark: SparkSession, path: str, schema: str, *partition_by: str) -> StoredTable:
+    """A table of censuses by file, whole again even if a stop damaged it and no file is left to count."""
+    table = StoredTable(spark, path, schema, partition_by, key=("file_path",))
+    table.recover()
+    return table
+
+
 def _by_stem(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/archive_census", _ARCHIVE_CENSUS, ("stem",), small_partitions=True)

@@ -5,7 +5,8 @@ Each lists the files that it could not use in ``failed_files`` and goes on witho
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,17 +14,20 @@ from siteledger.functions.records import in_region
 from siteledger.jobs.reconcile import store_reconciliation
 from siteledger.operators.rows import stack
 from siteledger.plans import reconcile, reports, sites, warehouse
+from siteledger.session import side_by_side
 from siteledger.sinks.records import publish_json
 from siteledger.sinks.tables import store
 from siteledger.sources import drive
 from siteledger.sources.files import Decoded
 from siteledger.vocabulary import DEFAULT_CONTRACTOR, HOME_REGION, REGISTER_KIND, STOCK_KIND
 
+_latest_registers = partial(drive.read_latest_snapshots, kind=REGISTER_KIND)
+_latest_stock = partial(drive.read_latest_snapshots, kind=STOCK_KIND)
+
 
 def reconcile_transport(files: DataFrame, match_rules: DataFrame, output: str, region: str = HOME_REGION) -> None:
     """Store the reconciliation of all link workbooks with each branch's newest register."""
-    register, hardware = drive.read_latest_snapshots(files, REGISTER_KIND), drive.read_transport(files)
-    _list_failures(output, register, hardware)
+    register, hardware = _read(files, output, _latest_registers, drive.read_transport)
     lines = stack(reconcile.book_lines(register.rows, region), reconcile.transport_lines(hardware.rows))
     store_reconciliation(lines, reconcile.transport_rules(match_rules), output)
 
@@ -36,8 +40,7 @@ def publish_site_balances(
     contractor: str = DEFAULT_CONTRACTOR,
 ) -> DataFrame:
     """Publish the balance of one site or, without one, of every place in the region that has assets or returns."""
-    register, returns = drive.read_latest_snapshots(files, REGISTER_KIND), drive.read_returns(files)
-    _list_failures(output, register, returns)
+    register, returns = _read(files, output, _latest_registers, drive.read_returns)
     lists = [sites.site_assets(register.rows, site), sites.site_returns(returns.rows, site, contractor)]
     if site is None:
         lists = [rows.where(in_region("site", region)) for rows in lists]
@@ -48,9 +51,7 @@ def store_stock_movements(
     files: DataFrame, output: str, place: str | None = None, region: str = HOME_REGION
 ) -> DataFrame:
     """Store the units of one warehouse or of all with their reported moves, and set aside uncountable stock."""
-    register, stock = drive.read_latest_snapshots(files, REGISTER_KIND), drive.read_latest_snapshots(files, STOCK_KIND)
-    crew_reports = drive.read_reports(files)
-    _list_failures(output, register, stock, crew_reports)
+    register, stock, crew_reports = _read(files, output, _latest_registers, _latest_stock, drive.read_reports)
     store(warehouse.quantity_rejects(stock.rows, place), output, "rejected_stock")
     _, removal_rows = drive.report_sheets(crew_reports)
     removals = reports.site_bound_removals(removal_rows, region)
@@ -59,8 +60,7 @@ def store_stock_movements(
 
 def combine_reports(files: DataFrame, output: str, region: str = HOME_REGION, *, strict: bool = False) -> DataFrame:
     """The new installs and site-bound removals of all reports. If ``strict``, an unsound file fails the job."""
-    decoded = drive.read_reports(files)
-    _list_failures(output, decoded)
+    (decoded,) = _read(files, output, drive.read_reports)
     if strict:
         decoded.require_sound()
     return reports.combine_reports(*drive.report_sheets(decoded), region)
@@ -68,8 +68,7 @@ def combine_reports(files: DataFrame, output: str, region: str = HOME_REGION, *,
 
 def publish_report_contents(files: DataFrame, output: str, names: str | Sequence[str] | None = None) -> DataFrame:
     """Publish one record per report workbook, for the named ones or for all."""
-    decoded = drive.read_reports(files, names)
-    _list_failures(output, decoded)
+    (decoded,) = _read(files, output, partial(drive.read_reports, names=names))
     contents = reports.report_contents(decoded.files, *drive.report_sheets(decoded))
     return publish_json(contents, output, "report_contents")
 
@@ -80,5 +79,8 @@ def store_report_status(files: DataFrame, output: str) -> DataFrame:
     return store(reports.report_status(decoded.files, *drive.report_sheets(decoded)), output, "report_status")
 
 
-def _list_failures(output: str, *inputs: Decoded) -> None:
+def _read(files: DataFrame, output: str, *readers: Callable[[DataFrame], Decoded]) -> list[Decoded]:
+    """Decode each kind of file, and list the failures of all kinds."""
+    inputs = side_by_side(files.sparkSession, *[partial(read, files) for read in readers])
     store(stack(*[decoded.failures for decoded in inputs]), output, "failed_files")
+    return inputs

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from siteledger.functions.quantities import floor_div
 from siteledger.operators.rows import stack
 from siteledger.plans.movements import movement_reports
 from siteledger.plans.reports import CELLS
-from siteledger.session import materialize
+from siteledger.session import materialize, side_by_side
 from siteledger.sinks.tables import KeyedTable
 from siteledger.sources.requests import check_requests, rejected_requests
 from siteledger.sources.tables import SCHEMAS
@@ -36,8 +38,12 @@ def save_reports(requests: DataFrame, install_rows: DataFrame, removal_rows: Dat
     """Save the report of each sound request, replacing that request's earlier report and no other."""
     checked = accept_requests(requests, output)
     lines = materialize(movement_reports(checked, install_rows, removal_rows))
-    for sheet, table in _sheet_tables(requests.sparkSession, output).items():
-        table.upsert(lines.where(F.col("sheet") == sheet), keys=checked.where(F.col("status") == "ok"))
+    accepted = checked.where(F.col("status") == "ok")
+    upserts = [
+        partial(table.upsert, lines.where(F.col("sheet") == sheet), keys=accepted)
+        for sheet, table in _sheet_tables(requests.sparkSession, output).items()
+    ]
+    side_by_side(requests.sparkSession, *upserts)
 
 
 def saved_reports(spark: SparkSession, output: str) -> DataFrame:

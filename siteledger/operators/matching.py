@@ -15,17 +15,24 @@ from siteledger.operators.joins import lookup
 from siteledger.operators.lists import rows_if_short
 from siteledger.session import task_count
 
+# Up to about this many patterns, testing a text again costs less than shuffling it to test it once.
+_FEW_PATTERNS = 150
+
 
 def match_patterns(rows: DataFrame, patterns: DataFrame) -> DataFrame:
     """Each row once for every pattern of its source that its text matches, with the pattern's other columns.
 
     ``rows`` has ``source`` and ``text``; ``patterns`` has ``source``, a valid ``pattern`` and the columns
-    that identify it. A short list is compiled into the plan and applied during the scan. A long one is joined.
+    that identify it. A few patterns are applied to the rows during the scan. More are applied to the distinct
+    texts only, and a list that is too long to compile into the plan is joined to those.
     """
+    identity = patterns.drop("source", "pattern").schema
     listed = rows_if_short(patterns.withColumn("_required", fold_case(required_text("pattern"))))
-    if listed:
-        return _match_inline(rows, listed, patterns.drop("source", "pattern").schema)
-    return _match_in_lanes(rows, patterns)
+    if listed and len(listed) <= _FEW_PATTERNS:
+        return _match_inline(rows, listed, identity)
+    texts = rows.select("source", "text").distinct()
+    found = _match_inline(texts, listed, identity) if listed else _match_in_lanes(texts, patterns)
+    return lookup(rows, found, ["source", "text"], "inner")
 
 
 def _match_inline(rows: DataFrame, patterns: list[Row], identity: StructType) -> DataFrame:
@@ -44,15 +51,15 @@ def _match_inline(rows: DataFrame, patterns: list[Row], identity: StructType) ->
     )
 
 
-def _match_in_lanes(rows: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Each task takes one lane of the distinct texts and streams the patterns past it, compiling each once."""
-    lanes = task_count(rows.sparkSession)
+def _match_in_lanes(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Each task takes one lane of the texts and streams the patterns past it, compiling each once."""
+    lanes = task_count(texts.sparkSession)
     cell = ["source", "_lane"]
     patterns = patterns.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    texts = rows.select("source", "text").distinct().withColumn("_lane", F.pmod(F.hash("text"), F.lit(lanes)))
-    found = (
+    texts = texts.withColumn("_lane", F.pmod(F.hash("text"), F.lit(lanes)))
+    return (
         patterns.repartition(lanes, *cell)
         .join(texts.repartition(lanes, *cell).hint("merge"), cell)
         .where(matches("text", F.col("pattern")))
+        .drop("_lane", "pattern")
     )
-    return lookup(rows, found.drop("_lane", "pattern"), ["source", "text"], "inner")

@@ -1,4 +1,9 @@
-"""An exact similarity join of two lists of names."""
+"""An exact similarity join of two lists of names.
+
+Two sets that are similar enough must share one of their rarest elements, so only those are joined, and only
+where enough elements follow in both sets (Xiao et al., "Efficient Similarity Joins for Near Duplicate
+Detection", 2008). The remaining candidates are compared on their whole sets, and no pair is missed.
+"""
 
 from __future__ import annotations
 
@@ -19,40 +24,26 @@ _SLACK = 1e-9
 def similar_names(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """Every left and right name whose sets of trigrams have a Jaccard ``similarity`` of at least ``threshold``.
 
-    Each side is one column of distinct names, and the result keeps the two column names. Two sets that
-    are similar enough must share one of their rarest trigrams, so only those are joined, and only where
-    enough trigrams follow in both sets (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-    Detection", 2008). The remaining candidates are compared on their whole sets; no pair is missed.
+    Each side is one column of distinct names, and the result keeps the two column names.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
     (left_name,), (right_name,) = left.columns, right.columns
     sets = materialize(_rarest_first(stack(left, right)))
-    bound = threshold - _SLACK
-
-    def probes(name: str, side: str) -> DataFrame:
-        size = F.size("grams")
-        rarest = F.slice("grams", 1, (size - F.ceil(size * bound) + 1).cast("int"))
-        return (
-            sets.dropna(subset=name)
-            .select(name, size.alias(f"{side}_size"), F.posexplode(rarest).alias("skipped", "gram"))
-            .withColumn(f"{side}_rest", F.col(f"{side}_size") - F.col("skipped"))
-            .drop("skipped")
-        )
-
-    def grams(name: str, side: str) -> DataFrame:
-        return sets.select(name, F.col("grams").alias(f"{side}_grams"))
+    left_sets = sets.select(left_name, F.col("grams").alias("left_grams")).dropna()
+    right_sets = sets.select(right_name, F.col("grams").alias("right_grams")).dropna()
 
+    bound = threshold - _SLACK
+    smaller_side = F.when(F.col("left_size") <= F.col("right_size"), "left").otherwise("right")
     least_overlap = (F.col("left_size") + F.col("right_size")) * (bound / (1 + bound))
     candidates = (
-        fan_out_join(probes(left_name, "left"), probes(right_name, "right"), ["gram"])
-        .where(F.least("left_rest", "right_rest") >= least_overlap)
+        fan_out_join(_probes(left_sets, "left", bound), _probes(right_sets, "right", bound), ["gram", "smaller"])
+        .where((F.col("smaller") == smaller_side) & (F.least("left_rest", "right_rest") >= least_overlap))
         .select(left_name, right_name)
         .distinct()
     )
-    candidates = lookup(candidates, grams(left_name, "left"), [left_name], "inner")
-    candidates = lookup(candidates, grams(right_name, "right"), [right_name], "inner")
-    compared = candidates.withColumn("shared", computed_once(F.size(F.array_intersect("left_grams", "right_grams"))))
+    compared = lookup(lookup(candidates, left_sets, [left_name], "inner"), right_sets, [right_name], "inner")
+    compared = compared.withColumn("shared", computed_once(F.size(F.array_intersect("left_grams", "right_grams"))))
     similarity = F.col("shared") / (F.size("left_grams") + F.size("right_grams") - F.col("shared"))
     return compared.where(similarity >= threshold).select(left_name, right_name, similarity.alias("similarity"))
 
@@ -62,6 +53,23 @@ def _rarest_first(names: DataFrame) -> DataFrame:
     grams = names.withColumn("gram", F.explode(substrings(F.coalesce(*names.columns), 3)))
     # Three code points of 21 bits fit one number, which is cheaper to shuffle and compare than text.
     first, second, third = (F.ascii(F.substring("gram", position, 1)).cast("bigint") for position in (1, 2, 3))
-    grams = grams.withColumn("gram", F.shiftleft(first, 42) + F.shiftleft(second, 21) + third)
+    grams = grams.withColumn("gram", computed_once(F.shiftleft(first, 42) + F.shiftleft(second, 21) + third))
     counted = lookup(grams, grams.groupBy("gram").count(), ["gram"], "inner")
     return counted.groupBy(*names.columns).agg(collect_in_order("gram", "count").alias("grams"))
+
+
+def _probes(sets: DataFrame, side: str, bound: float) -> DataFrame:
+    """The trigrams that may be the first which a name shares with a similar one, for either side being the ``smaller``.
+
+    A smaller set must share a greater part of itself, so it offers fewer trigrams, and only its very rarest.
+    """
+    name, grams = sets.columns
+    size = F.size(grams)
+    shared_part = F.when(F.col("smaller") == side, 2 * bound / (1 + bound)).otherwise(bound)
+    rarest = F.slice(grams, 1, (size - F.ceil(size * shared_part) + 1).cast("int"))
+    return (
+        sets.withColumn("smaller", F.explode(F.lit(["left", "right"])))
+        .select(name, "smaller", size.alias(f"{side}_size"), F.posexplode(rarest).alias("skipped", "gram"))
+        .withColumn(f"{side}_rest", F.col(f"{side}_size") - F.col("skipped"))
+        .drop("skipped")
+    )

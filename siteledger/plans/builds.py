@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from siteledger.functions.aggregates import collect_in_order
 from siteledger.operators.joins import lookup
 from siteledger.operators.labelling import Catalog
-from siteledger.session import materialize, rows_per_task
+from siteledger.session import materialize, rows_per_task, side_by_side
 
 # K-means can settle on a poor split, so the tightest of several runs is kept; near ties go to the first.
 _STARTS = 4
@@ -97,14 +96,13 @@ def _cluster(builds: DataFrame, profiles: int, seed: int) -> DataFrame:
     points = materialize(laid_out.withColumn("features", array_to_vector("shares")))
     k = min(size, profiles)
 
-    @inheritable_thread_target(builds.sparkSession)
     def fit(start: int) -> KMeansModel:
         # Spark's k-means fails unless it finds k different first centres, so it gets a seeding step for each.
         means = KMeans(k=k, initSteps=k, seed=seed * _STARTS + start, maxIter=100, tol=1e-6, weightCol="count")
         return means.setPredictionCol("profile").fit(points)
 
-    with ThreadPoolExecutor(_STARTS) as threads:
-        best = min(threads.map(fit, range(_STARTS)), key=lambda model: float(f"{model.summary.trainingCost:.6g}"))
+    models = side_by_side(builds.sparkSession, *[partial(fit, start) for start in range(_STARTS)])
+    best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.6g}"))
     return best.transform(points).drop("features")
 
 

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 ROWS_PER_TASK = "spark.siteledger.rowsPerTask"
 INLINE_LIST_LIMIT = "spark.siteledger.inlineListLimit"
 MICRO_BATCH_BYTES = "spark.siteledger.microBatchBytes"
@@ -78,5 +83,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at once, so that one's last tasks and commit leave no cores idle.
+
+    All steps have ended when this returns their results or raises the first one's error.
+    """
+    shared_folder(spark)
+    in_this_job = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(in_this_job(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def _is_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")

@@ -73,8 +73,8 @@ class Decoded(NamedTuple):
 
     @property
     def failures(self) -> DataFrame:
-        """The files that gave nothing, and why."""
-        return self.files.where(F.col("status") != "ok")
+        """The files that gave nothing, and why. They are few, so are gathered into as few partitions."""
+        return self.files.where(F.col("status") != "ok").hint("rebalance")
 
     def with_rows(self, rows: DataFrame) -> Decoded:
         """The same files, with their rows in another shape."""

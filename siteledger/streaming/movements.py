@@ -7,6 +7,7 @@ changed, and storing totals, unlike adding to them, is safe to repeat.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from siteledger.operators.rows import stack
 from siteledger.operators.snapshots import dates
 from siteledger.plans.movements import ITEM_ID, install_entries, is_install, is_removal, removal_entries, work_site
 from siteledger.plans.reports import sheet_cells
-from siteledger.session import materialize
+from siteledger.session import materialize, side_by_side
 from siteledger.sinks.tables import KeyedTable
 from siteledger.sources.requests import check_requests, explode_items, rejected_requests
 from siteledger.streaming.runner import BatchLog, StreamJob
@@ -55,11 +56,10 @@ def report_lines(requests: DataFrame, output: str) -> StreamJob:
 
     def store_batch(checked: DataFrame, batch_id: int) -> None:
         checked = materialize(checked)
-        quarantine.add(rejected_requests(checked), batch_id)
         items = explode_items(checked)
         lines = sheet_cells(install_entries(items), removal_entries(items), ITEM_ID)
-        for sheet, log in sheets.items():
-            log.add(lines.where(F.col("sheet") == sheet), batch_id)
+        appends = [partial(log.add, lines.where(F.col("sheet") == sheet), batch_id) for sheet, log in sheets.items()]
+        side_by_side(spark, partial(quarantine.add, rejected_requests(checked), batch_id), *appends)
 
     def read() -> DataFrame:
         return stack(*[log.read() for log in sheets.values()]).drop("batch_id")

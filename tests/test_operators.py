@@ -1,6 +1,7 @@
 """The operators, against plain loops, on keys that fit a task and on keys that must be split."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import product
@@ -138,6 +139,17 @@ def test_a_text_meets_every_pattern_of_its_source(table, either_list_size):
     assert_rows(matched, [("a", "Модем DVK2", 1), ("a", "Модем DVK2", 2), ("b", "DVK2", 3)])
 
 
+def test_many_patterns_agree_with_the_standard_library(table, either_list_size):
+    chance = random.Random(5)
+    pieces = ["a", "b", "Ж", " ", "a?", "b*", "ж+", "a{0,2}", ".", "[aж]", "(a|b)", "|", r"\s", r"\b", "^", "$"]
+    patterns = ["".join(chance.choices(pieces, k=4)) for _ in range(300)]
+    texts = ["".join(chance.choices("aAbжЖ \u00a0\n", k=chance.randrange(1, 6))) for _ in range(100)]
+    listed = table("source string, pattern string, id int", [("s", pattern, n) for n, pattern in enumerate(patterns)])
+    matched = match_patterns(table("source string, text string", [("s", text) for text in texts]), listed)
+    expected = [(text, n) for text in texts for n, pattern in enumerate(patterns) if re.search(pattern, text, re.I)]
+    assert_rows(matched.select("text", "id"), expected)
+
+
 TERMS = [(5, "JBBA X"), (1, "JBBA"), (2, "ЩРК-4"), (3, "jbba"), (4, "Y+"), (6, None), (7, ""), (8, "İzσ"), (9, "Q")]
 
 

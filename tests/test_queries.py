@@ -4,6 +4,7 @@ import random
 import re
 import sys
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -22,6 +23,7 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
+DOCUMENTED_RESULTS = Path(__file__).parent.parent / "docs" / "results.md"
 LISTS = {"share_files", "match_rules", "equipment_catalog"}
 ROW_IDS = {"source_file", "row_no", "request_id", "posted_at", "snapshot_date", "snapshot_week"}
 # A join without a key, a Python call per row, or all rows sorted in one task.
@@ -135,9 +137,11 @@ def test_awkward_values_with_lists_too_long_to_inline(request, run_query, random
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name != "latest_snapshot_files"])
-def test_empty_tables(request, run_query, empty_dir, name):
+def test_empty_tables_give_the_documented_columns(request, run_query, empty_dir, name):
     total_rows = 1 if name in ("discrepancy_rollup", "approx_register_counts") else 0
-    assert run_query(request.node, empty_dir).num_rows == total_rows
+    result = run_query(request.node, empty_dir)
+    assert result.num_rows == total_rows
+    assert f"| `{name}` | {', '.join(result.column_names)} |" in DOCUMENTED_RESULTS.read_text("utf-8")
 
 
 def test_a_drive_without_dated_workbooks_is_an_error(spark, empty_dir):
