@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from siteledger.operators.joins import lookup
 from siteledger.operators.rows import stack
-from siteledger.session import materialize, rows_per_task
+from siteledger.session import materialize, materialize_as_table, rows_per_task
 
 _ROUTE_STEP = pa.struct([("node", pa.string()), ("hops", pa.int32())])
 
@@ -23,10 +23,10 @@ def connected_groups(links: DataFrame) -> DataFrame:
     and Beyond" (2014), until every group is a star. The number of passes grows with the logarithm of the
     longest chain, the number of links never grows, and a node's neighbours are never gathered in one place.
     """
-    edges = links.where(F.col("a") != F.col("b"))
-    edges = materialize(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("peer")).distinct())
+    ends = [F.greatest("a", "b").alias("node"), F.least("a", "b").alias("peer")]
+    edges = materialize_as_table(links.where(F.col("a") != F.col("b")).select(ends).distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize_as_table(_small_star(_large_star(edges)))
     roots = edges.select(F.col("peer").alias("node"), "peer").distinct()
     return stack(edges, roots).withColumnRenamed("peer", "root")
 

@@ -83,6 +83,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for loops that join a result with itself.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies. After a dozen passes that
+    number has millions of digits and planning stalls. A written table is known by its real size.
+    """
+    path = output_folder(rows.sparkSession, None)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once, so that one's last tasks and commit leave no cores idle.
 

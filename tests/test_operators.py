@@ -187,7 +187,10 @@ def test_connected_groups(table):
     links = [*zip(chain, chain[1:]), *[(node, hub[0]) for node in hub], *zip(circle, circle[1:] + circle[:1])]
     links += [tuple(pair) for pair in groups[3:]] * 2 + [("self", "self"), (None, chain[0])]
     expected = [(node, min(group)) for group in groups for node in group]
-    assert_rows(connected_groups(table("a string, b string", links)), expected)
+    found = connected_groups(table("a string, b string", links))
+    assert_rows(found, expected)
+    # An estimate that compounds from pass to pass would stall the planning of longer chains.
+    assert found._jdf.queryExecution().optimizedPlan().stats().simpleString().endswith("KiB")
 
 
 def test_reachable_places(table, either_key_size):
