@@ -14,6 +14,7 @@ from siteledger.functions.patterns import any_of, escaped, first_term, with_flag
 from siteledger.functions.text import fold_case, substrings
 from siteledger.operators.joins import lookup
 from siteledger.operators.lists import rows_if_short
+from siteledger.session import materialize
 
 # Terms meet texts through at most this many of their leading characters.
 _ANCHOR_LENGTH = 4
@@ -43,7 +44,7 @@ class Catalog:
         if self._listed is None:
             label = F.col("term") if canonical else F.regexp_substr(text, with_flags(escaped("sought")))
             labels = (
-                self.occurrences(rows.select(text).distinct(), text)
+                self._occurrences(rows, text)
                 .groupBy(text)
                 .agg(F.min_by(label, F.struct("position", "term_ord")).alias(into))
             )
@@ -59,19 +60,6 @@ class Catalog:
         """Only the rows that have a label, with that label as ``equipment``."""
         return self.label(rows, text, canonical=canonical).dropna(subset="equipment")
 
-    def occurrences(self, texts: DataFrame, text: str) -> DataFrame:
-        """One row per input row and term in its text, with the term's columns and its first ``position``."""
-        anchors = F.concat(*[substrings("_folded", length) for length in range(1, _ANCHOR_LENGTH + 1)])
-        offered = texts.withColumn("_folded", fold_case(text)).withColumn("_anchor", F.explode(anchors))
-        wanted = self.terms.withColumn("_anchor", F.substring(fold_case("sought"), 1, _ANCHOR_LENGTH))
-        return (
-            offered.drop("_folded")
-            .join(wanted, "_anchor")
-            .withColumn("position", F.regexp_instr(text, with_flags(escaped("sought"))))
-            .where(F.col("position") > 0)
-            .drop("_anchor")
-        )
-
     def cut_out(self, texts: DataFrame, text: str, into: str) -> DataFrame:
         """Add the text with a space in place of every occurrence of a term, longer terms going first."""
         if self._listed is not None:
@@ -81,9 +69,23 @@ class Catalog:
         sized = F.struct(F.length("sought"), escaped("sought").alias("term"))
         longest_first = F.sort_array(F.collect_set(sized), asc=False)
         present = (
-            self.occurrences(texts.select(text).distinct(), text)
+            self._occurrences(texts, text)
             .groupBy(text)
             .agg(F.array_join(longest_first["term"], "|").alias("_terms"))
         )
         cut = F.coalesce(F.regexp_replace(text, with_flags(F.col("_terms")), " "), text)
         return lookup(texts, present, [text]).withColumn(into, cut).drop("_terms")
+
+    def _occurrences(self, rows: DataFrame, text: str) -> DataFrame:
+        """One row per distinct text and term in it, with the term's columns and its first ``position``."""
+        # A text has several anchors per character, so its hash stands in for it until a term is a candidate.
+        texts = materialize(rows.select(text).distinct().withColumn("_hash", F.xxhash64(text)))
+        anchors = F.concat(*[substrings("_folded", length) for length in range(1, _ANCHOR_LENGTH + 1)])
+        offered = texts.withColumn("_folded", fold_case(text)).select("_hash", F.explode(anchors).alias("_anchor"))
+        wanted = self.terms.withColumn("_anchor", F.substring(fold_case("sought"), 1, _ANCHOR_LENGTH))
+        return (
+            offered.join(wanted, "_anchor")
+            .join(texts, "_hash")
+            .withColumn("position", F.regexp_instr(text, with_flags(escaped("sought"))))
+            .where(F.col("position") > 0)
+        )

@@ -28,34 +28,39 @@ def similar_names(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
-    (left_name,), (right_name,) = left.columns, right.columns
-    sets = materialize(_rarest_first(stack(left, right)))
-    left_sets = sets.select(left_name, F.col("grams").alias("left_grams")).dropna()
-    right_sets = sets.select(right_name, F.col("grams").alias("right_grams")).dropna()
+    names = stack(left, right).withColumn("name", F.coalesce(*left.columns, *right.columns))
+    # Each name has as many rows as trigrams on the way, so a number travels in its place.
+    names = materialize(names.withColumn("id", F.monotonically_increasing_id()))
+    sets = materialize(names.join(_rarest_first(names), "id"))
+    left_sets = sets.select(*left.columns, "id", "grams").dropna().toDF(*left.columns, "left_id", "left_grams")
+    right_sets = sets.select(*right.columns, "id", "grams").dropna().toDF(*right.columns, "right_id", "right_grams")
 
-    bound = threshold - _SLACK
-    smaller_side = F.when(F.col("left_size") <= F.col("right_size"), "left").otherwise("right")
-    least_overlap = (F.col("left_size") + F.col("right_size")) * (bound / (1 + bound))
-    candidates = (
-        fan_out_join(_probes(left_sets, "left", bound), _probes(right_sets, "right", bound), ["gram", "smaller"])
-        .where((F.col("smaller") == smaller_side) & (F.least("left_rest", "right_rest") >= least_overlap))
-        .select(left_name, right_name)
-        .distinct()
-    )
-    compared = lookup(lookup(candidates, left_sets, [left_name], "inner"), right_sets, [right_name], "inner")
+    compared = _candidates(left_sets, right_sets, threshold - _SLACK)
+    compared = lookup(lookup(compared, left_sets, ["left_id"], "inner"), right_sets, ["right_id"], "inner")
     compared = compared.withColumn("shared", computed_once(F.size(F.array_intersect("left_grams", "right_grams"))))
     similarity = F.col("shared") / (F.size("left_grams") + F.size("right_grams") - F.col("shared"))
-    return compared.where(similarity >= threshold).select(left_name, right_name, similarity.alias("similarity"))
+    return compared.where(similarity >= threshold).select(*left.columns, *right.columns, similarity.alias("similarity"))
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:
-    """Add to each name its trigrams as ``grams``, in one order for all names: rarest first."""
-    grams = names.withColumn("gram", F.explode(substrings(F.coalesce(*names.columns), 3)))
+    """Each ``id`` with the trigrams of its ``name`` as ``grams``, in one order for all names: rarest first."""
     # Three code points of 21 bits fit one number, which is cheaper to shuffle and compare than text.
-    first, second, third = (F.ascii(F.substring("gram", position, 1)).cast("bigint") for position in (1, 2, 3))
-    grams = grams.withColumn("gram", computed_once(F.shiftleft(first, 42) + F.shiftleft(second, 21) + third))
+    first, second, third = (F.ascii(F.substring("text", position, 1)).cast("bigint") for position in (1, 2, 3))
+    packed = computed_once(F.shiftleft(first, 42) + F.shiftleft(second, 21) + third).alias("gram")
+    grams = names.select("id", F.explode(substrings("name", 3)).alias("text")).select("id", packed)
     counted = lookup(grams, grams.groupBy("gram").count(), ["gram"], "inner")
-    return counted.groupBy(*names.columns).agg(collect_in_order("gram", "count").alias("grams"))
+    return counted.groupBy("id").agg(collect_in_order("gram", "count").alias("grams"))
+
+
+def _candidates(left_sets: DataFrame, right_sets: DataFrame, bound: float) -> DataFrame:
+    smaller_side = F.when(F.col("left_size") <= F.col("right_size"), "left").otherwise("right")
+    least_overlap = (F.col("left_size") + F.col("right_size")) * (bound / (1 + bound))
+    return (
+        fan_out_join(_probes(left_sets, "left", bound), _probes(right_sets, "right", bound), ["gram", "smaller"])
+        .where((F.col("smaller") == smaller_side) & (F.least("left_rest", "right_rest") >= least_overlap))
+        .select("left_id", "right_id")
+        .distinct()
+    )
 
 
 def _probes(sets: DataFrame, side: str, bound: float) -> DataFrame:
@@ -63,13 +68,13 @@ def _probes(sets: DataFrame, side: str, bound: float) -> DataFrame:
 
     A smaller set must share a greater part of itself, so it offers fewer trigrams, and only its very rarest.
     """
-    name, grams = sets.columns
-    size = F.size(grams)
+    size = F.col(f"{side}_size")
     shared_part = F.when(F.col("smaller") == side, 2 * bound / (1 + bound)).otherwise(bound)
-    rarest = F.slice(grams, 1, (size - F.ceil(size * shared_part) + 1).cast("int"))
+    rarest = F.slice(f"{side}_grams", 1, (size - F.ceil(size * shared_part) + 1).cast("int"))
     return (
-        sets.withColumn("smaller", F.explode(F.lit(["left", "right"])))
-        .select(name, "smaller", size.alias(f"{side}_size"), F.posexplode(rarest).alias("skipped", "gram"))
-        .withColumn(f"{side}_rest", F.col(f"{side}_size") - F.col("skipped"))
+        sets.withColumn(f"{side}_size", F.size(f"{side}_grams"))
+        .withColumn("smaller", F.explode(F.lit(["left", "right"])))
+        .select(f"{side}_id", size, "smaller", F.posexplode(rarest).alias("skipped", "gram"))
+        .withColumn(f"{side}_rest", size - F.col("skipped"))
         .drop("skipped")
     )

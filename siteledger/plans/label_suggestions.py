@@ -16,7 +16,7 @@ from siteledger.operators.joins import lookup
 from siteledger.operators.labelling import Catalog
 from siteledger.session import materialize
 
-_NAME = ["asset_name", "equipment"]
+_NAME = ["name_id", "equipment"]
 # A word that every name has. Its counts are the models' sizes, and it makes every model a candidate.
 _EVERY_NAME = ""
 # What is added to each word's count and to each model's size, so that unseen words stay possible.
@@ -30,16 +30,18 @@ def suggest_labels(register: DataFrame, catalog: Catalog) -> DataFrame:
     """Each distinct main asset name with its ``equipment``, the ``suggested`` one and a ``confidence`` in that."""
     names = register.where(is_main_record()).select("asset_name").dropna().distinct()
     names = catalog.cut_out(catalog.label(names, "asset_name"), "asset_name", "rest")
-    names = materialize(names.select(*_NAME, F.array_append(words("rest"), _EVERY_NAME).alias("words")))
+    names = names.select("asset_name", "equipment", F.array_append(words("rest"), _EVERY_NAME).alias("words"))
+    # Each name has a row per word and model on the way, so a number travels in its place.
+    names = materialize(names.withColumn("name_id", F.monotonically_increasing_id()))
     best = (
         _word_counts_without_each_name(names)
         .groupBy(*_NAME, "model")
         .agg(F.sum((_log_weight() * _SCALE).cast("bigint")).alias("score"))
         .groupBy(*_NAME)
         .agg(F.sort_array(F.collect_list(F.struct("score", "model")), asc=False).alias("ranking"))
-        .select("asset_name", F.col("ranking")[0]["model"].alias("suggested"), _confidence().alias("confidence"))
+        .select("name_id", F.col("ranking")[0]["model"].alias("suggested"), _confidence().alias("confidence"))
     )
-    return names.drop("words").join(best, "asset_name", "left")
+    return names.join(best, "name_id", "left").drop("name_id", "words")
 
 
 def held_out_accuracy(suggestions: DataFrame) -> DataFrame:
@@ -66,8 +68,8 @@ def _word_counts_without_each_name(names: DataFrame) -> DataFrame:
         .where(is_known)
         # A name's words are brought together before they fan out to models, so the larger table is never shuffled.
         .groupBy(*_NAME)
-        .agg(F.collect_list(F.struct("word", "models")).alias("evidence"))
-        .select(*_NAME, (F.size("evidence") - 1).alias("known_words"), F.inline("evidence"))
+        .agg((F.count("*") - 1).alias("known_words"), F.collect_list(F.struct("word", "models")).alias("evidence"))
+        .select(*_NAME, "known_words", F.inline("evidence"))
         .select(*_NAME, "known_words", "word", F.inline("models"))
         .withColumn("count", F.col("count") - F.col("model").eqNullSafe(F.col("equipment")).cast("int"))
         .where(F.col("count") > 0)

@@ -190,9 +190,9 @@ def match_material_names(install_rows: DataFrame, stock: DataFrame, threshold: f
 
     def names(lines: DataFrame) -> DataFrame:
         spellings = lines.select("material_name").dropna().distinct()
-        return spellings.select(computed_once(normal_name("material_name")).alias("name")).distinct()
+        return spellings.select(computed_once(normal_name("material_name")).alias("name")).dropna().distinct()
 
-    stocked = materialize(names(stock))
+    stocked = names(stock)
     typed = names(install_rows.where(F.col("material_state") == NEW_MATERIAL)).join(stocked, "name", "anti")
     return similar_names(typed.toDF("typed_name"), stocked.toDF("stock_name"), threshold)
 

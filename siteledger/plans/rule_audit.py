@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteledger.functions.aggregates import total
-from siteledger.functions.patterns import is_valid_pattern
+from siteledger.functions.patterns import escaped, is_valid_pattern, with_flags
 from siteledger.functions.text import fold_lookalikes
 from siteledger.operators.joins import lookup
 from siteledger.operators.labelling import Catalog
 from siteledger.operators.matching import match_patterns
 from siteledger.operators.rows import stack
-from siteledger.plans.reconcile import BOOK, RADIO, has_valid_patterns, rule_matches
+from siteledger.plans.reconcile import BOOK, has_valid_patterns, rule_matches
 from siteledger.session import materialize
 
 
@@ -54,19 +54,20 @@ def term_usage(radio_hw: DataFrame, terms: DataFrame) -> DataFrame:
     A term that labels fewer units than contain it is hidden by other terms. ``pattern_rows`` is null for
     a term that is not a valid pattern.
     """
-    catalog = Catalog(terms)
-    types = materialize(radio_hw.groupBy(F.lit(RADIO).alias("source"), F.col("unit_type").alias("text")).count())
-    checked = catalog.terms.select("term_ord", "term", is_valid_pattern(F.col("term")).alias("is_pattern"))
-    valid = checked.where("is_pattern")
-    patterns = valid.select(F.lit(RADIO), "term", "term_ord").toDF("source", "pattern", "term_ord")
-    contained = catalog.occurrences(types, "text")
-    first = F.min_by("term_ord", F.struct("position", "term_ord")).alias("term_ord")
-    winners = contained.groupBy("text", "count").agg(first)
+    term, literal = F.col("term"), F.col("source") == "literal"
+    checked = terms.where(term != "").select("term_ord", "term", is_valid_pattern(term).alias("is_pattern"))
+    readings = F.create_map(F.lit("literal"), escaped(term), F.lit("pattern"), F.when(F.col("is_pattern"), term))
+    patterns = checked.select("term_ord", "term", F.explode(readings).alias("source", "pattern")).dropna()
+    types = radio_hw.groupBy(F.col("unit_type").alias("text")).count()
+    found = materialize(match_patterns(types.withColumn("source", F.explode(F.lit(["literal", "pattern"]))), patterns))
+
+    position = F.regexp_instr("text", with_flags(escaped(term)))
+    leftmost = F.min_by("term_ord", F.struct(position, "term_ord")).alias("term_ord")
     usage = stack(
         checked,
-        contained.select("term_ord", F.col("count").alias("literal_rows")),
-        winners.select("term_ord", F.col("count").alias("won_rows")),
-        match_patterns(types, patterns).select("term_ord", F.col("count").alias("pattern_rows")),
+        found.where(literal).select("term_ord", F.col("count").alias("literal_rows")),
+        found.where(literal).groupBy("text", F.col("count").alias("won_rows")).agg(leftmost),
+        found.where(~literal).select("term_ord", F.col("count").alias("pattern_rows")),
     )
     return usage.groupBy("term_ord").agg(
         F.max("term").alias("term"),

@@ -35,27 +35,19 @@ def suggest_rules(
     would show no discrepancy. The patterns also accept Cyrillic lookalike letters.
     """
     texts = materialize(lines.groupBy("source", "text", "site").agg(F.sum("qty").alias("qty")))
-    models = materialize(texts.select("source", "text").distinct().withColumn("model", F.explode(_models())))
-    counts = lookup(texts.where(in_region("site", region)), models, ["source", "text"], "inner")
-    counts = materialize(counts.groupBy("source", "model", "site").agg(F.sum("qty").alias("qty")))
-    in_book = F.col("source") == BOOK
-    field = counts.where(~in_book).drop("source").toDF("model", "site", "field_qty")
-    book = counts.where(in_book).drop("source").toDF("wording", "site", "book_qty")
-
-    gaps = materialize(_gaps(models.where(~in_book), texts, rules))
-    candidates = _similar_wordings(gaps.select("model"), book.select("wording").distinct(), min_similarity)
-    shared = (
-        lookup(field, candidates, ["model"], "inner")
-        .join(book, ["wording", "site"])
-        .groupBy("model", "wording", "similarity")
-        .agg(F.sum(F.least("field_qty", "book_qty")).alias("shared"), F.count("*").alias("shared_sites"))
+    counts = materialize(
+        texts.where(in_region("site", region))
+        .select("source", "site", "qty", F.explode(_models()).alias("model"))
+        .groupBy("source", "model", "site")
+        .agg(F.sum("qty").alias("qty"))
     )
-    shared = lookup(shared, field.groupBy("model").agg(F.sum("field_qty").alias("field_count")), ["model"])
-    shared = lookup(shared, book.groupBy("wording").agg(F.sum("book_qty").alias("book_count")), ["wording"])
-    agreement = (F.col("shared") / (F.col("field_count") + F.col("book_count") - F.col("shared"))).alias("agreement")
-    evidence = F.struct(agreement, "similarity", "wording", "shared_sites", "field_count", "book_count")
-    best = shared.groupBy("model").agg(F.max(evidence).alias("best")).select("model", "best.*")
-    return best.where(F.col("agreement") >= min_agreement).join(gaps, "model").select(
+    field = counts.where(F.col("source") != BOOK).drop("source").toDF("model", "site", "field_qty")
+    book = counts.where(F.col("source") == BOOK).drop("source").toDF("wording", "site", "book_qty")
+
+    gaps = materialize(_gaps(texts, rules))
+    candidates = _similar_wordings(gaps.select("model"), book.select("wording").distinct(), min_similarity)
+    best = _best_agreeing(candidates, field, book).where(F.col("agreement") >= min_agreement)
+    return best.join(gaps, "model").select(
         F.col("model").alias("rule_name"),
         _pattern_for(F.col("model")).alias("field_pattern"),
         _pattern_for(F.col("wording")).alias("book_pattern"),
@@ -79,15 +71,32 @@ def _models() -> Column:
     return F.array_distinct(F.when((F.col("source") != BOOK) & folded.rlike(_MODEL_CODE), codes).otherwise(with_words))
 
 
-def _gaps(field_models: DataFrame, texts: DataFrame, rules: DataFrame) -> DataFrame:
+def _gaps(texts: DataFrame, rules: DataFrame) -> DataFrame:
+    """The field models that no rule in effect counts alone, each with its ``gap``."""
     in_effect = materialize(check_rules(texts, rules).where("in_effect"))
-    effective = rule_matches(field_models.select("source", "text").distinct(), in_effect)
-    counted_by = lookup(field_models, effective, ["source", "text"]).select("model", "rule_ord").distinct()
+    types = texts.where(F.col("source") != BOOK).select("source", "text").distinct()
+    covered = types.join(rule_matches(types, in_effect), ["source", "text"], "left")
+    counted_by = covered.select("rule_ord", F.explode(_models()).alias("model")).distinct()
     breadth = counted_by.groupBy("rule_ord").agg(F.count("*").alias("models"))
     gap = F.when(F.bool_or(F.col("rule_ord").isNull()), "no_rule").when(F.min("models") > 1, "no_own_rule")
     return lookup(counted_by, breadth, ["rule_ord"]).groupBy("model").agg(gap.alias("gap")).dropna()
 
 
+def _best_agreeing(candidates: DataFrame, field: DataFrame, book: DataFrame) -> DataFrame:
+    """Per model, the candidate wording with the greatest ``agreement``, and the counts behind it."""
+    shared = (
+        lookup(field, candidates, ["model"], "inner")
+        .join(book, ["wording", "site"])
+        .groupBy("model", "wording", "similarity")
+        .agg(F.sum(F.least("field_qty", "book_qty")).alias("shared"), F.count("*").alias("shared_sites"))
+    )
+    shared = lookup(shared, field.groupBy("model").agg(F.sum("field_qty").alias("field_count")), ["model"])
+    shared = lookup(shared, book.groupBy("wording").agg(F.sum("book_qty").alias("book_count")), ["wording"])
+    agreement = (F.col("shared") / (F.col("field_count") + F.col("book_count") - F.col("shared"))).alias("agreement")
+    evidence = F.struct(agreement, "similarity", "wording", "shared_sites", "field_count", "book_count")
+    return shared.groupBy("model").agg(F.max(evidence).alias("best")).select("model", "best.*")
+
+
 def _similar_wordings(models: DataFrame, wordings: DataFrame, threshold: float) -> DataFrame:
     """Spaces at both ends give even a short code enough trigrams to compare."""
 

@@ -28,16 +28,21 @@ class Workbook:
 
     def __init__(self, content: bytes):
         self._package = ZipFile(io.BytesIO(content))
-        main = {kind: part for kind, part in self._related("").values()}["officeDocument"]
-        related = self._related(main)
+        main = dict(self._related("").values())["officeDocument"]
+        related, root = self._related(main), ElementTree.fromstring(self._package.read(main))
+        # The format has two namespaces, and every part uses that of the main one.
+        self._namespace = root.tag.removesuffix("workbook")
+        self._value, self._inline, self._run, self._text = (self._namespace + tag for tag in ("v", "is", "r", "t"))
         self.sheets = {
             sheet.attrib["name"]: related[value][1]
-            for sheet in self._elements(main, "sheet")
+            for sheet in root.iter(f"{self._namespace}sheet")
             for name, value in sheet.items()
             if name.endswith("}id")
         }
+        if not self.sheets:
+            raise ValueError("the package holds no workbook with sheets")
         string_parts = [part for kind, part in related.values() if kind == "sharedStrings"]
-        self._shared = [_string(item) for part in string_parts for item in self._elements(part, "si")]
+        self._shared = [self._string(item) for part in string_parts for item in self._elements(part, "si")]
 
     def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, str]]]:
         """Each stored row's number and the text of its filled cells by column number."""
@@ -47,53 +52,53 @@ class Workbook:
             cells, column = {}, 0
             for cell in row:
                 column = column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
-                if text := self._text(cell):
+                if text := self._cell_text(cell):
                     cells[column] = text
             yield row_no, cells
 
-    def _text(self, cell: Element) -> str | None:
+    def _cell_text(self, cell: Element) -> str | None:
         kind = cell.get("t", "n")
-        value = next((child for child in cell if child.tag.endswith(("}v", "}is"))), None)
-        if value is None or kind == "e":
-            return None
         if kind == "inlineStr":
-            return _string(value)
-        if not value.text:
+            item = cell.find(self._inline)
+            return None if item is None else self._string(item)
+        value = cell.findtext(self._value)
+        if not value or kind == "e":
             return None
         if kind == "s":
-            return self._shared[int(value.text)]
+            return self._shared[int(value)]
         if kind == "b":
-            return "true" if value.text == "1" else "false"
-        return _number(value.text) if kind == "n" else value.text
+            return "true" if value == "1" else "false"
+        return _number(value) if kind == "n" else value
+
+    def _string(self, item: Element) -> str:
+        """Plain or rich text, without phonetic hints."""
+        text = item.findtext(self._text, "")
+        for run in item.findall(self._run):
+            text += run.findtext(self._text, "")
+        return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text) if "_x" in text else text
 
     def _related(self, part: str) -> dict[str, tuple[str, str]]:
         """The kind and path of each part that a part points to, by id."""
         folder, name = posixpath.split(part)
+        links = ElementTree.fromstring(self._package.read(posixpath.join(folder, "_rels", f"{name}.rels")))
         return {
             link.attrib["Id"]: (
                 posixpath.basename(link.attrib["Type"]),
                 posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/"),
             )
-            for link in self._elements(posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship")
+            for link in links
         }
 
-    def _elements(self, part: str, tag: str) -> Iterator[Element]:
-        """A part's elements of one tag, each emptied after use so that a long sheet is never held whole."""
-        ending = "}" + tag
+    def _elements(self, part: str, name: str) -> Iterator[Element]:
+        """A part's elements of one name, each emptied after use so that a long sheet is never held whole."""
+        tag = self._namespace + name
         with self._package.open(part) as stream:
             for _, element in ElementTree.iterparse(stream):
-                if element.tag.endswith(ending):
+                if element.tag == tag:
                     yield element
                     element.clear()
 
 
-def _string(item: Element) -> str:
-    """Plain or rich text, without phonetic hints."""
-    runs = (child for child in item if not child.tag.endswith("}rPh"))
-    text = "".join(node.text or "" for run in runs for node in run.iter() if node.tag.endswith("}t"))
-    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
-
-
 def _number(stored: str) -> str:
     """A whole number with all its digits and no point; any other in its shortest plain form."""
     if stored.removeprefix("-").isdigit():

@@ -171,6 +171,14 @@ def test_a_name_never_teaches_its_own_label(table, catalog, either_list_size):
     assert suggested("VQRA", "") == {"VQRA": None, "": "VQRA"}
 
 
+def test_very_long_names_are_read_to_their_end(table, catalog, either_list_size):
+    filler = " ".join(f"w{number}" for number in range(20_000))
+    names = [f"{filler} модуль VQRA", f"{filler} модем DVK2", f"{filler} модем"]
+    register = table("asset_register", [("A", "0", name, "b", "NS01", DAY) for name in names])
+    suggestions = suggest_labels(register, catalog).select("equipment", "suggested")
+    assert_rows(suggestions, [("VQRA", "DVK2"), ("DVK2", "VQRA"), (None, "DVK2")])
+
+
 def test_the_forecast_beats_repeating_the_last_week(spark, sized_dir):
     statement = f"""
         WITH {sql.REQUESTS}

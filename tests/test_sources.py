@@ -1,5 +1,6 @@
 """Workbooks, archives, the raw drive and the database. The damaged files are made up for these tests."""
 
+import random
 import uuid
 from datetime import date
 
@@ -57,6 +58,20 @@ def test_omitted_rows_cells_and_addresses():
     assert list(Workbook(workbook({"s": rows})).rows("s")) == [(3, {2: "1", 3: "2", 27: "3"}), (4, {1: "4"})]
 
 
+def test_no_damage_to_a_file_fails_its_task(share):
+    chance, sound = random.Random(6), report([["cable", "монтаж", "NS01", 1, "новое"]])
+    damaged = {}
+    for number in range(2000):
+        content = bytearray(sound)
+        for _ in range(chance.randrange(1, 4)):
+            content[chance.randrange(len(content))] = chance.randrange(256)
+        damaged[f"reports/{number}"] = bytes(content)
+    decoded = drive.read_reports(share(damaged))
+    assert_rows(decoded.files.select("file_path"), zip(damaged))
+    assert_rows(decoded.rows.select("file_path"), decoded.sound_files.select("file_path"))
+    assert_rows(decoded.files.select("status").distinct(), [("ok",), ("unreadable",)])
+
+
 def test_a_register_survives_the_trip_through_a_workbook(share):
     lines = {
         1: list("header"),
