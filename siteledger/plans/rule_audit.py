@@ -106,14 +106,3 @@ def check_rule_lists(entries: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return numbered.select("file_path", "list_pos", *columns, status.alias("status"))
-
-
-def list_as_rules(checked_lists: DataFrame, file_path: str) -> DataFrame:
-    """One loaded list with the columns of ``match_rules``."""
-    entries = checked_lists.where(F.col("file_path") == file_path)
-    return entries.select(F.col("list_pos").alias("rule_ord"), "rule_name", "field_pattern", "book_pattern")
-
-
-def list_as_catalog(checked_lists: DataFrame, file_path: str) -> DataFrame:
-    """One loaded list with the columns of ``equipment_catalog``."""
-    return list_as_rules(checked_lists, file_path).select("rule_ord", "field_pattern").toDF("term_ord", "term")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siteledger.jobs import file_census, from_files, ingest
 from siteledger.jobs.reconcile import stored_results
+from siteledger.operators.labelling import Catalog
 from siteledger.plans.reports import sheet_cells
 from siteledger.plans.rule_audit import check_rule_lists
 from siteledger.session import output_folder
@@ -91,20 +92,41 @@ def load_rule_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_transport_files(
-    spark: SparkSession, data_dir: str, *, region: str = HOME_REGION, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rule_list: str | None = None,
+    region: str = HOME_REGION,
+    output: str | None = None,
 ) -> DataFrame:
-    """Run the microwave-link reconciliation from the raw workbooks to stored results per rule."""
+    """Run the microwave-link reconciliation from the raw workbooks to stored results per rule.
+
+    The rules are those of the workbook ``lists/<rule_list>`` or, without one, of ``match_rules``.
+    """
     tables, output = Tables(spark, data_dir), output_folder(spark, output)
-    from_files.reconcile_transport(tables.files(), tables.read("match_rules"), output, region)
+    files = tables.files()
+    rules = drive.read_rules(files, rule_list) if rule_list else tables.read("match_rules")
+    from_files.reconcile_transport(files, rules, output, region)
     return stored_results(spark, output).drop("snapshot_week")
 
 
 def compare_census_files(
-    spark: SparkSession, data_dir: str, *, region: str = HOME_REGION, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    term_list: str | None = None,
+    region: str = HOME_REGION,
+    output: str | None = None,
 ) -> DataFrame:
-    """Store the censuses of each branch's newest register workbook and weekly archive, and compare them."""
+    """Store the censuses of each branch's newest register workbook and weekly archive, and compare them.
+
+    The terms are those of the workbook ``lists/<term_list>`` or, without one, of ``equipment_catalog``. Finished
+    censuses are reused, so use a new ``output`` after the terms have changed.
+    """
     tables = Tables(spark, data_dir)
-    return file_census.compare_latest_files(tables.files(), tables.catalog(), output_folder(spark, output), region)
+    files = tables.files()
+    catalog = Catalog(drive.read_terms(files, term_list)) if term_list else tables.catalog()
+    return file_census.compare_latest_files(files, catalog, output_folder(spark, output), region)
 
 
 def pending_archive_census(

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siteledger.functions.constants import is_among
 from siteledger.functions.file_names import archive_name_parts, done_stem, snapshot_name_parts
 from siteledger.functions.records import link_unit_type
 from siteledger.operators.joins import keep_listed
@@ -97,13 +98,21 @@ def read_rule_lists(files: DataFrame) -> Decoded:
     return read_workbooks(in_folder(files, "lists"), layouts.RULE_LIST)
 
 
+def read_rules(files: DataFrame, name: str) -> DataFrame:
+    """One list by its file name, in sheet order, with the columns of ``match_rules``. It must be sound."""
+    decoded = read_workbooks(_named_files(files, "lists", name), layouts.RULE_LIST)
+    decoded.require_sound()
+    return decoded.rows.select(F.col("row_no").alias("rule_ord"), *layouts.RULE_LIST.columns)
+
+
+def read_terms(files: DataFrame, name: str) -> DataFrame:
+    """One list by its file name, in sheet order, with the columns of ``equipment_catalog``. It must be sound."""
+    return read_rules(files, name).select("rule_ord", "field_pattern").toDF("term_ord", "term")
+
+
 def read_reports(files: DataFrame, names: str | Sequence[str] | None = None) -> Decoded:
     """Both sheets of the named crew reports, or of all. A name without a file counts as unreadable."""
-    reports = in_folder(files, "reports")
-    if names is not None:
-        paths = sorted({f"reports/{name}" for name in ([names] if isinstance(names, str) else names)})
-        asked = list_table(files.sparkSession, "file_path", paths)
-        reports = asked.join(reports.where(F.col("file_path").isin(paths)), "file_path", "left")
+    reports = in_folder(files, "reports") if names is None else _named_files(files, "reports", names)
     return read_sheets(reports, [layouts.INSTALLS, layouts.REMOVALS])
 
 
@@ -115,3 +124,10 @@ def report_sheets(reports: Decoded) -> tuple[DataFrame, DataFrame]:
         return rows.select(F.col("file_path").alias("source_file"), "row_no", *named_cells(layout.columns))
 
     return sheet(layouts.INSTALLS), sheet(layouts.REMOVALS)
+
+
+def _named_files(files: DataFrame, folder: str, names: str | Sequence[str]) -> DataFrame:
+    """A row for each name in a folder, with null content if there is no such file."""
+    paths = sorted({f"{folder}/{name}" for name in ([names] if isinstance(names, str) else names)})
+    asked = list_table(files.sparkSession, "file_path", paths)
+    return asked.join(files.where(is_among("file_path", paths)), "file_path", "left")

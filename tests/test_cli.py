@@ -4,7 +4,7 @@ import pytest
 
 from siteledger.cli import main
 from siteledger.queries import all_queries
-from tests.support.files import report
+from tests.support.files import report, table_workbook, weekly_archive
 from tests.support.frames import assert_rows
 
 
@@ -23,8 +23,30 @@ def test_options_reach_the_query(spark, data_dir, tmp_path, output):
     assert spark.read.json(f"{output}/site_balance").count() == 2
 
 
-def test_a_folder_of_raw_files_serves_as_the_drive(spark, tmp_path, capsys):
-    (tmp_path / "drive" / "reports").mkdir(parents=True)
-    (tmp_path / "drive" / "reports" / "act 1.xlsx").write_bytes(report([["cable", "монтаж", "NS01", 1, "новое"]]))
-    main(["combine_report_files", str(tmp_path), "--strict"])
+@pytest.fixture
+def raw_dir(tmp_path):
+    """A data folder with no table at all, only raw files."""
+    files = {
+        "reports/act 1.xlsx": report([["cable", "монтаж", "NS01", 1, "новое"]]),
+        "balances/1_ОС_auto_10.02.2025.xlsx": table_workbook("DEGNO", [["A", 0, "Модем DVK2", "b", "NS01"]]),
+        "transport/links.xlsx": table_workbook("HIJ", [["NS01", "OKR-2", "DVK2"]] * 3),
+        "weekly/1_hw_W2506.csv.zip": weekly_archive("1_hw_W2506", [("NS", "NS01", "DVK2 r2")] * 2),
+        "lists/terms.xlsx": table_workbook("A", [["DVK2"]], ["hw list"]),
+    }
+    for name, content in files.items():
+        path = tmp_path / "drive" / name
+        path.parent.mkdir(parents=True)
+        path.write_bytes(content)
+    return str(tmp_path)
+
+
+def test_the_result_is_shown_unless_it_is_saved(spark, raw_dir, capsys):
+    main(["combine_report_files", raw_dir, "--strict"])
     assert "reports/act 1.xlsx" in capsys.readouterr().out
+
+
+def test_raw_files_alone_are_enough_to_reconcile(spark, raw_dir, output):
+    main(["reconcile_transport_files", raw_dir, "--rule-list", "terms.xlsx", "--save", f"{output}/links"])
+    main(["compare_census_files", raw_dir, "--term-list", "terms.xlsx", "--save", f"{output}/radio"])
+    assert_rows(spark.read.parquet(f"{output}/links"), [("DVK2", "NS01", 3, 1, 2)])
+    assert_rows(spark.read.parquet(f"{output}/radio"), [("NS01", "DVK2", "DVK2 r2", 2, 1)])

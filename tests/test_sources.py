@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from siteledger.operators.joins import keep_listed
-from siteledger.plans.rule_audit import check_rule_lists, list_as_catalog, list_as_rules
+from siteledger.plans.rule_audit import check_rule_lists
 from siteledger.sources import drive, files
 from siteledger.sources.database import read_radio_table
 from siteledger.sources.files import UnsoundFile, read_drive
@@ -191,8 +191,11 @@ def test_rule_lists(share):
         checked.select("file_path", "list_pos", "status"),
         [*expected, ("lists/terms.xlsx", 0, "ok"), ("lists/terms.xlsx", 1, "ok")],
     )
-    assert_rows(list_as_catalog(checked, "lists/terms.xlsx"), [(0, "VQRA"), (1, "2100")])
-    assert tuple(list_as_rules(checked, "lists/rules.xlsx").orderBy("rule_ord").first()) == (0, "one", "f1", "b1")
+    assert_rows(drive.read_terms(share(contents), "terms.xlsx"), [(2, "VQRA"), (3, "2100")])
+    assert tuple(drive.read_rules(share(contents), "rules.xlsx").orderBy("rule_ord").first()) == (2, "one", "f1", "b1")
+    for unusable in ("half.xlsx", "absent.xlsx"):
+        with pytest.raises(UnsoundFile, match=unusable):
+            drive.read_rules(share(contents), unusable)
 
 
 def test_the_latest_snapshot_goes_by_calendar_date_then_path(share):
