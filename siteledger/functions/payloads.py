@@ -3,6 +3,8 @@
 A sound body is ``{"items": [{"id": ..., "type": ..., "destination": ..., "data": {...}}]}``, where only
 ``destination`` is optional. A plainly sound body is parsed once. Any other is then taken apart level
 by level to find what, if anything, is wrong with it.
+
+The expressions are large, so they are put together as SQL, which reaches the JVM in one call.
 """
 
 from __future__ import annotations
@@ -10,82 +12,79 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
+from siteledger.functions.constants import sql_text
+
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unread')"
 _ITEM = "struct<id:string, type:string, destination:string, data:map<string,string>>"
 _SEALED_REQUEST = f"parts array<struct<items:array<{_ITEM}>, seal:string>>, unread string"
 _EMPTY_VALUE = r'^\s*(null|false|-?0(\.0+)?([eE][-+]?[0-9]+)?|""|\[\s*\]|\{\s*\})\s*\z'
+_OBJECT_START = r"^\s*\{"
+_QUOTE_BEFORE_BRACKET = r'"(?=[{\[]|\\u00[57][bB])'
 
 
-def _seal(body: Column) -> Column:
-    """A value to put after the body that the body itself cannot hold.
-
-    Spark stops reading at the end of the first JSON value. Finding the seal as the very next value
-    proves that the body was exactly one.
-    """
-    return F.xxhash64(body).cast("string")
-
-
-def parse_body(body: Column) -> Column:
-    """The parsed form of a body, to be passed to ``body_status`` and ``body_items``."""
-    sealed = F.concat(F.lit('{"parts":['), body, F.lit(',{"seal":"'), _seal(body), F.lit('"}]}'))
-    return F.from_json(sealed, _SEALED_REQUEST, _STRICT)
+def parse_body(body: str) -> Column:
+    """The parsed form of the column ``body``, for ``body_status`` and ``body_items``."""
+    sealed = f"""concat('{{"parts":[', {body}, ',{{"seal":"', {_seal(body)}, '"}}]}}')"""
+    return F.expr(f"from_json({sealed}, '{_SEALED_REQUEST}', {_STRICT})")
 
 
-def body_items(parsed: Column) -> Column:
+def body_items(parsed: str) -> Column:
     """The items of a sound body. Strings are decoded and other values are compact JSON text."""
-    return F.get(parsed["parts"], 0)["items"]
+    return F.expr(f"get({parsed}.parts, 0).items")
 
 
-def body_status(body: Column, parsed: Column) -> Column:
+def body_status(body: str, parsed: str) -> Column:
     """``ok``, or the first fault of ``malformed``, ``empty``, ``not_object``, ``no_items`` and ``bad_item``."""
-    plainly_sound = (
-        parsed["unread"].isNull()
-        & (F.get(parsed["parts"], 1)["seal"] == _seal(body))
-        & F.forall(body_items(parsed), lambda i: i["id"].isNotNull() & i["type"].isNotNull() & i["data"].isNotNull())
-    )
-    return F.when(plainly_sound, "ok").otherwise(_diagnosis(body))
-
-
-def last_value(members: Column, key: str) -> Column:
-    """The value of a key in a parsed JSON object. Of a repeated key the last one counts."""
-    from_end = F.array_position(F.reverse(F.map_keys(members)), key).cast("int")
-    return F.get(F.map_values(members), F.size(members) - from_end)
-
-
-def value_or(members: Column, key: str, default: Column) -> Column:
-    """The key's value if the key is present, even if that value is null, and else the default."""
-    return F.when(F.map_contains_key(members, key), last_value(members, key)).otherwise(default)
-
+    plainly_sound = f"""
+        {parsed}.unread IS NULL AND get({parsed}.parts, 1).seal = {_seal(body)}
+        AND forall(get({parsed}.parts, 0).items, i -> i.id IS NOT NULL AND i.type IS NOT NULL AND i.data IS NOT NULL)"""
+    # Each level is read as text, where a string that begins with a bracket would pass for an object
+    # or an array. A space put in front of that bracket tells them apart.
+    shape = f"""regexp_replace({body}, {sql_text(_QUOTE_BEFORE_BRACKET)}, '" ')"""
+    sealed = _elements(f"""concat('[', {shape}, ',"', {_seal(body)}, '"]')""")
+    items_text = _last_value(_members(shape), "items")
+    items = f"transform({_elements(items_text)}, item -> IF(startswith(item, '{{'), {_members('item')}, NULL))"
+    has_data = f"startswith({_last_value('item', 'data')}, '{{')"
+    is_whole = f"map_contains_key(item, 'id') AND map_contains_key(item, 'type') AND {has_data}"
+    return F.expr(f"""
+        CASE
+            WHEN {plainly_sound} THEN 'ok'
+            WHEN get({sealed}, 1) IS DISTINCT FROM {_seal(body)} THEN 'malformed'
+            WHEN {body} RLIKE {sql_text(_EMPTY_VALUE)} THEN 'empty'
+            WHEN {body} NOT RLIKE {sql_text(_OBJECT_START)} THEN 'not_object'
+            WHEN startswith({items_text}, '[') IS NOT TRUE THEN 'no_items'
+            WHEN forall({items}, item -> {is_whole}) IS NOT TRUE THEN 'bad_item'
+            ELSE 'ok'
+        END""")
+
+
+def data_value(item: str, key: str, *, else_own: bool = False, else_key: str | None = None) -> Column:
+    """The value of a key in an item's data, even if that value is null. Of a repeated key the last one counts.
+
+    Only where the key is absent, the item's own field of that name or the value of ``else_key`` may stand in.
+    """
+    data = f"{item}.data"
+    default = f"{item}.{key}" if else_own else _last_value(data, else_key) if else_key else "NULL"
+    return F.expr(f"IF(map_contains_key({data}, '{key}'), {_last_value(data, key)}, {default})")
 
-def _elements(array_text: Column) -> Column:
-    return F.from_json(array_text, "array<string>", _STRICT)
 
+def _seal(body: str) -> str:
+    """A value to put after the body that the body itself cannot hold.
 
-def _members(object_text: Column) -> Column:
-    return F.from_json(object_text, "map<string,string>", _STRICT)
+    Spark stops reading at the end of the first JSON value. Finding the seal as the very next value
+    proves that the body was exactly one.
+    """
+    return f"CAST(xxhash64({body}) AS STRING)"
 
 
-def _opens_with(value: Column, bracket: str) -> Column:
-    return F.coalesce(value.startswith(bracket), F.lit(False))
+def _elements(array_text: str) -> str:
+    return f"from_json({array_text}, 'array<string>', {_STRICT})"
 
 
-def _is_sound_item(members: Column) -> Column:
-    has_data = _opens_with(last_value(members, "data"), "{")
-    return has_data & F.map_contains_key(members, "id") & F.map_contains_key(members, "type")
+def _members(object_text: str) -> str:
+    return f"from_json({object_text}, 'map<string,string>', {_STRICT})"
 
 
-def _diagnosis(body: Column) -> Column:
-    # Each level is read as text, where a string that begins with a bracket would pass for an object
-    # or an array. A space put in front of that bracket tells them apart.
-    shape = F.regexp_replace(body, r'"(?=[{\[]|\\u00[57][bB])', '" ')
-    sealed = _elements(F.concat(F.lit("["), shape, F.lit(',"'), _seal(body), F.lit('"]')))
-    items_text = last_value(_members(shape), "items")
-    items = F.transform(_elements(items_text), lambda item: F.when(item.startswith("{"), _members(item)))
-    return (
-        F.when(~F.get(sealed, 1).eqNullSafe(_seal(body)), "malformed")
-        .when(body.rlike(_EMPTY_VALUE), "empty")
-        .when(~body.rlike(r"^\s*\{"), "not_object")
-        .when(~_opens_with(items_text, "["), "no_items")
-        .when(~F.forall(items, _is_sound_item), "bad_item")
-        .otherwise("ok")
-    )
+def _last_value(members: str, key: str) -> str:
+    from_end = f"CAST(array_position(reverse(map_keys({members})), '{key}') AS INT)"
+    return f"get(map_values({members}), size({members}) - {from_end})"

@@ -11,9 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from siteledger.functions.records import in_region
-from siteledger.jobs.reconcile import store_reconciliation
+from siteledger.jobs import reconcile
 from siteledger.operators.rows import stack
-from siteledger.plans import reconcile, reports, sites, warehouse
+from siteledger.plans import reports, sites, warehouse
 from siteledger.session import side_by_side
 from siteledger.sinks.records import publish_json
 from siteledger.sinks.tables import store
@@ -28,8 +28,7 @@ _latest_stock = partial(drive.read_latest_snapshots, kind=STOCK_KIND)
 def reconcile_transport(files: DataFrame, match_rules: DataFrame, output: str, region: str = HOME_REGION) -> None:
     """Store the reconciliation of all link workbooks with each branch's newest register."""
     register, hardware = _read(files, output, _latest_registers, drive.read_transport)
-    lines = stack(reconcile.book_lines(register.rows, region), reconcile.transport_lines(hardware.rows))
-    store_reconciliation(lines, reconcile.transport_rules(match_rules), output)
+    reconcile.reconcile_transport(register.rows, hardware.rows, match_rules, output, region)
 
 
 def publish_site_balances(

@@ -1,4 +1,8 @@
-"""Stored reconciliation results: one per rule name, with the rules' statuses beside them."""
+"""Stored reconciliation results: one per rule name, sorted by site.
+
+A run replaces the result of each rule that gives rows and leaves all others. ``rule_status`` beside the results
+tells for each rule of the last run whether it was used, and if not, why.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +11,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteledger.plans.reconcile import rule_counts, rule_status, site_discrepancies
+from siteledger.operators.rows import stack
+from siteledger.plans import reconcile
 from siteledger.session import materialize
 from siteledger.sinks.tables import StoredTable, store
+from siteledger.vocabulary import HOME_REGION
 
 _RESULTS = (
     "rule_name string, site string, field_count bigint, book_count bigint, discrepancy bigint, "
@@ -17,16 +23,29 @@ _RESULTS = (
 )
 
 
-def store_reconciliation(lines: DataFrame, rules: DataFrame, output: str, week: date | None = None) -> None:
-    """Replace the stored result of each rule that gives rows, sorted by site, and leave all other results.
+def reconcile_transport(
+    register: DataFrame, transport_hw: DataFrame, match_rules: DataFrame, output: str, region: str = HOME_REGION
+) -> None:
+    """Store the reconciliation of the link hardware with one snapshot of the register, under the given rules."""
+    lines = stack(reconcile.book_lines(register, region), reconcile.transport_lines(transport_hw))
+    _store(lines, reconcile.transport_rules(match_rules), output, week=None)
 
-    ``rule_status`` beside the results tells for each rule of this run whether it was used, and if not, why.
-    ``week`` is that of the field's export, if it has one.
-    """
-    counts = materialize(rule_counts(lines, rules))
-    status = store(rule_status(counts, rules), output, "rule_status")
-    stamps = {"snapshot_week": F.lit(week).cast("date"), "rule_key": _rule_key(F.col("rule_name"))}
-    _results(lines.sparkSession, output).replace_partitions(site_discrepancies(counts, status).withColumns(stamps))
+
+def reconcile_radio(
+    register: DataFrame,
+    radio_hw: DataFrame,
+    week: date | None,
+    patterns: DataFrame | Sequence[str],
+    output: str,
+    region: str = HOME_REGION,
+) -> None:
+    """Store the reconciliation of one week's export with one snapshot of the register, for a catalog or a list."""
+    if isinstance(patterns, DataFrame):
+        rules = reconcile.radio_rules(patterns)
+    else:
+        rules = reconcile.pattern_rules(register.sparkSession, patterns)
+    field = reconcile.radio_lines(radio_hw.where(F.col("snapshot_week") == F.lit(week)), region)
+    _store(stack(reconcile.book_lines(register, region), field), rules, output, week)
 
 
 def stored_results(spark: SparkSession, output: str, rule_name: str | None = None) -> DataFrame:
@@ -37,6 +56,14 @@ def stored_results(spark: SparkSession, output: str, rule_name: str | None = Non
     return results.drop("rule_key")
 
 
+def _store(lines: DataFrame, rules: DataFrame, output: str, week: date | None) -> None:
+    counts = materialize(reconcile.rule_counts(lines, rules))
+    status = store(reconcile.rule_status(counts, rules), output, "rule_status")
+    stamps = {"snapshot_week": F.lit(week).cast("date"), "rule_key": _rule_key(F.col("rule_name"))}
+    results = reconcile.site_discrepancies(counts, status).withColumns(stamps)
+    _results(lines.sparkSession, output).replace_partitions(results)
+
+
 def _results(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/results", _RESULTS, partition_by=("rule_key",), sorted_by=("site",))
 

@@ -76,7 +76,8 @@ def merge_master_rows(*masters: DataFrame) -> DataFrame:
 def radio_weekly_changes(radio_hw: DataFrame, catalog: Catalog) -> DataFrame:
     """The models whose count at a site differs from the export before. A site missing from either is no change."""
     units = catalog.label(radio_hw.dropna(subset="site"), "unit_type")
-    counted = units.groupBy("snapshot_week", "site", "equipment").count()
+    # Once counted, a site has at most a row per week and model, and one shuffle by site serves all that follows.
+    counted = units.groupBy("snapshot_week", "site", "equipment").count().repartition("site")
     week, qty = F.col("snapshot_week"), F.col("count")
     # Each count is the new side of its own week and the old side of the next.
     none = F.lit(0).cast("bigint")

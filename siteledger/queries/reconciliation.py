@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siteledger.jobs.reconcile import store_reconciliation, stored_results
+from siteledger.jobs import reconcile as jobs
 from siteledger.operators.rows import stack
 from siteledger.plans import reconcile, rule_audit
 from siteledger.plans.rule_suggestions import suggest_rules
@@ -63,8 +62,9 @@ def reconcile_transport(
 ) -> DataFrame:
     """Compare installed microwave-link hardware with the books for every rule and site, and store the results."""
     tables, output = Tables(spark, data_dir), output_folder(spark, output)
-    store_reconciliation(*_transport_network(tables, region), output)
-    return stored_results(spark, output).drop("snapshot_week")
+    register, transport_hw = tables.newest("asset_register"), tables.read("transport_hw")
+    jobs.reconcile_transport(register, transport_hw, tables.read("match_rules"), output, region)
+    return jobs.stored_results(spark, output).drop("snapshot_week")
 
 
 RECONCILE_RADIO_SQL = f"WITH {_RULES_AND_LINES} SELECT * EXCLUDE (network) FROM results WHERE network = 'radio'"
@@ -80,12 +80,10 @@ def reconcile_radio(
 ) -> DataFrame:
     """Compare installed base-station units with the books for every catalog term, or for the given patterns."""
     tables, output = Tables(spark, data_dir), output_folder(spark, output)
-    if patterns is None:
-        rules = reconcile.radio_rules(tables.read("equipment_catalog"))
-    else:
-        rules = reconcile.pattern_rules(spark, patterns)
-    _store_radio_week(tables, rules, max(tables.dates("radio_hw"), default=None), region, output)
-    return stored_results(spark, output).drop("snapshot_week")
+    week = max(tables.dates("radio_hw"), default=None)
+    rules = tables.read("equipment_catalog") if patterns is None else patterns
+    jobs.reconcile_radio(tables.newest("asset_register"), tables.read("radio_hw"), week, rules, output, region)
+    return jobs.stored_results(spark, output).drop("snapshot_week")
 
 
 REFRESH_PATTERN_RESULTS_SQL = f"""
@@ -126,10 +124,12 @@ def refresh_pattern_results(
     A pattern that the second run does not have, or skips, keeps its earlier result; ``snapshot_week`` shows which.
     """
     tables, output = Tables(spark, data_dir), output_folder(spark, output)
-    newest_first = zip(reversed(tables.dates("radio_hw")), [patterns, earlier_patterns])
-    for week, run_patterns in reversed(list(newest_first)):
-        _store_radio_week(tables, reconcile.pattern_rules(spark, run_patterns), week, region, output)
-    return stored_results(spark, output)
+    register, radio_hw = tables.newest("asset_register"), tables.read("radio_hw")
+    weeks = tables.dates("radio_hw")[-2:]
+    for week in weeks:
+        rules = patterns if week == weeks[-1] else earlier_patterns
+        jobs.reconcile_radio(register, radio_hw, week, rules, output, region)
+    return jobs.stored_results(spark, output)
 
 
 RULE_STATUS_SQL = f"WITH {_RULES_AND_LINES} SELECT * FROM statuses"
@@ -217,12 +217,9 @@ def suggest_match_rules(
     return suggest_rules(*_transport_network(Tables(spark, data_dir), region), region, min_agreement=min_agreement)
 
 
-def _book(tables: Tables, region: str) -> DataFrame:
-    return reconcile.book_lines(tables.newest("asset_register"), region)
-
-
 def _transport_network(tables: Tables, region: str) -> tuple[DataFrame, DataFrame]:
-    lines = stack(_book(tables, region), reconcile.transport_lines(tables.read("transport_hw")))
+    book = reconcile.book_lines(tables.newest("asset_register"), region)
+    lines = stack(book, reconcile.transport_lines(tables.read("transport_hw")))
     return lines, reconcile.transport_rules(tables.read("match_rules"))
 
 
@@ -232,8 +229,3 @@ def _both_networks(tables: Tables, region: str) -> tuple[DataFrame, DataFrame]:
         stack(lines, reconcile.radio_lines(tables.newest("radio_hw"), region)),
         stack(rules, reconcile.radio_rules(tables.read("equipment_catalog"))),
     )
-
-
-def _store_radio_week(tables: Tables, rules: DataFrame, week: date | None, region: str, output: str) -> None:
-    field = reconcile.radio_lines(tables.snapshot("radio_hw", week), region)
-    store_reconciliation(stack(_book(tables, region), field), rules, output, week)

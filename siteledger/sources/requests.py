@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.functions.evaluation import computed_once
-from siteledger.functions.payloads import body_items, body_status, last_value, parse_body, value_or
+from siteledger.functions.payloads import body_items, body_status, data_value, parse_body
 
 # The keys of an item that its data may override, and the keys that only its data has.
 ITEM_KEYS = {"item_id": "id", "item_type": "type", "destination": "destination"}
@@ -33,11 +33,10 @@ def read_request_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_requests(requests: DataFrame) -> DataFrame:
     """Add each request's ``status`` and, if that is ``ok``, its ``items``. Works on streams too."""
-    body, parsed = F.col("body"), F.col("parsed")
     return (
-        requests.withColumn("parsed", computed_once(parse_body(body)))
-        .withColumn("status", computed_once(body_status(body, parsed)))
-        .withColumn("items", F.when(F.col("status") == "ok", body_items(parsed)))
+        requests.withColumn("parsed", computed_once(parse_body("body")))
+        .withColumn("status", computed_once(body_status("body", "parsed")))
+        .withColumn("items", F.when(F.col("status") == "ok", body_items("parsed")))
         .drop("parsed")
     )
 
@@ -53,16 +52,14 @@ def explode_items(checked: DataFrame) -> DataFrame:
     A key that is present in an item's data wins even if its value is null: it hides the item's own
     ``id``, ``type`` or ``destination``, and a null ``baseStation`` keeps ``origin`` from being the warehouse.
     """
-    item = F.col("item")
-    data = item["data"]
     items = checked.select("request_id", "posted_at", F.posexplode("items").alias("position", "item"))
     return items.select(
         "request_id",
         (F.col("position") + 1).alias("item_no"),
         "posted_at",
-        *[value_or(data, key, item[key]).alias(name) for name, key in ITEM_KEYS.items()],
-        *[last_value(data, key).alias(name) for name, key in DATA_KEYS.items()],
-        value_or(data, DATA_KEYS["base_station"], last_value(data, DATA_KEYS["warehouse"])).alias("origin"),
+        *[data_value("item", key, else_own=True).alias(name) for name, key in ITEM_KEYS.items()],
+        *[data_value("item", key).alias(name) for name, key in DATA_KEYS.items()],
+        data_value("item", DATA_KEYS["base_station"], else_key=DATA_KEYS["warehouse"]).alias("origin"),
     )
 
 

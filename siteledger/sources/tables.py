@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siteledger import filesystem
@@ -63,10 +62,6 @@ class Tables:
         """The dates of all its snapshots, oldest first."""
         return dates(self.read(name), SNAPSHOT_COLUMNS[name])
 
-    def snapshot(self, name: str, day: date | None) -> DataFrame:
-        """The snapshot of one date."""
-        return self.read(name).where(F.col(SNAPSHOT_COLUMNS[name]) == F.lit(day))
-
     def catalog(self) -> Catalog:
         """The equipment catalog, ready to label texts."""
         return Catalog(self.read("equipment_catalog"))

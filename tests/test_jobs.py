@@ -13,10 +13,8 @@ from siteledger.jobs.census import CensusStore
 from siteledger.jobs.file_census import archive_censuses, compare_latest_files, count_pending_archives
 from siteledger.jobs.master import MasterRegister
 from siteledger.jobs.movements import save_reports, saved_reports
-from siteledger.jobs.reconcile import store_reconciliation, stored_results
+from siteledger.jobs.reconcile import reconcile_transport, stored_results
 from siteledger.operators.labelling import Catalog
-from siteledger.operators.rows import stack
-from siteledger.plans import reconcile
 from siteledger.queries.sites import site_assets
 from siteledger.sinks.tables import Ledger, StoredTable
 from siteledger.sources.files import UnsoundFile
@@ -56,11 +54,8 @@ def data_files(*folder):
 
 def test_a_rerun_replaces_only_the_rules_that_gave_rows(spark, table, output):
     def run(hardware, rules):
-        lines = stack(
-            reconcile.book_lines(table("asset_register", sample.REGISTER)),
-            reconcile.transport_lines(table("transport_hw", hardware)),
-        )
-        store_reconciliation(lines, reconcile.transport_rules(table("match_rules", rules)), output)
+        register = table("asset_register", sample.REGISTER)
+        reconcile_transport(register, table("transport_hw", hardware), table("match_rules", rules), output)
 
     odd_name = "Ввод DC=48V/" * 40
     rules = [(0, "radio", "VQRA", "VQRA"), (1, "RADIO", "VQRA", "VQRA"), (2, odd_name, "DVK2", "DVK2")]
