@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from siteledger.functions.constants import is_among
 from siteledger.operators.lists import rows_if_short
+from siteledger.operators.rows import in_pieces, repeat_in_place, stack
 from siteledger.session import rows_per_task, task_count
 
 # Only the heaviest keys are split. Any other key then has at most one part in this many of the work.
@@ -46,16 +47,39 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     grid of lanes: each row picks a lane of its own side by its hash and is copied to every lane of the
     other side, so each pair meets exactly once. Equal rows share a lane; count them up beforehand.
     """
+    return _weighted_join(left, right, list(keys), how, F.lit(1), F.lit(1))
+
+
+def join_units(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A ``fan_out_join`` of sides whose rows each stand for ``units`` equal rows, with the result written out in full.
+
+    Counts are cut into pieces of which any two make at most a task's worth of rows. Only the pieces are
+    shuffled; each pair is expanded where it meets.
+    """
+    size = math.isqrt(rows_per_task(left.sparkSession))
+    left = in_pieces(left, "units", size, "_left_offset").withColumnRenamed("units", "_left_units")
+    right = in_pieces(right, "units", size, "_right_offset").withColumnRenamed("units", "_right_units")
+    met = _weighted_join(left, right, list(keys), how, F.col("_left_units"), F.col("_right_units"))
+    expanded = repeat_in_place(met, F.col("_left_units") * F.coalesce("_right_units", F.lit(1)))
+    return expanded.drop("_left_units", "_left_offset", "_right_units", "_right_offset")
+
+
+def _weighted_join(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, left_weight: Column, right_weight: Column
+) -> DataFrame:
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    keys = list(keys)
     right = right.dropna(subset=keys)
-    grids = _hot_key_grids(left, right, keys)
+    key = F.struct(*keys).alias("_key")
+    grids = _hot_key_grids(
+        stack(left.select(key, left_weight.alias("left")), right.select(key, right_weight.alias("right")))
+    )
+    # A stated number of tasks keeps Spark from merging partitions that are small only before the join.
+    tasks = task_count(left.sparkSession)
     if grids is None:
-        return left.join(right, keys, how)
+        return left.repartition(tasks, *keys).join(right, keys, how)
 
     cell = [*keys, "_left_lane", "_right_lane"]
-    tasks = task_count(left.sparkSession)
     left_cells = _in_lanes(left, grids, keys, own="left", other="right").repartition(tasks, *cell)
     right_cells = (
         _in_lanes(right, grids, keys, own="right", other="left")
@@ -67,21 +91,16 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_left_lane", "_right_lane", "_left_lanes", "_right_lanes", "_met")
 
 
-def _hot_key_grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame | None:
+def _hot_key_grids(weights: DataFrame) -> DataFrame | None:
     """The lane counts of at most ``MOST_HOT_KEYS`` keys, or ``None`` if no key is hot."""
-    spark = left.sparkSession
-    key = F.struct(*keys).alias("_key")
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    sizes = sides.groupBy("_key").agg(
-        F.greatest(F.count_if("is_left"), F.lit(1)).alias("left_rows"),
-        F.greatest(F.count_if(~F.col("is_left")), F.lit(1)).alias("right_rows"),
-    )
-    work = F.col("left_rows").cast("double") * F.col("right_rows")
+    spark = weights.sparkSession
+    sizes = weights.groupBy("_key").agg(*[F.greatest(F.sum(side), F.lit(1)).alias(side) for side in ("left", "right")])
+    work = F.col("left").cast("double") * F.col("right")
     task_rows, tasks = rows_per_task(spark), task_count(spark)
     hot = sizes.where(work > task_rows).orderBy(work.desc()).take(MOST_HOT_KEYS)
     if not hot:
         return None
-    grids = [(row["_key"], *_grid(row.left_rows, row.right_rows, task_rows, tasks)) for row in hot]
+    grids = [(key, *_grid(left_rows, right_rows, task_rows, tasks)) for key, left_rows, right_rows in hot]
     schema = StructType([sizes.schema["_key"]]).add("_left_lanes", "integer").add("_right_lanes", "integer")
     return spark.createDataFrame(grids, schema)
 

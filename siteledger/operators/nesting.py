@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from siteledger.functions.quantities import floor_div
 from siteledger.operators.joins import lookup
 from siteledger.operators.ordering import running_total
-from siteledger.operators.rows import stack
+from siteledger.operators.rows import repeat_in_place, stack
 from siteledger.session import materialize
 
 
@@ -44,8 +44,7 @@ def nest_in_pages(lists: Mapping[str, DataFrame], key: str, page_size: int) -> D
         return placed.select(key, "page", on_page.cast("int").alias("_copies"), F.struct(*rows.columns).alias(name))
 
     entries = stack(*[paged(name, rows) for name, rows in lists.items()]).repartition(key, "page")
-    copies = entries.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_copies"))))
-    return _gather(copies, [key, "page"], list(lists))
+    return _gather(repeat_in_place(entries, F.col("_copies")), [key, "page"], list(lists))
 
 
 def _gather(entries: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:

@@ -30,12 +30,20 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     expanded rows are never shuffled and no task expands a huge count alone.
     """
     spark = rows.sparkSession
-    piece = F.lit(min(rows_per_task(spark), _LARGEST_PIECE)).cast("bigint")
-    pieces = (
+    pieces = in_pieces(rows, copies, min(rows_per_task(spark), _LARGEST_PIECE), "_offset").drop("_offset")
+    return repeat_in_place(pieces.repartition(task_count(spark)), F.col(copies)).drop(copies)
+
+
+def in_pieces(rows: DataFrame, copies: str, size: int, offset: str) -> DataFrame:
+    """Cut each row into rows of at most ``size`` copies, which a new ``offset`` column tells apart."""
+    step = F.lit(size).cast("bigint")
+    return (
         rows.where(F.col(copies) > 0)
-        .withColumn("_done", F.explode(F.sequence(F.lit(0), F.col(copies) - 1, piece)))
-        .withColumn(copies, F.least(F.col(copies) - F.col("_done"), piece).cast("int"))
-        .drop("_done")
-        .repartition(task_count(spark))
+        .withColumn(offset, F.explode(F.sequence(F.lit(0), F.col(copies) - 1, step)))
+        .withColumn(copies, F.least(F.col(copies) - F.col(offset), step))
     )
-    return pieces.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col(copies)))).drop("_copy", copies)
+
+
+def repeat_in_place(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row a bounded number of times, in the task that holds it."""
+    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), times.cast("int")))).drop("_copy")

@@ -1,7 +1,7 @@
 """Warehouse stock as single units, linked to asset numbers and to the moves that crews reported.
 
-Units are carried as *unit groups*, one row with a count of ``units``, through every join, and only then
-expanded. So the shuffles grow with the stock lines and not with their quantities.
+Equal units travel through every join as one row with a count of ``units``, and are expanded last. So the
+shuffles grow with the stock lines and not with their quantities.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from siteledger.functions.aggregates import total
 from siteledger.functions.patterns import matches, require_valid_pattern
 from siteledger.functions.quantities import is_unit_count, unit_count, unit_count_fault
 from siteledger.functions.records import has_asset_number, is_one_of
-from siteledger.operators.joins import fan_out_join, keep_listed
+from siteledger.operators.joins import fan_out_join, join_units, keep_listed
 from siteledger.operators.ordering import pair_off
 from siteledger.operators.rows import repeat_rows, stack
 from siteledger.plans.sites import site_assets
@@ -39,7 +39,8 @@ def warehouse_units(
     So a batch of q units and m assets gives q times m rows. ``pattern`` narrows the materials, not the
     assets. Every null text is filled with the marker for "no asset number".
     """
-    return repeat_rows(_unit_groups(stock, register, warehouse, pattern), "units")
+    lines = _stock_lines(stock, warehouse, pattern)
+    return _as_units(join_units(lines, _asset_groups(register, lines), BATCH, "left")).select(UNIT_COLUMNS)
 
 
 def stock_movements(
@@ -57,8 +58,12 @@ def stock_movements(
     """
     moves = removals.withColumnRenamed("asset_name", "removal_name").select("asset_id", *MOVE_COLUMNS)
     moves = moves.where(F.col("asset_id").isNotNull() if match_materials else has_asset_number())
-    groups = materialize(_unit_groups(stock, register, warehouse))
-    return repeat_rows(fan_out_join(groups, moves, ["asset_id"], "left"), "units").select(*UNIT_COLUMNS, *MOVE_COLUMNS)
+    lines = _stock_lines(stock, warehouse)
+    groups = fan_out_join(lines, _asset_groups(register, lines).withColumnRenamed("units", "copies"), BATCH, "left")
+    units = (F.col("units") * F.coalesce("copies", F.lit(1))).alias("units")
+    groups = materialize(_as_units(groups).select(*UNIT_COLUMNS, units))
+    moved = join_units(groups, moves.withColumn("units", F.lit(1)), ["asset_id"], "left")
+    return moved.select(*UNIT_COLUMNS, *MOVE_COLUMNS)
 
 
 def paired_units(stock: DataFrame, register: DataFrame, warehouse: str | None = None) -> DataFrame:
@@ -66,12 +71,12 @@ def paired_units(stock: DataFrame, register: DataFrame, warehouse: str | None =
     lines = _stock_lines(stock, warehouse)
     # Each batch gets a blank partner for every unit. Blanks line up last, behind the real assets.
     blanks = lines.groupBy(*BATCH).agg(F.sum("units").alias("units")).withColumn("is_blank", F.lit(True))
-    partners = stack(_counted(_batch_assets(register, lines), "units").withColumn("is_blank", F.lit(False)), blanks)
+    partners = stack(_asset_groups(register, lines).withColumn("is_blank", F.lit(False)), blanks)
     # Packed into one value, a null batch equals itself and so still meets its blanks.
     lot = F.struct(*BATCH).alias("lot")
     pairs = pair_off(
         lines.select(lot, "material_name", "wbs", "units"),
-        materialize(partners.select(lot, "is_blank", "asset_id", "asset_name", "units")),
+        partners.select(lot, "is_blank", "asset_id", "asset_name", "units"),
         ["lot"],
     )
     paired = (~F.col("is_blank")).alias("paired")
@@ -113,16 +118,12 @@ def _batch_assets(register: DataFrame, lines: DataFrame) -> DataFrame:
     return keep_listed(assets, lines.select("warehouse").distinct(), "warehouse")
 
 
-def _counted(assets: DataFrame, name: str) -> DataFrame:
-    return assets.groupBy(*assets.columns).agg(F.count("*").alias(name))
+def _asset_groups(register: DataFrame, lines: DataFrame) -> DataFrame:
+    """The same assets, with equal lines counted up as ``units``."""
+    assets = _batch_assets(register, lines)
+    groups = materialize(assets.groupBy(*assets.columns).agg(F.count("*").alias("units")))
+    return groups.withColumn("site", F.col("warehouse"))
 
 
-def _unit_groups(stock: DataFrame, register: DataFrame, warehouse: str | None, pattern: str = "") -> DataFrame:
-    lines = _stock_lines(stock, warehouse, pattern)
-    assets = materialize(_counted(_batch_assets(register, lines), "copies")).withColumn("site", F.col("warehouse"))
-    return (
-        fan_out_join(lines, assets, BATCH, "left")
-        .withColumns({"qty": F.lit(1).cast("bigint"), "units": F.col("units") * F.coalesce("copies", F.lit(1))})
-        .select(*UNIT_COLUMNS, "units")
-        .fillna(NO_ASSET)
-    )
+def _as_units(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("qty", F.lit(1).cast("bigint")).fillna(NO_ASSET)

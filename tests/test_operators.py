@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from siteledger.operators import snapshots
 from siteledger.operators.graphs import connected_groups, reachable
-from siteledger.operators.joins import fan_out_join, keep_listed, lookup
+from siteledger.operators.joins import fan_out_join, join_units, keep_listed, lookup
 from siteledger.operators.labelling import Catalog
 from siteledger.operators.matching import match_patterns
 from siteledger.operators.nesting import nest, nest_in_pages
@@ -83,6 +83,24 @@ def test_fan_out_join_spreads_one_key_over_the_tasks(spark, left_rows, right_row
         assert largest_share_of_a_task(fan_out_join(left, right, ["key"], "left")) < 0.3
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_join_units_equals_a_join_of_the_repeated_rows(table, either_key_size, how):
+    left = table("key string, l int, units bigint", [("a", 1, 7), ("a", 1, 2), ("b", 2, 5), ("c", 3, 0), (None, 4, 3)])
+    right = table(
+        "key string, r int, units bigint", [("a", 1, 4), ("a", None, 1), ("b", 2, 0), ("c", 3, 1), (None, 4, 2)]
+    )
+    expected = repeat_rows(left, "units").join(repeat_rows(right, "units"), "key", how)
+    assert_rows(join_units(left, right, ["key"], how), expected)
+
+
+def test_join_units_spreads_one_huge_pair_and_never_shuffles_the_result(spark, table):
+    left, right = (table(f"key string, {side} int, units bigint", [("a", 1, 2000)]) for side in "lr")
+    with settings(spark, {ROWS_PER_TASK: "2500"}):
+        joined = join_units(left, right, ["key"], "left")
+    assert largest_share_of_a_task(joined) < 0.3
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString().split("Join")[0]
+
+
 def test_repeat_rows(table, either_key_size):
     rows = table("name string, n bigint", [("a", 5), ("a", 1), (None, 2), ("none", 0), ("minus", -1), ("null", None)])
     assert_rows(repeat_rows(rows, "n"), [("a",)] * 6 + [(None,)] * 2)
