@@ -137,9 +137,8 @@ def test_profiles_are_tight_stable_and_repeatable(spark, sized_dir):
 
 def test_profiles_with_fewer_builds_than_clusters(table, catalog):
     units = [("a", "VQRA"), ("b", "vqra"), ("b", "VQRA"), ("c", "DVK2"), ("d", "FAN"), (None, "DVK2")]
-    rows = builds.site_profiles(
-        table("radio_hw", [("NS", *unit, DAY) for unit in units]), catalog
-    ).orderBy("site").collect()
+    radio_hw = table("radio_hw", [("NS", *unit, DAY) for unit in units])
+    rows = builds.site_profiles(radio_hw, catalog).orderBy("site").collect()
     assert [(row.site, row.units, row.distance) for row in rows] == [("a", 1, 0), ("b", 2, 0), ("c", 1, 0)]
     assert rows[0].profile == rows[1].profile != rows[2].profile
 

@@ -135,9 +135,8 @@ def test_pair_off(table, either_key_size):
     for key in "abcd":
         queues = [[name for k, name, units in side if k == key for _ in range(units)] for side in sides]
         expected.update((key, *pair) for pair in zip(*queues))
-    left, right = table(
-        "key string, l string, units bigint", sides[0]
-    ), table("key string, r string, units bigint", sides[1])
+    left = table("key string, l string, units bigint", sides[0])
+    right = table("key string, r string, units bigint", sides[1])
     assert_rows(pair_off(left, right, ["key"]), [(*pair, units) for pair, units in expected.items()])
 
 
