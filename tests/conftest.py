@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -47,6 +48,31 @@ def table(spark):
     return lambda schema, rows: frame(spark, SCHEMAS.get(schema, schema), rows)
 
 
+@pytest.fixture(scope="module")
+def start_once():
+    """Starts some work in a thread, unless work under that key has been started. Small jobs leave most cores idle."""
+    threads, started = ThreadPoolExecutor(5), {}
+
+    def start(key, work, *arguments):
+        if key not in started:
+            started[key] = threads.submit(work, *arguments)
+        return started[key]
+
+    yield start
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def alongside(request, start_once):
+    """Gives ``work(name)`` for this case of a test, having started it for the test's other selected cases too."""
+
+    def result(work):
+        cases = [case for case in request.session.items if case.function is request.function]
+        return {case: start_once(case, work, case.callspec.params["name"]) for case in cases}[request.node].result()
+
+    return result
+
+
 @pytest.fixture(params=["whole keys", "split keys"])
 def either_key_size(request, spark):
     """Runs a test twice: as usual, and with tasks so small that ordinary keys count as hot."""

@@ -6,8 +6,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from siteledger.queries import files as queries
-from siteledger.queries.streams import stream_report_folder
+from siteledger.queries import all_queries, files
 from tests.support.frames import assert_rows
 from tests.support.plain_drive import PlainDrive
 
@@ -18,6 +17,21 @@ def big_dir(data_root):
     return str(data_root / "sf0.1")
 
 
+@pytest.fixture(scope="module")
+def result(spark, big_dir, start_once):
+    """Gives a query's result by name. All queries over files are started at once."""
+
+    def run(query):
+        return query(spark.newSession(), big_dir).toArrow()
+
+    running = {
+        name: start_once(name, run, query)
+        for name, query in all_queries().items()
+        if query.__module__ == files.__name__ or name == "stream_report_folder"
+    }
+    return lambda name: running[name].result()
+
+
 @pytest.fixture(scope="module")
 def drive(big_dir):
     return PlainDrive(big_dir)
@@ -50,27 +64,27 @@ def nulls_first(row):
     return [(value is not None, value) for value in row]
 
 
-def test_register_workbooks(spark, big_dir, drive):
-    assert_rows(queries.ingest_register_workbooks(spark, big_dir), drive.snapshots("ОС"))
+def test_register_workbooks(result, drive):
+    assert_rows(result("ingest_register_workbooks"), drive.snapshots("ОС"))
 
 
-def test_stock_workbooks(spark, big_dir, drive):
-    assert_rows(queries.ingest_stock_workbooks(spark, big_dir), drive.snapshots("ТМЦ"))
+def test_stock_workbooks(result, drive):
+    assert_rows(result("ingest_stock_workbooks"), drive.snapshots("ТМЦ"))
 
 
-def test_returns_workbooks(spark, big_dir, drive):
-    assert_rows(queries.ingest_returns_workbooks(spark, big_dir), drive.returns())
+def test_returns_workbooks(result, drive):
+    assert_rows(result("ingest_returns_workbooks"), drive.returns())
 
 
-def test_transport_workbooks(spark, big_dir, drive):
-    assert_rows(queries.ingest_transport_workbooks(spark, big_dir), drive.transport())
+def test_transport_workbooks(result, drive):
+    assert_rows(result("ingest_transport_workbooks"), drive.transport())
 
 
-def test_weekly_archives(spark, big_dir, drive):
-    assert_rows(queries.ingest_weekly_archives(spark, big_dir), drive.archives())
+def test_weekly_archives(result, drive):
+    assert_rows(result("ingest_weekly_archives"), drive.archives())
 
 
-def test_rule_lists(spark, big_dir, drive):
+def test_rule_lists(result, drive):
     expected = []
     for path, entries in drive.rule_lists().items():
         for position, (name, *patterns) in enumerate(entries):
@@ -81,32 +95,32 @@ def test_rule_lists(spark, big_dir, drive):
             else:
                 status = "repeated_name" if name in [earlier[0] for earlier in entries[:position]] else "ok"
             expected.append((path, position, name, *patterns, status))
-    assert_rows(queries.load_rule_lists(spark, big_dir), expected)
+    assert_rows(result("load_rule_lists"), expected)
 
 
-def test_report_status(spark, big_dir, drive):
+def test_report_status(result, drive):
     expected = [
         (path, status, *[len(rows) if status == "ok" else None for rows in sheets])
         for path, (status, *sheets) in drive.reports().items()
     ]
     assert {row[1] for row in expected} == {"ok", "unreadable", "missing_sheet", "bad_header"}
-    assert_rows(queries.report_file_status(spark, big_dir), expected)
+    assert_rows(result("report_file_status"), expected)
 
 
-def test_report_contents(spark, big_dir, drive):
+def test_report_contents(result, drive):
     expected = [
         (path, *[[[cell or "" for cell in row[1:]] for row in rows] for rows in sheets])
         for path, (_, *sheets) in drive.reports().items()
     ]
-    assert_rows(queries.report_contents(spark, big_dir), expected)
+    assert_rows(result("report_contents"), expected)
 
 
-def test_report_workbooks(spark, big_dir, drive):
+def test_report_workbooks(result, drive):
     expected = []
     for path, (_, installs, removals) in drive.reports(placed_only=False).items():
         expected += [(path, row_no, "монтаж", *cells) for row_no, *cells in installs]
         expected += [(path, row_no, "демонтаж", *cells, None) for row_no, *cells in removals]
-    assert_rows(queries.ingest_report_workbooks(spark, big_dir), expected)
+    assert_rows(result("ingest_report_workbooks"), expected)
 
 
 def combined(drive):
@@ -117,11 +131,11 @@ def combined(drive):
     return lines
 
 
-def test_combined_reports(spark, big_dir, drive):
-    assert_rows(queries.combine_report_files(spark, big_dir), combined(drive))
+def test_combined_reports(result, drive):
+    assert_rows(result("combine_report_files"), combined(drive))
 
 
-def test_report_folder_totals(spark, big_dir, drive):
+def test_report_folder_totals(result, drive):
     installs, arrivals = defaultdict(list), defaultdict(list)
     for path, sheet, _, _, _, cell_c, cell_d, _ in combined(drive):
         (installs[cell_c] if sheet == "монтаж" else arrivals[cell_d]).append(path)
@@ -129,10 +143,10 @@ def test_report_folder_totals(spark, big_dir, drive):
         (site, len(installs[site]), len(arrivals[site]), len({*installs[site], *arrivals[site]}))
         for site in {*installs, *arrivals}
     ]
-    assert_rows(stream_report_folder(spark, big_dir), expected)
+    assert_rows(result("stream_report_folder"), expected)
 
 
-def test_transport_reconciliation(spark, big_dir, drive):
+def test_transport_reconciliation(result, big_dir, drive):
     book = [row[3:] for row in drive.snapshots("ОС", latest_only=True) if row[4] == "0" and has("NS", row[7])]
     field, results = drive.transport(), {}
     for rule in pq.read_table(f"{big_dir}/match_rules.parquet").sort_by("rule_ord").to_pylist():
@@ -149,24 +163,24 @@ def test_transport_reconciliation(spark, big_dir, drive):
             results[name] = [
                 (name, site, installed[site], booked[site], installed[site] - booked[site]) for site in sites
             ]
-    assert_rows(queries.reconcile_transport_files(spark, big_dir), sum(results.values(), []))
+    assert_rows(result("reconcile_transport_files"), sum(results.values(), []))
 
 
-def test_census_comparison(spark, big_dir, drive, label):
+def test_census_comparison(result, drive, label):
     field = Counter(row[5:] for row in drive.archives(latest_only=True) if row[4] == "NS" and row[6])
     lines = [row for row in drive.snapshots("ОС", latest_only=True) if row[4] == "0" and "NS" in (row[7] or "")]
     book = Counter((row[7], label(row[5])) for row in lines if row[5] and label(row[5]))
     expected = [(site, label(kind), kind, qty, book.get((site, label(kind)))) for (site, kind), qty in field.items()]
     matched = {row[:2] for row in expected}
     expected += [(*key, None, None, qty) for key, qty in book.items() if key not in matched]
-    assert_rows(queries.compare_census_files(spark, big_dir), expected)
+    assert_rows(result("compare_census_files"), expected)
 
 
-def test_pending_archives(spark, big_dir, drive, label):
+def test_pending_archives(result, drive, label):
     pending = [row for row in drive.archives() if f"done/{row[0][7:-8]}.xlsx" not in drive.contents]
     counts = Counter((row[0], *row[5:]) for row in pending if row[4] == "NS" and row[6])
     assert_rows(
-        queries.pending_archive_census(spark, big_dir), [(*key, qty, label(key[2])) for key, qty in counts.items()]
+        result("pending_archive_census"), [(*key, qty, label(key[2])) for key, qty in counts.items()]
     )
 
 
@@ -174,7 +188,7 @@ def named_main_assets(drive):
     return [(row[3], *row[5:]) for row in drive.snapshots("ОС", latest_only=True) if row[4] == "0" and row[5]]
 
 
-def test_site_balances(spark, big_dir, drive):
+def test_site_balances(result, drive):
     records = defaultdict(lambda: ([], []))
     for asset in named_main_assets(drive):
         records[asset[3]][0].append(asset)
@@ -184,10 +198,10 @@ def test_site_balances(spark, big_dir, drive):
     expected = [
         (site, *[sorted(rows, key=nulls_first) for rows in lists]) for site, lists in records.items() if has("NS", site)
     ]
-    assert_rows(queries.site_balance_files(spark, big_dir), expected)
+    assert_rows(result("site_balance_files"), expected)
 
 
-def test_stock_movements(spark, big_dir, drive):
+def test_stock_movements(result, drive):
     assets, moves, expected = defaultdict(list), defaultdict(list), []
     for asset_id, name, batch, site in named_main_assets(drive):
         if batch:
@@ -200,4 +214,4 @@ def test_stock_movements(spark, big_dir, drive):
             for asset in assets[warehouse, batch] or [(None,) * 3]:
                 unit = [value or "ТМЦ" for value in (warehouse, material, batch, 1, wbs, *asset)]
                 expected += [(*unit, *move) for move in moves[unit[5]] or [(None,) * 5]] * int(float(qty))
-    assert_rows(queries.stock_movements_files(spark, big_dir), expected)
+    assert_rows(result("stock_movements_files"), expected)

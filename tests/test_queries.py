@@ -3,7 +3,7 @@
 import random
 import re
 import sys
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -91,25 +91,16 @@ def scalable_plans():
         yield
 
 
-@pytest.fixture(scope="module")
-def run_query(request, spark, scalable_plans):
-    """Gives a query's result. Small jobs leave most cores idle, so a test's other cases are started alongside."""
-    started = {}
+@pytest.fixture
+def run_query(spark, scalable_plans, alongside):
+    """Gives the result of this case's query, run in a session of its own."""
 
-    def run_alone(name, folder, own_settings):
+    def run(folder, own_settings, name):
         session = spark.newSession()
         with settings(session, own_settings):
             return QUERIES[name](session, folder).toArrow()
 
-    def result(case, folder, own_settings=None):
-        for other in request.session.items:
-            if other.function is case.function and other not in started:
-                started[other] = threads.submit(run_alone, other.callspec.params["name"], folder, own_settings or {})
-        return started[case].result()
-
-    threads = ThreadPoolExecutor(4)
-    yield result
-    threads.shutdown(cancel_futures=True)
+    return lambda folder, own_settings=None: alongside(partial(run, folder, own_settings or {}))
 
 
 def assert_matches_sql(actual, folder, name):
@@ -119,27 +110,27 @@ def assert_matches_sql(actual, folder, name):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_data(request, run_query, data_dir, name):
-    actual = run_query(request.node, data_dir)
+def test_sample_data(run_query, data_dir, name):
+    actual = run_query(data_dir)
     assert actual.num_rows > 0
     assert_matches_sql(actual, data_dir, name)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_hot_keys_nulls_and_repeats_in_another_time_zone(request, run_query, rough_dir, name):
-    actual = run_query(request.node, rough_dir, {ROWS_PER_TASK: "20", "spark.sql.session.timeZone": "Asia/Tokyo"})
+def test_hot_keys_nulls_and_repeats_in_another_time_zone(run_query, rough_dir, name):
+    actual = run_query(rough_dir, {ROWS_PER_TASK: "20", "spark.sql.session.timeZone": "Asia/Tokyo"})
     assert_matches_sql(actual, rough_dir, name)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_values_with_lists_too_long_to_inline(request, run_query, random_dir, name):
-    assert_matches_sql(run_query(request.node, random_dir, {INLINE_LIST_LIMIT: "2"}), random_dir, name)
+def test_awkward_values_with_lists_too_long_to_inline(run_query, random_dir, name):
+    assert_matches_sql(run_query(random_dir, {INLINE_LIST_LIMIT: "2"}), random_dir, name)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name != "latest_snapshot_files"])
-def test_empty_tables_give_the_documented_columns(request, run_query, empty_dir, name):
+def test_empty_tables_give_the_documented_columns(run_query, empty_dir, name):
     total_rows = 1 if name in ("discrepancy_rollup", "approx_register_counts") else 0
-    result = run_query(request.node, empty_dir)
+    result = run_query(empty_dir)
     assert result.num_rows == total_rows
     assert f"| `{name}` | {', '.join(result.column_names)} |" in DOCUMENTED_RESULTS.read_text("utf-8")
 

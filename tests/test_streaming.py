@@ -64,16 +64,20 @@ def stop_before_commit(job):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_deliveries_with_stops(spark, data_dir, tmp_path, output, name):
-    source, build = JOBS[name]
-    rows, inbox = pq.read_table(f"{data_dir}/{source}.parquet"), Inbox(spark, tmp_path, source)
-    order = random.Random(name).sample(range(rows.num_rows), rows.num_rows)
-    job = build(inbox.stream, Tables(spark, data_dir), output)
-    for delivery in range(2):
-        inbox.deliver(rows.take(order[delivery::2]))
-        stop_before_commit(job)
-        job.catch_up()
-    assert_rows(job.catch_up(), run_sql(data_dir, getattr(streams, f"STREAM_{name.upper()}_SQL")))
+def test_shuffled_deliveries_with_stops(spark, data_dir, tmp_path_factory, alongside, name):
+    def deliver_in_two_halves(name):
+        session, folder = spark.newSession(), tmp_path_factory.mktemp(name, numbered=False)
+        source, build = JOBS[name]
+        rows, inbox = pq.read_table(f"{data_dir}/{source}.parquet"), Inbox(session, folder, source)
+        order = random.Random(name).sample(range(rows.num_rows), rows.num_rows)
+        job = build(inbox.stream, Tables(session, data_dir), str(folder / "output"))
+        for delivery in range(2):
+            inbox.deliver(rows.take(order[delivery::2]))
+            stop_before_commit(job)
+            job.catch_up()
+        return job.catch_up()
+
+    assert_rows(alongside(deliver_in_two_halves), run_sql(data_dir, getattr(streams, f"STREAM_{name.upper()}_SQL")))
 
 
 def test_a_late_request_joins_two_bursts(spark, tmp_path, output):
