@@ -49,7 +49,9 @@ class Inbox:
 
     def deliver(self, rows):
         rows = arrow_table(SCHEMAS[self.name], rows) if isinstance(rows, list) else rows
-        pq.write_table(rows, self.path / f"{next(self.numbers)}.parquet")
+        # A running stream must not see the file before it is whole.
+        pq.write_table(rows, self.path / ".arriving")
+        (self.path / ".arriving").rename(self.path / f"{next(self.numbers)}.parquet")
 
 
 def stop_before_commit(job):
@@ -149,3 +151,17 @@ def test_a_real_folder_is_watched_even_for_old_files(spark, tmp_path, output):
         (folder / f"act {number}.xlsx").write_bytes(report([["cable", "монтаж", "NS01", 1, "новое"]]))
         os.utime(folder / f"act {number}.xlsx", (modified, modified))
         assert_rows(streams.stream_report_folder(spark, str(tmp_path), output=output), [("NS01", number, 0, number)])
+
+
+def test_a_running_stream_follows_new_deliveries_and_leaves_the_session_as_it_was(spark, tmp_path, output):
+    inbox = Inbox(spark, tmp_path, "movement_requests")
+    job, before = movements.asset_locations(inbox.stream, output), spark.conf.getAll
+    running = job.start(processingTime="100 milliseconds")
+    try:
+        for sent in (request(1, install("A", "NS02"), days=2), request(2, install("A", "NS01"), days=1)):
+            inbox.deliver([sent])
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_rows(job.read(), [("A", "NS02", moment(days=2), 1, 2)])
+    assert spark.conf.getAll == before
