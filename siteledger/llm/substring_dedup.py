@@ -110,22 +110,30 @@ def _route(block: pa.Table, frequencies: np.ndarray, window: int, crowd: int, sh
 
     is_ordinary, crowded = (frequency > 1) & (frequency <= crowd), np.flatnonzero(frequency > max(crowd, 1))
     ordinary = addressed(passages.anchors[is_ordinary], passages.starts[is_ordinary], passages.lengths[is_ordinary])
-    # Copies of a crowded passage meet in a shard of this block. Only the first of them is compared with other
-    # blocks, window by window, so neither a common passage nor a common anchor can fill a shard.
+    # Copies of a crowded passage meet in a shard of this block. Only those of its earliest document are compared
+    # with other blocks, window by window, so neither a common passage nor a common anchor can fill a shard.
     own_shard = np.full(len(crowded), block["block"][0].as_py())
     local = addressed(own_shard, passages.starts[crowded], passages.lengths[crowded])
-    firsts = crowded[np.unique(local["passage"].combine_chunks().dictionary_encode().indices, return_index=True)[1]]
+    _, texts, earliest = _distinct_passages(local)
+    firsts = crowded[local["doc_id"].to_numpy() == earliest[texts]]
     windows = ranges(passages.starts[firsts], passages.lengths[firsts] - window + 1)
     spread = addressed(run_hashes(words.hashes(), window)[windows], windows, np.full(len(windows), window))
     return pa.concat_tables([ordinary, local, spread])
 
 
+def _distinct_passages(by_id: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct passages, the number of each row's among them, and the earliest document of each."""
+    encoded = by_id["passage"].combine_chunks().dictionary_encode()
+    texts = encoded.indices.to_numpy()
+    return encoded.dictionary, texts, by_id["doc_id"].to_numpy()[np.unique(texts, return_index=True)[1]]
+
+
 def _search(shard: pa.Table, window: int) -> pa.Table:
     """The intervals of at least ``window`` words that a passage shares with one of an earlier document."""
     shard = shard.sort_by("doc_id")
-    doc_ids, encoded = shard["doc_id"].to_numpy(), shard["passage"].combine_chunks().dictionary_encode()
-    words, texts = Words.of(encoded.dictionary), encoded.indices.to_numpy()
-    symbols, earliest = words.symbols(), doc_ids[np.unique(texts, return_index=True)[1]]
+    distinct, texts, earliest = _distinct_passages(shard)
+    doc_ids, words = shard["doc_id"].to_numpy(), Words.of(distinct)
+    symbols = words.symbols()
     index = FmIndex(symbols, np.repeat(earliest, words.counts + 1))
 
     origins, sizes = words.offsets[texts] + texts, words.counts[texts]
