@@ -93,7 +93,7 @@ class MergeHistories:
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A unigram model or, with ``histories``, a BPE model. In its pieces a plain space stands for the space mark.
+    """A unigram model or, with ``histories``, a BPE model. In its index a plain space stands for the space mark.
 
     ``scores`` has a last entry for ``NO_PIECE``. ``surfaces`` are the bytes that each id decodes to, and
     ``byte_ids`` spell unknown characters if the model falls back on bytes. ``may_cut`` tells for any two bytes
@@ -173,4 +173,4 @@ def _require_supported(proto: ModelProto) -> None:
 def _surface(piece: ModelProto.SentencePiece, unknown: str) -> bytes:
     if piece.type == _Piece.BYTE:
         return bytes.fromhex(piece.piece[3:5])
-    return {_Piece.UNKNOWN: unknown, _Piece.CONTROL: ""}.get(piece.type, piece.piece.replace(SPACE_MARK, " ")).encode()
+    return {_Piece.UNKNOWN: unknown, _Piece.CONTROL: ""}.get(piece.type, piece.piece).encode()

@@ -12,7 +12,6 @@ search allows only such steps. Either way the ids are those of the SentencePiece
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -65,11 +64,16 @@ def decode(ids: pa.ListArray, model: PieceModel) -> pa.Array:
 
     Null ids and control pieces give nothing, and byte pieces that form no character give U+FFFD.
     """
-    data, piece_offsets = text_bytes(model.surfaces.take(ids.flatten()))
-    bounds = piece_offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())]
-    texts = (data[start:end].tobytes().decode(errors="replace") for start, end in pairwise(bounds))
-    added = " " if model.adds_space else ""
-    return pc.if_else(ids.is_valid(), pa.array([text.removeprefix(added) for text in texts], pa.string()), None)
+    surfaces, offsets = model.surfaces.take(ids.flatten()), offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+    firsts = offsets[:-1]
+    if model.trims_spaces:
+        solid = np.flatnonzero(pc.invert(pc.is_in(surfaces, pa.array([None, b"", SPACE_MARK.encode()]))))
+        firsts = np.append(solid, len(surfaces))[np.searchsorted(solid, firsts)]
+    data, starts = text_bytes(surfaces)
+    texts = (data[a:b].tobytes().decode(errors="replace") for a, b in zip(starts[firsts], starts[offsets[1:]]))
+    added = SPACE_MARK if model.adds_space or model.trims_spaces else ""
+    restored = pa.array([text.removeprefix(added).replace(SPACE_MARK, " ") for text in texts], pa.string())
+    return pc.if_else(ids.is_valid(), restored, None)
 
 
 class Encoder:
@@ -102,7 +106,8 @@ class Encoder:
             texts = pc.replace_substring_regex(pc.utf8_trim(texts, " "), " +", " ")
         if self._model.adds_space:
             texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
-        return pc.replace_substring(texts, SPACE_MARK, " ")
+        texts = pc.replace_substring(texts, SPACE_MARK, " ")
+        return pc.utf8_rtrim(texts, " ") if self._model.trims_spaces else texts
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         model = self._model
