@@ -16,7 +16,7 @@ from pyspark.sql.types import NumericType
 
 from siteledger.functions.constants import nested_constant
 from siteledger.functions.evaluation import computed_once
-from siteledger.llm.columns import or_empty, packed
+from siteledger.llm.columns import or_empty
 from siteledger.operators.joins import lookup
 from siteledger.session import materialize_as_table, task_count
 
@@ -104,9 +104,12 @@ class KdSharding:
 
     def write(self, path: str) -> None:
         """Store the rows as a new Parquet table with a folder per shard. An input column ``shard`` is replaced."""
-        placed = self._in_shards(packed(self._docs, *self._features)).repartitionById(self.shards, "shard")
+        # Under numbered names the documents' own columns cannot clash with the working ones.
+        numbered = {f"_{number}": name for number, name in enumerate(self._docs.columns)}
+        rows = self._docs.select("*", *self._features).toDF(*numbered, *self._points.columns)
+        placed = self._in_shards(rows).repartitionById(self.shards, "shard")
         ordered = placed.sortWithinPartitions("shard", F.xxhash64("doc_id", "text_crc32"), "doc_id", "size")
-        columns = [F.col("row")[name].alias(name) for name in self._docs.columns if name.lower() != "shard"]
+        columns = [F.col(number).alias(name) for number, name in numbered.items() if name.lower() != "shard"]
         ordered.select(*columns, "shard").write.partitionBy("shard").parquet(path)
 
     def _in_cells(self, points: DataFrame) -> DataFrame:
