@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,9 +15,13 @@ def is_unit_count(qty: str) -> Column:
     return F.col(qty).rlike(r"^0*[1-9][0-9]*(\.0+)?\z")
 
 
-def unit_count(qty: str) -> Column:
-    """The number of single units that the text stands for, or null if it is no positive whole number."""
-    return F.when(is_unit_count(qty), F.substring_index(qty, ".", 1).cast("bigint"))
+def unit_count(qty: str, line: Sequence[str] = ()) -> Column:
+    """The number of single units that the text stands for, or null if it is no positive whole number.
+
+    A number too large to count fails the job, with the columns that tell which ``line`` has it.
+    """
+    fault = F.raise_error(F.concat(F.lit("too many units to count: "), F.to_json(F.struct(*line, qty))))
+    return F.when(is_unit_count(qty), F.coalesce(F.substring_index(qty, ".", 1).try_cast("bigint"), fault))
 
 
 def unit_count_fault(qty: str) -> Column:

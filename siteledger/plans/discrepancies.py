@@ -122,7 +122,10 @@ def shortage_stock_cover(discrepancies: DataFrame, stock: DataFrame, catalog: Ca
     stocked = (
         catalog.labelled(stock.where(F.col("warehouse").isNotNull() & is_unit_count("qty")), "material_name")
         .groupBy("equipment")
-        .agg(F.sum(unit_count("qty")).alias("stock_units"), F.count_distinct("warehouse").alias("warehouses"))
+        .agg(
+            F.sum(unit_count("qty", line=["warehouse", "batch"])).alias("stock_units"),
+            F.count_distinct("warehouse").alias("warehouses"),
+        )
     )
     cover = short.join(stocked, "equipment", "left").fillna(0, ["stock_units", "warehouses"])
     return cover.withColumn("uncovered", F.greatest(F.col("shortage") - F.col("stock_units"), F.lit(0)))

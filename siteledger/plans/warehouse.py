@@ -25,9 +25,10 @@ UNIT_COLUMNS = ["warehouse", "material_name", "batch", "qty", "wbs", "asset_id",
 MOVE_COLUMNS = ["source_file", "row_no", "removal_name", "origin", "destination"]
 
 
-def quantity_rejects(stock: DataFrame, warehouse: str | None = None) -> DataFrame:
+def quantity_rejects(stock: DataFrame, warehouse: str | None = None, pattern: str = "") -> DataFrame:
     """The stock lines, of one warehouse or of any, that cannot be expanded to single units, with the ``reason``."""
     lines = stock if warehouse is None else stock.where(F.col("warehouse") == warehouse)
+    lines = lines.where(matches("material_name", pattern)) if pattern else lines
     return lines.withColumn("reason", unit_count_fault("qty")).dropna(subset="reason")
 
 
@@ -109,7 +110,8 @@ def _stock_lines(stock: DataFrame, warehouse: str | None = None, pattern: str =
     require_valid_pattern(stock.sparkSession, pattern)
     named = matches("material_name", pattern) if pattern else F.col("material_name").isNotNull()
     lines = stock.where(is_one_of("warehouse", warehouse) & named & is_unit_count("qty"))
-    return materialize(lines.groupBy(*BATCH, "material_name", "wbs").agg(F.sum(unit_count("qty")).alias("units")))
+    units = F.sum(unit_count("qty", line=BATCH)).alias("units")
+    return materialize(lines.groupBy(*BATCH, "material_name", "wbs").agg(units))
 
 
 def _batch_assets(register: DataFrame, lines: DataFrame) -> DataFrame:

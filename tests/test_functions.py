@@ -4,6 +4,7 @@ from datetime import date, datetime, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from siteledger.functions import file_names, patterns, quantities, records, text, times
@@ -117,6 +118,12 @@ def test_unit_counts(evaluate):
     evaluate(quantities.unit_count_fault("value"), faults)
 
 
+def test_a_count_too_large_to_hold_names_its_line(table):
+    lines = table("warehouse string, batch string, qty string", [("KZ01", "B7", "9" * 20)])
+    with pytest.raises(SparkRuntimeException, match="too many units.*KZ01.*B7.*9{20}"):
+        lines.select(quantities.unit_count("qty", line=["warehouse", "batch"])).collect()
+
+
 def test_amounts(evaluate):
     evaluate(
         quantities.amount("value"),
