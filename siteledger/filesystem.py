@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -22,23 +24,29 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
-def absolute(spark: SparkSession, path: str) -> str:
-    """The path from the root of its file system, without scheme and host."""
+def uri(spark: SparkSession, path: str) -> str:
+    """The path as a whole URI, with its scheme and with special characters escaped."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().getPath()
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values in the names of a table's top-level folders, if it is divided by the column first."""
+    system, location = _locate(spark, f"{path}/{column}=[!_]*")
+    return [entry.getPath().getName().removeprefix(f"{column}=") for entry in system.globStatus(location) or []]
 
 
-def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
-    """Store one bit as a file that is either empty or not."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short text as a file."""
     system, location = _locate(spark, path)
-    stream = system.create(location, True)
-    try:
-        stream.writeBytes("1" if raised else "")
-    finally:
-        stream.close()
+    with closing(system.create(location, True)) as stream:
+        stream.write(text.encode())
 
 
-def flag_is_raised(spark: SparkSession, path: str) -> bool:
-    """The bit stored by ``set_flag``. A flag that was never set is not raised."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text stored by ``write_text``, which is empty if none was."""
     system, location = _locate(spark, path)
-    return system.exists(location) and system.getFileStatus(location).getLen() > 0
+    if not system.exists(location):
+        return ""
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()

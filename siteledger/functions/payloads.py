@@ -20,6 +20,9 @@ _SEALED_REQUEST = f"parts array<struct<items:array<{_ITEM}>, seal:string>>, unre
 _EMPTY_VALUE = r'^\s*(null|false|-?0(\.0+)?([eE][-+]?[0-9]+)?|""|\[\s*\]|\{\s*\})\s*\z'
 _OBJECT_START = r"^\s*\{"
 _QUOTE_BEFORE_BRACKET = r'"(?=[{\[]|\\u00[57][bB])'
+_EXTREME_FRACTION = r":\s*-?(\d{7,}\.|0\.000|[\d.]+[eE])"
+_WITH_EXPONENT = r"^-?\d\.\d+E-?\d+\z"
+_ESCAPED_E = (r"\u0045", r"\u0065")
 
 
 def parse_body(body: str) -> Column:
@@ -28,9 +31,19 @@ def parse_body(body: str) -> Column:
     return F.expr(f"from_json({sealed}, '{_SEALED_REQUEST}', {_STRICT})")
 
 
-def body_items(parsed: str) -> Column:
-    """The items of a sound body. Strings are decoded and other values are compact JSON text."""
-    return F.expr(f"get({parsed}.parts, 0).items")
+def body_items(body: str, parsed: str) -> Column:
+    """The items of a sound body. Strings are decoded, numbers are plain decimals, and other values are compact JSON.
+
+    Spark's reader writes a very large or small fraction with an ``E``. The rare body that may hold one is read
+    again with each of its own ``E`` made small. A value that then still has one was a number, not a string.
+    """
+    items = f"get({parsed}.parts, 0).items"
+    lowered = f"replace(regexp_replace({body}, 'E(?![a-z])', 'e'), {', '.join(map(sql_text, _ESCAPED_E))})"
+    twins = f"from_json({lowered}, 'items array<{_ITEM}>').items"
+    fields = ", ".join(f"{_plain(f'item.{name}', f'twin.{name}')} AS {name}" for name in ("id", "type", "destination"))
+    data = f"transform_values(item.data, (key, value) -> {_plain('value', _last_of('twin.data', 'key'))})"
+    rewritten = f"zip_with({items}, {twins}, (item, twin) -> struct({fields}, {data} AS data))"
+    return F.expr(f"IF({body} RLIKE {sql_text(_EXTREME_FRACTION)}, {rewritten}, {items})")
 
 
 def body_status(body: str, parsed: str) -> Column:
@@ -86,5 +99,19 @@ def _members(object_text: str) -> str:
 
 
 def _last_value(members: str, key: str) -> str:
-    from_end = f"CAST(array_position(reverse(map_keys({members})), '{key}') AS INT)"
+    return _last_of(members, f"'{key}'")
+
+
+def _last_of(members: str, key: str) -> str:
+    from_end = f"CAST(array_position(reverse(map_keys({members})), {key}) AS INT)"
     return f"get(map_values({members}), size({members}) - {from_end})"
+
+
+def _plain(value: str, twin: str) -> str:
+    """The value, with the exponent written out if its twin shows that it is a number."""
+    digits = f"regexp_replace({value}, '0*E.*|[-.]', '')"
+    point = f"(CAST(substring_index({value}, 'E', -1) AS INT) + 1)"
+    padded = f"concat(repeat('0', 1 - {point}), {digits}, repeat('0', {point} + 1 - length({digits})))"
+    written = f"overlay({padded} PLACING '.' FROM greatest({point}, 1) + 1 FOR 0)"
+    is_number = f"{value} = {twin} AND {value} RLIKE {sql_text(_WITH_EXPONENT)}"
+    return f"IF({is_number}, concat(IF(startswith({value}, '-'), '-', ''), {written}), {value})"

@@ -17,37 +17,48 @@ from siteledger.sinks.tables import StoredTable
 from siteledger.vocabulary import HOME_REGION
 
 
+def census_settings(catalog: Catalog, region: str) -> str:
+    """Everything besides the counted rows that decides a census."""
+    return f"region {region!r} and catalog {catalog.digest}"
+
+
+def require_same_settings(path: str, stored: str, wanted: str) -> None:
+    """Fail if finished censuses were counted with other settings, rather than mix the two in one table."""
+    if stored and stored != wanted:
+        raise ValueError(f"{path} was counted with {stored}, not with {wanted}; use a new output folder")
+
+
 class DatedCensus:
-    """A census table with one partition per date, and a flag for each date that is completely written."""
+    """A census table with a partition per date, and for each complete date the settings that it was counted with."""
 
     def __init__(self, spark: SparkSession, path: str, columns: str, date_column: str):
         self.spark, self.date_column = spark, date_column
         self.table = StoredTable(spark, path, f"{columns}, {date_column} date", (date_column,), never_null="qty")
 
-    def replace(self, census: DataFrame, days: Sequence[date]) -> None:
+    def replace(self, census: DataFrame, days: Sequence[date], settings: str) -> None:
         """Make the rows that ``census`` has for these days, if any, the only ones stored for them."""
         if not days:
             return
-        self._set_complete(days, False)
+        self._record(days, "")
         scope = list_table(self.spark, self.date_column, list(map(str, days)), "date")
         self.table.replace_partitions(census.where(F.col(self.date_column).isin(list(days))), also=scope)
-        self._set_complete(days, True)
+        self._record(days, settings)
 
-    def is_complete(self, day: date) -> bool:
-        """Whether the day's census was written to the end."""
-        return filesystem.flag_is_raised(self.spark, self._flag(day))
+    def settings_of(self, day: date) -> str:
+        """What the day's census was counted with, or an empty text unless it was written to the end."""
+        return filesystem.read_text(self.spark, self._flag(day))
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The censuses of some days, each of which must be complete, or all that is stored."""
         if days is None:
             return self.table.read()
-        if missing := [str(day) for day in days if not self.is_complete(day)]:
+        if missing := [str(day) for day in days if not self.settings_of(day)]:
             raise LookupError(f"{self.table.path} has no complete census of {', '.join(missing)}")
         return self.table.read().where(F.col(self.date_column).isin(list(days)))
 
-    def _set_complete(self, days: Sequence[date], complete: bool) -> None:
+    def _record(self, days: Sequence[date], settings: str) -> None:
         for day in days:
-            filesystem.set_flag(self.spark, self._flag(day), complete)
+            filesystem.write_text(self.spark, self._flag(day), settings)
 
     def _flag(self, day: date) -> str:
         return f"{self.table.path}.complete/{day}"
@@ -70,16 +81,22 @@ class CensusStore:
 
     def store_book(self, registers: DataFrame, catalog: Catalog, days: Sequence[date]) -> None:
         """Replace the book census of these snapshot dates and leave the others."""
-        self.book.replace(book_census(registers, catalog, self.region), days)
+        self.book.replace(book_census(registers, catalog, self.region), days, census_settings(catalog, self.region))
 
     def store_field(self, radio_hw: DataFrame, catalog: Catalog, weeks: Sequence[date]) -> None:
         """Replace the field census of these weeks and leave the others."""
-        self.field.replace(field_census(radio_hw, catalog, self.region), weeks)
+        self.field.replace(field_census(radio_hw, catalog, self.region), weeks, census_settings(catalog, self.region))
 
     def backfill_book(self, registers: DataFrame, catalog: Catalog, before: date | None = None) -> list[date]:
-        """Store, in one pass, the book census of every date that has no complete one, and return those dates."""
+        """Store, in one pass, the book census of every date that has no complete one, and return those dates.
+
+        Complete dates are never rewritten, so another region or catalog than theirs is refused.
+        """
         days = [day for day in dates(registers, "snapshot_date") if before is None or day < before]
-        missing = [day for day in days if not self.book.is_complete(day)]
+        stored = {day: self.book.settings_of(day) for day in days}
+        for settings in set(stored.values()):
+            require_same_settings(self.book.table.path, settings, census_settings(catalog, self.region))
+        missing = [day for day in days if not stored[day]]
         self.store_book(registers, catalog, missing)
         return missing
 

@@ -6,33 +6,41 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from siteledger import filesystem
 from siteledger.functions.file_names import archive_name_parts
-from siteledger.operators.joins import keep_listed
+from siteledger.jobs.census import census_settings, require_same_settings
+from siteledger.operators.joins import lookup
 from siteledger.operators.labelling import Catalog
 from siteledger.plans.census import book_census, compare_census, field_census
 from siteledger.session import materialize, side_by_side
 from siteledger.sinks.tables import Ledger, StoredTable, store
 from siteledger.sources import drive
-from siteledger.sources.files import Decoded
+from siteledger.sources.files import Decoded, chosen_files
 from siteledger.vocabulary import HOME_REGION, REGISTER_KIND
 
-_REGISTER_CENSUS = "file_path string, site string, equipment string, qty bigint, snapshot_date date"
+_REGISTER_CENSUS = "file_path string, site string, equipment string, qty bigint, version string, snapshot_date date"
 _FIELD_CENSUS = "file_path string, site string, unit_type string, qty bigint, equipment string"
-_EXPORT_CENSUS = f"{_FIELD_CENSUS}, export_year int, export_week int"
+_EXPORT_CENSUS = f"{_FIELD_CENSUS}, version string, export_year int, export_week int"
 _ARCHIVE_CENSUS = f"{_FIELD_CENSUS}, stem string"
-_WEEK = ("export_year", "export_week")
 
 
 def count_pending_archives(files: DataFrame, catalog: Catalog, output: str, region: str = HOME_REGION) -> None:
-    """Store, under its stem, the census of each weekly archive that has an output neither here nor on the drive."""
+    """Store, under its stem, the census of each weekly archive that has an output neither here nor on the drive.
 
-    def write(decoded: Decoded) -> None:
-        census = field_census(decoded.rows, catalog, region, per=["file_path"])
-        _by_stem(files.sparkSession, output).replace_partitions(census.withColumn("stem", archive_name_parts()["stem"]))
+    No archive is ever counted again, so another region or catalog than that of the earlier runs is refused.
+    """
+    spark, settings, record = files.sparkSession, census_settings(catalog, region), f"{output}/archive_census.settings"
+    require_same_settings(output, filesystem.read_text(spark, record), settings)
+    filesystem.write_text(spark, record, settings)
 
-    pending = drive.weekly_archives(files).join(drive.done_stems(files), "stem", "anti")
-    _once_per_file(files, pending, drive.read_radio_exports, write, output, "archives")
+    def write(rows: DataFrame) -> None:
+        census = field_census(rows, catalog, region, per=["file_path"])
+        _by_stem(spark, output).replace_partitions(census.withColumn("stem", archive_name_parts()["stem"]))
+
+    pending = drive.weekly_archives(files).join(drive.done_stems(files), "stem", "anti").select("file_path")
+    _once_each(files, pending, drive.read_radio_exports, write, output, "archives")
 
 
 def archive_censuses(spark: SparkSession, output: str) -> DataFrame:
@@ -41,55 +49,50 @@ def archive_censuses(spark: SparkSession, output: str) -> DataFrame:
 
 
 def compare_latest_files(files: DataFrame, catalog: Catalog, output: str, region: str = HOME_REGION) -> DataFrame:
-    """Compare the stored censuses of each branch's newest register and newest archive, counting those that lack one."""
-    sides = [partial(side, files, catalog, output, region) for side in (_latest_field_census, _latest_book_census)]
-    return compare_census(*side_by_side(files.sparkSession, *sides))
-
-
-def _latest_book_census(files: DataFrame, catalog: Catalog, output: str, region: str) -> DataFrame:
-    table = _by_file(files.sparkSession, f"{output}/register_census", _REGISTER_CENSUS, "snapshot_date")
+    """Compare the stored censuses of each branch's newest register and newest archive, counting those that lack one.
 
-    def write(decoded: Decoded) -> None:
-        table.upsert(book_census(decoded.rows, catalog, region, per=["file_path", "snapshot_date"]), keys=decoded.files)
+    A census is stored under a ``version`` made of its file's path and modification time, the region and the
+    catalog. So finished work is reused only while none of these has changed.
+    """
+    spark = files.sparkSession
+    origin = F.concat_ws("\n", "file_path", F.unix_micros("modified_at"), F.lit(census_settings(catalog, region)))
+    versions = files.select("file_path", F.md5(origin).alias("version"))
 
-    latest = materialize(drive.latest_snapshots(files, REGISTER_KIND))
-    _once_per_file(files, latest, partial(drive.read_snapshots, kind=REGISTER_KIND), write, output, "registers")
-    return keep_listed(table.read(), latest, "file_path")
+    def side(name: str, schema: str, dated_by: list[str], latest: DataFrame, read: Callable, count: Callable):
+        table = StoredTable(spark, f"{output}/{name}_census", schema, tuple(dated_by), key=("version",))
+        table.recover()
+        wanted = materialize(versions.join(latest, "file_path"))
+        units = wanted.select(versions.columns)
 
+        def write(rows: DataFrame) -> None:
+            table.upsert(lookup(count(rows, catalog, region, per=["file_path", *dated_by]), units, ["file_path"]))
 
-def _latest_field_census(files: DataFrame, catalog: Catalog, output: str, region: str) -> DataFrame:
-    table = _by_file(files.sparkSession, f"{output}/export_census", _EXPORT_CENSUS, *_WEEK)
+        _once_each(files, units, read, write, output, f"{name}s")
+        return table.read().join(wanted, [*dated_by, "version"], "semi")
 
-    def write(decoded: Decoded) -> None:
-        table.upsert(field_census(decoded.rows, catalog, region, per=["file_path", *_WEEK]), keys=decoded.files)
+    exports = ["export_year", "export_week"], drive.latest_archives(files), drive.read_radio_exports
+    latest_registers = drive.latest_snapshots(files, REGISTER_KIND)
+    registers = ["snapshot_date"], latest_registers, partial(drive.read_snapshots, kind=REGISTER_KIND)
+    field = partial(side, "export", _EXPORT_CENSUS, *exports, field_census)
+    book = partial(side, "register", _REGISTER_CENSUS, *registers, book_census)
+    return compare_census(*side_by_side(spark, field, book))
 
-    latest = materialize(drive.latest_archives(files))
-    _once_per_file(files, latest, drive.read_radio_exports, write, output, "exports")
-    return keep_listed(table.read(), latest, "file_path")
 
-
-def _once_per_file(
+def _once_each(
     files: DataFrame,
-    chosen: DataFrame,
+    units: DataFrame,
     read: Callable[[DataFrame], Decoded],
-    write: Callable[[Decoded], None],
+    write: Callable[[DataFrame], None],
     output: str,
     kind: str,
 ) -> None:
-    """Read and write the chosen files that are not in ``finished_<kind>``, and list failures in ``failed_<kind>``."""
-    finished = Ledger(files.sparkSession, f"{output}/finished_{kind}", "file_path string")
-    decoded = read(keep_listed(files, finished.pending(chosen), "file_path"))
+    """Read and write the files of the units that are not in ``finished_<kind>``; list failures in ``failed_<kind>``."""
+    finished = Ledger(files.sparkSession, f"{output}/finished_{kind}", units.schema.toNullable().toDDL())
+    decoded = read(chosen_files(files, finished.pending(units)))
     store(decoded.failures, output, f"failed_{kind}")
     if not decoded.sound_files.isEmpty():
-        write(decoded)
-        finished.mark_done(decoded.sound_files)
-
-
-def _by_file(spark: SparkSession, path: str, schema: str, *partition_by: str) -> StoredTable:
-    """A table of censuses by file, whole again even if a stop damaged it and no file is left to count."""
-    table = StoredTable(spark, path, schema, partition_by, key=("file_path",))
-    table.recover()
-    return table
+        write(decoded.rows)
+        finished.mark_done(units.join(decoded.sound_files, "file_path", "semi"))
 
 
 def _by_stem(spark: SparkSession, output: str) -> StoredTable:

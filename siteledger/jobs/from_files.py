@@ -14,6 +14,7 @@ from siteledger.functions.records import in_region
 from siteledger.jobs import reconcile
 from siteledger.operators.rows import stack
 from siteledger.plans import reports, sites, warehouse
+from siteledger.plans.reconcile import RULE_ID, book_lines, listed_rules, rule_totals, transport_lines
 from siteledger.session import side_by_side
 from siteledger.sinks.records import publish_json
 from siteledger.sinks.tables import store
@@ -31,19 +32,49 @@ def reconcile_transport(files: DataFrame, match_rules: DataFrame, output: str, r
     reconcile.reconcile_transport(register.rows, hardware.rows, match_rules, output, region)
 
 
+def reconcile_radio(
+    files: DataFrame, patterns: DataFrame | Sequence[str], output: str, region: str = HOME_REGION
+) -> None:
+    """Store the reconciliation of each branch's newest archive with each branch's newest register."""
+    register, exports = _read(files, output, _latest_registers, drive.read_latest_radio_exports)
+    reconcile.reconcile_radio(register.rows, exports.rows, None, patterns, output, region)
+
+
+def store_rule_totals(
+    files: DataFrame, register: DataFrame, transport_hw: DataFrame, output: str, region: str = HOME_REGION
+) -> DataFrame:
+    """Store what each rule of each rule workbook finds in the given tables, which are scanned once for all."""
+    (lists,) = _read(files, output, drive.read_transport_rule_lists)
+    totals = rule_totals(stack(book_lines(register, region), transport_lines(transport_hw)), listed_rules(lists.rows))
+    return store(totals.drop(*RULE_ID, "field_pattern", "book_pattern"), output, "rule_totals")
+
+
+def publish_warehouse_lookup(files: DataFrame, output: str, pattern: str, place: str | None = None) -> DataFrame:
+    """Publish the units of the matching materials in one warehouse or in all, and set aside uncountable stock."""
+    register, stock = _read(files, output, _latest_registers, _latest_stock)
+    units = warehouse.warehouse_units(stock.rows, register.rows, place, pattern)
+    store(warehouse.quantity_rejects(stock.rows, place, pattern), output, "rejected_stock")
+    return publish_json(units, output, "warehouse_lookup")
+
+
 def publish_site_balances(
     files: DataFrame,
     output: str,
     site: str | None = None,
     region: str = HOME_REGION,
     contractor: str = DEFAULT_CONTRACTOR,
+    page_size: int | None = None,
 ) -> DataFrame:
-    """Publish the balance of one site or, without one, of every place in the region that has assets or returns."""
+    """Publish the balance of one site or, without one, of every place in the region that has assets or returns.
+
+    With a ``page_size`` each place gets numbered records of bounded size instead of a single one.
+    """
     register, returns = _read(files, output, _latest_registers, drive.read_returns)
     lists = [sites.site_assets(register.rows, site), sites.site_returns(returns.rows, site, contractor)]
     if site is None:
         lists = [rows.where(in_region("site", region)) for rows in lists]
-    return publish_json(sites.site_balance(*lists), output, "site_balance")
+    records = sites.site_balance_pages(*lists, page_size) if page_size else sites.site_balance(*lists)
+    return publish_json(records, output, "site_balance")
 
 
 def store_stock_movements(

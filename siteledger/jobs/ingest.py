@@ -1,66 +1,132 @@
-"""Landing raw files as Parquet tables.
+"""Landing raw files as Parquet tables, so that the output folder can serve as the data folder of other queries.
 
-Each job lands the files that it is given, replacing whatever those files gave before, lists the files that
-failed in ``<table>_failures``, and returns the whole landed table. The output folder then serves as the data
-folder of the queries on those tables.
+Branches date their files differently. Beside each table of snapshots stands the list of its files, from which
+``Tables.newest`` takes every branch's newest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.functions.times import iso_week_start
-from siteledger.sinks.tables import KeyedTable, StoredTable, store
+from siteledger.operators.rows import stack
+from siteledger.session import materialize, side_by_side
+from siteledger.sinks.tables import KeyedTable, Ledger, StoredTable, store
 from siteledger.sources import drive
-from siteledger.sources.files import Decoded
+from siteledger.sources.files import Decoded, chosen_files
+from siteledger.sources.tables import DATED_FILES
 from siteledger.vocabulary import REGISTER_KIND, STOCK_KIND
 
-
-def land_registers(files: DataFrame, output: str) -> DataFrame:
-    """Land the dated register workbooks as ``asset_register``, divided by date."""
-    return _land(drive.read_snapshots(files, REGISTER_KIND), output, "asset_register", "snapshot_date")
-
-
-def land_stock(files: DataFrame, output: str) -> DataFrame:
-    """Land the dated stock workbooks as ``warehouse_stock``, divided by date."""
-    return _land(drive.read_snapshots(files, STOCK_KIND), output, "warehouse_stock", "snapshot_date")
-
-
-def land_returns(files: DataFrame, output: str) -> DataFrame:
-    """Land the returns workbooks as ``returns_log``."""
-    return _land(drive.read_returns(files), output, "returns_log")
+_DRIVE_FILES = "file_path string, modified_at timestamp, status string, error string, row_count bigint, kind string"
+_SNAPSHOT_TABLES = {"register": "asset_register", "stock": "warehouse_stock", "weekly": "radio_hw"}
+_PARTITIONS = {
+    "asset_register": ("snapshot_date",),
+    "warehouse_stock": ("snapshot_date",),
+    "radio_hw": ("export_year", "export_week"),
+}
 
 
-def land_transport(files: DataFrame, output: str) -> DataFrame:
-    """Land the microwave-link workbooks as ``transport_hw``."""
-    return _land(drive.read_transport(files), output, "transport_hw")
-
-
-def land_radio_exports(files: DataFrame, output: str) -> DataFrame:
-    """Land the weekly archives as ``radio_hw``, divided by year and week."""
+def _radio_table(files: DataFrame) -> dict[str, Decoded]:
     decoded = drive.read_radio_exports(files)
-    rows = decoded.rows.withColumn("snapshot_week", iso_week_start(F.col("export_year"), F.col("export_week")))
-    return _land(decoded.with_rows(rows), output, "radio_hw", "export_year", "export_week")
+    week = iso_week_start(F.col("export_year"), F.col("export_week"))
+    return {"radio_hw": decoded.with_rows(decoded.rows.withColumn("snapshot_week", week))}
 
 
-def land_reports(files: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
-    """Land the two sheets of the crews' reports as ``install_rows`` and ``removal_rows``."""
+def _report_tables(files: DataFrame) -> dict[str, Decoded]:
     decoded = drive.read_reports(files)
-    installs, removals = drive.report_sheets(decoded)
-    return (
-        _land(decoded.with_rows(installs), output, "install_rows", file_column="source_file"),
-        _land(decoded.with_rows(removals), output, "removal_rows", file_column="source_file"),
+    return dict(zip(["install_rows", "removal_rows"], map(decoded.with_rows, drive.report_sheets(decoded))))
+
+
+# Each kind of file, and how it is read into the tables that it feeds.
+_READERS: dict[str, Callable[[DataFrame], dict[str, Decoded]]] = {
+    "register": lambda files: {"asset_register": drive.read_snapshots(files, REGISTER_KIND)},
+    "stock": lambda files: {"warehouse_stock": drive.read_snapshots(files, STOCK_KIND)},
+    "weekly": _radio_table,
+    "transport": lambda files: {"transport_hw": drive.read_transport(files)},
+    "returns": lambda files: {"returns_log": drive.read_returns(files)},
+    "reports": _report_tables,
+}
+
+
+def land(files: DataFrame, kind: str, output: str) -> list[DataFrame]:
+    """Land all given files of one kind, replacing whatever they gave before, and return that kind's whole tables.
+
+    The files that failed are listed in ``<table>_failures``.
+    """
+    tables = []
+    for name, decoded in _READERS[kind](files).items():
+        table, file_column = _landed_table(decoded.rows, output, name)
+        upsert = partial(table.upsert, decoded.rows, keys=decoded.files.withColumnRenamed("file_path", file_column))
+        side_by_side(files.sparkSession, upsert, partial(store, decoded.failures, output, f"{name}_failures"))
+        if kind in _SNAPSHOT_TABLES:
+            _dated_files(files.sparkSession, output, kind).mark_done(drive.describe_files(decoded.files))
+        tables.append(table.read())
+    return tables
+
+
+def sync(files: DataFrame, output: str) -> DataFrame:
+    """Make the landed tables hold exactly what is current on the drive, and account for every file in ``drive_files``.
+
+    A file is ``ignored`` if it is of no known kind, ``superseded`` if its branch has a newer one, and otherwise
+    ``failed`` or ``landed``. Only current files that are new or have another modification time are opened.
+    """
+    spark = files.sparkSession
+    account = StoredTable(spark, f"{output}/drive_files", _DRIVE_FILES, partition_by=("kind",), key=("file_path",))
+    account.recover()
+    before = materialize(account.read())
+    listed = materialize(_with_known_outcomes(files, before))
+    unopened = listed.where(F.col("status").isNull()).select("file_path", "modified_at", "kind")
+    to_open = chosen_files(files, unopened)
+    outcomes = side_by_side(spark, *[partial(_sync_kind, to_open, listed, kind, output) for kind in _READERS])
+    account.upsert(stack(listed.dropna(subset="status"), unopened.join(stack(*outcomes), "file_path")), keys=before)
+    return account.read()
+
+
+def _with_known_outcomes(files: DataFrame, before: DataFrame) -> DataFrame:
+    """Every file, with a null ``status`` if it must be opened to tell."""
+    described = drive.describe_files(files.select("file_path", "modified_at"))
+    newest = described.dropna(subset="branch").groupBy("kind", "branch").agg(F.max(F.struct("taken_on", "file_path")))
+    marked = described.join(newest.toDF("kind", "branch", "newest"), ["kind", "branch"], "left")
+    passed_over = F.when(F.col("kind") == "other", "ignored").when(
+        F.col("file_path") != F.col("newest.file_path"), "superseded"
+    )
+    opened = before.where(F.col("status").isin("landed", "failed")).drop("kind")
+    return marked.join(opened, ["file_path", "modified_at"], "left").withColumns(
+        {
+            "status": F.coalesce(passed_over, "status"),
+            "error": F.when(passed_over.isNull(), F.col("error")),
+            "row_count": F.when(passed_over.isNull(), F.col("row_count")).otherwise(0),
+        }
     )
 
 
-def _land(decoded: Decoded, output: str, name: str, *partition_by: str, file_column: str = "file_path") -> DataFrame:
-    spark, rows = decoded.rows.sparkSession, decoded.rows
+def _sync_kind(to_open: DataFrame, listed: DataFrame, kind: str, output: str) -> DataFrame:
+    """Land one kind's new files, clear out all files but those that stay landed, and return the new outcomes."""
+    own, landed = listed.where(F.col("kind") == kind), []
+    for name, decoded in _READERS[kind](to_open).items():
+        table, file_column = _landed_table(decoded.rows, output, name)
+        staying = own.where(F.col("status") == "landed").select(F.col("file_path").alias(file_column))
+        table.upsert(decoded.rows, keys=table.read().select(file_column).distinct().join(staying, file_column, "anti"))
+        landed.append(decoded.rows.select(F.col(file_column).alias("file_path")))
+    if kind in _SNAPSHOT_TABLES:
+        _dated_files(listed.sparkSession, output, kind).overwrite(own.where(~F.col("status").eqNullSafe("superseded")))
+    status = F.when(F.max("status") == "ok", "landed").otherwise("failed").alias("status")
+    row_count = F.count_if(F.col("status").isNull()).alias("row_count")
+    return stack(decoded.files, *landed).groupBy("file_path").agg(status, F.max("error").alias("error"), row_count)
+
+
+def _landed_table(rows: DataFrame, output: str, name: str) -> tuple[StoredTable | KeyedTable, str]:
+    """The table for these rows, and its first column, which names each row's file."""
+    spark, file_column = rows.sparkSession, rows.columns[0]
     path, schema = f"{output}/{name}.parquet", rows.schema.toNullable().toDDL()
-    if partition_by:
-        table = StoredTable(spark, path, schema, partition_by, key=(file_column,))
-    else:
-        table = KeyedTable(spark, path, schema, [file_column])
-    table.upsert(rows, keys=decoded.files.withColumnRenamed("file_path", file_column))
-    store(decoded.failures, output, f"{name}_failures")
-    return table.read()
+    if name in _PARTITIONS:
+        return StoredTable(spark, path, schema, _PARTITIONS[name], key=(file_column,)), file_column
+    return KeyedTable(spark, path, schema, [file_column]), file_column
+
+
+def _dated_files(spark: SparkSession, output: str, kind: str) -> Ledger:
+    return Ledger(spark, f"{output}/{_SNAPSHOT_TABLES[kind]}_files", DATED_FILES)

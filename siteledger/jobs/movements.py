@@ -1,19 +1,24 @@
-"""Accepting movement requests and saving a report for each."""
+"""Accepting movement requests and saving a report for each.
+
+All tables here are divided by the day on which a request was posted, so a run over recent requests rewrites only
+recent days, whatever their ids are.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteledger.functions.quantities import floor_div
+from siteledger.functions.times import utc_day
 from siteledger.operators.rows import stack
-from siteledger.plans.movements import movement_reports
+from siteledger.plans.movements import movement_reports, template_reports
 from siteledger.plans.reports import CELLS
 from siteledger.session import materialize, side_by_side
-from siteledger.sinks.tables import KeyedTable
-from siteledger.sources.requests import check_requests, rejected_requests
+from siteledger.sinks.tables import StoredTable
+from siteledger.sources.requests import check_requests, posted_requests, rejected_requests
 from siteledger.sources.tables import SCHEMAS
 from siteledger.vocabulary import INSTALL_SHEET, REMOVAL_SHEET
 
@@ -21,42 +26,74 @@ SHEET_TABLES = {INSTALL_SHEET: "install_lines", REMOVAL_SHEET: "removal_lines"}
 CELL_SCHEMA = ", ".join(f"{cell} string" for cell in CELLS)
 REJECTED_SCHEMA = f"{SCHEMAS['movement_requests']}, status string"
 
-_IDS_IN_A_ROW = 100_000
-_BUCKETS = 4096
+
+@dataclass(frozen=True)
+class _ReportTables:
+    """A quarantine and a table per sheet, in which the column ``key`` names a row's request."""
+
+    key: str
+    quarantine: str
+    rejected_schema: str
+    line_schema: str
+
+    def set_aside(self, checked: DataFrame, output: str) -> None:
+        self._replace(f"{output}/{self.quarantine}", self.rejected_schema, rejected_requests(checked), checked)
+
+    def save(self, checked: DataFrame, lines: DataFrame, output: str) -> None:
+        """Replace all that these requests gave before by their lines or by their entry in the quarantine."""
+        lines = materialize(lines)
+        sheets = [
+            partial(self._replace, f"{output}/{name}", self.line_schema, lines.where(F.col("sheet") == sheet), checked)
+            for sheet, name in SHEET_TABLES.items()
+        ]
+        side_by_side(lines.sparkSession, partial(self.set_aside, checked, output), *sheets)
+
+    def read(self, spark: SparkSession, output: str) -> DataFrame:
+        sheets = [self._table(spark, f"{output}/{name}", self.line_schema).read() for name in SHEET_TABLES.values()]
+        return stack(*sheets).drop("posted_on")
+
+    def _table(self, spark: SparkSession, path: str, schema: str) -> StoredTable:
+        return StoredTable(spark, path, f"{schema}, posted_on date", partition_by=("posted_on",), key=(self.key,))
+
+    def _replace(self, path: str, schema: str, rows: DataFrame, requests: DataFrame) -> None:
+        rows, requests = (side.withColumnRenamed("request_id", self.key) for side in (rows, requests))
+        self._table(rows.sparkSession, path, schema).upsert(rows.withColumn("posted_on", utc_day("posted_at")), requests)
+
+
+_OF_REQUESTS = _ReportTables(
+    key="request_id",
+    quarantine="rejected_requests",
+    rejected_schema=REJECTED_SCHEMA,
+    line_schema=f"request_id bigint, sheet string, line_no bigint, is_new boolean, {CELL_SCHEMA}",
+)
+_OF_FILES = _ReportTables(
+    key="file_name",
+    quarantine="rejected_files",
+    rejected_schema="file_name string, body string, status string",
+    line_schema=f"file_name string, sheet string, row_no bigint, {CELL_SCHEMA}",
+)
 
 
 def accept_requests(requests: DataFrame, output: str) -> DataFrame:
     """Check each request once, quarantine the rejected ones in ``rejected_requests``, and return all as checked."""
-    checked = check_requests(requests.distinct())
-    checked = materialize(checked.withColumn("body", F.when(F.col("status") != "ok", F.col("body"))))
-    quarantine = _by_request(requests.sparkSession, f"{output}/rejected_requests", REJECTED_SCHEMA)
-    quarantine.upsert(rejected_requests(checked), keys=checked)
+    checked = _checked(requests.distinct())
+    _OF_REQUESTS.set_aside(checked, output)
     return checked
 
 
-def save_reports(requests: DataFrame, install_rows: DataFrame, removal_rows: DataFrame, output: str) -> None:
-    """Save the report of each sound request, replacing that request's earlier report and no other."""
-    checked = accept_requests(requests, output)
-    lines = materialize(movement_reports(checked, install_rows, removal_rows))
-    accepted = checked.where(F.col("status") == "ok")
-    upserts = [
-        partial(table.upsert, lines.where(F.col("sheet") == sheet), keys=accepted)
-        for sheet, table in _sheet_tables(requests.sparkSession, output).items()
-    ]
-    side_by_side(requests.sparkSession, *upserts)
-
-
-def saved_reports(spark: SparkSession, output: str) -> DataFrame:
-    """The lines of both sheets of all saved reports."""
-    return stack(*[table.read() for table in _sheet_tables(spark, output).values()])
+def save_reports(requests: DataFrame, install_rows: DataFrame, removal_rows: DataFrame, output: str) -> DataFrame:
+    """Save the report of each sound request in place of its earlier one, and return the lines of all saved reports."""
+    checked = _checked(requests.distinct())
+    _OF_REQUESTS.save(checked, movement_reports(checked, install_rows, removal_rows), output)
+    return _OF_REQUESTS.read(requests.sparkSession, output)
 
 
-def _sheet_tables(spark: SparkSession, output: str) -> dict[str, KeyedTable]:
-    schema = f"request_id bigint, sheet string, line_no bigint, is_new boolean, {CELL_SCHEMA}"
-    return {sheet: _by_request(spark, f"{output}/{name}", schema) for sheet, name in SHEET_TABLES.items()}
+def save_posted_reports(files: DataFrame, output: str) -> DataFrame:
+    """Like ``save_reports`` for files of one JSON body each, on the empty template. Others go to ``rejected_files``."""
+    checked = _checked(posted_requests(files))
+    _OF_FILES.save(checked, template_reports(checked), output)
+    return _OF_FILES.read(files.sparkSession, output)
 
 
-def _by_request(spark: SparkSession, path: str, schema: str) -> KeyedTable:
-    # Neighbouring ids share a bucket, so a run over new requests rewrites few.
-    bucket = F.pmod(floor_div(F.col("request_id"), _IDS_IN_A_ROW), F.lit(_BUCKETS))
-    return KeyedTable(spark, path, schema, ["request_id"], bucket)
+def _checked(requests: DataFrame) -> DataFrame:
+    return materialize(check_requests(requests).withColumn("body", F.when(F.col("status") != "ok", F.col("body"))))

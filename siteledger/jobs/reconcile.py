@@ -6,6 +6,7 @@ tells for each rule of the last run whether it was used, and if not, why.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,13 +40,12 @@ def reconcile_radio(
     output: str,
     region: str = HOME_REGION,
 ) -> None:
-    """Store the reconciliation of one week's export with one snapshot of the register, for a catalog or a list."""
+    """Store the reconciliation of an export with the register, for a catalog or a list, stamped with ``week``."""
     if isinstance(patterns, DataFrame):
         rules = reconcile.radio_rules(patterns)
     else:
         rules = reconcile.pattern_rules(register.sparkSession, patterns)
-    field = reconcile.radio_lines(radio_hw.where(F.col("snapshot_week") == F.lit(week)), region)
-    _store(stack(reconcile.book_lines(register, region), field), rules, output, week)
+    _store(stack(reconcile.book_lines(register, region), reconcile.radio_lines(radio_hw, region)), rules, output, week)
 
 
 def stored_results(spark: SparkSession, output: str, rule_name: str | None = None) -> DataFrame:

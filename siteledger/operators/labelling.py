@@ -39,6 +39,11 @@ class Catalog:
         rows = rows_if_short(self.terms.withColumn("folded", fold_case("sought")))
         return None if rows is None else sorted(rows, key=lambda row: row.term_ord)
 
+    @cached_property
+    def digest(self) -> str:
+        """A short text that changes whenever a term or its place in the order does."""
+        return self.terms.agg(F.hex(F.coalesce(F.bit_xor(F.xxhash64(*self.terms.columns)), F.lit(0)))).first()[0]
+
     def label(self, rows: DataFrame, text: str, *, canonical: bool = True, into: str = "equipment") -> DataFrame:
         """Add each row's label, or null. It is spelled as in the catalog or, unless ``canonical``, as in the text."""
         if self._listed is None:

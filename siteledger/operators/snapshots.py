@@ -18,11 +18,6 @@ def newest_date(snapshots: DataFrame, column: str) -> Column:
     return snapshots.agg(F.max(column)).scalar()
 
 
-def newest(snapshots: DataFrame, column: str) -> DataFrame:
-    """The rows of the newest snapshot. The date reaches the scan, which skips the other snapshots."""
-    return snapshots.where(F.col(column) == newest_date(snapshots, column))
-
-
 def dates(snapshots: DataFrame, column: str) -> list[date]:
     """The calendar as a list, oldest first."""
     return snapshots.agg(_sorted_dates(column)).first()[0]

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siteledger.functions.constants import nested_constant
 from siteledger.functions.records import has_asset_number, is_main_record, known_place
 from siteledger.functions.times import utc_day
 from siteledger.operators.joins import lookup
 from siteledger.operators.ordering import number_rows
+from siteledger.operators.snapshots import dates
 from siteledger.plans.movements import ITEM_ID
 from siteledger.session import materialize
 from siteledger.sources.requests import request_items
@@ -23,19 +25,43 @@ def asset_moves(requests: DataFrame) -> DataFrame:
 
 
 def posting_delays(moves: DataFrame, registers: DataFrame) -> DataFrame:
-    """For each move with a destination, the first snapshot from its day on that books the asset there.
+    """For each move with a destination, whether and when the register first booked the asset there.
 
-    ``posted_on`` and ``delay_days`` are null while there is none. Snapshots are days apart, so the delay is
-    an upper bound.
+    The ``status`` is the first that applies of:
+
+    - ``before_records``: the move is older than the first snapshot, so its delay cannot be known;
+    - ``posted``: a snapshot from its day on has the asset there, the first of them ``posted_on``;
+    - ``too_recent``: no snapshot has been taken since;
+    - ``superseded``: the asset had moved on to another place by the next snapshot;
+    - ``unposted``.
+
+    Only a posted move has ``delay_days``. Snapshots are days apart, so it is an upper bound.
     """
-    arrival = ["asset_id", "destination"]
-    moves = materialize(moves.dropna(subset=arrival).select(*ITEM_ID, *arrival, utc_day("posted_at").alias("moved_on")))
+    arrival, taken = ["asset_id", "destination"], dates(registers, "snapshot_date")
+    moves = moves.dropna(subset=arrival).withColumn("moved_on", utc_day("posted_at"))
+    moves = materialize(moves.withColumn("due_on", _first_since_move(nested_constant([*map(str, taken)], "array<date>"))))
     bookings = registers.where(is_main_record()).withColumn("destination", known_place("site"))
     bookings = lookup(bookings, moves.select("asset_id").distinct(), ["asset_id"], "semi")
     booked = bookings.groupBy(*arrival).agg(F.collect_set("snapshot_date").alias("dates"))
-    posted_on = F.array_min(F.filter("dates", lambda day: day >= F.col("moved_on"))).alias("posted_on")
-    posted = lookup(moves, booked, arrival).select(*moves.columns, posted_on)
-    return posted.withColumn("delay_days", F.datediff("posted_on", "moved_on"))
+    last_place = F.max_by("destination", F.struct("posted_at", *ITEM_ID)).alias("last_place")
+    moves = lookup(moves, moves.groupBy("asset_id", "due_on").agg(last_place), ["asset_id", "due_on"])
+
+    booked_on = _first_since_move(F.col("dates"))
+    status = (
+        F.when(F.col("moved_on") < F.lit(min(taken, default=None)), "before_records")
+        .when(booked_on.isNotNull(), "posted")
+        .when(F.col("due_on").isNull(), "too_recent")
+        .when(F.col("destination") != F.col("last_place"), "superseded")
+        .otherwise("unposted")
+    )
+    judged = lookup(moves, booked, arrival).withColumn("status", status)
+    posted_on = F.when(F.col("status") == "posted", booked_on).alias("posted_on")
+    dated = judged.select(*ITEM_ID, *arrival, "moved_on", "status", posted_on)
+    return dated.withColumn("delay_days", F.datediff("posted_on", "moved_on"))
+
+
+def _first_since_move(days: Column) -> Column:
+    return F.array_min(F.filter(days, lambda day: day >= F.col("moved_on")))
 
 
 def custody_gaps(moves: DataFrame) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from siteledger.functions.constants import nested_constant
 from siteledger.functions.records import has_asset_number, is_main_record, material_state
 from siteledger.functions.times import utc_day
 from siteledger.operators.joins import fan_out_join, lookup
@@ -14,7 +17,7 @@ from siteledger.operators.snapshots import valid_on
 from siteledger.plans.reports import CELLS, filled_lines, number_lines, sheet_cells
 from siteledger.session import materialize
 from siteledger.sources.requests import explode_items, request_items
-from siteledger.vocabulary import INSTALL_ITEM, INSTALL_SHEET, REMOVAL_ITEM
+from siteledger.vocabulary import FIRST_TEMPLATE_ROWS, INSTALL_ITEM, INSTALL_SHEET, REMOVAL_ITEM
 
 ITEM_ID = ["request_id", "item_no"]
 
@@ -34,10 +37,10 @@ def work_site() -> Column:
     return F.when(is_install(), F.col("destination")).when(is_removal(), F.col("base_station"))
 
 
-def install_entries(items: DataFrame) -> DataFrame:
+def install_entries(items: DataFrame, keys: Sequence[str] = ITEM_ID) -> DataFrame:
     """The installation sheet's line for each install."""
     return items.where(is_install()).select(
-        *ITEM_ID,
+        *keys,
         F.col("name").alias("material_name"),
         F.lit(INSTALL_SHEET).alias("work_type"),
         F.col("destination").alias("site"),
@@ -46,9 +49,9 @@ def install_entries(items: DataFrame) -> DataFrame:
     )
 
 
-def removal_entries(items: DataFrame) -> DataFrame:
+def removal_entries(items: DataFrame, keys: Sequence[str] = ITEM_ID) -> DataFrame:
     """The removal sheet's line for each item. That sheet logs every move, so installs are on it too."""
-    return items.select(*ITEM_ID, "asset_id", F.col("name").alias("asset_name"), "origin", "destination")
+    return items.select(*keys, "asset_id", F.col("name").alias("asset_name"), "origin", "destination")
 
 
 def movement_reports(checked: DataFrame, install_rows: DataFrame, removal_rows: DataFrame) -> DataFrame:
@@ -57,7 +60,7 @@ def movement_reports(checked: DataFrame, install_rows: DataFrame, removal_rows:
     ``checked`` holds each checked request once. Any number of requests may extend the same base report.
     """
     extending = checked.where((F.col("status") == "ok") & F.col("base_file").isNotNull())
-    requests = extending.select("request_id", F.col("base_file").alias("source_file"))
+    requests = extending.select("request_id", "posted_at", F.col("base_file").alias("source_file"))
     base_files = requests.select("source_file").distinct()
     extended = lookup(filled_lines(install_rows, removal_rows), base_files, ["source_file"], "semi")
     base = number_lines(materialize(extended))
@@ -65,15 +68,26 @@ def movement_reports(checked: DataFrame, install_rows: DataFrame, removal_rows:
 
     base_sizes = base.groupBy("source_file", "sheet").agg(F.count("*").alias("taken"))
     taken = lookup(requests, base_sizes, ["source_file"], "inner")
-    items = explode_items(checked)
-    # The lines of one request come from one body, so a window over them is as small as a single row was.
-    nth = F.row_number().over(Window.partitionBy("request_id", "sheet").orderBy("item_no"))
     new_lines = (
-        sheet_cells(install_entries(items), removal_entries(items), ITEM_ID)
-        .join(taken, ["request_id", "sheet"], "left")
-        .withColumns({"line_no": F.coalesce("taken", F.lit(0)) + nth, "is_new": F.lit(True)})
+        _new_lines(checked)
+        .join(taken.drop("posted_at"), ["request_id", "sheet"], "left")
+        .withColumns({"line_no": F.coalesce("taken", F.lit(0)) + F.col("nth"), "is_new": F.lit(True)})
     )
-    return stack(base_lines, new_lines).select("request_id", "sheet", "line_no", "is_new", *CELLS)
+    return stack(base_lines, new_lines).select("request_id", "posted_at", "sheet", "line_no", "is_new", *CELLS)
+
+
+def template_reports(checked: DataFrame) -> DataFrame:
+    """The lines of each sound request, each with the ``row_no`` that it gets in an empty report template."""
+    first_row = nested_constant(FIRST_TEMPLATE_ROWS, "map<string,bigint>")[F.col("sheet")]
+    row_no = (first_row + F.col("nth") - 1).alias("row_no")
+    return _new_lines(checked).select("request_id", "posted_at", "sheet", row_no, *CELLS)
+
+
+def _new_lines(checked: DataFrame) -> DataFrame:
+    items, keys = explode_items(checked), [*ITEM_ID, "posted_at"]
+    # The lines of one request come from one body, so a window over them is as small as a single row was.
+    nth = F.row_number().over(Window.partitionBy("request_id", "sheet").orderBy("item_no"))
+    return sheet_cells(install_entries(items, keys), removal_entries(items, keys), keys).withColumn("nth", nth)
 
 
 def origin_check(requests: DataFrame, registers: DataFrame) -> DataFrame:

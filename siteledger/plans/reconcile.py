@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from siteledger.functions.constants import nested_constant
 from siteledger.functions.patterns import is_valid_pattern
+from siteledger.functions.quantities import shortage, surplus
 from siteledger.functions.records import in_region, is_main_record, link_unit_type
 from siteledger.operators.joins import lookup
 from siteledger.operators.matching import match_patterns
@@ -47,6 +48,11 @@ def transport_rules(match_rules: DataFrame) -> DataFrame:
     return match_rules.select(network, "rule_ord", "rule_name", "field_pattern", "book_pattern")
 
 
+def listed_rules(entries: DataFrame) -> DataFrame:
+    """The rows of any number of rule workbooks as rules for the transport network, each known by file and row."""
+    return entries.withColumns({"network": F.lit(TRANSPORT), "rule_ord": F.concat_ws(":", "file_path", "row_no")})
+
+
 def radio_rules(catalog: DataFrame) -> DataFrame:
     """Catalog terms as rules for the radio network: each term is a rule's name and both of its patterns."""
     term = F.col("term")
@@ -79,12 +85,14 @@ def rule_matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
 def rule_counts(lines: DataFrame, rules: DataFrame, per: Sequence[str] = ("site",)) -> DataFrame:
     """Each rule's ``field_count`` and ``book_count`` per site. A count is null if no line of its side matches."""
+    return count_matches(rule_matches(lines, rules), per)
+
+
+def count_matches(matches: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The counts of ``rule_counts``, from lines that have been matched already."""
     in_book, qty = F.col("source") == BOOK, F.col("qty")
-    return (
-        rule_matches(lines, rules)
-        .groupBy(*RULE_ID, *per)
-        .agg(F.sum(F.when(~in_book, qty)).alias("field_count"), F.sum(F.when(in_book, qty)).alias("book_count"))
-    )
+    sides = F.sum(F.when(~in_book, qty)).alias("field_count"), F.sum(F.when(in_book, qty)).alias("book_count")
+    return matches.groupBy(*RULE_ID, *per).agg(*sides)
 
 
 def rule_status(counts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -127,6 +135,22 @@ def reconcile(lines: DataFrame, rules: DataFrame) -> DataFrame:
     return site_discrepancies(counts, rule_status(counts, rules))
 
 
+def rule_totals(lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each rule with its ``status`` and, if that is ``ok``, its counts and discrepancies summed over all sites."""
+    counts = materialize(rule_counts(lines, rules))
+    sums = {
+        "field_count": F.sum("field_count"),
+        "book_count": F.sum("book_count"),
+        "surplus": F.sum(surplus()),
+        "shortage": F.sum(shortage()),
+        "sites_off": F.count_if(F.col("discrepancy") != 0),
+    }
+    sites = counts.dropna(subset="site").fillna(0).withColumn("discrepancy", F.col("field_count") - F.col("book_count"))
+    totals = sites.groupBy(RULE_ID).agg(*[value.alias(name) for name, value in sums.items()])
+    shown = [F.when(F.col("status") == "ok", F.coalesce(name, F.lit(0))).alias(name) for name in sums]
+    return rule_status(counts, rules).join(totals, RULE_ID, "left").select(*rules.columns, "status", *shown)
+
+
 def _is_usable() -> Column:
     return F.col("rule_name").isNotNull() & has_valid_patterns()
 

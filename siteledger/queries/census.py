@@ -32,7 +32,7 @@ def book_census(
     """Count the newest register's equipment per site and label, and store the census under its date."""
     tables, store = Tables(spark, data_dir), CensusStore(spark, output_folder(spark, output), region)
     newest = tables.dates("asset_register")[-1:]
-    store.store_book(tables.read("asset_register"), tables.catalog(), newest)
+    store.store_book(tables.newest("asset_register"), tables.catalog(), newest)
     return store.book.read(newest)
 
 
@@ -49,7 +49,7 @@ def field_census(
     """Count the newest export's units per site and raw type, label them, and store the census under its week."""
     tables, store = Tables(spark, data_dir), CensusStore(spark, output_folder(spark, output), region)
     newest = tables.dates("radio_hw")[-1:]
-    store.store_field(tables.read("radio_hw"), tables.catalog(), newest)
+    store.store_field(tables.newest("radio_hw"), tables.catalog(), newest)
     return store.field.read(newest)
 
 
@@ -77,10 +77,10 @@ def compare_census(
     catalog, days, weeks = tables.catalog(), [snapshot_date], [snapshot_week]
     if snapshot_date is None:
         days = tables.dates("asset_register")[-1:]
-        store.store_book(tables.read("asset_register"), catalog, days)
+        store.store_book(tables.newest("asset_register"), catalog, days)
     if snapshot_week is None:
         weeks = tables.dates("radio_hw")[-1:]
-        store.store_field(tables.read("radio_hw"), catalog, weeks)
+        store.store_field(tables.newest("radio_hw"), catalog, weeks)
     return census.compare_census(store.field.read(weeks), store.book.read(days))
 
 

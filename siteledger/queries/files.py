@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siteledger.jobs import file_census, from_files, ingest
+from siteledger.jobs import file_census, from_files, ingest, reconcile
 from siteledger.jobs.reconcile import stored_results
 from siteledger.operators.labelling import Catalog
 from siteledger.plans.reports import sheet_cells
@@ -56,36 +56,42 @@ def latest_weekly_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_register_workbooks(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Land all dated register workbooks as one table."""
-    return ingest.land_registers(Tables(spark, data_dir).files(), output_folder(spark, output))
+    return ingest.land(Tables(spark, data_dir).files(), "register", output_folder(spark, output))[0]
 
 
 def ingest_stock_workbooks(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Land all dated stock workbooks as one table, every cell as text."""
-    return ingest.land_stock(Tables(spark, data_dir).files(), output_folder(spark, output))
+    return ingest.land(Tables(spark, data_dir).files(), "stock", output_folder(spark, output))[0]
 
 
 def ingest_returns_workbooks(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Land all returns workbooks as one table, finding their columns by header."""
-    return ingest.land_returns(Tables(spark, data_dir).files(), output_folder(spark, output))
+    return ingest.land(Tables(spark, data_dir).files(), "returns", output_folder(spark, output))[0]
 
 
 def ingest_transport_workbooks(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Land all microwave-link workbooks as one table, without blank rows and with each unit's type."""
-    return ingest.land_transport(Tables(spark, data_dir).files(), output_folder(spark, output))
+    return ingest.land(Tables(spark, data_dir).files(), "transport", output_folder(spark, output))[0]
 
 
 def ingest_weekly_archives(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Unpack all weekly hardware archives into one table of installed units."""
-    landed = ingest.land_radio_exports(Tables(spark, data_dir).files(), output_folder(spark, output))
+    landed = ingest.land(Tables(spark, data_dir).files(), "weekly", output_folder(spark, output))[0]
     return landed.drop("snapshot_week")
 
 
 def ingest_report_workbooks(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Land both sheets of all sound report workbooks as two tables, and return their lines as cells."""
-    sheets = ingest.land_reports(Tables(spark, data_dir).files(), output_folder(spark, output))
+    sheets = ingest.land(Tables(spark, data_dir).files(), "reports", output_folder(spark, output))
     return sheet_cells(*sheets, ["source_file", "row_no"])
 
 
+def sync_drive_tables(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Keep all landed tables in step with the drive, opening only new or changed files, and account for every file."""
+    account = ingest.sync(Tables(spark, data_dir).files(), output_folder(spark, output))
+    return account.select("file_path", "kind", "status", "row_count")
+
+
 def load_rule_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the draft rule lists and term lists in their order, and check each entry."""
     return check_rule_lists(drive.read_rule_lists(Tables(spark, data_dir).files()).rows)
@@ -110,6 +116,40 @@ def reconcile_transport_files(
     return stored_results(spark, output).drop("snapshot_week")
 
 
+def reconcile_radio_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    patterns: Sequence[str] | None = None,
+    region: str = HOME_REGION,
+    output: str | None = None,
+) -> DataFrame:
+    """Run the base-station reconciliation from the raw files, for every catalog term or for the given patterns."""
+    tables, output = Tables(spark, data_dir), output_folder(spark, output)
+    rules = tables.read("equipment_catalog") if patterns is None else patterns
+    from_files.reconcile_radio(tables.files(), rules, output, region)
+    return stored_results(spark, output).drop("snapshot_week")
+
+
+def reconcile_rule_lists(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sites_of: str | None = None,
+    region: str = HOME_REGION,
+    output: str | None = None,
+) -> DataFrame:
+    """Try every rule of every rule workbook on the landed tables, and store each rule's status and totals.
+
+    With ``sites_of``, the results of the workbook ``lists/<sites_of>`` are stored per rule and site as well.
+    """
+    tables, output = Tables(spark, data_dir), output_folder(spark, output)
+    files, register, transport_hw = tables.files(), tables.newest("asset_register"), tables.read("transport_hw")
+    if sites_of:
+        reconcile.reconcile_transport(register, transport_hw, drive.read_rules(files, sites_of), output, region)
+    return from_files.store_rule_totals(files, register, transport_hw, output, region)
+
+
 def compare_census_files(
     spark: SparkSession,
     data_dir: str,
@@ -120,8 +160,8 @@ def compare_census_files(
 ) -> DataFrame:
     """Store the censuses of each branch's newest register workbook and weekly archive, and compare them.
 
-    The terms are those of the workbook ``lists/<term_list>`` or, without one, of ``equipment_catalog``. Finished
-    censuses are reused, so use a new ``output`` after the terms have changed.
+    The terms are those of the workbook ``lists/<term_list>`` or, without one, of ``equipment_catalog``. A finished
+    census is reused until its file, the terms or the region change.
     """
     tables = Tables(spark, data_dir)
     files = tables.files()
@@ -150,11 +190,25 @@ def site_balance_files(
     site: str | None = None,
     region: str = HOME_REGION,
     contractor: str = DEFAULT_CONTRACTOR,
+    page_size: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Publish the booked assets and returns of one site or of a region as JSON, straight from the raw workbooks."""
     files, output = Tables(spark, data_dir).files(), output_folder(spark, output)
-    return from_files.publish_site_balances(files, output, site, region, contractor)
+    return from_files.publish_site_balances(files, output, site, region, contractor, page_size)
+
+
+def warehouse_lookup_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    pattern: str = "батарея|модуль",
+    output: str | None = None,
+) -> DataFrame:
+    """Search the raw stock workbooks for materials by a regular expression, and publish their units as JSON."""
+    files, output = Tables(spark, data_dir).files(), output_folder(spark, output)
+    return from_files.publish_warehouse_lookup(files, output, pattern, warehouse)
 
 
 def stock_movements_files(

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteledger.jobs.movements import accept_requests, save_reports, saved_reports
-from siteledger.plans import custody, movements
+from siteledger.jobs.movements import accept_requests, save_posted_reports, save_reports
+from siteledger.plans import custody, movements, work_checks
 from siteledger.plans.forecast import days_of_cover, demand_forecast
 from siteledger.queries import sql_parts as sql
 from siteledger.session import output_folder
+from siteledger.sources.folders import list_folder
 from siteledger.sources.requests import explode_items, request_items
 from siteledger.sources.tables import Tables
 
@@ -83,8 +84,12 @@ FROM (
 def movement_report(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Save a report for each request: the lines of its base report, followed by its own."""
     tables, output = Tables(spark, data_dir), output_folder(spark, output)
-    save_reports(tables.read("movement_requests"), tables.read("install_rows"), tables.read("removal_rows"), output)
-    return saved_reports(spark, output)
+    return save_reports(*map(tables.read, ["movement_requests", "install_rows", "removal_rows"]), output)
+
+
+def movement_report_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Save a report on the empty template for each JSON body in the folder ``posted``, and set aside other files."""
+    return save_posted_reports(list_folder(spark, f"{data_dir}/posted"), output_folder(spark, output))
 
 
 MOVEMENT_ORIGIN_CHECK_SQL = f"""
@@ -127,20 +132,29 @@ moves AS (
 
 POSTING_DELAYS_SQL = f"""
 WITH {_ASSET_MOVES}
-SELECT request_id, item_no, asset_id, destination, moved_on, posted_on, (posted_on - moved_on)::INT AS delay_days
+SELECT request_id, item_no, asset_id, destination, moved_on, CASE
+        WHEN moved_on < (SELECT min(snapshot_date) FROM asset_register) THEN 'before_records'
+        WHEN booked_on IS NOT NULL THEN 'posted'
+        WHEN due_on IS NULL THEN 'too_recent'
+        WHEN destination <> last_place THEN 'superseded'
+        ELSE 'unposted' END AS status,
+       if(status = 'posted', booked_on, NULL) AS posted_on, (posted_on - moved_on)::INT AS delay_days
 FROM (
-    SELECT *, (
-        SELECT min(snapshot_date) FROM asset_register r
-        WHERE r.asset_id = moves.asset_id AND sub_no = '0' AND {sql.place("site")} = destination
-          AND snapshot_date >= moved_on
-    ) AS posted_on
-    FROM moves WHERE destination IS NOT NULL
+    SELECT *, arg_max(destination, (posted_at, request_id, item_no)) OVER (PARTITION BY asset_id, due_on) AS last_place
+    FROM (
+        SELECT *, (SELECT min(snapshot_date) FROM asset_register WHERE snapshot_date >= moved_on) AS due_on, (
+            SELECT min(snapshot_date) FROM asset_register r
+            WHERE r.asset_id = moves.asset_id AND sub_no = '0' AND {sql.place("site")} = destination
+              AND snapshot_date >= moved_on
+        ) AS booked_on
+        FROM moves WHERE destination IS NOT NULL
+    )
 )
 """
 
 
 def posting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many days the register took to show each reported move of an asset."""
+    """Tell whether the register has shown each reported move of an asset, and after how many days."""
     tables = Tables(spark, data_dir)
     return custody.posting_delays(custody.asset_moves(tables.read("movement_requests")), tables.read("asset_register"))
 
@@ -197,6 +211,62 @@ def equipment_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.equipment_swaps(tables.read("movement_requests"), tables.catalog())
 
 
+REPORTED_WORK_CHECK_SQL = f"""
+WITH {sql.REQUESTS},
+work AS (
+    SELECT item_type, {sql.label("name")} AS equipment, make_timestamp(epoch_us(posted_at))::DATE AS day,
+           CASE item_type WHEN 'montage' THEN destination WHEN 'demontage' THEN base_station END AS site
+    FROM items
+),
+units AS (SELECT site, snapshot_week AS week, {sql.label("unit_type")} AS equipment FROM radio_hw),
+dated AS (
+    SELECT *, (SELECT max(week) FROM units WHERE site = work.site AND week <= day) AS week_before,
+           (SELECT min(week) FROM units WHERE site = work.site AND week > day) AS week_after
+    FROM work WHERE equipment IS NOT NULL
+),
+counted AS (
+    SELECT site, week_before, week_after, equipment, count(*) FILTER (item_type = 'montage') AS installs,
+           count(*) FILTER (item_type = 'demontage') AS removals
+    FROM dated WHERE week_before < week_after GROUP BY ALL
+)
+SELECT *, field_change = installs - removals AS confirmed FROM (
+    SELECT counted.*, count(*) FILTER (week = week_after) - count(*) FILTER (week = week_before) AS field_change
+    FROM counted LEFT JOIN units USING (site, equipment) GROUP BY ALL
+)
+"""
+
+
+def reported_work_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether the installs and removals that crews reported show up in the site's next hardware export."""
+    tables = Tables(spark, data_dir)
+    return work_checks.reported_work(tables.read("movement_requests"), tables.read("radio_hw"), tables.catalog())
+
+
+STOCK_ROLL_FORWARD_SQL = f"""
+WITH {sql.REQUESTS},
+periods AS (
+    SELECT snapshot_date AS period_start, lead(snapshot_date) OVER (ORDER BY snapshot_date) AS period_end
+    FROM (SELECT DISTINCT snapshot_date FROM warehouse_stock)
+),
+entries AS (
+    SELECT *, {sql.AMOUNT} AS opened FROM periods JOIN warehouse_stock ON snapshot_date = period_start
+    UNION ALL BY NAME SELECT *, {sql.AMOUNT} AS closed FROM periods JOIN warehouse_stock ON snapshot_date = period_end
+    UNION ALL BY NAME SELECT *, {sql.AMOUNT} AS taken FROM periods JOIN items
+        ON item_type = 'montage' AND make_timestamp(epoch_us(posted_at))::DATE BETWEEN period_start AND period_end - 1
+)
+SELECT period_start, period_end, warehouse, batch, coalesce(sum(opened), 0)::DECIMAL(28, 3) AS opening,
+       coalesce(sum(taken), 0)::DECIMAL(28, 3) AS drawn, coalesce(sum(closed), 0)::DECIMAL(28, 3) AS closing,
+       (closing - opening + drawn)::DECIMAL(28, 3) AS unexplained
+FROM entries WHERE period_end IS NOT NULL AND warehouse IS NOT NULL AND batch IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
+
+def stock_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll each warehouse batch from one stock snapshot to the next, and show what reported installs don't explain."""
+    tables = Tables(spark, data_dir)
+    return work_checks.stock_roll_forward(tables.read("movement_requests"), tables.read("warehouse_stock"))
+
+
 def material_demand_forecast(spark: SparkSession, data_dir: str, *, held_out: int = 2) -> DataFrame:
     """Forecast each material's weekly installs for the log's last weeks, and show what really happened."""
     return demand_forecast(Tables(spark, data_dir).read("movement_requests"), held_out)

@@ -12,6 +12,7 @@ from siteledger.plans import reconcile, rule_audit
 from siteledger.plans.rule_suggestions import suggest_rules
 from siteledger.queries import sql_parts as sql
 from siteledger.session import output_folder
+from siteledger.sources import drive
 from siteledger.sources.tables import Tables
 from siteledger.vocabulary import HOME_REGION
 
@@ -58,12 +59,21 @@ RECONCILE_TRANSPORT_SQL = f"WITH {_RULES_AND_LINES} SELECT * EXCLUDE (network) F
 
 
 def reconcile_transport(
-    spark: SparkSession, data_dir: str, *, region: str = HOME_REGION, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rule_list: str | None = None,
+    region: str = HOME_REGION,
+    output: str | None = None,
 ) -> DataFrame:
-    """Compare installed microwave-link hardware with the books for every rule and site, and store the results."""
+    """Compare installed microwave-link hardware with the books for every rule and site, and store the results.
+
+    The rules are those of the workbook ``lists/<rule_list>`` or, without one, of ``match_rules``.
+    """
     tables, output = Tables(spark, data_dir), output_folder(spark, output)
     register, transport_hw = tables.newest("asset_register"), tables.read("transport_hw")
-    jobs.reconcile_transport(register, transport_hw, tables.read("match_rules"), output, region)
+    rules = drive.read_rules(tables.files(), rule_list) if rule_list else tables.read("match_rules")
+    jobs.reconcile_transport(register, transport_hw, rules, output, region)
     return jobs.stored_results(spark, output).drop("snapshot_week")
 
 
@@ -82,7 +92,7 @@ def reconcile_radio(
     tables, output = Tables(spark, data_dir), output_folder(spark, output)
     week = max(tables.dates("radio_hw"), default=None)
     rules = tables.read("equipment_catalog") if patterns is None else patterns
-    jobs.reconcile_radio(tables.newest("asset_register"), tables.read("radio_hw"), week, rules, output, region)
+    jobs.reconcile_radio(tables.newest("asset_register"), tables.newest("radio_hw"), week, rules, output, region)
     return jobs.stored_results(spark, output).drop("snapshot_week")
 
 
@@ -128,7 +138,7 @@ def refresh_pattern_results(
     weeks = tables.dates("radio_hw")[-2:]
     for week in weeks:
         rules = patterns if week == weeks[-1] else earlier_patterns
-        jobs.reconcile_radio(register, radio_hw, week, rules, output, region)
+        jobs.reconcile_radio(register, radio_hw.where(radio_hw.snapshot_week == week), week, rules, output, region)
     return jobs.stored_results(spark, output)
 
 

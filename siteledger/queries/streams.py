@@ -69,7 +69,7 @@ FROM draws LEFT JOIN counted USING (warehouse, batch)
 
 def stream_stock_drawdown(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Keep each batch's remaining stock, by subtracting the installs reported since the newest stock snapshot."""
-    stock = Tables(spark, data_dir).read("warehouse_stock")
+    stock = Tables(spark, data_dir).newest("warehouse_stock")
     return movements.stock_drawdown(_requests(spark, data_dir), stock, output_folder(spark, output)).catch_up()
 
 

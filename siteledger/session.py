@@ -39,7 +39,7 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def inline_list_limit(spark: SparkSession) -> int:
-    """The longest list of patterns, terms or file names that is compiled into a plan instead of joined."""
+    """The longest list of patterns, terms or keys that is compiled into a plan instead of joined."""
     return int(spark.conf.get(INLINE_LIST_LIMIT, "1000"))
 
 

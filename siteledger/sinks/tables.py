@@ -80,12 +80,12 @@ class StoredTable:
         kept = lookup(stored, keys, key, "anti")
         # Replacing a partition is not atomic, so its new content is complete elsewhere before that starts.
         self._staged().overwrite(stack(kept, rows, touched))
-        filesystem.set_flag(self.spark, self._publishing_flag(), True)
+        filesystem.write_text(self.spark, self._publishing_flag(), "1")
         self._publish_staged()
 
     def recover(self) -> None:
         """Finish an upsert that was stopped while it was replacing partitions."""
-        if filesystem.flag_is_raised(self.spark, self._publishing_flag()):
+        if filesystem.read_text(self.spark, self._publishing_flag()):
             self._publish_staged()
 
     def _write(self, rows: DataFrame, mode: str, partition_mode: str) -> None:
@@ -108,7 +108,7 @@ class StoredTable:
     def _publish_staged(self) -> None:
         staged = self._staged()._scan()
         self.replace_partitions(self._with_blanks(staged.where(self._is_real()), staged.where(~self._is_real())))
-        filesystem.set_flag(self.spark, self._publishing_flag(), False)
+        filesystem.write_text(self.spark, self._publishing_flag(), "")
 
     def _staged(self) -> StoredTable:
         return replace(self, path=f"{self.path}.staged", partition_by=(), sorted_by=())
@@ -129,13 +129,13 @@ class StoredTable:
 class KeyedTable:
     """A table that is upserted by key and has no natural partition, so is divided into buckets.
 
-    By default a row's bucket is a hash of its key, with one bucket per core. Upserts find a key's stored rows
-    wherever they are, so the buckets may change from run to run.
+    A row's bucket is a hash of its key, with one bucket per core. Upserts find a key's stored rows wherever they
+    are, so the buckets may change from run to run. It suits jobs that change a large share of the keys at once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], bucket: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         self._table = StoredTable(spark, path, f"{schema}, bucket int", partition_by=("bucket",), key=tuple(key))
-        self._bucket = F.pmod(F.hash(*key), F.lit(spark.sparkContext.defaultParallelism)) if bucket is None else bucket
+        self._bucket = F.pmod(F.hash(*key), F.lit(spark.sparkContext.defaultParallelism))
 
     def read(self) -> DataFrame:
         """The rows stored now."""

@@ -12,7 +12,8 @@ from zipfile import ZipFile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.sources.files import Decoded, FileRow, UnsoundFile, decode_files, named_cells
+from siteledger.sources.damage import UnsoundFile, reading
+from siteledger.sources.files import Decoded, FileRow, decode_files, named_cells
 
 _LONGEST_FIELD = 2**31 - 1
 
@@ -28,17 +29,21 @@ def read_archives(files: DataFrame, headers: Mapping[str, str]) -> Decoded:
 
 
 def _archive_rows(path: str, content: bytes, titles: list[str]) -> Iterator[FileRow]:
-    member = posixpath.basename(path).removesuffix(".zip")
-    archive = ZipFile(io.BytesIO(content))
+    records = _records(content, posixpath.basename(path).removesuffix(".zip"))
+    header = next(records, [])
+    if missing := [title for title in titles if title not in header]:
+        raise UnsoundFile("bad_header", f"the header lacks {missing}")
+    columns = [header.index(title) for title in titles]
+    for record_no, fields in enumerate(records, start=1):
+        fields += [""] * (len(header) - len(fields))
+        yield None, record_no, [fields[column] or None for column in columns]
+
+
+def _records(content: bytes, member: str) -> Iterator[list[str]]:
+    with reading():
+        archive = ZipFile(io.BytesIO(content))
     if member not in archive.namelist():
         raise UnsoundFile("missing_member", f"there is no member {member!r}")
     csv.field_size_limit(_LONGEST_FIELD)
-    with io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", newline="") as text:
-        records = filter(None, csv.reader(text))
-        header = next(records, [])
-        if missing := [title for title in titles if title not in header]:
-            raise UnsoundFile("bad_header", f"the header lacks {missing}")
-        columns = [header.index(title) for title in titles]
-        for record_no, fields in enumerate(records, start=1):
-            fields += [""] * (len(header) - len(fields))
-            yield None, record_no, [fields[column] or None for column in columns]
+    with reading(), io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", newline="") as text:
+        yield from filter(None, csv.reader(text))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +11,32 @@ from pyspark.sql import functions as F
 from siteledger.functions.constants import is_among
 from siteledger.functions.file_names import archive_name_parts, done_stem, snapshot_name_parts
 from siteledger.functions.records import link_unit_type
-from siteledger.operators.joins import keep_listed
+from siteledger.functions.times import iso_week_start
 from siteledger.operators.lists import list_table
+from siteledger.operators.rows import stack
 from siteledger.sources import layouts
 from siteledger.sources.archives import read_archives
-from siteledger.sources.files import Decoded, in_folder, named_cells
-from siteledger.sources.workbooks import SheetLayout, read_sheets, read_workbooks
+from siteledger.sources.files import Decoded, chosen_files, decode_arriving, decode_files, in_folder, named_cells
+from siteledger.sources.workbooks import SheetLayout, read_workbooks, sheet_decoder
 from siteledger.vocabulary import REGISTER_KIND, STOCK_KIND
 
 _SNAPSHOT_LAYOUTS = {REGISTER_KIND: layouts.REGISTER, STOCK_KIND: layouts.STOCK}
+_REPORT_DECODER = sheet_decoder(layouts.INSTALLS, layouts.REMOVALS)
+
+
+def describe_files(files: DataFrame) -> DataFrame:
+    """Add each file's ``kind`` and, for a well-named snapshot, its ``branch`` and the date it was ``taken_on``."""
+    workbook, archive = snapshot_name_parts(), archive_name_parts()
+    is_workbook = workbook["snapshot_date"].isNotNull()
+    kind = F.coalesce(
+        F.when(is_workbook, F.when(workbook["kind"] == REGISTER_KIND, "register").otherwise("stock")),
+        F.when(archive["stem"].isNotNull(), "weekly"),
+        F.regexp_substr("file_path", F.lit("^(transport|returns|reports)(?=/)")),
+        F.lit("other"),
+    )
+    branch = F.when(is_workbook, workbook["branch"]).otherwise(archive["branch"])
+    taken_on = F.coalesce(workbook["snapshot_date"], iso_week_start(archive["export_year"], archive["export_week"]))
+    return files.withColumns({"kind": kind, "branch": branch, "taken_on": taken_on})
 
 
 def snapshot_files(files: DataFrame, kind: str | None = None) -> DataFrame:
@@ -70,7 +88,7 @@ def read_snapshots(files: DataFrame, kind: str) -> Decoded:
 
 def read_latest_snapshots(files: DataFrame, kind: str) -> Decoded:
     """Only each branch's newest workbook of one kind. An unreadable one is not replaced by an older one."""
-    return read_snapshots(keep_listed(files, latest_snapshots(files, kind), "file_path"), kind)
+    return read_snapshots(chosen_files(files, latest_snapshots(files, kind)), kind)
 
 
 def read_radio_exports(files: DataFrame) -> Decoded:
@@ -80,6 +98,11 @@ def read_radio_exports(files: DataFrame) -> Decoded:
     return decoded.with_rows(rows.select("file_path", "record_no", "export_year", "export_week", *layouts.RADIO_EXPORT))
 
 
+def read_latest_radio_exports(files: DataFrame) -> Decoded:
+    """Only each branch's newest archive, processed or not. An unreadable one is not replaced by an older one."""
+    return read_radio_exports(chosen_files(files, latest_archives(files)))
+
+
 def read_transport(files: DataFrame) -> Decoded:
     """All microwave-link workbooks, with each line's ``unit_type``."""
     decoded = read_workbooks(in_folder(files, "transport"), layouts.TRANSPORT)
@@ -98,6 +121,11 @@ def read_rule_lists(files: DataFrame) -> Decoded:
     return read_workbooks(in_folder(files, "lists"), layouts.RULE_LIST)
 
 
+def read_transport_rule_lists(files: DataFrame) -> Decoded:
+    """Only the lists that have all three headers of a rule."""
+    return read_workbooks(in_folder(files, "lists"), replace(layouts.RULE_LIST, alternatives=()))
+
+
 def read_rules(files: DataFrame, name: str) -> DataFrame:
     """One list by its file name, in sheet order, with the columns of ``match_rules``. It must be sound."""
     decoded = read_workbooks(_named_files(files, "lists", name), layouts.RULE_LIST)
@@ -113,7 +141,12 @@ def read_terms(files: DataFrame, name: str) -> DataFrame:
 def read_reports(files: DataFrame, names: str | Sequence[str] | None = None) -> Decoded:
     """Both sheets of the named crew reports, or of all. A name without a file counts as unreadable."""
     reports = in_folder(files, "reports") if names is None else _named_files(files, "reports", names)
-    return read_sheets(reports, [layouts.INSTALLS, layouts.REMOVALS])
+    return decode_files(reports, _REPORT_DECODER)
+
+
+def decode_arriving_reports(files: DataFrame) -> DataFrame:
+    """One record for each crew report in a stream of files."""
+    return decode_arriving(in_folder(files, "reports"), _REPORT_DECODER)
 
 
 def report_sheets(reports: Decoded) -> tuple[DataFrame, DataFrame]:
@@ -127,7 +160,7 @@ def report_sheets(reports: Decoded) -> tuple[DataFrame, DataFrame]:
 
 
 def _named_files(files: DataFrame, folder: str, names: str | Sequence[str]) -> DataFrame:
-    """A row for each name in a folder, with null content if there is no such file."""
+    """A row for each name in a folder, with nothing to read if there is no such file."""
     paths = sorted({f"{folder}/{name}" for name in ([names] if isinstance(names, str) else names)})
-    asked = list_table(files.sparkSession, "file_path", paths)
-    return asked.join(files.where(is_among("file_path", paths)), "file_path", "left")
+    found = files.where(is_among("file_path", paths))
+    return stack(found, list_table(files.sparkSession, "file_path", paths).join(found, "file_path", "anti"))

@@ -1,63 +1,37 @@
-"""The shared drive as a table of ``file_path``, ``modified_at`` and ``content``, and its decoding in tasks."""
+"""Tables of files, and their decoding in tasks.
+
+A table of files has ``file_path`` and ``modified_at``, and either each file's ``content`` or the ``root`` of the
+folder that holds it. Files are chosen by name and decoded where they are read, so their bytes are not shuffled.
+"""
 
 from __future__ import annotations
 
-import csv
-import lzma
-import zlib
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 from typing import NamedTuple
-from xml.etree.ElementTree import ParseError
-from zipfile import BadZipFile
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from siteledger import filesystem
-from siteledger.session import materialize, micro_batch_bytes, task_count
+from siteledger.operators.rows import stack
+from siteledger.session import materialize, task_count
+from siteledger.sources.damage import UnsoundFile
+from siteledger.sources.folders import read_file
 
 # A decoded row: the sheet that it is on, its row number and its chosen cells.
 FileRow = tuple[str | None, int, list[str | None]]
 Decoder = Callable[[str, bytes], Iterator[FileRow]]
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_DECODED = "file_path string, sheet string, row_no bigint, cells array<string>, status string, error string"
-_ARROW_TYPES = {
-    "file_path": pa.string(),
-    "sheet": pa.string(),
-    "row_no": pa.int64(),
-    "cells": pa.list_(pa.string()),
-    "status": pa.string(),
-    "error": pa.string(),
-}
-# What damaged content raises. Trouble with the task itself, such as a lack of memory, must fail the task.
-_DAMAGE = (
-    BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    EOFError,
-    OSError,
-    RuntimeError,
-    ParseError,
-    csv.Error,
-    LookupError,
-    ValueError,
-    ArithmeticError,
-)
+_FILE, _ROW = "file_path string, status string, error string", "sheet string, row_no bigint, cells array<string>"
+_FILE_TYPES = {"file_path": pa.string(), "status": pa.string(), "error": pa.string()}
+_ROW_TYPES = {"sheet": pa.string(), "row_no": pa.int64(), "cells": pa.list_(pa.string())}
 _ROWS_PER_BATCH = 10_000
+_FILES_PER_BATCH = 16
 _ROWS_HELD = 200_000
-
-
-class UnsoundFile(Exception):
-    """A file that can be read but is not laid out as expected."""
-
-    def __init__(self, status: str, error: str):
-        super().__init__(error)
-        self.status = status
+_MOST_BROADCAST_PATHS = 2_000_000
+_MOST_TASKS_PER_SPLIT = 8
 
 
 class Decoded(NamedTuple):
@@ -66,6 +40,11 @@ class Decoded(NamedTuple):
     rows: DataFrame
     files: DataFrame
 
+    @classmethod
+    def of_records(cls, records: DataFrame) -> Decoded:
+        """From the one record per file that ``decode_arriving`` gives."""
+        return cls(records.select("file_path", F.inline("rows")), records.drop("rows"))
+
     @property
     def sound_files(self) -> DataFrame:
         """The files that were read in full."""
@@ -87,79 +66,103 @@ class Decoded(NamedTuple):
             raise UnsoundFile(failure.status, f"{failure.file_path} is not sound ({failure.status}): {failure.error}")
 
 
-def read_drive(spark: SparkSession, folder: str) -> DataFrame:
-    """All files below a folder, with paths relative to it. Spark passes over hidden and empty files.
-
-    The path is derived from the listing, so a filter on it keeps the other files from being opened.
-    """
-    return _load_files(spark, spark.read, folder, folder)
-
-
-def watch_drive(spark: SparkSession, folder: str, watched: str) -> DataFrame:
-    """The files that arrive in one top-level folder of the drive, as a stream."""
-    return _load_files(spark, stream_reader(spark), folder, f"{folder}/{watched}")
+def in_folder(files: DataFrame, folder: str) -> DataFrame:
+    """The files below one top-level folder of the drive."""
+    return files.where(F.col("file_path").startswith(f"{folder}/"))
 
 
-def stream_reader(spark: SparkSession) -> DataStreamReader:
-    """A reader for arriving files of any age, in micro-batches of bounded size."""
-    # A copied file may keep its old modification time, and by default a stream passes over files older than a week.
-    return spark.readStream.options(maxBytesPerTrigger=micro_batch_bytes(spark), maxFileAge="36500d")
+def chosen_files(files: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The files whose ``file_path`` is among the chosen. The paths go to the files, unless there are millions."""
+    paths = materialize(chosen.select("file_path"))
+    return files.join(F.broadcast(paths) if paths.count() <= _MOST_BROADCAST_PATHS else paths, "file_path", "semi")
 
 
-def _load_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str, folder: str) -> DataFrame:
-    files = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", "true").load(folder)
-    encoded = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    below_root = F.substr(path, F.lit(len(filesystem.absolute(spark, root).rstrip("/")) + 2))
-    return files.select(below_root.alias("file_path"), F.col("modificationTime").alias("modified_at"), "content")
+def with_content(files: DataFrame) -> DataFrame:
+    """The files with their ``content``, for formats that Spark decodes itself."""
+    if "content" in files.columns:
+        return files
 
+    def open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _FILES_PER_BATCH):
+                some = batch.slice(start, _FILES_PER_BATCH)
+                content = pa.array([content for _, content in _opened([some])], pa.binary())
+                yield some.select(["file_path", "modified_at"]).append_column("content", content)
 
-def in_folder(files: DataFrame, folder: str) -> DataFrame:
-    """The files below one top-level folder of the drive."""
-    return files.where(F.col("file_path").startswith(f"{folder}/"))
+    return _spread(files).mapInArrow(open_files, "file_path string, modified_at timestamp, content binary")
 
 
 def decode_files(files: DataFrame, decoder: Decoder) -> Decoded:
     """Decode each file once, in parallel, into rows of ``file_path``, ``sheet``, ``row_no`` and ``cells``.
 
-    A file gives all of its rows or, if anything is wrong with it, none. Files are dealt out over the tasks
-    first, because decoding a file costs far more than moving it.
+    A file gives all of its rows or, if anything is wrong with it, none.
     """
 
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (
-            record
-            for batch in batches
-            for path, content in zip(*batch.columns)
-            for record in _records(path.as_py(), content.as_py() or b"", decoder)
-        )
-        while chunk := list(islice(records, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(map(pa.array, zip(*chunk), _ARROW_TYPES.values())), names=list(_ARROW_TYPES))
-
-    dealt = files.select("file_path", "content").repartition(task_count(files.sparkSession), "file_path")
-    decoded = materialize(dealt.mapInArrow(decode_batches, _DECODED))
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for path, status, error, rows in _decoded(batches, decoder):
+            yield path, status, error, None, None, None
+            yield from ((path, None, None, *row) for row in rows)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _in_batches(records(batches), _FILE_TYPES | _ROW_TYPES, _ROWS_PER_BATCH)
+
+    decoded = materialize(_spread(_sources(files)).mapInArrow(decode, f"{_FILE}, {_ROW}"))
     return Decoded(
         rows=decoded.where(F.col("status").isNull()).drop("status", "error"),
-        files=decoded.dropna(subset="status").select("file_path", "status", "error"),
+        files=decoded.dropna(subset="status").select(*_FILE_TYPES),
     )
 
 
+def decode_arriving(files: DataFrame, decoder: Decoder) -> DataFrame:
+    """Decode a stream of files into one record each, so that later steps can take or leave a file as a whole."""
+    types = _FILE_TYPES | {"rows": pa.list_(pa.struct(_ROW_TYPES))}
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _in_batches(((*file, list(rows)) for *file, rows in _decoded(batches, decoder)), types, _FILES_PER_BATCH)
+
+    return _sources(files).mapInArrow(decode, f"{_FILE}, rows array<struct<{_ROW}>>")
+
+
 def named_cells(names: Iterable[str]) -> list[Column]:
     """A decoded row's cells as columns, null beyond the last cell."""
     return [F.get("cells", position).alias(name) for position, name in enumerate(names)]
 
 
-def _records(path: str, content: bytes, decoder: Decoder) -> Iterator[tuple]:
-    status, error = "ok", None
-    try:
-        rows = _checked_rows(lambda: decoder(path, content))
-    except UnsoundFile as fault:
-        rows, status, error = [], fault.status, str(fault)
-    except _DAMAGE as fault:
-        rows, status, error = [], "unreadable", f"{type(fault).__name__}: {fault}"
-    yield path, None, None, None, status, error
-    for row in rows:
-        yield path, *row, None, None
+def _sources(files: DataFrame) -> DataFrame:
+    return files.select("file_path", "content" if "content" in files.columns else "root")
+
+
+def _spread(files: DataFrame) -> DataFrame:
+    """Give every core files to decode, which costs far more than reading them.
+
+    Names are dealt out. A table with content stays in place: where it has fewer splits than there are cores,
+    several tasks read each split and take one share of its files each.
+    """
+    spark = files.sparkSession
+    if "content" not in files.columns:
+        return files.repartition(task_count(spark), "file_path")
+    cores_per_split = spark.sparkContext.defaultParallelism // max(files.rdd.getNumPartitions(), 1)
+    shares = min(max(cores_per_split, 1), _MOST_TASKS_PER_SPLIT)
+    share = F.pmod(F.hash("file_path"), F.lit(shares))
+    return stack(*[files.where(share == number) for number in range(shares)])
+
+
+def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    for batch in batches:
+        has_content = "content" in batch.column_names
+        for path, source in zip(batch["file_path"].to_pylist(), batch["content" if has_content else "root"]):
+            if not source.is_valid:
+                yield path, b""
+            else:
+                yield path, source.as_py() if has_content else read_file(source.as_py(), path)
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], decoder: Decoder) -> Iterator[tuple]:
+    for path, content in _opened(batches):
+        try:
+            yield path, "ok", None, _checked_rows(lambda: decoder(path, content))
+        except UnsoundFile as fault:
+            yield path, fault.status, str(fault), []
 
 
 def _checked_rows(read: Callable[[], Iterator[FileRow]]) -> Iterable[FileRow]:
@@ -170,3 +173,8 @@ def _checked_rows(read: Callable[[], Iterator[FileRow]]) -> Iterable[FileRow]:
         return held
     deque(rows, maxlen=0)
     return read()
+
+
+def _in_batches(records: Iterator[tuple], types: dict[str, pa.DataType], size: int) -> Iterator[pa.RecordBatch]:
+    while chunk := list(islice(records, size)):
+        yield pa.record_batch(list(map(pa.array, zip(*chunk), types.values())), names=list(types))

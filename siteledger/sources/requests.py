@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.functions.evaluation import computed_once
 from siteledger.functions.payloads import body_items, body_status, data_value, parse_body
+from siteledger.sources.files import with_content
 
 # The keys of an item that its data may override, and the keys that only its data has.
 ITEM_KEYS = {"item_id": "id", "item_type": "type", "destination": "destination"}
@@ -21,13 +22,12 @@ DATA_KEYS = {
 }
 
 
-def read_request_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder with one JSON body per file, as requests. The id is derived from the file's path."""
-    return spark.read.text(folder, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("request_id"),
-        F.col("_metadata.file_modification_time").alias("posted_at"),
-        F.lit(None).cast("string").alias("base_file"),
-        F.col("value").alias("body"),
+def posted_requests(files: DataFrame) -> DataFrame:
+    """Files of one JSON body each as requests, with the file's path as id. Bytes that are not UTF-8 are no body."""
+    return with_content(files).select(
+        F.col("file_path").alias("request_id"),
+        F.col("modified_at").alias("posted_at"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
     )
 
 
@@ -36,7 +36,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     return (
         requests.withColumn("parsed", computed_once(parse_body("body")))
         .withColumn("status", computed_once(body_status("body", "parsed")))
-        .withColumn("items", F.when(F.col("status") == "ok", body_items("parsed")))
+        .withColumn("items", F.when(F.col("status") == "ok", body_items("body", "parsed")))
         .drop("parsed")
     )
 

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siteledger import filesystem
+from siteledger.functions.times import iso_week_start
+from siteledger.operators.joins import lookup
 from siteledger.operators.labelling import Catalog
-from siteledger.operators.snapshots import dates, newest
-from siteledger.sources.files import in_folder, read_drive, stream_reader, watch_drive
+from siteledger.operators.snapshots import dates
+from siteledger.session import micro_batch_bytes
+from siteledger.sources.files import in_folder
+from siteledger.sources.folders import list_folder, watch_folder
 
 SCHEMAS = {
     "asset_register": (
@@ -40,6 +45,8 @@ SCHEMAS = {
 }
 
 SNAPSHOT_COLUMNS = {"asset_register": "snapshot_date", "warehouse_stock": "snapshot_date", "radio_hw": "snapshot_week"}
+# Snapshots that were landed from the drive have the list of their files beside them, as ``<name>_files``.
+DATED_FILES = "file_path string, branch string, taken_on date"
 
 
 @dataclass(frozen=True)
@@ -48,6 +55,7 @@ class Tables:
 
     spark: SparkSession
     folder: str
+    _calendars: dict[str, list[date]] = field(default_factory=dict, compare=False, repr=False)
 
     def read(self, name: str) -> DataFrame:
         """The whole table, with exactly the declared columns however it is partitioned."""
@@ -55,12 +63,20 @@ class Tables:
         return self.spark.read.schema(schema).parquet(self._path(name)).select(schema.names)
 
     def newest(self, name: str) -> DataFrame:
-        """The newest snapshot of the register, the stock or the radio hardware."""
-        return newest(self.read(name), SNAPSHOT_COLUMNS[name])
+        """The newest snapshot of the register, the stock or the radio hardware. The scan skips older ones.
+
+        In a table that was landed from the drive, that is every branch's newest file, all under the latest date.
+        """
+        column, latest = SNAPSHOT_COLUMNS[name], F.lit(max(self.dates(name), default=None)).cast("date")
+        if (files := self._dated_files(name)) is None:
+            return self.read(name).where(F.col(column) == latest)
+        return self._newest_of_branches(name, files).withColumn(column, latest)
 
     def dates(self, name: str) -> list[date]:
-        """The dates of all its snapshots, oldest first."""
-        return dates(self.read(name), SNAPSHOT_COLUMNS[name])
+        """The dates of all its snapshots, oldest first: from its list of files or its folders, else from its rows."""
+        if name not in self._calendars:
+            self._calendars[name] = self._calendar(name)
+        return self._calendars[name]
 
     def catalog(self) -> Catalog:
         """The equipment catalog, ready to label texts."""
@@ -69,12 +85,12 @@ class Tables:
     def files(self) -> DataFrame:
         """The shared drive: the raw files under ``drive/`` if that folder exists, else the table of files."""
         drive = self._raw_drive()
-        return read_drive(self.spark, drive) if drive else self.read("share_files")
+        return list_folder(self.spark, drive) if drive else self.read("share_files")
 
     def arriving_files(self, watched: str) -> DataFrame:
         """One top-level folder of the shared drive, as a stream."""
         drive = self._raw_drive()
-        return watch_drive(self.spark, drive, watched) if drive else in_folder(self.stream("share_files"), watched)
+        return watch_folder(self.spark, drive, watched) if drive else in_folder(self.stream("share_files"), watched)
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of the files that are added to it."""
@@ -84,7 +100,29 @@ class Tables:
                 raise FileNotFoundError(path)
             # A file stream takes a folder or a pattern, so a single file is given as a pattern.
             path = f"{self.folder}/{{{name}}}.parquet"
-        return stream_reader(self.spark).schema(SCHEMAS[name]).parquet(path)
+        # A copied file may keep its old time, and by default a stream passes over files older than a week.
+        reader = self.spark.readStream.options(maxBytesPerTrigger=micro_batch_bytes(self.spark), maxFileAge="36500d")
+        return reader.schema(SCHEMAS[name]).parquet(path)
+
+    def _calendar(self, name: str) -> list[date]:
+        if (files := self._dated_files(name)) is not None:
+            return dates(files, "taken_on")
+        folders = filesystem.partition_values(self.spark, self._path(name), SNAPSHOT_COLUMNS[name])
+        return sorted(map(date.fromisoformat, folders)) or dates(self.read(name), SNAPSHOT_COLUMNS[name])
+
+    def _dated_files(self, name: str) -> DataFrame | None:
+        path = f"{self.folder}/{name}_files"
+        return self.spark.read.schema(DATED_FILES).parquet(path) if filesystem.exists(self.spark, path) else None
+
+    def _newest_of_branches(self, name: str, files: DataFrame) -> DataFrame:
+        newest = files.groupBy("branch").agg(F.max(F.struct("taken_on", "file_path")).alias("file")).select("file.*")
+        schema, taken_on = f"{SCHEMAS[name]}, file_path string", F.col(SNAPSHOT_COLUMNS[name])
+        if name == "radio_hw":
+            # Landed exports are divided by year and week, so those are what lets the scan skip folders.
+            schema += ", export_year int, export_week int"
+            taken_on = iso_week_start(F.col("export_year"), F.col("export_week"))
+        rows = self.spark.read.schema(schema).parquet(self._path(name)).where(taken_on.isin(dates(newest, "taken_on")))
+        return lookup(rows, newest, ["file_path"], "semi").select(StructType.fromDDL(SCHEMAS[name]).names)
 
     def _raw_drive(self) -> str | None:
         drive = f"{self.folder}/drive"

@@ -9,7 +9,8 @@ from itertools import chain, dropwhile
 
 from pyspark.sql import DataFrame
 
-from siteledger.sources.files import Decoded, FileRow, UnsoundFile, decode_files, named_cells
+from siteledger.sources.damage import UnsoundFile
+from siteledger.sources.files import Decoded, Decoder, FileRow, decode_files, named_cells
 from siteledger.sources.xlsx import Workbook, column_number
 
 
@@ -48,13 +49,13 @@ class SheetLayout:
 
 def read_workbooks(files: DataFrame, layout: SheetLayout) -> Decoded:
     """The rows below the header that have a chosen cell filled, with ``file_path`` and the sheet's ``row_no``."""
-    decoded = read_sheets(files, [layout])
+    decoded = decode_files(files, sheet_decoder(layout))
     return decoded.with_rows(decoded.rows.select("file_path", "row_no", *named_cells(layout.columns)))
 
 
-def read_sheets(files: DataFrame, layouts: Sequence[SheetLayout]) -> Decoded:
-    """Several sheets of each workbook in one pass. A fault in one sheet leaves the whole file without rows."""
-    return decode_files(files, partial(_workbook_rows, layouts=layouts))
+def sheet_decoder(*layouts: SheetLayout) -> Decoder:
+    """Reads several sheets of a workbook in one pass. A fault in one sheet leaves the whole file without rows."""
+    return partial(_workbook_rows, layouts=layouts)
 
 
 def _workbook_rows(path: str, content: bytes, layouts: Sequence[SheetLayout]) -> Iterator[FileRow]:

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import io
+import math
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from decimal import Decimal
+from typing import TypeVar
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from zipfile import ZipFile
 
+from siteledger.sources.damage import reading, unreadable
+
+Value = TypeVar("Value")
+
 # How the format writes a character that XML cannot hold.
 _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9A-Fa-f]{4})_")
 
@@ -27,20 +33,21 @@ class Workbook:
     """An opened workbook. ``sheets`` maps the names of its sheets, in their order, to their parts."""
 
     def __init__(self, content: bytes):
-        self._package = ZipFile(io.BytesIO(content))
-        main = dict(self._related("").values())["officeDocument"]
-        related, root = self._related(main), ElementTree.fromstring(self._package.read(main))
+        with reading():
+            self._package = ZipFile(io.BytesIO(content))
+        main = _required(dict(self._related("").values()), "officeDocument")
+        related, root = self._related(main), self._parsed(main)
         # The format has two namespaces, and every part uses that of the main one.
         self._namespace = root.tag.removesuffix("workbook")
         self._value, self._inline, self._run, self._text = (self._namespace + tag for tag in ("v", "is", "r", "t"))
         self.sheets = {
-            sheet.attrib["name"]: related[value][1]
+            _required(sheet.attrib, "name"): _required(related, value)[1]
             for sheet in root.iter(f"{self._namespace}sheet")
             for name, value in sheet.items()
             if name.endswith("}id")
         }
         if not self.sheets:
-            raise ValueError("the package holds no workbook with sheets")
+            raise unreadable("the package holds no workbook with sheets")
         string_parts = [part for kind, part in related.values() if kind == "sharedStrings"]
         self._shared = [self._string(item) for part in string_parts for item in self._elements(part, "si")]
 
@@ -48,7 +55,7 @@ class Workbook:
         """Each stored row's number and the text of its filled cells by column number."""
         row_no = 0
         for row in self._elements(self.sheets[sheet], "row"):
-            row_no = int(row.get("r", row_no + 1))
+            row_no = _converted(int, row.get("r", row_no + 1))
             cells, column = {}, 0
             for cell in row:
                 column = column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
@@ -65,7 +72,9 @@ class Workbook:
         if not value or kind == "e":
             return None
         if kind == "s":
-            return self._shared[int(value)]
+            if not 0 <= (number := _converted(int, value)) < len(self._shared):
+                raise unreadable(f"there is no shared string {number}")
+            return self._shared[number]
         if kind == "b":
             return "true" if value == "1" else "false"
         return _number(value) if kind == "n" else value
@@ -80,28 +89,47 @@ class Workbook:
     def _related(self, part: str) -> dict[str, tuple[str, str]]:
         """The kind and path of each part that a part points to, by id."""
         folder, name = posixpath.split(part)
-        links = ElementTree.fromstring(self._package.read(posixpath.join(folder, "_rels", f"{name}.rels")))
+        links = self._parsed(posixpath.join(folder, "_rels", f"{name}.rels"))
         return {
-            link.attrib["Id"]: (
-                posixpath.basename(link.attrib["Type"]),
-                posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/"),
+            _required(link.attrib, "Id"): (
+                posixpath.basename(_required(link.attrib, "Type")),
+                posixpath.normpath(posixpath.join(folder, _required(link.attrib, "Target"))).lstrip("/"),
             )
             for link in links
         }
 
+    def _parsed(self, part: str) -> Element:
+        with reading():
+            return ElementTree.fromstring(self._package.read(part))
+
     def _elements(self, part: str, name: str) -> Iterator[Element]:
         """A part's elements of one name, each emptied after use so that a long sheet is never held whole."""
         tag = self._namespace + name
-        with self._package.open(part) as stream:
+        with reading(), self._package.open(part) as stream:
             for _, element in ElementTree.iterparse(stream):
                 if element.tag == tag:
                     yield element
                     element.clear()
 
 
+def _required(entries: Mapping[str, Value], key: str) -> Value:
+    if key not in entries:
+        raise unreadable(f"the package lacks {key!r}")
+    return entries[key]
+
+
+def _converted(kind: Callable[[str], Value], stored: str) -> Value:
+    try:
+        return kind(stored)
+    except ValueError as error:
+        raise unreadable(f"{stored[:40]!r} is not a number") from error
+
+
 def _number(stored: str) -> str:
     """A whole number with all its digits and no point; any other in its shortest plain form."""
     if stored.removeprefix("-").isdigit():
-        return str(int(stored))
-    shortest = Decimal(repr(float(stored)))
+        return str(_converted(int, stored))
+    if not math.isfinite(number := _converted(float, stored)):
+        raise unreadable(f"{stored!r} is not a finite number")
+    shortest = Decimal(repr(number))
     return str(int(shortest)) if shortest == shortest.to_integral_value() else format(shortest, "f")

@@ -1,16 +1,13 @@
 """Report lines and running figures from the stream of movement requests.
 
 The running figures are aggregated in Spark's state. A micro-batch gives the new totals of the keys that it
-changed, and storing totals, unlike adding to them, is safe to repeat.
+changed, and only those are written. Storing totals, unlike adding to them, is safe to repeat.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +16,13 @@ from siteledger.functions.quantities import AMOUNT, amount
 from siteledger.functions.records import has_asset_number
 from siteledger.functions.times import utc_day
 from siteledger.jobs.movements import CELL_SCHEMA, REJECTED_SCHEMA, SHEET_TABLES
+from siteledger.operators.joins import keep_listed
 from siteledger.operators.rows import stack
 from siteledger.operators.snapshots import dates
 from siteledger.plans.movements import ITEM_ID, install_entries, is_install, is_removal, removal_entries, work_site
 from siteledger.plans.reports import sheet_cells
 from siteledger.session import materialize, side_by_side
-from siteledger.sinks.tables import KeyedTable
+from siteledger.sinks.layers import LayeredTable
 from siteledger.sources.requests import check_requests, explode_items, rejected_requests
 from siteledger.streaming.runner import BatchLog, StreamJob
 from siteledger.vocabulary import NO_ASSET
@@ -37,15 +35,7 @@ _BALANCE = f"warehouse string, batch string, opening {AMOUNT}, drawn {AMOUNT}, r
 
 def first_deliveries(requests: DataFrame) -> DataFrame:
     """The stream's requests, checked, each only the first time that it is delivered."""
-    thinned = requests.mapInArrow(_drop_nearby_copies, requests.schema)
-    return check_requests(thinned.dropDuplicates(["request_id"]))
-
-
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream's dedupe has no map-side step, so a storm of redeliveries would all be shuffled to one task."""
-    for batch in batches:
-        _, firsts = np.unique(batch["request_id"], return_index=True)
-        yield batch if len(firsts) == len(batch) else batch.take(firsts)
+    return check_requests(requests.dropDuplicates(["request_id"]))
 
 
 def report_lines(requests: DataFrame, output: str) -> StreamJob:
@@ -77,7 +67,7 @@ def asset_locations(requests: DataFrame, output: str) -> StreamJob:
         .agg(F.max(move).alias("last"), F.count("*").alias("moves"))
         .select("asset_id", "last.*", "moves")
     )
-    table = KeyedTable(requests.sparkSession, f"{output}/asset_location", _LOCATION, ["asset_id"])
+    table = LayeredTable(requests.sparkSession, f"{output}/asset_location", _LOCATION, ["asset_id"])
     return _upserting(locations, table, output)
 
 
@@ -93,8 +83,7 @@ def daily_activity(requests: DataFrame, output: str) -> StreamJob:
             F.count_if(is_removal()).alias("removals"),
         )
     )
-    month = F.year("work_day") * 100 + F.month("work_day")
-    table = KeyedTable(requests.sparkSession, f"{output}/daily_activity", _ACTIVITY, ["work_day", "site"], bucket=month)
+    table = LayeredTable(requests.sparkSession, f"{output}/daily_activity", _ACTIVITY, ["work_day", "site"])
     return _upserting(activity, table, output)
 
 
@@ -108,9 +97,9 @@ def stock_drawdown(requests: DataFrame, stock: DataFrame, output: str) -> Stream
     key = ["warehouse", "batch"]
     counted_on = max(dates(stock, "snapshot_date"), default=None)
     output = f"{output}/since_{counted_on or 'never'}"
-    table = KeyedTable(spark, f"{output}/stock_balance", _BALANCE, key)
+    table = LayeredTable(spark, f"{output}/stock_balance", _BALANCE, key)
     quantity = total(amount("qty"), AMOUNT)
-    opening = stock.where(F.col("snapshot_date") == F.lit(counted_on)).groupBy(key).agg(quantity.alias("opening"))
+    counted = stock.where(F.col("snapshot_date") == F.lit(counted_on))
     draws = (
         explode_items(first_deliveries(requests.where(utc_day("posted_at") >= F.lit(counted_on))))
         .where(is_install())
@@ -119,13 +108,15 @@ def stock_drawdown(requests: DataFrame, stock: DataFrame, output: str) -> Stream
         .agg(quantity.alias("drawn"))
     )
 
-    def store_batch(drawn: DataFrame, _: int) -> None:
+    def store_batch(drawn: DataFrame, batch_id: int) -> None:
+        drawn = materialize(drawn)
+        opening = keep_listed(counted, drawn, "batch").groupBy(key).agg(quantity.alias("opening"))
         balances = opening.join(drawn, key, "right").fillna(0, "opening")
         remaining = (F.col("opening") - F.col("drawn")).cast(AMOUNT)
-        table.upsert(balances.withColumn("remaining", remaining))
+        table.add(balances.withColumn("remaining", remaining), batch_id)
 
-    return StreamJob(draws, output, store_batch, table.read, "update")
+    return StreamJob(draws, output, store_batch, lambda: table.read().drop("batch_id"), "update")
 
 
-def _upserting(totals: DataFrame, table: KeyedTable, output: str) -> StreamJob:
-    return StreamJob(totals, output, lambda changed, _: table.upsert(changed), table.read, "update")
+def _upserting(totals: DataFrame, table: LayeredTable, output: str) -> StreamJob:
+    return StreamJob(totals, output, table.add, lambda: table.read().drop("batch_id"), "update")

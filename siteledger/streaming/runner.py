@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from siteledger.functions.aggregates import total
-from siteledger.operators.rows import no_rows, stack
+from siteledger.operators.rows import no_rows
 from siteledger.session import task_count
 from siteledger.sinks.tables import StoredTable
 
@@ -56,41 +55,19 @@ class StreamJob:
 
 
 class BatchLog:
-    """An append-only table with a partition per micro-batch, so that a repeated micro-batch replaces its own rows."""
+    """An output table with a partition per micro-batch, so that a repeated micro-batch replaces its own rows."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._table = StoredTable(spark, path, f"{schema}, batch_id bigint", partition_by=("batch_id",))
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one micro-batch."""
-        self._table.replace_partitions(_of_batch(rows, batch_id))
+        self._table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     def read(self) -> DataFrame:
         """All rows, each with its ``batch_id``."""
         return self._table.read()
 
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows of earlier micro-batches, without any from an interrupted attempt at this one."""
-        return self.read().where(F.col("batch_id") < batch_id)
-
-
-def add_once(stored: DataFrame, increments: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
-    """Stored totals plus a micro-batch's increments, where each row's ``batch_id`` names the last one added.
-
-    A row that an interrupted attempt at this micro-batch has already updated keeps its totals.
-    """
-    is_updated = F.col("batch_id") == batch_id
-    totals = [
-        F.coalesce(F.max(F.when(is_updated, F.col(name))), total(name)).alias(name)
-        for name in increments.columns
-        if name not in keys
-    ]
-    return _of_batch(stack(stored, increments).groupBy(*keys).agg(*totals), batch_id)
-
-
-def _of_batch(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:

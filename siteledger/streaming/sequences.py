@@ -1,8 +1,9 @@
 """Patterns over time in the stream of movement requests: reinstalled assets and resent requests.
 
 A late request can pair with, or bridge, requests of any age, and Spark's own stream joins and session
-windows would hold all that one key ever had in one task. So these jobs keep a narrow log as a table and
-match each micro-batch against it with batch operators that can split a hot key.
+windows would hold all that one key ever had in one task. So Spark's state only drops repeated deliveries.
+These jobs keep a narrow log, sorted by key, and match each micro-batch against the logged rows of its own
+keys with batch operators that can split a hot key.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 
 from siteledger.functions.records import has_asset_number
 from siteledger.functions.times import micros, period_no
-from siteledger.operators.joins import fan_out_join, lookup
+from siteledger.operators.joins import fan_out_join
 from siteledger.plans.movements import ITEM_ID, is_install, is_removal, work_site
-from siteledger.sinks.tables import KeyedTable
-from siteledger.sources.requests import request_items
+from siteledger.session import materialize
+from siteledger.sinks.layers import LayeredLog, LayeredTable
+from siteledger.sources.requests import check_requests, explode_items
 from siteledger.streaming.runner import BatchLog, StreamJob
 
 _MOVE = "request_id bigint, item_no int, posted_at timestamp, item_type string, asset_id string, site string"
@@ -25,41 +27,43 @@ _PAIR = (
     "asset_id string, removal_request bigint, removal_item int, install_request bigint, install_item int, "
     "from_site string, to_site string, removed_at timestamp, installed_at timestamp"
 )
-_SENDING = "request_id bigint, posted_at timestamp, digest binary"
-_BURST = "digest binary, request_id bigint, first_at timestamp, last_at timestamp, requests bigint"
+_SENDING = "request_id bigint, posted_at timestamp, digest string"
+_BURST = "digest string, request_id bigint, first_at timestamp, last_at timestamp, requests bigint"
 
 
 def reinstalled_assets(requests: DataFrame, output: str, within: timedelta = timedelta(hours=720)) -> StreamJob:
     """Append each pair of a removal and a later install of the same asset, at most ``within`` apart."""
-    log = BatchLog(requests.sparkSession, f"{output}/asset_moves", _MOVE)
+    log = LayeredLog(requests.sparkSession, f"{output}/asset_moves", _MOVE, ["asset_id"])
     pairs = BatchLog(requests.sparkSession, f"{output}/reinstalled_assets", _PAIR)
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        items = request_items(batch, "posted_at", "item_type", "asset_id", "base_station", "destination")
-        moves = items.where(has_asset_number() & (is_install() | is_removal())).withColumn("site", work_site())
-        arrived = _log_first_deliveries(log, moves, batch_id)
-        # Only moves near the new ones in time can pair with them, which lets the scan skip older files.
+    def store_batch(moves: DataFrame, batch_id: int) -> None:
+        moves = materialize(moves)
+        log.add(moves, batch_id)
+        # Only moves near the new ones in time can pair with them, which lets the scan skip older layers.
         moment, reach = F.unix_micros("posted_at"), micros(within)
-        earliest, latest = arrived.agg(F.min(moment) - reach, F.max(moment) + reach).first()
+        earliest, latest = moves.agg(F.min(moment) - reach, F.max(moment) + reach).first()
         if earliest is not None:
             near = F.col("posted_at").between(F.timestamp_micros(F.lit(earliest)), F.timestamp_micros(F.lit(latest)))
-            pairs.add(_new_pairs(log.read().where(near), batch_id, within), batch_id)
+            pairs.add(_new_pairs(log.read(among=moves).where(near), batch_id, within), batch_id)
 
-    return StreamJob(requests, output, store_batch, lambda: pairs.read().drop("batch_id"))
+    items = explode_items(check_requests(requests)).where(has_asset_number() & (is_install() | is_removal()))
+    arriving = items.select(*ITEM_ID, "posted_at", "item_type", "asset_id", work_site().alias("site"))
+    return StreamJob(arriving.dropDuplicates(ITEM_ID), output, store_batch, lambda: pairs.read().drop("batch_id"))
 
 
 def resent_requests(requests: DataFrame, output: str, gap: timedelta = timedelta(seconds=600)) -> StreamJob:
     """Keep the bursts in which one body was sent several times, each time at most ``gap`` after the last."""
-    log = BatchLog(requests.sparkSession, f"{output}/sendings", _SENDING)
-    table = KeyedTable(requests.sparkSession, f"{output}/resent_requests", _BURST, ["digest"])
+    log = LayeredLog(requests.sparkSession, f"{output}/sendings", _SENDING, ["digest"])
+    table = LayeredTable(requests.sparkSession, f"{output}/resent_requests", _BURST, ["digest"])
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        bodies = _log_first_deliveries(log, batch.distinct(), batch_id).select("digest").distinct()
-        table.upsert(bursts(lookup(log.read(), bodies, ["digest"], "semi"), gap))
+    def store_batch(sendings: DataFrame, batch_id: int) -> None:
+        sendings = materialize(sendings)
+        log.add(sendings, batch_id)
+        table.add(bursts(log.read(among=sendings), gap), batch_id)
 
-    digest = F.unhex(F.sha2("body", 256)).alias("digest")
-    sendings = requests.dropna(subset="body").select("request_id", "posted_at", digest)
-    return StreamJob(sendings, output, store_batch, lambda: table.read().drop("digest"))
+    arriving = requests.dropna(subset="body").select("request_id", "posted_at", F.sha2("body", 256).alias("digest"))
+    once = arriving.dropDuplicates(["request_id"])
+    return StreamJob(once, output, store_batch, lambda: table.read().drop("digest", "batch_id"))
 
 
 def bursts(sendings: DataFrame, gap: timedelta) -> DataFrame:
@@ -90,12 +94,6 @@ def bursts(sendings: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def _log_first_deliveries(log: BatchLog, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Log the rows of requests that no earlier micro-batch had, and return them as logged."""
-    log.add(rows.join(log.before(batch_id), "request_id", "anti"), batch_id)
-    return log.read().where(F.col("batch_id") == batch_id)
-
-
 def _new_pairs(moves: DataFrame, batch_id: int, within: timedelta) -> DataFrame:
     """The pairs of which at least one move arrived in this micro-batch.
 

@@ -1,26 +1,27 @@
 """Running counts from the streams of report workbooks and of hardware exports.
 
-The stored table is the only copy of the counts: each micro-batch is counted on its own and added to it.
+The stored table is the only copy of the counts: each micro-batch is counted on its own, and added to the stored
+counts of the sites that it names.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.operators.joins import lookup
 from siteledger.operators.labelling import Catalog
+from siteledger.operators.rows import stack
 from siteledger.plans.reports import site_totals
-from siteledger.sinks.tables import KeyedTable
+from siteledger.session import materialize
+from siteledger.sinks.layers import LayeredTable
 from siteledger.sources import drive
-from siteledger.sources.files import in_folder
-from siteledger.streaming.runner import BatchLog, StreamJob, add_once
+from siteledger.sources.files import Decoded
+from siteledger.streaming.runner import BatchLog, StreamJob
 from siteledger.vocabulary import HOME_REGION
 
-_SITE_TOTALS = "site string, new_installs bigint, arrivals bigint, reports bigint, batch_id bigint"
-_CENSUS = "site string, unit_type string, snapshot_week date, qty bigint, equipment string, batch_id bigint"
+_SITE_TOTALS = "site string, new_installs bigint, arrivals bigint, reports bigint"
+_CENSUS = "site string, unit_type string, snapshot_week date, qty bigint, equipment string"
 
 
 def report_totals(files: DataFrame, output: str, region: str = HOME_REGION) -> StreamJob:
@@ -29,17 +30,17 @@ def report_totals(files: DataFrame, output: str, region: str = HOME_REGION) -> S
     ``report_files`` lists every file with its status. A path that has been counted is not counted again,
     while one that was not sound gets another chance when it is delivered anew.
     """
-    seen = BatchLog(files.sparkSession, f"{output}/report_files", "file_path string, status string, error string")
-    table = KeyedTable(files.sparkSession, f"{output}/site_totals", _SITE_TOTALS, ["site"])
+    listed = BatchLog(files.sparkSession, f"{output}/report_files", "file_path string, status string, error string")
+    table = LayeredTable(files.sparkSession, f"{output}/site_totals", _SITE_TOTALS, ["site"])
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        counted = seen.before(batch_id).where(F.col("status") == "ok")
-        decoded = drive.read_reports(batch.join(counted, "file_path", "anti").dropDuplicates(["file_path"]))
-        seen.add(decoded.files, batch_id)
+    def store_batch(records: DataFrame, batch_id: int) -> None:
+        decoded = Decoded.of_records(materialize(records))
+        listed.add(decoded.files, batch_id)
         increments = site_totals(*drive.report_sheets(decoded), region)
-        table.merge(increments, partial(add_once, keys=["site"], batch_id=batch_id))
+        table.add(_added_to_stored(table, increments, ["site"], batch_id), batch_id)
 
-    return StreamJob(in_folder(files, "reports"), output, store_batch, lambda: table.read().drop("batch_id"))
+    records = drive.decode_arriving_reports(files).dropDuplicates(["file_path", "status"])
+    return StreamJob(records, output, store_batch, lambda: table.read().drop("batch_id"))
 
 
 def current_census(radio_hw: DataFrame, catalog: Catalog, output: str, region: str = HOME_REGION) -> StreamJob:
@@ -48,16 +49,22 @@ def current_census(radio_hw: DataFrame, catalog: Catalog, output: str, region: s
     A newer week replaces all of a site's rows, late rows of that week add to them, and older weeks are ignored.
     """
     grain = ["site", "unit_type", "snapshot_week"]
-    table = KeyedTable(radio_hw.sparkSession, f"{output}/current_census", _CENSUS, ["site"])
+    table = LayeredTable(radio_hw.sparkSession, f"{output}/current_census", _CENSUS, ["site"])
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        def combine(stored: DataFrame, increments: DataFrame) -> DataFrame:
-            counts = add_once(stored, increments, grain, batch_id)
-            weeks = counts.groupBy("site").agg(F.max("snapshot_week").alias("snapshot_week"))
-            current = lookup(counts, weeks, ["site", "snapshot_week"], "semi")
-            return catalog.label(current, "unit_type", canonical=False)
-
-        table.merge(batch.groupBy(grain).agg(F.count("*").alias("qty")), combine)
+        counts = _added_to_stored(table, batch.groupBy(grain).agg(F.count("*").alias("qty")), grain, batch_id)
+        weeks = counts.groupBy("site").agg(F.max("snapshot_week").alias("snapshot_week"))
+        current = lookup(counts, weeks, ["site", "snapshot_week"], "semi")
+        table.add(catalog.label(current, "unit_type", canonical=False), batch_id)
 
     units = radio_hw.where(F.col("region_code") == region).select(grain).dropna()
     return StreamJob(units, output, store_batch, lambda: table.read().drop("batch_id"))
+
+
+def _added_to_stored(table: LayeredTable, increments: DataFrame, grain: list[str], batch_id: int) -> DataFrame:
+    """The increments plus their sites' counts from before this micro-batch, so that a repeat adds nothing twice."""
+    increments = materialize(increments)
+    if batch_id == 0:
+        return increments
+    sums = [F.sum(name).alias(name) for name in increments.columns if name not in grain]
+    return stack(table.read(batch_id, among=increments), increments).groupBy(grain).agg(*sums)

@@ -22,6 +22,8 @@ STOCK_KIND = "ТМЦ"
 # The two sheets of a crew report.
 INSTALL_SHEET = "монтаж"
 REMOVAL_SHEET = "демонтаж"
+# The first free row of each sheet in an empty report.
+FIRST_TEMPLATE_ROWS = {INSTALL_SHEET: 9, REMOVAL_SHEET: 6}
 
 # The item types of a movement request.
 INSTALL_ITEM = "montage"

@@ -1,15 +1,25 @@
 """The queries over raw files, against plain loops over the same sample files."""
 
 import re
+import shutil
 from collections import Counter, defaultdict
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
 from siteledger.queries import all_queries, files
+from siteledger.session import side_by_side
+from siteledger.sources.tables import SCHEMAS
 from tests.support.frames import assert_rows
 from tests.support.plain_drive import PlainDrive
 
+FILE_QUERIES = {
+    name: query
+    for name, query in all_queries().items()
+    if query.__module__ == files.__name__ or name == "stream_report_folder"
+}
+
 
 @pytest.fixture(scope="module")
 def big_dir(data_root):
@@ -24,11 +34,7 @@ def result(spark, big_dir, start_once):
     def run(query):
         return query(spark.newSession(), big_dir).toArrow()
 
-    running = {
-        name: start_once(name, run, query)
-        for name, query in all_queries().items()
-        if query.__module__ == files.__name__ or name == "stream_report_folder"
-    }
+    running = {name: start_once(name, run, query) for name, query in FILE_QUERIES.items()}
     return lambda name: running[name].result()
 
 
@@ -146,24 +152,107 @@ def test_report_folder_totals(result, drive):
     assert_rows(result("stream_report_folder"), expected)
 
 
+def reconciled(book, field, field_pattern, book_pattern):
+    """A rule's status and its counts per site, from register lines and from pairs of site and unit type."""
+    if not (field_pattern and book_pattern and compiles(field_pattern) and compiles(book_pattern)):
+        return "invalid", []
+    installed, booked = Counter(site for site, text in field if has(field_pattern, text)), Counter()
+    for asset_id, _, asset_name, _, site in book:
+        if has(book_pattern, asset_name):
+            booked[site] += asset_id is not None
+    if not (installed and booked):
+        return "missing_field" if booked else "missing_book", []
+    return "ok", [(at, installed[at], booked[at], installed[at] - booked[at]) for at in {*installed, *booked} - {None}]
+
+
+def regional(lines):
+    return [line for line in lines if line[1] == "0" and has("NS", line[4])]
+
+
+def stored_results(drive, field, rules):
+    book, results = regional(row[3:] for row in drive.snapshots("ОС", latest_only=True)), {}
+    for name, *patterns in rules:
+        status, rows = reconciled(book, field, *patterns)
+        if name is not None and status == "ok":
+            results[name] = [(name, *row) for row in rows]
+    return sum(results.values(), [])
+
+
+def table_rows(folder, name):
+    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{name}.parquet").to_pylist()]
+
+
 def test_transport_reconciliation(result, big_dir, drive):
-    book = [row[3:] for row in drive.snapshots("ОС", latest_only=True) if row[4] == "0" and has("NS", row[7])]
-    field, results = drive.transport(), {}
-    for rule in pq.read_table(f"{big_dir}/match_rules.parquet").sort_by("rule_ord").to_pylist():
-        _, name, field_pattern, book_pattern = rule.values()
-        if None in rule.values() or not (compiles(field_pattern) and compiles(book_pattern)):
-            continue
-        installed = Counter(row[2] for row in field if has(field_pattern, row[5]))
-        booked = Counter()
-        for asset_id, _, asset_name, _, site in book:
-            if has(book_pattern, asset_name):
-                booked[site] += asset_id is not None
-        if installed and booked:
-            sites = {*installed, *booked} - {None}
-            results[name] = [
-                (name, site, installed[site], booked[site], installed[site] - booked[site]) for site in sites
-            ]
-    assert_rows(result("reconcile_transport_files"), sum(results.values(), []))
+    rules = [rule[1:] for rule in sorted(table_rows(big_dir, "match_rules"))]
+    field = [(row[2], row[5]) for row in drive.transport()]
+    assert_rows(result("reconcile_transport_files"), stored_results(drive, field, rules))
+
+
+def test_radio_reconciliation(result, big_dir, drive):
+    rules = [(term,) * 3 for _, term in table_rows(big_dir, "equipment_catalog")]
+    field = [row[5:] for row in drive.archives(latest_only=True) if row[4] == "NS"]
+    assert_rows(result("reconcile_radio_files"), stored_results(drive, field, rules))
+
+
+def test_totals_of_rule_lists(spark, data_dir):
+    register, lists = table_rows(data_dir, "asset_register"), PlainDrive(data_dir)
+    newest = max(line[5] for line in register)
+    book = regional(line[:5] for line in register if line[5] == newest)
+    field = [(site, chassis if board is None else board) for site, chassis, board in table_rows(data_dir, "transport_hw")]
+    expected = []
+    for path, entries in lists.rule_lists().items():
+        for name, *patterns in entries if any(len(set(entry)) > 1 for entry in entries) else []:
+            status, rows = reconciled(book, field, *patterns) if name else ("invalid", [])
+            parts = [(installed, booked, max(off, 0), max(-off, 0), off != 0) for _, installed, booked, off in rows]
+            expected.append((path, name, status, *(map(sum, zip([0] * 5, *parts)) if status == "ok" else [None] * 5)))
+    assert "ok" in {row[2] for row in expected}
+    assert_rows(files.reconcile_rule_lists(spark, data_dir).drop("row_no"), expected)
+
+
+def test_the_account_of_a_sync(result, drive):
+    landed = [*drive.snapshots("ОС", latest_only=True), *drive.snapshots("ТМЦ", latest_only=True)]
+    landed += [*drive.archives(latest_only=True), *drive.transport(), *drive.returns()]
+    counts = Counter(row[0] for row in landed)
+    counts.update({path: len(ups) + len(downs) for path, (_, ups, downs) in drive.reports(placed_only=False).items()})
+    account = result("sync_drive_tables")
+    assert_rows(account.select(["file_path", "row_count"]), [(path, counts[path]) for path in drive.contents])
+    assert set(account["status"].to_pylist()) == {"ignored", "superseded", "failed", "landed"}
+
+
+@pytest.fixture(scope="module")
+def landed_dir(spark, big_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("landed")
+    landings = [partial(query, spark, big_dir, output=str(folder)) for name, query in FILE_QUERIES.items() if "ingest" in name]
+    side_by_side(spark, *landings)
+    for name in ("match_rules", "equipment_catalog"):
+        shutil.copy(f"{big_dir}/{name}.parquet", folder)
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ["reconcile_transport", "reconcile_radio", "stock_movements", "compare_census"])
+def test_landing_and_then_querying_equals_the_job_on_raw_files(spark, result, landed_dir, alongside, name):
+    on_landed = alongside(lambda name: all_queries()[name](spark.newSession(), landed_dir).toArrow())
+    assert_rows(on_landed, result(f"{name}_files"))
+
+
+@pytest.fixture(scope="module")
+def unpacked_dir(data_dir, tmp_path_factory):
+    """The sample tables, with the table of files written out as a real folder."""
+    folder = tmp_path_factory.mktemp("unpacked")
+    for name in SCHEMAS.keys() - {"share_files"}:
+        shutil.copy(f"{data_dir}/{name}.parquet", folder)
+    for path, _, content in table_rows(data_dir, "share_files"):
+        (folder / "drive" / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / "drive" / path).write_bytes(content or b"")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", FILE_QUERIES)
+def test_a_real_folder_gives_the_same_rows_as_the_table_of_files(spark, data_dir, unpacked_dir, alongside, name):
+    def on_both(name):
+        return [FILE_QUERIES[name](spark.newSession(), folder).toArrow() for folder in (unpacked_dir, data_dir)]
+
+    assert_rows(*alongside(on_both))
 
 
 def test_census_comparison(result, drive, label):
@@ -201,17 +290,25 @@ def test_site_balances(result, drive):
     assert_rows(result("site_balance_files"), expected)
 
 
-def test_stock_movements(result, drive):
-    assets, moves, expected = defaultdict(list), defaultdict(list), []
+def stock_units(drive):
+    assets = defaultdict(list)
     for asset_id, name, batch, site in named_main_assets(drive):
         if batch:
             assets[site, batch].append((asset_id, name, site))
+    for *_, warehouse, material, batch, qty, wbs in drive.snapshots("ТМЦ", latest_only=True):
+        if warehouse and material and re.fullmatch(r"[0-9]+(\.0+)?", qty or ""):
+            for asset in (assets[warehouse, batch] or [(None,) * 3]) * int(float(qty)):
+                yield [value or "ТМЦ" for value in (warehouse, material, batch, 1, wbs, *asset)]
+
+
+def test_warehouse_lookup(result, drive):
+    assert_rows(result("warehouse_lookup_files"), [unit for unit in stock_units(drive) if has("батарея|модуль", unit[1])])
+
+
+def test_stock_movements(result, drive):
+    moves = defaultdict(list)
     for path, sheet, row_no, asset_id, *cells, _ in combined(drive):
         if sheet == "демонтаж" and asset_id != "ТМЦ":
             moves[asset_id].append((path, row_no, *cells))
-    for *_, warehouse, material, batch, qty, wbs in drive.snapshots("ТМЦ", latest_only=True):
-        if warehouse and material and re.fullmatch(r"[0-9]+(\.0+)?", qty or ""):
-            for asset in assets[warehouse, batch] or [(None,) * 3]:
-                unit = [value or "ТМЦ" for value in (warehouse, material, batch, 1, wbs, *asset)]
-                expected += [(*unit, *move) for move in moves[unit[5]] or [(None,) * 5]] * int(float(qty))
+    expected = [(*unit, *move) for unit in stock_units(drive) for move in moves[unit[5]] or [(None,) * 5]]
     assert_rows(result("stock_movements_files"), expected)

@@ -12,17 +12,18 @@ from siteledger.jobs import from_files, ingest
 from siteledger.jobs.census import CensusStore
 from siteledger.jobs.file_census import archive_censuses, compare_latest_files, count_pending_archives
 from siteledger.jobs.master import MasterRegister
-from siteledger.jobs.movements import save_reports, saved_reports
+from siteledger.jobs.movements import save_reports
 from siteledger.jobs.reconcile import reconcile_transport, stored_results
 from siteledger.operators.labelling import Catalog
+from siteledger.queries.movements import movement_report_files
 from siteledger.queries.sites import site_assets
 from siteledger.sinks.tables import Ledger, StoredTable
-from siteledger.sources.files import UnsoundFile
+from siteledger.sources.damage import UnsoundFile
 from siteledger.sources.tables import Tables
 from tests.support import sample
 from tests.support.files import file_rows, report, table_workbook, weekly_archive
 from tests.support.frames import assert_rows
-from tests.support.requests import START, install, removal, request
+from tests.support.requests import START, body, install, removal, request
 from tests.support.sample import DAY, dated
 
 EARLIER = date(2025, 1, 30)
@@ -147,13 +148,67 @@ def test_file_censuses_are_reused_and_only_the_latest_are_compared(share, catalo
     assert finished and data_files(output, "export_census") == finished
 
 
+def register_file(branch, day, *assets):
+    lines = [[asset, 0, "VQRA", "b", "NS01"] for asset in assets]
+    return {f"balances/{branch}_ОС_auto_{day}.02.2025.xlsx": table_workbook("DEGNO", lines) if assets else b""}
+
+
+def changed(contents):
+    return [(path, START, content) for path, content in contents.items()]
+
+
+def test_a_file_census_is_redone_exactly_when_its_file_catalog_or_region_changes(table, share, catalog, output):
+    first, other_terms = register_file(1, "03", "A"), Catalog(table("equipment_catalog", [(0, "QR")]))
+    assert_rows(compare_latest_files(share(first), catalog, output), [("NS01", "VQRA", None, None, 1)])
+    assert_rows(compare_latest_files(share(first), other_terms, output), [("NS01", "QR", None, None, 1)])
+    assert_rows(compare_latest_files(share(first), catalog, output, region="ZZ"), [])
+    corrected = table("share_files", changed(register_file(1, "03", "A", "B")))
+    assert_rows(compare_latest_files(corrected, catalog, output), [("NS01", "VQRA", None, None, 2)])
+    never_opened = table("share_files", changed(dict.fromkeys(first)))
+    assert_rows(compare_latest_files(never_opened, catalog, output), [("NS01", "VQRA", None, None, 2)])
+
+
+def test_censuses_that_are_never_redone_refuse_other_settings(spark, table, share, catalog, output):
+    registers, other_terms = table("asset_register", sample.REGISTER), Catalog(table("equipment_catalog", [(0, "QR")]))
+    count_pending_archives(share({}), catalog, output)
+    CensusStore(spark, output).backfill_book(registers, catalog)
+    for terms, region in [(other_terms, "NS"), (catalog, "ZZ")]:
+        with pytest.raises(ValueError, match="was counted with region 'NS'"):
+            count_pending_archives(share({}), terms, output, region)
+        with pytest.raises(ValueError, match="was counted with region 'NS'"):
+            CensusStore(spark, output, region).backfill_book(registers, terms)
+
+
+def test_landed_tables_give_each_branchs_newest_file_and_open_no_older_date(spark, share, output):
+    ingest.land(share(register_file(1, "10", "A") | register_file(3, "10")), "register", output)
+    older = register_file(1, "03", "old") | register_file(2, "03", "B") | register_file(3, "01", "stale")
+    ingest.land(share(older), "register", output)
+    for unneeded in data_files(output, "asset_register.parquet", "snapshot_date=2025-02-01"):
+        unneeded.write_bytes(b"not Parquet")
+    newest = Tables(spark, output).newest("asset_register")
+    assert_rows(newest.select("asset_id", "snapshot_date"), [("A", DAY), ("B", DAY)])
+
+
+def test_a_sync_opens_only_what_changed_and_clears_what_is_no_longer_current(spark, table, share, output):
+    superseded, kept, corrected, removed = (register_file(branch, "03", str(branch)) for branch in range(4))
+    ingest.sync(share(superseded | kept | corrected | removed), output)
+    arrived = register_file(0, "10") | register_file(2, "03", "new", "new") | {"notes.txt": b""}
+    account = ingest.sync(table("share_files", file_rows(dict.fromkeys(superseded | kept)) + changed(arrived)), output)
+    outcomes = [("superseded", 0), ("landed", 1), ("failed", 0), ("landed", 2), ("ignored", 0)]
+    expected = [(path, *outcome) for path, outcome in zip(superseded | kept | arrived, outcomes)]
+    assert_rows(account.select("file_path", "status", "row_count"), expected)
+    assert_rows(account.dropna(subset="error").select("status"), [("failed",)])
+    for rows in (Tables(spark, output).read("asset_register"), Tables(spark, output).newest("asset_register")):
+        assert_rows(rows.select("asset_id").dropna(), [("1",), ("new",), ("new",)])
+
+
 def test_landing_a_file_again_replaces_its_rows_only(spark, share, output):
     def register(branch, *assets):
         lines = [[asset, 0, "name", "b", "NS01"] for asset in assets]
         return {f"balances/{branch}_ОС_auto_10.02.2025.xlsx": table_workbook("DEGNO", lines)}
 
-    ingest.land_registers(share({**register(1, "A", "B"), **register(2, "C"), **register(3, "D")}), output)
-    landed = ingest.land_registers(share({**register(1, "E"), **dict.fromkeys(register(3))}), output)
+    ingest.land(share({**register(1, "A", "B"), **register(2, "C"), **register(3, "D")}), "register", output)
+    (landed,) = ingest.land(share({**register(1, "E"), **dict.fromkeys(register(3))}), "register", output)
     assert_rows(landed.select("asset_id"), [("E",), ("C",)])
     assert_rows(spark.read.parquet(f"{output}/asset_register_failures").select("file_path"), zip(register(3)))
     assert_rows(site_assets(spark, output, site="NS01").select("asset_id"), [("E",), ("C",)])
@@ -164,8 +219,8 @@ def test_landed_archives_and_reports_serve_as_tables(spark, share, output):
         "weekly/1_hw_W2501.csv.zip": weekly_archive("1_hw_W2501", [("NS", "NS01", "VQRA")]),
         "reports/a.xlsx": report(removals=[["A", "name", "KZ01", "NS01"]]),
     }
-    ingest.land_radio_exports(share(contents), output)
-    ingest.land_reports(share(contents), output)
+    ingest.land(share(contents), "weekly", output)
+    ingest.land(share(contents), "reports", output)
     assert_rows(Tables(spark, output).newest("radio_hw"), [("NS", "NS01", "VQRA", date(2024, 12, 30))])
     assert_rows(Tables(spark, output).read("removal_rows"), [("reports/a.xlsx", 6, "A", "name", "KZ01", "NS01")])
     assert_rows(Tables(spark, output).read("install_rows"), [])
@@ -208,8 +263,8 @@ def test_a_rerun_replaces_one_requests_report_and_leaves_the_others(spark, table
             "install_rows",
             [("base", 30, "second", *[None] * 4), ("base", 20, *[None] * 5), ("base", 9, "first", *[None] * 4)],
         )
-        save_reports(table("movement_requests", requests), base, table("removal_rows", []), output)
-        return saved_reports(spark, output).select("request_id", "sheet", "line_no", "is_new", "cell_a")
+        saved = save_reports(table("movement_requests", requests), base, table("removal_rows", []), output)
+        return saved.select("request_id", "sheet", "line_no", "is_new", "cell_a")
 
     def quarantined():
         return (
@@ -234,3 +289,25 @@ def test_a_rerun_replaces_one_requests_report_and_leaves_the_others(spark, table
 
     assert_rows(run(request(2, removal("D", "NS02")), request(3)), [*kept, (2, "демонтаж", 1, True, "D")])
     assert_rows(quarantined(), [])
+
+
+def test_scattered_request_ids_need_no_more_files_than_consecutive_ones(table, tmp_path):
+    for step in (1, 7**19):
+        requests = table("movement_requests", [request(step * number, install("A", "NS01")) for number in range(50)])
+        save_reports(requests, table("install_rows", []), table("removal_rows", []), str(tmp_path / str(step)))
+        assert len(data_files(tmp_path / str(step))) == 2
+
+
+def test_a_posted_file_replaces_its_own_report_and_leaves_the_others(spark, tmp_path, output):
+    def post(folder, bodies):
+        (tmp_path / folder / "posted").mkdir(parents=True)
+        for name, text in bodies.items():
+            (tmp_path / folder / "posted" / name).write_text(text)
+        saved = movement_report_files(spark, str(tmp_path / folder), output=output)
+        return saved.select("file_name", "sheet", "row_no", "cell_a")
+
+    one = body(removal("C", "NS01"))
+    post("first", {"a.json": body(removal("A", "NS01"), install("B", "NS01")), "b.json": one, "_c.json": ""})
+    kept = [("a.json", "монтаж", 9, None), ("a.json", "демонтаж", 6, "A"), ("a.json", "демонтаж", 7, "B")]
+    assert_rows(post("second", {"b.json": "[]", "_c.json": one}), [*kept, ("_c.json", "демонтаж", 6, "C")])
+    assert_rows(spark.read.parquet(f"{output}/rejected_files").select("file_name", "status").dropna(), [("b.json", "empty")])

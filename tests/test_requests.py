@@ -6,7 +6,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from siteledger.plans.movements import install_entries, removal_entries
-from siteledger.sources.requests import check_requests, explode_items, read_request_files, request_items
+from siteledger.sources.folders import list_folder
+from siteledger.sources.requests import check_requests, explode_items, posted_requests, request_items
 from tests.support.frames import assert_rows
 from tests.support.requests import START, body, install, request
 
@@ -121,7 +122,31 @@ def test_repeated_deliveries_count_once_and_equal_items_stay(table):
 def test_bodies_can_be_read_from_files(spark, tmp_path):
     (tmp_path / "a.json").write_text(json.dumps({"items": [install("A", "NS01")]}, indent=2))
     (tmp_path / "b.json").write_text(body()[:-1])
-    assert_rows(check_requests(read_request_files(spark, str(tmp_path))).select("status"), [("ok",), ("malformed",)])
+    (tmp_path / "_empty.json").touch()
+    (tmp_path / "latin.json").write_bytes(b'{"items": [], "note": "\xe9"}')
+    checked = check_requests(posted_requests(list_folder(spark, str(tmp_path))))
+    expected = {"a.json": "ok", **dict.fromkeys(["b.json", "_empty.json", "latin.json"], "malformed")}
+    assert_rows(checked.select("request_id", "status"), expected.items())
+
+
+def test_numbers_are_written_without_exponent_and_strings_are_left_alone(table):
+    expected = {
+        "12345678.5": "12345678.5",
+        '"1.23456785E7"': "1.23456785E7",
+        '"1.5\\u00457"': "1.5E7",
+        "999999999999.999": "999999999999.999",
+        "-10000000.0": "-10000000.0",
+        "1.25e9": "1250000000.0",
+        "0.00012": "0.00012",
+        "-1E-4": "-0.0001",
+        "123456789012345678901234567890": "123456789012345678901234567890",
+        "2.5": "2.5",
+        "null": None,
+    }
+    items = [f'{{"id": {value}, "type": "t", "data": {{"count": 0, "count": {value}}}}}' for value in expected]
+    bodies = [f'{{"items": [{", ".join(chosen)}]}}' for chosen in [items, *zip(items)]]
+    flat = explode_items(check_requests(as_requests(table, bodies)))
+    assert_rows(flat.select("item_id", "qty"), [(text, text) for text in expected.values()] * 2)
 
 
 def objects(members):

@@ -6,7 +6,7 @@ from siteledger.operators.rows import stack
 from siteledger.plans import reconcile
 from siteledger.queries import discrepancies, files, movements, sites
 from siteledger.sources.tables import Tables
-from tests.support.frames import final_plan, settings
+from tests.support.frames import assert_rows, final_plan, settings
 
 
 @pytest.fixture(autouse=True)
@@ -27,11 +27,10 @@ def test_a_site_lookup_pushes_its_filters_to_the_scan(spark, data_dir):
 def test_only_the_newest_partition_of_a_divided_register_is_read(spark, data_dir, tmp_path):
     register = Tables(spark, data_dir).read("asset_register").coalesce(1)
     register.write.partitionBy("snapshot_date").parquet(str(tmp_path / "asset_register.parquet"))
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        assets = sites.site_assets(spark, str(tmp_path))
-        assert assets.collect()
-    scan = assets._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().get("numFiles").get().value() == 1
+    # Any scan of an older snapshot, in a subquery too, would fail on these made-up bytes.
+    for older in sorted(tmp_path.glob("*/snapshot_date=*/*.parquet"))[:-1]:
+        older.write_bytes(b"not Parquet")
+    assert_rows(sites.site_assets(spark, str(tmp_path)), sites.site_assets(spark, data_dir))
 
 
 @pytest.mark.parametrize("query", [files.latest_snapshot_files, files.latest_weekly_archives])

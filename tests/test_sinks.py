@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from siteledger.session import materialize, output_folder, shared_folder
+from siteledger.sinks.layers import LayeredLog, LayeredTable
 from siteledger.sinks.records import publish_json
 from siteledger.sinks.tables import Ledger, StoredTable, store
 from tests.support.frames import assert_rows
@@ -50,6 +51,27 @@ def test_a_stop_while_partitions_are_replaced_loses_nothing(table, stored, monke
     assert_rows(stored.read(), [("a", 9, 0), ("b", 3, 0), ("c", 4, 1), ("d", 6, 2)])
 
 
+def test_layers_keep_the_newest_rows_of_each_key_through_merges_and_repeats(spark, table, output):
+    layered, newest = LayeredTable(spark, output, SCHEMA, ["name"]), {}
+    for batch_id in range(18):
+        rows = [(f"key {batch_id % 7}", batch_id, part) for part in range(batch_id % 3)]
+        for _ in range(2 if batch_id in (3, 4, 15) else 1):
+            layered.add(table(SCHEMA, rows), batch_id)
+        newest.update({row[0]: rows for row in rows})
+        if batch_id in (2, 4, 14, 15, 17):
+            assert_rows(layered.read().drop("batch_id"), sum(newest.values(), []))
+    assert len(list(Path(output).glob("layer_*"))) == 7
+    assert_rows(layered.read(among=table("name string", [("key 3",)])).drop("batch_id"), newest["key 3"])
+
+
+def test_a_layered_log_keeps_every_row(spark, table, output):
+    log = LayeredLog(spark, output, SCHEMA, ["name"])
+    for batch_id in range(5):
+        assert log.read().count() == batch_id
+        log.add(table(SCHEMA, [("a", batch_id, 0)]), batch_id)
+    assert_rows(log.read(4).select("n"), zip(range(4)))
+
+
 def test_a_ledger_lists_each_finished_unit_once(spark, table, output):
     ledger = Ledger(spark, f"{output}/done", "name string")
     for _ in range(2):

@@ -5,12 +5,13 @@ import uuid
 from datetime import date
 
 import pytest
+from pyspark.errors import PythonException
 
-from siteledger.operators.joins import keep_listed
 from siteledger.plans.rule_audit import check_rule_lists
-from siteledger.sources import drive, files
+from siteledger.sources import drive, files, xlsx
+from siteledger.sources.damage import UnsoundFile
 from siteledger.sources.database import read_radio_table
-from siteledger.sources.files import UnsoundFile, read_drive
+from siteledger.sources.folders import list_folder
 from siteledger.sources.xlsx import Workbook
 from tests.support.files import file_rows, report, sheet, table_workbook, workbook, zipped
 from tests.support.frames import assert_rows, final_plan, settings
@@ -215,16 +216,51 @@ def test_the_latest_archive_goes_by_year_then_week(share):
     assert_rows(latest, [("1", paths[1], 2025, 2, True, 1), ("2", paths[3], 2025, 2, False, 1)])
 
 
-def test_a_raw_drive_opens_only_the_chosen_files(spark, table, tmp_path):
-    root = tmp_path / "a drive+"
-    (root / "reports").mkdir(parents=True)
-    for name in ("act 1+2%.xlsx", "other.xlsx"):
-        (root / "reports" / name).write_bytes(name.encode())
-    listing = table("file_path string", [("reports/act 1+2%.xlsx",)])
-    chosen = keep_listed(read_drive(spark, str(root)), listing, "file_path").drop("modified_at")
-    assert [tuple(row) for row in chosen.collect()] == [("reports/act 1+2%.xlsx", b"act 1+2%.xlsx")]
-    scan = chosen._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().get("numFiles").get().value() == 1
+def write_folder(root, contents):
+    for path, content in contents.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+    return str(root)
+
+
+def test_a_folder_is_listed_with_every_name_and_with_empty_files(spark, tmp_path):
+    contents = {"top": b"1", "reports/акт 1+2%.xlsx": b"2", "reports/_a": b"3", "_deep/.er/.b": b"4", "done/mark": b""}
+    listed = list_folder(spark, write_folder(tmp_path / "a drive+ё", contents))
+    assert_rows(files.with_content(listed).drop("modified_at"), contents.items())
+    expected = [("reports/_a", "unreadable"), ("reports/absent", "unreadable")]
+    assert_rows(statuses(drive.read_reports(listed, ["_a", "absent"])), expected)
+
+
+REGISTERS = {
+    f"balances/{branch}_ОС_auto_{day}.02.2025.xlsx": table_workbook("DEGNO", [[day, 0, "name", "b", "NS01"]])
+    for branch in range(3)
+    for day in ("03", "10")
+}
+
+
+def test_only_the_chosen_files_of_a_folder_are_opened(spark, tmp_path, monkeypatch, either_list_size):
+    read_file = files.read_file
+
+    def read_newest_only(root, path):
+        assert "_10.02." in path
+        return read_file(root, path)
+
+    monkeypatch.setattr(files, "read_file", read_newest_only)
+    decoded = drive.read_latest_snapshots(list_folder(spark, write_folder(tmp_path, REGISTERS)), "ОС")
+    assert_rows(decoded.rows.select("asset_id"), [("10",)] * 3)
+
+
+def test_the_content_of_a_file_table_is_not_shuffled(share, monkeypatch, either_list_size):
+    stored, materialize = [], files.materialize
+    monkeypatch.setattr(files, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    assert_rows(drive.read_latest_snapshots(share(REGISTERS), "ОС").rows.select("asset_id"), [("10",)] * 3)
+    assert "MapInArrow" in (plan := final_plan(stored[-1])) and "ShuffleQueryStage" not in plan
+
+
+def test_a_fault_of_the_decoder_is_not_blamed_on_the_file(share, monkeypatch):
+    monkeypatch.setattr(xlsx, "column_number", lambda letters: {}["a bug"])
+    with pytest.raises(PythonException, match="a bug"):
+        drive.read_reports(share({"reports/sound": report()}))
 
 
 UNITS = [("NS", f"NS{number:02}", "ЩРК-4 ") for number in range(30)] * 2 + [("NS", None, "VQRA"), ("NS", "it's", None)]

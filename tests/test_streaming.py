@@ -82,6 +82,26 @@ def test_shuffled_deliveries_with_stops(spark, data_dir, tmp_path_factory, along
     assert_rows(alongside(deliver_in_two_halves), run_sql(data_dir, getattr(streams, f"STREAM_{name.upper()}_SQL")))
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_a_small_delivery_after_a_large_one_writes_little(spark, data_dir, tmp_path_factory, alongside, name):
+    def rows_written_per_delivery(name):
+        session, folder = spark.newSession(), tmp_path_factory.mktemp(f"small_{name}", numbered=False)
+        source, build = JOBS[name]
+        rows, inbox = pq.read_table(f"{data_dir}/{source}.parquet"), Inbox(session, folder, source)
+        job, written = build(inbox.stream, Tables(session, data_dir), str(folder / "output")), []
+        for delivery in (rows[:-2], rows[-2:]):
+            before = set(folder.glob("output/**/*.parquet"))
+            inbox.deliver(delivery)
+            job.catch_up()
+            after = set(folder.glob("output/**/*.parquet"))
+            assert before <= after
+            written.append(sum(pq.read_metadata(path).num_rows for path in after - before))
+        return written
+
+    large, small = alongside(rows_written_per_delivery)
+    assert small <= large / 10
+
+
 def test_a_late_request_joins_two_bursts(spark, tmp_path, output):
     inbox = Inbox(spark, tmp_path, "movement_requests")
     job = sequences.resent_requests(inbox.stream, output)
@@ -144,13 +164,33 @@ def test_a_new_stock_snapshot_starts_the_drawdown_afresh(spark, table, tmp_path,
     assert_rows(balances[1], [("KZ01", "B", 10, Decimal("2.5"), Decimal("7.5"))])
 
 
-def test_a_real_folder_is_watched_even_for_old_files(spark, tmp_path, output):
+def test_a_large_fractional_count_is_drawn_in_full(spark, table, tmp_path, output):
+    inbox = Inbox(spark, tmp_path, "movement_requests")
+    inbox.deliver([request(1, install("ТМЦ", "NS01", warehouse="KZ01", party="B", count=12345678.5))])
+    stock = table("warehouse_stock", [("KZ01", "cable", "B", "12345679", None, date(2025, 1, 6))])
+    balances = movements.stock_drawdown(inbox.stream, stock, output).catch_up()
+    assert_rows(balances, [("KZ01", "B", 12345679, Decimal("12345678.5"), Decimal("0.5"))])
+
+
+def test_a_real_folder_is_watched_even_for_old_hidden_and_empty_files(spark, tmp_path, output):
     folder = tmp_path / "drive" / "reports"
     folder.mkdir(parents=True)
+    (folder / "empty.xlsx").touch()
     for number, modified in enumerate([1_700_000_000, 1_000_000_000], start=1):
-        (folder / f"act {number}.xlsx").write_bytes(report([["cable", "монтаж", "NS01", 1, "новое"]]))
-        os.utime(folder / f"act {number}.xlsx", (modified, modified))
+        (folder / f"_act {number}.xlsx").write_bytes(report([["cable", "монтаж", "NS01", 1, "новое"]]))
+        os.utime(folder / f"_act {number}.xlsx", (modified, modified))
         assert_rows(streams.stream_report_folder(spark, str(tmp_path), output=output), [("NS01", number, 0, number)])
+    unsound = spark.read.parquet(f"{output}/report_files").where("status != 'ok'")
+    assert_rows(unsound.select("file_path"), [("reports/empty.xlsx",)])
+
+
+def test_watching_a_folder_resumes_after_stops(spark, tmp_path, output):
+    (tmp_path / "drive" / "reports").mkdir(parents=True)
+    job = totals.report_totals(Tables(spark, str(tmp_path)).arriving_files("reports"), output)
+    for number in (1, 2):
+        (tmp_path / "drive" / "reports" / str(number)).write_bytes(report([["cable", "монтаж", "NS01", 1, "новое"]]))
+        stop_before_commit(job)
+        assert_rows(job.catch_up(), [("NS01", number, 0, number)])
 
 
 def test_a_running_stream_follows_new_deliveries_and_leaves_the_session_as_it_was(spark, tmp_path, output):
