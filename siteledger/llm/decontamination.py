@@ -53,7 +53,8 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window: int = 13, share: float = 0.05) -> DataFrame:
     """The rows, with all their columns, whose ``doc_id`` has no text that ``find_contamination`` flags."""
-    return without_documents(docs, find_contamination(docs, benchmark, window=window, share=share).where("contaminated"))
+    found = find_contamination(docs, benchmark, window=window, share=share)
+    return without_documents(docs, found.where("contaminated"))
 
 
 def _words() -> Column:
@@ -128,7 +129,6 @@ def _per_document(hits: DataFrame, share: Fraction) -> DataFrame:
     return (
         hits.groupBy("doc_id", "version", "n_words")
         .agg(covered.alias("covered"), union(F.collect_set("item_ids")).alias("item_ids"))
-        .select(
-            "doc_id", "n_words", n_hit.alias("n_hit"), spans.alias("spans"), "item_ids", contaminated.alias("contaminated")
-        )
+        .withColumns({"n_hit": n_hit, "spans": spans, "contaminated": contaminated})
+        .select("doc_id", "n_words", "n_hit", "spans", "item_ids", "contaminated")
     )

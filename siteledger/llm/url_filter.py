@@ -92,7 +92,8 @@ def host_reputation(
         evidence = F.col("labelled") + strengths[level]
         posterior = groups.withColumn("bad_share", (F.col("bad") + strengths[level] * F.col("prior")) / evidence)
     share = F.col("bad_share")
-    bound = F.greatest(share - NormalDist().inv_cdf(confidence) * F.sqrt(share * (1 - share) / (evidence + 1)), F.lit(0))
+    deviation = F.sqrt(share * (1 - share) / (F.col("labelled") + strengths["host"] + 1))
+    bound = F.greatest(share - NormalDist().inv_cdf(confidence) * deviation, F.lit(0))
     return posterior.select("host", "labelled", "bad", "bad_share", bound.alias("bad_share_bound"))
 
 

@@ -32,7 +32,9 @@ def cut_by_hand(rows, size):
         yield doc_id, len(words), len(gone), kept, [(run[0], run[-1] + 1) for run in runs]
 
 
-@pytest.mark.parametrize("window, vocabulary, crowd", [(13, 5000, 1000), (13, 2, 1000), (13, 3, 4), (4, 9, 1), (1, 900, 3)])
+@pytest.mark.parametrize(
+    "window, vocabulary, crowd", [(13, 5000, 1000), (13, 2, 1000), (13, 3, 4), (4, 9, 1), (1, 900, 3)]
+)
 def test_edited_copies_equal_brute_force(table, window, vocabulary, crowd):
     chance = random.Random(window)
     texts = [prose(seed, chance.randrange(80), vocabulary) for seed in range(60)]
