@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.functions.aggregates import collect_in_order
@@ -58,33 +58,34 @@ def missing_companions(
 
 
 def site_profiles(radio_hw: DataFrame, catalog: Catalog, profiles: int = 6, seed: int = 0) -> DataFrame:
-    """Each site's ``profile``, by k-means on its models' shares, and its ``distance`` from that profile's mean."""
+    """Each site's ``profile``, by k-means on its models' shares, and its ``distance`` from that profile's mean.
+
+    A site lists only the models that it has. Vectors are made for distinct builds only, over the models in use.
+    """
     counts = _labelled_units(radio_hw, catalog).groupBy("site", "equipment").count()
+    owned = F.sort_array(F.collect_list(F.struct("equipment", "count")))
+    mix = F.transform("owned", lambda model: model.withField("count", model["count"] / F.col("units")))
     sites = materialize(
         counts.groupBy("site")
-        .agg(
-            F.sum("count").alias("units"),
-            F.map_from_entries(F.collect_list(F.struct("equipment", "count"))).alias("counts"),
-        )
-        .withColumn("models", catalog.terms.agg(F.sort_array(F.collect_set("term"))).scalar())
-        .select("site", "units", F.transform("models", _share_of).alias("shares"))
+        .agg(F.sum("count").alias("units"), owned.alias("owned"))
+        .select("site", "units", mix.alias("mix"))
+        .withColumn("build", F.md5(F.to_json("mix")))
     )
-    builds = materialize(_cluster(sites.groupBy("shares").count(), profiles, seed))
+    in_use = sites.select(F.explode("mix.equipment")).agg(F.sort_array(F.collect_set("col"))).scalar()
+    distinct = sites.groupBy("build", "mix").count().withColumns({"models": in_use, "mix": F.map_from_entries("mix")})
+    shares = F.transform("models", lambda model: F.coalesce(F.col("mix")[model], F.lit(0.0))).alias("shares")
+    builds = _cluster(materialize(distinct.select("build", "count", shares)), profiles, seed)
     squares = F.zip_with("shares", "mean", lambda share, mean: (share - mean) * (share - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)).alias("distance")
     # The means have one row per profile.
-    placed = builds.join(F.broadcast(_profile_means(builds)), "profile").select("shares", "profile", distance)
-    return lookup(sites, placed, ["shares"], "inner").drop("shares")
+    placed = builds.join(F.broadcast(_profile_means(builds)), "profile").select("build", "profile", distance)
+    return lookup(sites, placed, ["build"], "inner").drop("build", "mix")
 
 
 def _labelled_units(radio_hw: DataFrame, catalog: Catalog) -> DataFrame:
     return catalog.labelled(radio_hw.dropna(subset="site"), "unit_type")
 
 
-def _share_of(model: Column) -> Column:
-    return F.coalesce(F.col("counts")[model], F.lit(0)) / F.col("units")
-
-
 def _cluster(builds: DataFrame, profiles: int, seed: int) -> DataFrame:
     """Add a ``profile`` to the distinct share vectors, each weighted by its ``count`` of sites."""
     size = builds.count()

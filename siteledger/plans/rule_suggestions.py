@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,11 @@ from siteledger.functions.records import in_region
 from siteledger.functions.text import CYRILLIC_LOOKALIKES, LATIN_LOOKALIKES, fold_lookalikes
 from siteledger.operators.joins import lookup
 from siteledger.operators.similarity import similar_names
-from siteledger.plans.reconcile import BOOK, check_rules, rule_matches
-from siteledger.session import materialize
+from siteledger.plans.reconcile import BOOK, RULE_ID, count_matches, rule_matches, rule_status
+from siteledger.session import materialize, side_by_side
 from siteledger.vocabulary import HOME_REGION
 
+_TEXT = ["source", "text"]
 # A model code is letters, digits and perhaps a variant letter, as in NRB-23, DVK2-C or DVK2 C.
 _MODEL_CODE = r"(?U)\b\p{L}{2,}[-_]?[0-9]+(?:[-_ ]\p{L})?\b"
 _WORD = r"(?U)\b\p{L}{3,}\b"
@@ -34,17 +37,18 @@ def suggest_rules(
     the region's sites of the smaller count, divided by that of the larger: 1 means that the proposed rule
     would show no discrepancy. The patterns also accept Cyrillic lookalike letters.
     """
-    texts = materialize(lines.groupBy("source", "text", "site").agg(F.sum("qty").alias("qty")))
-    counts = materialize(
-        texts.where(in_region("site", region))
-        .select("source", "site", "qty", F.explode(_models()).alias("model"))
+    placed = materialize(lines.groupBy(*_TEXT, "site").agg(F.sum("qty").alias("qty")))
+    texts = materialize(placed.groupBy(_TEXT).agg(F.sum("qty").alias("qty")).withColumn("models", _models()))
+    by_site = (
+        lookup(placed.where(in_region("site", region)), texts.drop("qty"), _TEXT)
+        .select("source", "site", "qty", F.explode("models").alias("model"))
         .groupBy("source", "model", "site")
         .agg(F.sum("qty").alias("qty"))
     )
+    counts, gaps = side_by_side(lines.sparkSession, partial(materialize, by_site), partial(_gaps, texts, rules))
     field = counts.where(F.col("source") != BOOK).drop("source").toDF("model", "site", "field_qty")
     book = counts.where(F.col("source") == BOOK).drop("source").toDF("wording", "site", "book_qty")
 
-    gaps = materialize(_gaps(texts, rules))
     candidates = _similar_wordings(gaps.select("model"), book.select("wording").distinct(), min_similarity)
     best = _best_agreeing(candidates, field, book).where(F.col("agreement") >= min_agreement)
     return best.join(gaps, "model").select(
@@ -73,13 +77,13 @@ def _models() -> Column:
 
 def _gaps(texts: DataFrame, rules: DataFrame) -> DataFrame:
     """The field models that no rule in effect counts alone, each with its ``gap``."""
-    in_effect = materialize(check_rules(texts, rules).where("in_effect"))
-    types = texts.where(F.col("source") != BOOK).select("source", "text").distinct()
-    covered = types.join(rule_matches(types, in_effect), ["source", "text"], "left")
-    counted_by = covered.select("rule_ord", F.explode(_models()).alias("model")).distinct()
+    matches = materialize(rule_matches(texts.drop("models"), rules))
+    counting = lookup(matches, rule_status(count_matches(matches), rules).where("in_effect"), RULE_ID, "semi")
+    covered = texts.where(F.col("source") != BOOK).join(counting, _TEXT, "left")
+    counted_by = covered.select("rule_ord", F.explode("models").alias("model")).distinct()
     breadth = counted_by.groupBy("rule_ord").agg(F.count("*").alias("models"))
     gap = F.when(F.bool_or(F.col("rule_ord").isNull()), "no_rule").when(F.min("models") > 1, "no_own_rule")
-    return lookup(counted_by, breadth, ["rule_ord"]).groupBy("model").agg(gap.alias("gap")).dropna()
+    return materialize(lookup(counted_by, breadth, ["rule_ord"]).groupBy("model").agg(gap.alias("gap")).dropna())
 
 
 def _best_agreeing(candidates: DataFrame, field: DataFrame, book: DataFrame) -> DataFrame:
