@@ -57,7 +57,8 @@ class _ReportTables:
 
     def _replace(self, path: str, schema: str, rows: DataFrame, requests: DataFrame) -> None:
         rows, requests = (side.withColumnRenamed("request_id", self.key) for side in (rows, requests))
-        self._table(rows.sparkSession, path, schema).upsert(rows.withColumn("posted_on", utc_day("posted_at")), requests)
+        dated = rows.withColumn("posted_on", utc_day("posted_at"))
+        self._table(rows.sparkSession, path, schema).upsert(dated, keys=requests)
 
 
 _OF_REQUESTS = _ReportTables(

@@ -39,7 +39,8 @@ def posting_delays(moves: DataFrame, registers: DataFrame) -> DataFrame:
     """
     arrival, taken = ["asset_id", "destination"], dates(registers, "snapshot_date")
     moves = moves.dropna(subset=arrival).withColumn("moved_on", utc_day("posted_at"))
-    moves = materialize(moves.withColumn("due_on", _first_since_move(nested_constant([*map(str, taken)], "array<date>"))))
+    next_snapshot = _first_since_move(nested_constant(list(map(str, taken)), "array<date>"))
+    moves = materialize(moves.withColumn("due_on", next_snapshot))
     bookings = registers.where(is_main_record()).withColumn("destination", known_place("site"))
     bookings = lookup(bookings, moves.select("asset_id").distinct(), ["asset_id"], "semi")
     booked = bookings.groupBy(*arrival).agg(F.collect_set("snapshot_date").alias("dates"))

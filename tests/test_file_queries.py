@@ -198,7 +198,8 @@ def test_totals_of_rule_lists(spark, data_dir):
     register, lists = table_rows(data_dir, "asset_register"), PlainDrive(data_dir)
     newest = max(line[5] for line in register)
     book = regional(line[:5] for line in register if line[5] == newest)
-    field = [(site, chassis if board is None else board) for site, chassis, board in table_rows(data_dir, "transport_hw")]
+    hardware = table_rows(data_dir, "transport_hw")
+    field = [(site, chassis if board is None else board) for site, chassis, board in hardware]
     expected = []
     for path, entries in lists.rule_lists().items():
         for name, *patterns in entries if any(len(set(entry)) > 1 for entry in entries) else []:
@@ -222,8 +223,8 @@ def test_the_account_of_a_sync(result, drive):
 @pytest.fixture(scope="module")
 def landed_dir(spark, big_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("landed")
-    landings = [partial(query, spark, big_dir, output=str(folder)) for name, query in FILE_QUERIES.items() if "ingest" in name]
-    side_by_side(spark, *landings)
+    landings = [query for name, query in FILE_QUERIES.items() if name.startswith("ingest_")]
+    side_by_side(spark, *[partial(query, spark, big_dir, output=str(folder)) for query in landings])
     for name in ("match_rules", "equipment_catalog"):
         shutil.copy(f"{big_dir}/{name}.parquet", folder)
     return str(folder)
@@ -302,7 +303,8 @@ def stock_units(drive):
 
 
 def test_warehouse_lookup(result, drive):
-    assert_rows(result("warehouse_lookup_files"), [unit for unit in stock_units(drive) if has("батарея|модуль", unit[1])])
+    expected = [unit for unit in stock_units(drive) if has("батарея|модуль", unit[1])]
+    assert_rows(result("warehouse_lookup_files"), expected)
 
 
 def test_stock_movements(result, drive):

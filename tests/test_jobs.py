@@ -310,4 +310,5 @@ def test_a_posted_file_replaces_its_own_report_and_leaves_the_others(spark, tmp_
     post("first", {"a.json": body(removal("A", "NS01"), install("B", "NS01")), "b.json": one, "_c.json": ""})
     kept = [("a.json", "монтаж", 9, None), ("a.json", "демонтаж", 6, "A"), ("a.json", "демонтаж", 7, "B")]
     assert_rows(post("second", {"b.json": "[]", "_c.json": one}), [*kept, ("_c.json", "демонтаж", 6, "C")])
-    assert_rows(spark.read.parquet(f"{output}/rejected_files").select("file_name", "status").dropna(), [("b.json", "empty")])
+    rejected = spark.read.parquet(f"{output}/rejected_files")
+    assert_rows(rejected.select("file_name", "status").dropna(), [("b.json", "empty")])

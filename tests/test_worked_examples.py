@@ -108,7 +108,11 @@ example(
 )
 example(
     "contractor_returns_status",
-    returns_log=[returned("A", "s", "kz01, K026, K046"), returned("A", "s", qty=2), returned(None, None, None, None, None)],
+    returns_log=[
+        returned("A", "s", "kz01, K026, K046"),
+        returned("A", "s", qty=2),
+        returned(None, None, None, None, None),
+    ],
     asset_register=[booked("AX", "s", "A"), booked("AX", "s", "A"), booked("AX", None, None)],
     expected=[("c1", "s", 2, 3, 1, 1), ("c2", "s", 1, 1, 1, 1), ("unassigned", None, 1, 0, 0, 0)],
 )
@@ -123,7 +127,7 @@ example(
 )
 example(
     "removal_posting_status",
-    asset_register=[booked("AX", "s ", "A"), booked("AX", "T", "A"), booked("AX", None, "B"), booked("", "s", "C", "1")],
+    asset_register=[booked("", "s ", "A"), booked("", "T", "A"), booked("", None, "B"), booked("", "s", "C", "1")],
     removal_rows=moves(
         ("A", "t", " S"), ("A", "t", None), ("B", "s", None), ("C", "s", "s"), ("A", "null", "s"), ("ТМЦ", "s", "t")
     ),
@@ -135,7 +139,9 @@ example(
 example(
     "removals_without_return",
     returns_log=[returned("A", " S", qty=0), returned("B", None)],
-    removal_rows=moves(("A", "s", "KZ01"), ("A", "s ", "K018"), ("B", "s", "kz02 "), ("a", "s", "K026"), ("C", "s", "W1")),
+    removal_rows=moves(
+        ("A", "s", "KZ01"), ("A", "s ", "K018"), ("B", "s", "kz02 "), ("a", "s", "K026"), ("C", "s", "W1")
+    ),
     expected=[("f", 2, "B", "s", "kz02 ", True), ("f", 3, "a", "s", "K026", False)],
 )
 example(
@@ -143,7 +149,9 @@ example(
     warehouse_stock=[stocked("1.5", name=" Red\tCable"), stocked("1.2345", name="red cable"), stocked("1", name=" ")],
     install_rows=[
         ("f", number, "RED  cable", None, *line)
-        for number, line in enumerate([("s", "4", "новое"), ("s", None, "новое"), ("null", "7", "новое"), ("s", "7", "Новое")])
+        for number, line in enumerate(
+            [("s", "4", "новое"), ("s", None, "новое"), ("null", "7", "новое"), ("s", "7", "Новое")]
+        )
     ],
     expected=[("red cable", Decimal("1.5"), 4, Decimal("-2.5"), 2)],
 )
@@ -156,8 +164,12 @@ example(
         request(3, removal("B", "t"), install("A", "t", warehouse="s"), hours=23),
     ],
     expected=[
-        *[(1, 1, "A", "s", None, "no_snapshot"), (2, 2, "A", "s", day(0), "ok"), (2, 3, "A", "S", day(0), "other_site")],
-        *[(2, 4, "A", None, day(0), "no_origin"), (3, 1, "B", "t", day(0), "not_booked"), (3, 2, "A", "s", day(0), "ok")],
+        (1, 1, "A", "s", None, "no_snapshot"),
+        (2, 2, "A", "s", day(0), "ok"),
+        (2, 3, "A", "S", day(0), "other_site"),
+        (2, 4, "A", None, day(0), "no_origin"),
+        (3, 1, "B", "t", day(0), "not_booked"),
+        (3, 2, "A", "s", day(0), "ok"),
     ],
 )
 example(
@@ -165,7 +177,7 @@ example(
     asset_register=[booked("AX", "s ", "A", on=day(1)), booked("AX", "U", "A", on=day(9))],
     movement_requests=[
         request(number, install(asset_id, place), days=number)
-        for number, asset_id, place in [(0, "A", "s"), (1, "A", "s"), (2, "A", "t"), (3, "A", "u"), (9, "B", "s"), (10, "A", "v")]
+        for number, asset_id, place in zip([0, 1, 2, 3, 9, 10], "AAAABA", "sstusv")
     ],
     expected=[
         (0, 1, "A", "S", day(0), "before_records", None, None),
@@ -241,9 +253,15 @@ example(
     "register_key_faults",
     asset_register=[
         *[booked("", "s", "A", "0000"), booked("", "s", "A", None), booked("", "s", "B"), booked("", "S", "B")],
-        *[booked("", "s", "C"), booked("", None, "C"), booked("", None, "D"), booked("", "s", "E"), booked("", None, None)],
+        *[booked("", "s", "C"), booked("", None, "C"), booked("", None, "D")],
+        *[booked("", "s", "E"), booked("", None, None)],
+    ],
+    expected=[
+        ("A", "no_main", 0, 2, 0),
+        ("B", "several_sites", 2, 0, 2),
+        ("C", "repeated_main", 2, 0, 1),
+        ("D", "no_site", 1, 0, 0),
     ],
-    expected=[("A", "no_main", 0, 2, 0), ("B", "several_sites", 2, 0, 2), ("C", "repeated_main", 2, 0, 1), ("D", "no_site", 1, 0, 0)],
 )
 example(
     "site_coverage",
