@@ -24,15 +24,17 @@ from siteledger.session import materialize_as_table
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _SHINGLE_WORDS = 3
+# What a string takes in a row besides its characters, at most.
+_STRING_BYTES = 16
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, *, window: int = 13, share: float = 0.05, block_windows: int = 500_000
+    docs: DataFrame, benchmark: DataFrame, *, window: int = 13, share: float = 0.05, block_bytes: int = 2**27
 ) -> DataFrame:
     """Tell for each document which of its words lie in a window of a benchmark item (``item_id``, ``text``).
 
     A window is ``window`` consecutive words of an item, or all words of a shorter item. Windows are broadcast
-    in blocks of about ``block_windows``, and each block takes two scans of the documents.
+    in blocks of about ``block_bytes``, and each block takes two scans of the documents.
 
     Returns ``doc_id``, ``n_words``, the number of covered words ``n_hit``, their ``spans`` (word positions from
     0, ends excluded), the ``item_ids`` as sorted strings, and ``contaminated``: whether any words are covered,
@@ -43,8 +45,10 @@ def find_contamination(
     included. Other columns are ignored. No documents give no rows, and no items leave every document clean.
     """
     windows = materialize_as_table(_windows(benchmark, window))
-    count, widths = windows.agg(F.count("*"), F.collect_set("width")).first()
-    widths, blocks = sorted(widths) or [1], max(math.ceil(count / block_windows), 1)
+    strings = F.concat("words", "item_ids")
+    row_bytes = F.octet_length(F.array_join(strings, "")) + _STRING_BYTES * F.size(strings)
+    size, widths = windows.agg(F.sum(row_bytes), F.collect_set("width")).first()
+    widths, blocks = sorted(widths) or [1], math.ceil((size or 1) / block_bytes)
     positions = _shingles(docs.select("doc_id", F.xxhash64("text").alias("version"), _words()), widths)
     block = F.pmod(F.xxhash64("words"), F.lit(blocks))
     hits = stack(*[_occurrences(positions, windows.where(block == number), widths) for number in range(blocks)])

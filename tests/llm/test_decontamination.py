@@ -33,13 +33,13 @@ def searched(rows, items, size):
         yield doc_id, len(words), len(covered), [(run[0], run[-1] + 1) for run in runs], item_ids, flagged
 
 
-@pytest.mark.parametrize("block_windows", [500_000, 20])
-def test_random_texts_of_few_words(table, block_windows):
+@pytest.mark.parametrize("block_bytes", [2**27, 2000])
+def test_random_texts_of_few_words(table, block_bytes):
     chance = random.Random(7)
     items = [(at, prose(at, length, 4)) for at, length in enumerate([3, 4, 5, 6, 9, 12, 20, 20, 7, 5, 8])]
     items += [(20, "w4"), (21, "w5 w0")]
     rows = [(at, prose(100 + at, chance.randrange(60), chance.randrange(2, 7))) for at in range(200)]
-    found = find_contamination(table(TEXTS, rows), table(ITEMS, items), window=5, block_windows=block_windows)
+    found = find_contamination(table(TEXTS, rows), table(ITEMS, items), window=5, block_bytes=block_bytes)
     assert_rows(found, searched(rows, items, 5))
 
 
