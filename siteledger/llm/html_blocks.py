@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
+from itertools import zip_longest
 from typing import NamedTuple
 
 # Element names by the part that they play in a page.
@@ -13,7 +14,7 @@ _INLINE = frozenset(
     "strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
+_OBJECTS = frozenset("audio button canvas iframe noscript object select svg template video".split())
 _FURNITURE = frozenset("aside dialog footer menu nav".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 
@@ -25,6 +26,20 @@ _FURNITURE_WORDS = frozenset(
 _FRAME_WORDS = frozenset("banner footer header masthead menu nav navbar sidebar widget".split())
 _NAME_WORD = re.compile(r"\b(?:has|no|with)[-_]\S*|([a-z]+)")
 
+# Every alternative also ends at the end of the page, so broken markup is read in linear time and leaks no tags.
+_MARKUP = re.compile(
+    r"""
+      <!--.*?(?:-->|\Z)
+    | <(script|style|textarea|title)(?=[\s/>]).*?(?:</\1[^>]*>?|\Z)
+    | <(/?[a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*)>?
+    | <[!?/][^>]*>?
+    """,
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"?|'[^']*'?|\S*))?""")
+# Python refuses to read a number of thousands of digits, which is no character anyway.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{1000,}")
+
 
 class Block(NamedTuple):
     """A block's text, its tokens ``start:end``, a number for its path of elements, and what the markup says."""
@@ -44,21 +59,26 @@ class _Element(NamedTuple):
     in_article: bool = False
     in_furniture: bool = False
     in_frame: bool = False
-    is_unseen: bool = False
+    in_object: bool = False
+    is_hidden: bool = False
 
 
 def read_page(html: str, places: dict[tuple[int, str], int]) -> tuple[str, list[Block]]:
     """The page's block tags and words, joined by spaces, and its blocks. ``places`` numbers the element paths."""
-    reader = _PageReader(places)
-    reader.feed(html)
-    reader.close()
+    reader, parts = _PageReader(places), _MARKUP.split(_ENDLESS_REFERENCE.sub("&#xFFFD", html))
+    for text, tag, attributes in zip_longest(parts[::4], parts[2::4], parts[3::4]):
+        if text:
+            reader.add_text(unescape(text))
+        if tag and tag[0] == "/":
+            reader.end_element(tag[1:].lower())
+        elif tag:
+            reader.start_element(tag.lower(), attributes.lower())
     reader.end_block()
     return " ".join(reader.stream), reader.blocks
 
 
-class _PageReader(HTMLParser):
+class _PageReader:
     def __init__(self, places: dict[tuple[int, str], int]) -> None:
-        super().__init__()
         self.stream: list[str] = []
         self.blocks: list[Block] = []
         self._places = places
@@ -67,33 +87,34 @@ class _PageReader(HTMLParser):
         self._holder = self._open[0]
         self._tokens = self._linked = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        attributes, place = dict(attrs), self._open[-1].place
-        if tag not in _INLINE and tag not in _UNSEEN:
+    def start_element(self, tag: str, source: str) -> None:
+        attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
+        place = self._open[-1].place
+        if self._breaks_text(tag):
             self.end_block()
             if tag != "br":
                 self._close("p")
             if tag in _CLOSED_BY_SIBLING and self._open[-1].tag == tag:
                 self._close(tag)
-            token = f"<{'.'.join([tag, *(attributes.get('class') or '').split()[:1]])}>"
+            token = f"<{'.'.join([tag, *attributes.get('class', '').split()[:1]])}>"
             self._add(token, 1)
             place = self._places.setdefault((self._open[-1].place, token), len(self._places) + 1)
-        if tag not in _VOID:
+        if tag not in _VOID and not (tag in _OBJECTS and source.endswith("/")):
             self._open.append(_child(self._open[-1], tag, attributes, place))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag not in _INLINE and tag not in _UNSEEN:
+    def end_element(self, tag: str) -> None:
+        if self._breaks_text(tag):
             self.end_block()
             self._add(f"</{tag}>", 1)
         self._close(tag)
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         element = self._open[-1]
-        if not element.is_unseen:
-            self._pieces.append(data)
+        if not (element.in_object or element.is_hidden):
+            self._pieces.append(text)
             self._holder = element
-            self._linked += len(data) * bool(self._open_tags["a"])
+            self._linked += len(text) * bool(self._open_tags["a"])
 
     def end_block(self) -> None:
         if words := "".join(self._pieces).split():
@@ -103,6 +124,9 @@ class _PageReader(HTMLParser):
             self.blocks.append(Block(text, start, self._tokens, holder.place, holder.in_article, is_furniture, is_link))
         self._pieces, self._linked = [], 0
 
+    def _breaks_text(self, tag: str) -> bool:
+        return not (tag in _INLINE or tag in _OBJECTS or self._open[-1].in_object)
+
     def _add(self, text: str, tokens: int) -> None:
         self.stream.append(text)
         self._tokens += tokens
@@ -115,22 +139,23 @@ class _PageReader(HTMLParser):
             self._open_tags[closed] -= 1
 
 
-def _child(parent: _Element, tag: str, attributes: dict[str, str | None], place: int) -> _Element:
+def _child(parent: _Element, tag: str, attributes: dict[str, str], place: int) -> _Element:
     words = set()
     if attributes and tag not in ("html", "body", "main"):
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        words = set(_NAME_WORD.findall(names.lower()))
+        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+        words = set(_NAME_WORD.findall(names))
     is_furniture = tag in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS)
     is_article = tag in ("article", "main") or attributes.get("role") == "main"
     # A form or layout box may wrap the article, and an article's own header holds its headline.
     leaves_frame = is_article or (tag == "h1" and parent.in_article)
     is_frame = tag in ("form", "header") or not words.isdisjoint(_FRAME_WORDS)
-    is_unseen = tag in _UNSEEN or "hidden" in attributes or (is_furniture and tag in _INLINE)
+    is_hidden = "hidden" in attributes or (is_furniture and tag in _INLINE)
     return _Element(
         tag,
         place,
         parent.in_article or is_article,
         parent.in_furniture or is_furniture,
         (parent.in_frame or is_frame) and not leaves_frame,
-        parent.is_unseen or is_unseen,
+        parent.in_object or tag in _OBJECTS,
+        parent.is_hidden or is_hidden,
     )

@@ -7,14 +7,18 @@ import re
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings, strategies
 
+from siteledger.llm.html_blocks import read_page
 from siteledger.llm.html_extraction import extract_main_text, sharing_pages
 from siteledger.llm.queries import page_texts
 from siteledger.llm.tables import SCHEMAS
 from siteledger.llm.words import Words
-from tests.llm.support import LONG_TEXT, prose, with_clashing_columns
+from tests.llm.support import LONG_TEXT, prose, split, with_clashing_columns
 from tests.support.frames import assert_rows
 
+FRAGMENTS = [*"< > </ /> <! <![ ]]> <!-- --> <? & &# ; = ' p a li svg script class <p> </p> <a> x".split(), " ", "\v"]
+
 
 @pytest.fixture
 def texts_of(table):
@@ -65,6 +69,11 @@ def test_markup_of_single_pages(texts_of):
         "plain 1 < 2 text": "plain 1 < 2 text",
         '</div></b><p title="a>b">stray ends<p><i>never closed': "stray ends\nnever closed",
         "<nav>only a menu</nav>": "",
+        "<![odd]><P>cut off <a href='x": "cut off",
+        "open<!-- comment <p>never closed": "open",
+        "endless " + "<a " * 100_000: "endless",
+        "<p>an <svg><g><text>icon</text></g></svg> aside</p>": "an aside",
+        f"&#{'9' * 5000};": "\N{REPLACEMENT CHARACTER}",
         "<div>" * 20_000 + "deep": "deep",
         f"<p>{LONG_TEXT}</p>": LONG_TEXT,
         "": "",
@@ -74,6 +83,13 @@ def test_markup_of_single_pages(texts_of):
     assert_rows(texts_of([*rows, *[(None, None, "<p>x")] * 2]), [*enumerate(expected.values()), *[(None, "x")] * 2])
 
 
+@given(strategies.lists(strategies.sampled_from(FRAGMENTS) | strategies.text(max_size=3)).map("".join))
+@settings(deadline=None, database=None, max_examples=500)
+def test_any_markup_gives_blocks_that_lie_in_its_stream(page):
+    stream, blocks = read_page(page, {})
+    assert [" ".join(split(stream)[block.start : block.end]) for block in blocks] == [block.text for block in blocks]
+
+
 def test_no_rows(texts_of):
     assert_rows(texts_of([]), [])
 
