@@ -16,7 +16,9 @@ from siteledger.llm.arrays import offsets_of, small_batches, sums
 
 UNDETERMINED = "und"
 
-_BATCH_BYTES = 2**19
+_BATCH_BYTES = 2**22
+# Characters that are hashed at once, so that memory does not grow with the length of a text.
+_STRETCH = 2**18
 _SPACE = ord(" ")
 # An odd number with well-spread bits: 2**32 divided by the golden ratio.
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -32,19 +34,22 @@ class NgramHasher:
     longest: int = 4
     bits: int = 17
 
-    def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A row of buckets per n-gram length, the offsets of the texts in it, and which texts have a letter."""
+    def features(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one stretch of the texts after another: a row of buckets per n-gram length, and the texts' offsets."""
         # The spaces keep a text's n-grams free of its neighbours in the batch.
-        padded = [(text or "") + " " * (self.longest - 1) for text in texts.to_pylist()]
-        offsets = offsets_of([len(text) for text in padded])
-        characters = _folded(np.frombuffer((" " * (self.longest - 1) + "".join(padded)).encode("utf-32-le"), "<u4"))
-        buckets, hashes = np.empty((self.longest, offsets[-1]), np.intp), np.zeros(offsets[-1], np.uint32)
-        for back in range(self.longest):
-            hashes ^= hashes >> 15
-            hashes += characters[self.longest - 1 - back : len(characters) - back]
-            hashes *= _MULTIPLIER
-            buckets[back] = hashes >> (32 - self.bits)
-        return buckets, offsets, sums(characters[self.longest - 1 :] != _SPACE, offsets) > 0
+        gap = " " * (self.longest - 1)
+        padded = [(text or "") + gap for text in texts.to_pylist()]
+        stream, offsets = gap + "".join(padded), offsets_of([len(text) for text in padded])
+        for start in range(0, offsets[-1], _STRETCH):
+            characters = _folded(stream[start : start + len(gap) + _STRETCH])
+            size = len(characters) - len(gap)
+            buckets, hashes = np.empty((self.longest, size), np.intp), np.zeros(size, np.uint32)
+            for back in range(self.longest):
+                hashes ^= hashes >> 15
+                hashes += characters[len(gap) - back :][:size]
+                hashes *= _MULTIPLIER
+                buckets[back] = hashes >> (32 - self.bits)
+            yield buckets, np.clip(offsets - start, 0, size)
 
 
 @dataclass(frozen=True)
@@ -66,7 +71,7 @@ class LanguageModel:
         ``most_languages`` raise an error, which bounds the model. Rows without a language or without a letter
         teach nothing, repeated rows count each time, and no rows give a model that determines nothing.
         """
-        labelled = docs.select("lang", "text").dropna()
+        labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna(subset="lang")
         if len(labelled.select("lang").distinct().take(most_languages + 1)) > most_languages:
             raise ValueError(f"The documents have more than {most_languages} languages.")
         partial = labelled.mapInArrow(lambda batches: _count(batches, hasher), "lang string, bucket long, n long")
@@ -98,7 +103,12 @@ class LanguageModel:
         return texts.mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
-def _folded(characters: np.ndarray) -> np.ndarray:
+def _has_letter(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, r"\pL").fill_null(False)
+
+
+def _folded(text: str) -> np.ndarray:
+    characters = np.frombuffer(text.encode("utf-32-le"), "<u4")
     table = np.full(characters.max(initial=0) + 1, _SPACE, np.uint32)
     for code in np.flatnonzero(np.bincount(characters)):
         if chr(code).isalpha():
@@ -110,12 +120,13 @@ def _count(batches: Iterator[pa.RecordBatch], hasher: NgramHasher) -> Iterator[p
     """A task's counts per language and bucket. One bucket past the last counts the documents."""
     size = 2**hasher.bits
     totals = defaultdict(lambda: np.zeros(size + 1, np.int64))
-    for batch in batches:
-        for language in batch["lang"].unique():
-            for part in small_batches([batch.filter(pc.equal(batch["lang"], language))], _BATCH_BYTES):
-                texts = part["text"].filter(pc.match_substring_regex(part["text"], r"\pL"))
-                counts = np.bincount(hasher.features(texts)[0].ravel(), minlength=size)
-                totals[language.as_py()] += np.append(counts, len(texts))
+    for batch in small_batches(batches, _BATCH_BYTES):
+        lessons = batch.filter(_has_letter(batch["text"]))
+        for language in lessons["lang"].unique().to_pylist():
+            texts = lessons["text"].filter(pc.equal(lessons["lang"], language))
+            totals[language][size] += len(texts)
+            for buckets, _ in hasher.features(texts):
+                totals[language][:size] += np.bincount(buckets.ravel(), minlength=size)
     for language, counts in totals.items():
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "bucket": seen, "n": counts[seen]})
@@ -127,9 +138,9 @@ def _classify(
     """Each text's best language and its probability. The number after the last language stands for none."""
     if not len(log_priors):
         return np.zeros(len(texts), np.int64), np.zeros(len(texts))
-    buckets, offsets, has_letter = hasher.features(texts)
+    joint, has_letter = np.repeat(log_priors[:, None], len(texts), axis=1), _has_letter(texts)
     # The sparse product of the texts' counts with the matrix: gather a row's entries and add them up per text.
-    likelihoods = [sums(row.take(buckets).sum(axis=0), offsets, np.float64) for row in log_probabilities]
-    joint = np.array(likelihoods) + log_priors[:, None]
+    for buckets, offsets in hasher.features(texts):
+        joint += [sums(row.take(buckets).sum(axis=0), offsets, np.float64) for row in log_probabilities]
     score = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
     return np.where(has_letter, joint.argmax(axis=0), len(log_priors)), np.where(has_letter, score, 0.0)

@@ -56,8 +56,8 @@ def test_too_many_languages_are_refused(table):
 
 
 def test_ngrams_do_not_depend_on_the_neighbours_in_a_batch():
-    alone, _, _ = NgramHasher().features(pa.array(["middle"]))
-    together, offsets, _ = NgramHasher().features(pa.array(["before", "Middle", None, "after"]))
+    ((alone, _),) = NgramHasher().features(pa.array(["middle"]))
+    ((together, offsets),) = NgramHasher().features(pa.array(["before", "Middle", None, "after"]))
     assert np.array_equal(together[:, offsets[1] : offsets[2]], alone)
 
 
