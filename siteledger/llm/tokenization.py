@@ -23,6 +23,9 @@ from siteledger.llm.arrays import list_array, offsets_of, owners_of, run_starts,
 from siteledger.llm.piece_model import NO_PIECE, SPACE_MARK, PieceModel, extend_hashes
 
 _BATCH_BYTES = 6 * 2**20
+_LONG_WORD = 24
+# No character has this code, so no piece reaches into the padding.
+_PADDING = np.uint32(0x110000)
 # A prime number of slots for remembered pairs of pieces.
 _REMEMBERED_PAIRS = 2_097_143
 
@@ -112,11 +115,14 @@ class Encoder:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         model = self._model
         data, bounds = text_bytes(words)
-        characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+        characters = np.append(np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4"), _PADDING)
         lengths = pc.utf8_length(words).to_numpy()
         starts, ending_here = offsets_of(lengths)[:-1], np.empty(len(characters), np.int32)
-        for length in np.unique(lengths):
-            cells = starts[lengths == length] + np.arange(length)[:, None]
+        # Long words seldom have equal lengths, so those within a power of two are padded to the longest of them.
+        classes = np.where(lengths > _LONG_WORD, 1 << np.frexp(lengths)[1], lengths)
+        for chosen in (classes == length for length in np.unique(classes)):
+            steps = np.arange(lengths[chosen].max())[:, None]
+            cells = np.where(steps < lengths[chosen], starts[chosen] + steps, len(characters) - 1)
             ending_here[cells] = self._best_paths(characters[cells])
 
         is_first_byte = (data & 0xC0) != 0x80
