@@ -21,7 +21,7 @@ from siteledger.operators.rows import stack
 from siteledger.session import materialize_as_table
 
 # Runs of digits, small ASCII letters and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[a-z0-9\x80-\x{10FFFF}]+"
 
 _SHINGLE_WORDS = 3
 # What a string takes in a row besides its characters, at most.
