@@ -29,9 +29,9 @@ def block_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_BYTES, str(4 * 2**20)))
 
 
-def dealt_by(rows: DataFrame, number: str) -> GroupedData:
+def dealt_by(rows: DataFrame, number: str, *keys: str) -> GroupedData:
     """Group by an integer column whose values go to the tasks in turn, which is more even than hashing them."""
-    return rows.repartitionById(task_count(rows.sparkSession), number).groupBy(number)
+    return rows.repartitionById(task_count(rows.sparkSession), number).groupBy(number, *keys)
 
 
 @dataclass(frozen=True)

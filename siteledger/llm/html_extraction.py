@@ -15,15 +15,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from siteledger.llm.arrays import offsets_of, owners_of, ranges, run_starts
+from siteledger.llm.blocks import dealt_by
 from siteledger.llm.columns import or_empty
 from siteledger.llm.html_blocks import Block, read_page
 from siteledger.llm.suffix_array import common_prefixes, sort_suffixes
 from siteledger.llm.url_filter import url_host
 from siteledger.llm.words import Words
 from siteledger.operators.joins import lookup
-from siteledger.session import materialize_as_table, task_count
+from siteledger.session import materialize_as_table
 
 _RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "n_repeated_blocks": pa.int64()})
 
@@ -52,17 +54,15 @@ def extract_main_text(pages: DataFrame, *, repeat_tokens: int = 6, group_bytes:
     )
     sizes = rows.groupBy("host").agg(F.ceil(F.sum(F.octet_length("html") + _ROW_BYTES) / group_bytes).alias("parts"))
     large_hosts = materialize_as_table(sizes.where(F.col("parts") > 1))
-    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1)))
-    groups = lookup(rows, large_hosts, ["host"]).withColumn("part", part).drop("parts")
+    part = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("parts", F.lit(1)))
+    # Consecutive numbers send the groups of one host to different tasks.
+    number = (F.pmod(F.xxhash64("host"), F.lit(2**30)) + part).cast("int")
+    groups = lookup(rows, large_hosts, ["host"]).withColumn("group", number).drop("parts")
 
     def extract(group: pa.Table) -> pa.Table:
         return _extract(group, repeat_tokens)
 
-    return (
-        groups.repartition(task_count(pages.sparkSession), "host", "part")
-        .groupBy("host", "part")
-        .applyInArrow(extract, "page_id long, url string, text string, n_repeated_blocks long")
-    )
+    return dealt_by(groups, "group", "host").applyInArrow(extract, from_arrow_schema(_RESULT))
 
 
 def sharing_pages(streams: Words, length: int) -> np.ndarray:
