@@ -15,14 +15,16 @@ from siteledger.jobs.master import MasterRegister
 from siteledger.jobs.movements import save_reports
 from siteledger.jobs.reconcile import reconcile_transport, stored_results
 from siteledger.operators.labelling import Catalog
+from siteledger.queries import reconciliation
+from siteledger.queries.files import reconcile_rule_lists
 from siteledger.queries.movements import movement_report_files
 from siteledger.queries.sites import site_assets
 from siteledger.sinks.tables import Ledger, StoredTable
 from siteledger.sources.damage import UnsoundFile
-from siteledger.sources.tables import Tables
+from siteledger.sources.tables import SCHEMAS, Tables
 from tests.support import sample
 from tests.support.files import file_rows, report, table_workbook, weekly_archive
-from tests.support.frames import assert_rows
+from tests.support.frames import arrow_table, assert_rows
 from tests.support.requests import START, body, install, removal, request
 from tests.support.sample import DAY, dated
 
@@ -226,6 +228,29 @@ def test_landed_archives_and_reports_serve_as_tables(spark, share, output):
     assert_rows(Tables(spark, output).read("install_rows"), [])
 
 
+def test_site_balances_of_raw_files_can_come_in_pages(share, output):
+    pages = from_files.publish_site_balances(share(register_file(1, "03", *"ABC")), output, page_size=2)
+    assert_rows(pages.select("site", "page", "balance_site.asset_id"), [("NS01", 1, ["A", "B"]), ("NS01", 2, ["C"])])
+
+
+def test_a_callers_rule_workbook_is_applied_to_landed_tables(spark, tmp_path, output):
+    rules = [["modem", "DVK2", "DVK2"], [None] * 3, ["modem", "[", "DVK2"]]
+    lists = {
+        "lists/own.xlsx": table_workbook("ABC", rules, ["name list", "hw list", "os list"]),
+        "lists/terms.xlsx": table_workbook("A", [["DVK2"]], ["hw list"]),
+    }
+    tables = {"asset_register": sample.REGISTER, "transport_hw": sample.TRANSPORT_HW, "share_files": file_rows(lists)}
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(SCHEMAS[name], rows), tmp_path / f"{name}.parquet")
+
+    totals = reconcile_rule_lists(spark, str(tmp_path), sites_of="own.xlsx", output=output)
+    assert_rows(totals.drop("file_path"), [(2, "modem", "ok", 2, 1, 1, 0, 1), (4, "modem", "invalid", *[None] * 5)])
+    assert_rows(spark.read.parquet(f"{output}/failed_files").drop("error"), [("lists/terms.xlsx", "bad_header")])
+    per_site = reconciliation.reconcile_transport(spark, str(tmp_path), rule_list="own.xlsx")
+    for results in (per_site, stored_results(spark, output).drop("snapshot_week")):
+        assert_rows(results, [("modem", "NS02", 2, 1, 1)])
+
+
 def test_strict_mode_names_the_unsound_report(share, output):
     files = share({"reports/good.xlsx": report([["cable", "монтаж", "NS01", 1, "новое"]]), "reports/bad.xlsx": b""})
     assert from_files.combine_reports(files, output).count() == 1
