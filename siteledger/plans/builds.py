@@ -74,7 +74,7 @@ def site_profiles(radio_hw: DataFrame, catalog: Catalog, profiles: int = 6, seed
     in_use = sites.select(F.explode("mix.equipment")).agg(F.sort_array(F.collect_set("col"))).scalar()
     distinct = sites.groupBy("build", "mix").count().withColumns({"models": in_use, "mix": F.map_from_entries("mix")})
     shares = F.transform("models", lambda model: F.coalesce(F.col("mix")[model], F.lit(0.0))).alias("shares")
-    builds = _cluster(materialize(distinct.select("build", "count", shares)), profiles, seed)
+    builds = materialize(_cluster(materialize(distinct.select("build", "count", shares)), profiles, seed))
     squares = F.zip_with("shares", "mean", lambda share, mean: (share - mean) * (share - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)).alias("distance")
     # The means have one row per profile.

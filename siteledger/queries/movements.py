@@ -133,14 +133,15 @@ moves AS (
 POSTING_DELAYS_SQL = f"""
 WITH {_ASSET_MOVES}
 SELECT request_id, item_no, asset_id, destination, moved_on, CASE
-        WHEN moved_on < (SELECT min(snapshot_date) FROM asset_register) THEN 'before_records'
+        WHEN moved_on < first_date THEN 'before_records'
         WHEN booked_on IS NOT NULL THEN 'posted'
         WHEN due_on IS NULL THEN 'too_recent'
         WHEN destination <> last_place THEN 'superseded'
         ELSE 'unposted' END AS status,
        if(status = 'posted', booked_on, NULL) AS posted_on, (posted_on - moved_on)::INT AS delay_days
 FROM (
-    SELECT *, arg_max(destination, (posted_at, request_id, item_no)) OVER (PARTITION BY asset_id, due_on) AS last_place
+    SELECT *, arg_max(destination, (posted_at, request_id, item_no)) OVER (PARTITION BY asset_id, due_on) AS last_place,
+           (SELECT min(snapshot_date) FROM asset_register) AS first_date
     FROM (
         SELECT *, (SELECT min(snapshot_date) FROM asset_register WHERE snapshot_date >= moved_on) AS due_on, (
             SELECT min(snapshot_date) FROM asset_register r
