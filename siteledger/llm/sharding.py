@@ -1,16 +1,20 @@
 """Shards of nearly equal bytes that each cover a box of the metadata space: the leaves of a k-d tree.
 
 All cells of a level are split at once. One aggregation finds each cell's widest dimension, and histograms of
-bytes, refined a few times, find its weighted median. Only one row per cell is ever collected.
+bytes, refined a few times, find its weighted median. Only those histograms are collected.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -28,7 +32,7 @@ RECORD_BYTES = 8
 _COORDINATE_BITS, _TEXT_BITS, _ID_BITS = 20, 22, 20
 _TIE_BITS = _TEXT_BITS + _ID_BITS
 _BEYOND_ALL_KEYS = 2 ** (_COORDINATE_BITS + _TIE_BITS)
-_HISTOGRAM_BITS = 12
+_BINS_PER_PASS, _FEWEST_BINS = 4096, 16
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,12 @@ class _Cut:
     key: int = _BEYOND_ALL_KEYS
 
 
+class _Bin(NamedTuple):
+    low: int
+    high: int
+    size: int
+
+
 @dataclass(frozen=True)
 class _Search:
     """A cut lies between the keys ``low`` and ``high``, where ``wanted`` more bytes belong to its left."""
@@ -48,6 +58,13 @@ class _Search:
     high: int
     wanted: float
 
+    def narrowed(self, bins: list[_Bin]) -> tuple[_Search, int]:
+        """The search within the bin that holds the cut, and that bin's bytes."""
+        bins = sorted(bins)
+        totals = list(accumulate(filled.size for filled in bins))
+        low, high, size = bins[place := bisect_left(totals, self.wanted)]
+        return _Search(self.dimension, low, high, self.wanted - totals[place] + size), size
+
 
 class KdSharding:
     """Divides documents along the given metadata columns, into ``shards`` leaves or leaves of ``target_bytes``.
@@ -122,10 +139,7 @@ class KdSharding:
         return rows
 
     def _in_shards(self, points: DataFrame) -> DataFrame:
-        shard, firsts = 0, []
-        for leaves in self._leaves:
-            firsts.append([shard])
-            shard += leaves
+        firsts = [[shard] for shard in accumulate(self._leaves, initial=0)]
         return self._in_cells(points).withColumn("shard", _of_cell(firsts)[0].cast("int"))
 
     def _split_cells(self, slack: float) -> list[_Cut]:
@@ -141,13 +155,12 @@ class KdSharding:
 
         cuts = [_Cut()] * len(self._leaves)
         while searches:
-            for found in _median_bins(rows, searches, len(cuts)):
-                search = searches.pop(found.cell)
-                wanted = search.wanted - found.before
-                if found.size > 2 * slack and found.low < found.high:
-                    searches[found.cell] = _Search(search.dimension, found.low, found.high, wanted)
+            for cell, bins in _histograms(rows, searches, len(cuts)).items():
+                search, size = searches.pop(cell).narrowed(bins)
+                if size > 2 * slack and search.low < search.high:
+                    searches[cell] = search
                 else:
-                    cuts[found.cell] = _Cut(search.dimension, found.high if 2 * wanted >= found.size else found.low - 1)
+                    cuts[cell] = _Cut(search.dimension, search.high if 2 * search.wanted >= size else search.low - 1)
         return cuts
 
 
@@ -186,18 +199,17 @@ def _keys(ranges: Sequence[tuple[float | None, float | None]]) -> Column:
     return F.array(*[key(number, *bounds) for number, bounds in enumerate(ranges)])
 
 
-def _median_bins(rows: DataFrame, searches: dict[int, _Search], cells: int) -> list[Row]:
-    """For each searched cell the histogram bin that holds its cut: its keys, its bytes and the bytes before it."""
+def _histograms(rows: DataFrame, searches: dict[int, _Search], cells: int) -> dict[int, list[_Bin]]:
+    """The filled bins between each searched cell's bounds. The more cells there are, the fewer bins each gets."""
+    bits = max(_BINS_PER_PASS // len(searches), _FEWEST_BINS).bit_length() - 1
     plans: list[list[int] | None] = [None] * cells
     for cell, search in searches.items():
-        shift = max((search.high - search.low).bit_length() - _HISTOGRAM_BITS, 0)
-        plans[cell] = [search.dimension, search.low, search.high, shift, math.ceil(search.wanted)]
-    dimension, low, high, shift, wanted = (_of_cell(plans)[field] for field in range(5))
+        shift = max((search.high - search.low).bit_length() - bits, 0)
+        plans[cell] = [search.dimension, search.low, search.high, shift]
+    dimension, low, high, shift = (_of_cell(plans)[field] for field in range(4))
     key = F.col("keys")[dimension.cast("int")]
-    bins = (
-        rows.where(key.between(low, high))
-        .groupBy("cell", F.call_function("shiftright", key, shift.cast("int")).alias("bin"))
-        .agg(F.min(key).alias("low"), F.max(key).alias("high"), F.sum("size").alias("size"))
-        .withColumn("before", F.sum("size").over(Window.partitionBy("cell").orderBy("bin")) - F.col("size"))
-    )
-    return bins.where((F.col("before") < wanted) & (wanted <= F.col("before") + F.col("size"))).collect()
+    bins = rows.where(key.between(low, high)).groupBy("cell", F.call_function("shiftright", key, shift.cast("int")))
+    histograms = defaultdict(list)
+    for cell, _, *filled in bins.agg(F.min(key), F.max(key), F.sum("size")).collect():
+        histograms[cell].append(_Bin(*filled))
+    return histograms
