@@ -93,7 +93,7 @@ def _digests(docs: DataFrame) -> DataFrame:
 def _frequent_winners(digests: DataFrame, counters: int) -> DataFrame:
     """The exact size and winner of each proposed digest that really has copies: at most ``counters`` rows."""
     proposed = F.broadcast(misra_gries(digests, "text_sha256", counters))
-    return (
+    return materialize_as_table(
         digests.join(proposed, "text_sha256", "semi")
         .groupBy("text_sha256")
         .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
