@@ -24,7 +24,7 @@ from siteledger.llm.blocks import Blocks, FingerprintSets, dealt_by
 from siteledger.llm.fm_index import FmIndex
 from siteledger.llm.words import Words, run_hashes
 
-_PASSAGES = "shard int, doc_id long, start long, passage string"
+_PASSAGES = "shard int, doc_id long, passage string, start_list array<long>"
 _INTERVALS = "doc_id long, start long, end long"
 _RESULT = "doc_id long, n_words long, n_removed long, text string, spans array<struct<start: long, end: long>>"
 
@@ -118,7 +118,9 @@ def _route(block: pa.Table, frequencies: np.ndarray, window: int, crowd: int, sh
     firsts = crowded[local["doc_id"].to_numpy() == earliest[texts]]
     windows = ranges(passages.starts[firsts], passages.lengths[firsts] - window + 1)
     spread = addressed(run_hashes(words.hashes(), window)[windows], windows, np.full(len(windows), window))
-    return pa.concat_tables([ordinary, local, spread])
+    # A document that repeats a passage sends it once, with all its places.
+    sent = pa.concat_tables([ordinary, local, spread])
+    return sent.group_by(["shard", "doc_id", "passage"], use_threads=False).aggregate([("start", "list")])
 
 
 def _distinct_passages(by_id: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -146,8 +148,10 @@ def _search(shard: pa.Table, window: int) -> pa.Table:
     lengths = np.concatenate([at_last_word, at_inner_words])
     is_long = lengths >= window
     rows = np.concatenate([np.arange(len(shard)), partial])[is_long]
-    ends = shard["start"].to_numpy()[rows] + np.concatenate([sizes, inner_ends])[is_long]
-    return pa.table({"doc_id": doc_ids[rows], "start": ends - lengths[is_long], "end": ends})
+    places = shard["start_list"].combine_chunks().take(rows)
+    match = owners_of(places.offsets.to_numpy())
+    ends = places.flatten().to_numpy() + np.concatenate([sizes, inner_ends])[is_long][match]
+    return pa.table({"doc_id": doc_ids[rows][match], "start": ends - lengths[is_long][match], "end": ends})
 
 
 def _cut_out(block: pa.Table, intervals: pa.Table) -> pa.Table:
