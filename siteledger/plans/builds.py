@@ -2,21 +2,13 @@
 
 from __future__ import annotations
 
-import math
-from functools import partial
-
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.functions.aggregates import collect_in_order
+from siteledger.operators.clustering import Clusters
 from siteledger.operators.joins import lookup
 from siteledger.operators.labelling import Catalog
-from siteledger.session import materialize, rows_per_task, side_by_side
-
-# K-means can settle on a poor split, so the tightest of several runs is kept; near ties go to the first.
-_STARTS = 4
+from siteledger.session import materialize
 
 
 def missing_companions(
@@ -60,60 +52,20 @@ def missing_companions(
 def site_profiles(radio_hw: DataFrame, catalog: Catalog, profiles: int = 6, seed: int = 0) -> DataFrame:
     """Each site's ``profile``, by k-means on its models' shares, and its ``distance`` from that profile's mean.
 
-    A site lists only the models that it has. Vectors are made for distinct builds only, over the models in use.
+    A site lists only the models that it has, and sites with the same shares are clustered as one weighted build.
     """
     counts = _labelled_units(radio_hw, catalog).groupBy("site", "equipment").count()
     owned = F.sort_array(F.collect_list(F.struct("equipment", "count")))
-    mix = F.transform("owned", lambda model: model.withField("count", model["count"] / F.col("units")))
+    mix = F.transform("owned", lambda model: F.struct(model["equipment"], model["count"] / F.col("units")))
     sites = materialize(
         counts.groupBy("site")
         .agg(F.sum("count").alias("units"), owned.alias("owned"))
-        .select("site", "units", mix.alias("mix"))
-        .withColumn("build", F.md5(F.to_json("mix")))
+        .select("site", "units", mix.cast("array<struct<part: string, share: double>>").alias("mix"))
     )
-    in_use = sites.select(F.explode("mix.equipment")).agg(F.sort_array(F.collect_set("col"))).scalar()
-    distinct = sites.groupBy("build", "mix").count().withColumns({"models": in_use, "mix": F.map_from_entries("mix")})
-    shares = F.transform("models", lambda model: F.coalesce(F.col("mix")[model], F.lit(0.0))).alias("shares")
-    builds = materialize(_cluster(materialize(distinct.select("build", "count", shares)), profiles, seed))
-    squares = F.zip_with("shares", "mean", lambda share, mean: (share - mean) * (share - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)).alias("distance")
-    # The means have one row per profile.
-    placed = builds.join(F.broadcast(_profile_means(builds)), "profile").select("build", "profile", distance)
-    return lookup(sites, placed, ["build"], "inner").drop("build", "mix")
+    builds = materialize(sites.groupBy("mix").agg(F.count("*").alias("weight")))
+    placed = Clusters.fit(builds, profiles, seed).place(sites)
+    return placed.select("site", "units", F.col("cluster").alias("profile"), "distance")
 
 
 def _labelled_units(radio_hw: DataFrame, catalog: Catalog) -> DataFrame:
     return catalog.labelled(radio_hw.dropna(subset="site"), "unit_type")
-
-
-def _cluster(builds: DataFrame, profiles: int, seed: int) -> DataFrame:
-    """Add a ``profile`` to the distinct share vectors, each weighted by its ``count`` of sites."""
-    size = builds.count()
-    if min(size, profiles) < 2:
-        return builds.withColumn("profile", F.lit(0))
-    # The first centres are drawn partition by partition, so a layout that depends on the data alone repeats them.
-    partitions = math.ceil(size / rows_per_task(builds.sparkSession))
-    laid_out = builds.repartition(partitions, "shares").sortWithinPartitions("shares")
-    points = materialize(laid_out.withColumn("features", array_to_vector("shares")))
-    k = min(size, profiles)
-
-    def fit(start: int) -> KMeansModel:
-        # Spark's k-means fails unless it finds k different first centres, so it gets a seeding step for each.
-        means = KMeans(k=k, initSteps=k, seed=seed * _STARTS + start, maxIter=100, tol=1e-6, weightCol="count")
-        return means.setPredictionCol("profile").fit(points)
-
-    models = side_by_side(builds.sparkSession, *[partial(fit, start) for start in range(_STARTS)])
-    best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.6g}"))
-    return best.transform(points).drop("features")
-
-
-def _profile_means(builds: DataFrame) -> DataFrame:
-    # Decimal sums, unlike floating-point ones, do not depend on the order of their terms.
-    weighted = (F.col("share") * F.col("count")).cast("decimal(38,18)")
-    return (
-        builds.select("profile", "count", F.posexplode("shares").alias("model", "share"))
-        .groupBy("profile", "model")
-        .agg((F.sum(weighted).cast("double") / F.sum("count")).alias("mean"))
-        .groupBy("profile")
-        .agg(collect_in_order("mean", "model"))
-    )
