@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.functions.records import in_region
-from siteledger.functions.text import CYRILLIC_LOOKALIKES, LATIN_LOOKALIKES, fold_lookalikes
-from siteledger.operators.joins import lookup
-from siteledger.operators.similarity import similar_names
+from siteledger.functions.text import CYRILLIC_LOOKALIKES, LATIN_LOOKALIKES, fold_lookalikes, substrings
+from siteledger.operators.joins import fan_out_join, lookup
+from siteledger.operators.rows import stack
 from siteledger.plans.reconcile import BOOK, RULE_ID, count_matches, rule_matches, rule_status
 from siteledger.session import materialize, side_by_side
 from siteledger.vocabulary import HOME_REGION
@@ -49,9 +49,10 @@ def suggest_rules(
     field = counts.where(F.col("source") != BOOK).drop("source").toDF("model", "site", "field_qty")
     book = counts.where(F.col("source") == BOOK).drop("source").toDF("wording", "site", "book_qty")
 
-    candidates = _similar_wordings(gaps.select("model"), book.select("wording").distinct(), min_similarity)
+    names = stack(counts, gaps).groupBy("source", "model").agg(F.sum("qty").alias("total"), F.max("gap").alias("gap"))
+    candidates = _similar_wordings(materialize(names.dropna(subset="total")), min_similarity)
     best = _best_agreeing(candidates, field, book).where(F.col("agreement") >= min_agreement)
-    return best.join(gaps, "model").select(
+    return best.select(
         F.col("model").alias("rule_name"),
         _pattern_for(F.col("model")).alias("field_pattern"),
         _pattern_for(F.col("wording")).alias("book_pattern"),
@@ -76,14 +77,15 @@ def _models() -> Column:
 
 
 def _gaps(texts: DataFrame, rules: DataFrame) -> DataFrame:
-    """The field models that no rule in effect counts alone, each with its ``gap``."""
+    """The field models that no rule in effect counts alone, each with its ``source`` and ``gap``."""
     matches = materialize(rule_matches(texts.drop("models"), rules))
     counting = lookup(matches, rule_status(count_matches(matches), rules).where("in_effect"), RULE_ID, "semi")
     covered = texts.where(F.col("source") != BOOK).join(counting, _TEXT, "left")
-    counted_by = covered.select("rule_ord", F.explode("models").alias("model")).distinct()
-    breadth = counted_by.groupBy("rule_ord").agg(F.count("*").alias("models"))
-    gap = F.when(F.bool_or(F.col("rule_ord").isNull()), "no_rule").when(F.min("models") > 1, "no_own_rule")
-    return materialize(lookup(counted_by, breadth, ["rule_ord"]).groupBy("model").agg(gap.alias("gap")).dropna())
+    counted_by = materialize(covered.select("source", "rule_ord", F.explode("models").alias("model")))
+    only_model = F.min("model").alias("model"), (F.min("model") == F.max("model")).alias("alone")
+    alone = counted_by.dropna().groupBy("source", "rule_ord").agg(*only_model).where("alone")
+    gap = F.when(F.bool_or(F.col("rule_ord").isNull()), "no_rule").when(F.count("alone") == 0, "no_own_rule")
+    return stack(counted_by, alone).groupBy("source", "model").agg(gap.alias("gap")).dropna()
 
 
 def _best_agreeing(candidates: DataFrame, field: DataFrame, book: DataFrame) -> DataFrame:
@@ -91,25 +93,27 @@ def _best_agreeing(candidates: DataFrame, field: DataFrame, book: DataFrame) ->
     shared = (
         lookup(field, candidates, ["model"], "inner")
         .join(book, ["wording", "site"])
-        .groupBy("model", "wording", "similarity")
+        .groupBy(candidates.columns)
         .agg(F.sum(F.least("field_qty", "book_qty")).alias("shared"), F.count("*").alias("shared_sites"))
     )
-    shared = lookup(shared, field.groupBy("model").agg(F.sum("field_qty").alias("field_count")), ["model"])
-    shared = lookup(shared, book.groupBy("wording").agg(F.sum("book_qty").alias("book_count")), ["wording"])
     agreement = (F.col("shared") / (F.col("field_count") + F.col("book_count") - F.col("shared"))).alias("agreement")
     evidence = F.struct(agreement, "similarity", "wording", "shared_sites", "field_count", "book_count")
-    return shared.groupBy("model").agg(F.max(evidence).alias("best")).select("model", "best.*")
-
-
-def _similar_wordings(models: DataFrame, wordings: DataFrame, threshold: float) -> DataFrame:
-    """Spaces at both ends give even a short code enough trigrams to compare."""
-
-    def padded(names: DataFrame) -> DataFrame:
-        (name,) = names.columns
-        return names.select(F.format_string(" %s ", name).alias(name))
-
-    similar = similar_names(padded(models), padded(wordings), threshold)
-    return similar.withColumns({"model": F.trim("model"), "wording": F.trim("wording")})
+    return shared.groupBy("model", "gap").agg(F.max(evidence).alias("best")).select("model", "gap", "best.*")
+
+
+def _similar_wordings(names: DataFrame, threshold: float) -> DataFrame:
+    """Each model that has a gap with the book wordings whose trigrams have enough Jaccard ``similarity`` to its own."""
+    # Spaces at both ends give even a short code enough trigrams to compare.
+    spelled = names.withColumn("grams", F.format_string(" %s ", "model")).withColumn("grams", substrings("grams", 3))
+    grams = spelled.withColumn("gram", F.explode("grams"))
+    models = grams.dropna(subset="gap").select("gram", "grams", "model", "gap", F.col("total").alias("field_count"))
+    wordings = grams.where(F.col("source") == BOOK).select("gram", "grams", "model", "total")
+    met = fan_out_join(models, wordings.toDF("gram", "book_grams", "wording", "book_count"), ["gram"])
+    common = F.array_intersect("grams", "book_grams")
+    similarity = F.size(common) / F.size(F.array_union("grams", "book_grams"))
+    # A pair meets at each of its common trigrams, and counts at the first.
+    similar = met.where((F.col("gram") == F.array_min(common)) & (similarity >= threshold))
+    return similar.select("model", "gap", "wording", similarity.alias("similarity"), "field_count", "book_count")
 
 
 def _pattern_for(model: Column) -> Column:
