@@ -14,7 +14,7 @@ from siteledger.functions.records import is_main_record
 from siteledger.functions.text import words
 from siteledger.operators.joins import lookup
 from siteledger.operators.labelling import Catalog
-from siteledger.session import materialize
+from siteledger.session import materialize, task_count
 
 _NAME = ["name_id", "equipment"]
 # A word that every name has. Its counts are the models' sizes, and it makes every model a candidate.
@@ -61,10 +61,14 @@ def _word_counts_without_each_name(names: DataFrame) -> DataFrame:
         .groupBy("word")
         .agg(F.sum("count").alias("uses"), F.collect_list(F.struct("model", "count")).alias("models"))
     )
+    # The counts of the word that every name has are copied to a lane for each task, and the names dealt out to them.
+    lanes = F.when(F.col("word") == _EVERY_NAME, task_count(names.sparkSession)).otherwise(1)
+    mentions = mentions.withColumn("lane", F.pmod(F.hash("name_id"), lanes))
+    evidence = evidence.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     # A word that only this name has is unknown to a model trained without the name.
     is_known = F.col("uses") > F.col("equipment").isNotNull().cast("int")
     return (
-        lookup(mentions, evidence, ["word"], "inner")
+        lookup(mentions, evidence, ["word", "lane"], "inner")
         .where(is_known)
         # A name's words are brought together before they fan out to models, so the larger table is never shuffled.
         .groupBy(*_NAME)
