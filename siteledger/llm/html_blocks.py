@@ -42,7 +42,10 @@ _ENDLESS_REFERENCE = re.compile("&#[0-9]{1000,}")
 
 
 class Block(NamedTuple):
-    """A block's text, its tokens ``start:end``, a number for its path of elements, and what the markup says."""
+    """A block's text, its tokens ``start:end``, a number for its path of elements, and what the markup says.
+
+    ``in_article`` holds in ``article`` and ``main`` alike, and ``in_article_element`` only in the former.
+    """
 
     text: str
     start: int
@@ -51,6 +54,7 @@ class Block(NamedTuple):
     in_article: bool
     is_furniture: bool
     is_link: bool
+    in_article_element: bool
 
 
 class _Element(NamedTuple):
@@ -61,6 +65,7 @@ class _Element(NamedTuple):
     in_frame: bool = False
     in_object: bool = False
     is_hidden: bool = False
+    in_article_element: bool = False
 
 
 def read_page(html: str, places: dict[tuple[int, str], int]) -> tuple[str, list[Block]]:
@@ -121,7 +126,8 @@ class _PageReader:
             text, start, holder = " ".join(words), self._tokens, self._holder
             self._add(text, len(words))
             is_furniture, is_link = holder.in_furniture or holder.in_frame, 3 * self._linked > 2 * len(text)
-            self.blocks.append(Block(text, start, self._tokens, holder.place, holder.in_article, is_furniture, is_link))
+            markup = holder.in_article, is_furniture, is_link, holder.in_article_element
+            self.blocks.append(Block(text, start, self._tokens, holder.place, *markup))
         self._pieces, self._linked = [], 0
 
     def _breaks_text(self, tag: str) -> bool:
@@ -158,4 +164,5 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str], place: int) -
         (parent.in_frame or is_frame) and not leaves_frame,
         parent.in_object or tag in _OBJECTS,
         parent.is_hidden or is_hidden,
+        parent.in_article_element or tag == "article",
     )

@@ -17,11 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from siteledger.llm.arrays import offsets_of, owners_of, ranges, run_starts
+from siteledger.llm.arrays import offsets_of, owners_of, ranges
 from siteledger.llm.blocks import dealt_by
 from siteledger.llm.columns import or_empty
+from siteledger.llm.host_repeats import (
+    Repeats,
+    block_sharing,
+    distinct_owners,
+    run_numbers,
+    token_sharing,
+    with_host_repeats,
+)
 from siteledger.llm.html_blocks import Block, read_page
-from siteledger.llm.suffix_array import common_prefixes, sort_suffixes
 from siteledger.llm.url_filter import url_host
 from siteledger.llm.words import Words
 from siteledger.operators.joins import lookup
@@ -39,8 +46,9 @@ def extract_main_text(pages: DataFrame, *, repeat_tokens: int = 6, group_bytes:
     """For every page: ``page_id``, ``url``, its main ``text``, and the ``n_repeated_blocks`` that the host shares.
 
     A repeat counts from ``repeat_tokens`` words and block tags. A host with more than ``group_bytes`` of HTML is
-    divided by a hash into groups of about that size, each of which still sees the host's templates. Character
-    references are decoded, white space within a block becomes one space, and blocks are joined by line breaks.
+    divided by a hash into groups of about that size. Repeats are counted over the whole host all the same, so that
+    size changes no result. Character references are decoded, white space within a block becomes one space, and
+    blocks are joined by line breaks.
 
     Null or empty HTML gives an empty text, broken HTML is read as far as it goes, and a page of any length is read
     whole. Pages without a host form one host. Equal pages count as one, so copies keep their text. Each row gets
@@ -57,58 +65,59 @@ def extract_main_text(pages: DataFrame, *, repeat_tokens: int = 6, group_bytes:
     part = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("parts", F.lit(1)))
     # Consecutive numbers send the groups of one host to different tasks.
     number = (F.pmod(F.xxhash64("host"), F.lit(2**30)) + part).cast("int")
-    groups = lookup(rows, large_hosts, ["host"]).withColumn("group", number).drop("parts")
+    groups = lookup(rows, large_hosts, ["host"]).withColumn("group", number)
 
-    def extract(group: pa.Table) -> pa.Table:
-        return _extract(group, repeat_tokens)
+    def extract(host: pa.Table) -> pa.Table:
+        return _extract(host, repeat_tokens)
 
-    return dealt_by(groups, "group", "host").applyInArrow(extract, from_arrow_schema(_RESULT))
+    is_whole, schema = F.col("parts").isNull(), from_arrow_schema(_RESULT)
+    texts = dealt_by(groups.where(is_whole), "group", "host").applyInArrow(extract, schema)
+    if large_hosts.isEmpty():
+        return texts
+    return texts.unionByName(with_host_repeats(groups.where(~is_whole), repeat_tokens, _texts, schema))
 
 
 def sharing_pages(streams: Words, length: int) -> np.ndarray:
     """For each token, the most streams that share a substring of ``length`` tokens around it. Its own counts."""
-    symbols = streams.symbols()
-    order = sort_suffixes(symbols, length)
-    # Suffixes with a long common prefix are neighbours, and each run of them is one substring.
-    substring = np.cumsum(common_prefixes(symbols, order, length) < length)
-    sightings = np.sort(substring << 32 | owners_of(offsets_of(streams.counts + 1))[order])
-    pages = np.empty(len(symbols), np.int32)
-    pages[order] = np.bincount(sightings[run_starts(sightings)] >> 32)[substring]
-    for _ in range(length - 1):
-        pages[1:] = np.maximum(pages[1:], pages[:-1])
-    return pages[symbols != 0]
-
-
-def _extract(group: pa.Table, repeat_tokens: int) -> pa.Table:
+    numbers, runs = run_numbers(streams, length), np.maximum(streams.counts - length + 1, 0)
+    pages = distinct_owners(numbers, owners_of(offsets_of(runs)))[numbers]
+    return token_sharing(streams.offsets[-1], ranges(streams.offsets[:-1], runs), pages, length)
+
+
+def _extract(host: pa.Table, repeat_tokens: int) -> pa.Table:
     places = {}
-    streams, pages = zip(*(read_page(html.as_py(), places) for html in group["html"]))
-    is_repeated = _repeated_blocks(streams, pages, repeat_tokens).tolist()
-    flags = [is_repeated[start:end] for start, end in pairwise(offsets_of([len(blocks) for blocks in pages]))]
-    columns = [group["page_id"], group["url"], list(map(_unique_runs, pages, flags)), list(map(sum, flags))]
-    return pa.table(columns, _RESULT)
+    streams, pages = zip(*(read_page(html.as_py(), places) for html in host["html"]))
+    return _texts(host, pages, _repeats(streams, pages, repeat_tokens))
 
 
-def _repeated_blocks(streams: Sequence[str], pages: Sequence[list[Block]], repeat_tokens: int) -> np.ndarray:
-    """Whether repeats mark each block, page after page, as boilerplate."""
-    blocks = [block for page in pages for block in page]
-    if not blocks:
-        return np.zeros(0, bool)
-    starts, ends, places, in_article = np.array([(b.start, b.end, b.place, b.in_article) for b in blocks]).T
+def _repeats(streams: Sequence[str], pages: Sequence[list[Block]], repeat_tokens: int) -> Repeats:
+    """The repeats of a host whose pages are all at hand."""
+    fields = [(b.start, b.end, b.place, not b.in_article_element) for page in pages for b in page]
+    starts, ends, places, is_outside = np.array(fields, np.int64).reshape(-1, 4).T
     distinct = pa.array(streams).dictionary_encode()
     words, sizes = Words.of(distinct.dictionary), ends - starts
     origins = np.repeat(words.offsets[distinct.indices.to_numpy()], [len(page) for page in pages])
-    by_token = sharing_pages(words, repeat_tokens)[ranges(origins + starts, sizes)]
+    sharing = block_sharing(sharing_pages(words, repeat_tokens), origins + starts, sizes)
+    tokens = sizes * is_outside
+    is_repeating = 2 * np.bincount(places, tokens * (sharing > 1)) > np.bincount(places, tokens)
+    return Repeats(sharing, is_repeating[places], len(words.counts))
+
+
+def _texts(group: pa.Table, pages: Sequence[list[Block]], repeats: Repeats) -> pa.Table:
+    is_repeated = _repeated_blocks([block for page in pages for block in page], repeats).tolist()
+    flags = [is_repeated[start:end] for start, end in pairwise(offsets_of([len(blocks) for blocks in pages]))]
+    columns = [group["page_id"], group["url"], list(map(_unique_runs, pages, flags)), list(map(sum, flags))]
+    return pa.table(columns, _RESULT)
+
 
-    # The median over a block's tokens lets a date or a name vary inside boilerplate.
-    offsets = offsets_of(sizes)
-    sharing = np.sort(owners_of(offsets) << 32 | by_token)[offsets[:-1] + (sizes - 1) // 2] & 0xFFFFFFFF
-    share, is_covered = sharing / len(words.counts), sharing > 1
+def _repeated_blocks(blocks: list[Block], repeats: Repeats) -> np.ndarray:
+    """Whether repeats mark each block as boilerplate."""
+    share, is_covered = repeats.sharing / repeats.host_pages, repeats.sharing > 1
     # Adverts and notices rotate. Each is on few pages, but their place in the layout is mostly filled with repeats.
-    in_repeating_place = (2 * np.bincount(places, sizes * is_covered) > np.bincount(places, sizes))[places]
     return np.where(
-        in_article,
-        (share >= _ARTICLE_SHARE) & (sharing >= _ARTICLE_PAGES),
-        is_covered & ((share > 0.5) | in_repeating_place),
+        [block.in_article for block in blocks],
+        (share >= _ARTICLE_SHARE) & (repeats.sharing >= _ARTICLE_PAGES),
+        is_covered & ((share > 0.5) | repeats.in_repeating_place),
     )
 
 

@@ -48,6 +48,32 @@ def test_repetition_alone_finds_templates_and_rotating_adverts(texts_of, group_b
     assert_rows(texts_of(rows, group_bytes=group_bytes), enumerate(map("\n".join, articles)))
 
 
+@pytest.mark.parametrize("group_bytes", [2**20, 10_000, 1000])
+def test_rare_boilerplate_is_found_at_every_group_size(texts_of, group_bytes):
+    articles = [prose(number, 40) for number in range(120)]
+    pages = [f"<div class=k1>{prose(f'advert {at // 2}', 12)}</div><p>{text}</p>" for at, text in enumerate(articles)]
+    rows = [(at, f"https://a.test/{at}", page) for at, page in enumerate(pages)]
+    assert_rows(texts_of(rows, group_bytes=group_bytes), enumerate(articles))
+
+
+@pytest.mark.parametrize(("repeat_tokens", "count", "group_bytes"), [(6, 60, 200), (1, 60, 3000), (6, 4000, 40_000)])
+def test_divided_hosts_give_the_rows_of_whole_hosts(table, repeat_tokens, count, group_bytes):
+    chance = random.Random(count)
+
+    def page():
+        tags = chance.choices(["div", "div class=k1", "div role=main", "main", "article", "nav"], k=4)
+        texts = [prose(chance.randrange(3 * count), chance.randrange(20), 40) for _ in tags]
+        boxes = "".join(f"<{tag}>{text}</{tag.split()[0]}>" for tag, text in zip(tags, texts))
+        return boxes + f"<article>{prose('notice', 9)}</article>" * (chance.random() < 0.93)
+
+    pages = [page() for _ in range(count)]
+    pages += [*pages[:3] * 10, "", None, "<p>", "short", "é " * 50]
+    rows = [(at, chance.choice(["https://a.test/", "https://b.test/", None]), page) for at, page in enumerate(pages)]
+    given = table(SCHEMAS["pages"], [*rows, *rows[:5], (None, None, pages[0])])
+    whole = extract_main_text(given, repeat_tokens=repeat_tokens, group_bytes=2**30)
+    assert_rows(extract_main_text(given, repeat_tokens=repeat_tokens, group_bytes=group_bytes), whole)
+
+
 def test_only_a_hosts_own_pages_count_and_copies_keep_their_text(texts_of):
     text, notice = prose(0, 30), "This box stands inside the article of every page"
     rows = [(at, f"https://host{at}.test/", f"<p>{text}</p><p>own{at}</p>") for at in range(3)]
