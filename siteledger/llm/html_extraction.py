@@ -113,12 +113,14 @@ def _texts(group: pa.Table, pages: Sequence[list[Block]], repeats: Repeats) -> p
 def _repeated_blocks(blocks: list[Block], repeats: Repeats) -> np.ndarray:
     """Whether repeats mark each block as boilerplate."""
     share, is_covered = repeats.sharing / repeats.host_pages, repeats.sharing > 1
-    # Adverts and notices rotate. Each is on few pages, but their place in the layout is mostly filled with repeats.
-    return np.where(
+    is_common = np.where(
         [block.in_article for block in blocks],
         (share >= _ARTICLE_SHARE) & (repeats.sharing >= _ARTICLE_PAGES),
-        is_covered & ((share > 0.5) | repeats.in_repeating_place),
+        share > 0.5,
     )
+    # Adverts and notices rotate. Each is on few pages, but their place in the layout is mostly filled with repeats.
+    rotates = repeats.in_repeating_place & ~np.array([block.in_article_element for block in blocks], bool)
+    return is_covered & (is_common | rotates)
 
 
 def _unique_runs(blocks: list[Block], is_repeated: list[bool]) -> str:

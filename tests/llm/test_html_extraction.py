@@ -74,6 +74,15 @@ def test_divided_hosts_give_the_rows_of_whole_hosts(table, repeat_tokens, count,
     assert_rows(extract_main_text(given, repeat_tokens=repeat_tokens, group_bytes=group_bytes), whole)
 
 
+@pytest.mark.parametrize("group_bytes", [2**20, 3000])
+def test_a_sections_notice_in_main_goes_and_copied_articles_stay(texts_of, group_bytes):
+    articles = [prose(number % 36, 30) for number in range(40)] + [prose(f"copy {at // 2}", 30) for at in range(10)]
+    bodies = [f"<p>{text}</p>" if at < 40 else f"<article>{text}</article>" for at, text in enumerate(articles)]
+    notices = [f"<div class=k1>{prose('notice', 12)}</div>" * (at % 5 == 0) for at in range(50)]
+    rows = [(at, "https://a.test/", f"<nav>{at}</nav><main>{notices[at]}{bodies[at]}</main>") for at in range(50)]
+    assert_rows(texts_of(rows, group_bytes=group_bytes), enumerate(articles))
+
+
 def test_only_a_hosts_own_pages_count_and_copies_keep_their_text(texts_of):
     text, notice = prose(0, 30), "This box stands inside the article of every page"
     rows = [(at, f"https://host{at}.test/", f"<p>{text}</p><p>own{at}</p>") for at in range(3)]
