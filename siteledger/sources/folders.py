@@ -9,8 +9,10 @@ from __future__ import annotations
 import posixpath
 import re
 from collections.abc import Iterator
+from itertools import compress
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,19 +28,25 @@ _ENTRY = pa.schema({"file_path": pa.string(), "modified_at": pa.timestamp("us",
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a folder: its ``file_path`` from the ``root``, and ``modified_at``. No file is opened.
 
-    Subfolders are listed in parallel, and the listing is stored, so all steps of a job see the same files.
+    Each level's folders are listed in parallel, and the listing is stored, so all steps of a job see the same files.
     """
     root = _arrow_uri(spark, folder)
-    top = materialize(_entries(list_table(spark, "file_path", ""), root, recursive=False))
-    below = _entries(top.where("is_folder").repartition(task_count(spark)), root, recursive=True)
-    return materialize(_files(stack(top, below), root))
+    return _files(stack(*_levels(spark, root, "")), root)
 
 
 def watch_folder(spark: SparkSession, folder: str, watched: str) -> DataFrame:
-    """The files of one subfolder as a stream: each micro-batch lists it and brings those that are new or changed."""
+    """The files of one subfolder as a stream: each micro-batch lists it and brings those that are new or changed.
+
+    A stream's plan is fixed, so it has a pass for each level that exists now, and a last one for all deeper levels.
+    """
     root = _arrow_uri(spark, folder)
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    entries = _entries(ticks.select(F.lit(watched).alias("file_path")), root, recursive=True)
+    entries = ticks.select(
+        F.lit(watched).alias("file_path"), F.col("timestamp").alias("modified_at"), F.lit(True).alias("is_folder")
+    )
+    for _ in _levels(spark, root, watched):
+        entries = _opened(entries, root).repartition(task_count(spark), "file_path")
+    entries = _opened(entries, root, recursive=True)
     return _files(entries, root).dropDuplicates(["file_path", "modified_at"])
 
 
@@ -56,17 +64,36 @@ def _arrow_uri(spark: SparkSession, folder: str) -> str:
     return re.sub("^s3[an]:", "s3:", filesystem.uri(spark, folder))
 
 
-def _entries(folders: DataFrame, root: str, recursive: bool) -> DataFrame:
+def _levels(spark: SparkSession, root: str, top: str) -> Iterator[DataFrame]:
+    """The stored entries of each level below ``top``. The folders that a pass finds are dealt out for the next."""
+    folders = list_table(spark, "file_path", top).withColumns(
+        {"modified_at": F.lit(None).cast("timestamp"), "is_folder": F.lit(True)}
+    )
+    while True:
+        level = materialize(_opened(folders, root))
+        yield level
+        if level.where("is_folder").isEmpty():
+            return
+        folders = level.where("is_folder").repartition(task_count(spark), "file_path")
+
+
+def _opened(entries: DataFrame, root: str, recursive: bool = False) -> DataFrame:
+    """The entries, with each folder replaced by what it holds. A task lists one folder at a time."""
+
     def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = FileSystem.from_uri(root)
-        for folder in (name for batch in batches for name in batch["file_path"].to_pylist()):
-            selector = FileSelector(posixpath.join(base, folder), allow_not_found=True, recursive=recursive)
-            found = system.get_file_info(selector)
-            paths, times = [posixpath.relpath(entry.path, base) for entry in found], [entry.mtime for entry in found]
-            yield pa.record_batch([paths, times, [entry.type == FileType.Directory for entry in found]], _ENTRY)
-
-    schema = "file_path string, modified_at timestamp, is_folder boolean"
-    return folders.select("file_path").mapInArrow(list_each, schema)
+        for batch in batches:
+            yield batch.filter(pc.invert(batch["is_folder"])).cast(_ENTRY)
+            waiting = batch["file_path"].filter(batch["is_folder"]).to_pylist()
+            while waiting:
+                found = system.get_file_info(FileSelector(posixpath.join(base, waiting.pop()), allow_not_found=True))
+                paths = [posixpath.relpath(entry.path, base) for entry in found]
+                is_folder = [entry.type == FileType.Directory for entry in found]
+                yield pa.record_batch([paths, [entry.mtime for entry in found], is_folder], _ENTRY)
+                if recursive:
+                    waiting += compress(paths, is_folder)
+
+    return entries.mapInArrow(list_each, "file_path string, modified_at timestamp, is_folder boolean")
 
 
 def _files(entries: DataFrame, root: str) -> DataFrame:

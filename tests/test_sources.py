@@ -6,12 +6,13 @@ from datetime import date
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from siteledger.plans.rule_audit import check_rule_lists
 from siteledger.sources import drive, files, xlsx
 from siteledger.sources.damage import UnsoundFile
 from siteledger.sources.database import read_radio_table
-from siteledger.sources.folders import list_folder
+from siteledger.sources.folders import list_folder, watch_folder
 from siteledger.sources.xlsx import Workbook
 from tests.support.files import file_rows, report, sheet, table_workbook, workbook, zipped
 from tests.support.frames import assert_rows, final_plan, settings
@@ -231,6 +232,25 @@ def test_a_folder_is_listed_with_every_name_and_with_empty_files(spark, tmp_path
     assert_rows(statuses(drive.read_reports(listed, ["_a", "absent"])), expected)
 
 
+def test_the_subfolders_of_one_folder_are_listed_by_several_tasks(spark, tmp_path):
+    paths = [f"reports/2025/{day}/{name}" for day in range(24) for name in "ab"]
+    listed = list_folder(spark, write_folder(tmp_path, dict.fromkeys(paths, b"")))
+    assert_rows(listed.select("file_path"), zip(paths))
+    assert listed.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_a_watched_folder_brings_each_file_once_also_from_new_levels(spark, tmp_path):
+    early, late, seen = ["reports/a", "reports/2025/b"], ["reports/2025/c", "reports/2025/02/03/x/d"], []
+    root = write_folder(tmp_path / "drive", dict.fromkeys([*early, "other/e"], b""))
+    writer = watch_folder(spark, root, "reports").writeStream.option("checkpointLocation", str(tmp_path / "state"))
+    writer = writer.foreachBatch(lambda batch, _: seen.extend(row.file_path for row in batch.collect()))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert sorted(seen) == sorted(early)
+    write_folder(tmp_path / "drive", dict.fromkeys(late, b""))
+    writer.start().awaitTermination()
+    assert sorted(seen) == sorted(early + late)
+
+
 REGISTERS = {
     f"balances/{branch}_ОС_auto_{day}.02.2025.xlsx": table_workbook("DEGNO", [[day, 0, "name", "b", "NS01"]])
     for branch in range(3)
