@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from siteledger.functions.constants import nested_constant, sql_text
-from siteledger.functions.patterns import FLAGS, matches, required_text
-from siteledger.functions.text import fold_case
+from siteledger.functions.patterns import FLAGS, required_text, with_flags
+from siteledger.functions.text import fold_case, substrings
 from siteledger.operators.joins import lookup
 from siteledger.operators.lists import rows_if_short
-from siteledger.session import task_count
+from siteledger.session import materialize, task_count
 
 # Up to about this many patterns, testing a text again costs less than shuffling it to test it once.
 _FEW_PATTERNS = 150
+_CLUE_LENGTH = 3
 
 
 def match_patterns(rows: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -27,7 +28,8 @@ def match_patterns(rows: DataFrame, patterns: DataFrame) -> DataFrame:
     texts only, and a list that is too long to compile into the plan is joined to those.
     """
     identity = patterns.drop("source", "pattern").schema
-    listed = rows_if_short(patterns.withColumn("_required", fold_case(required_text("pattern"))))
+    patterns = patterns.withColumn("_required", fold_case(required_text("pattern")))
+    listed = rows_if_short(patterns)
     if listed and len(listed) <= _FEW_PATTERNS:
         return _match_inline(rows, listed, identity)
     texts = rows.select("source", "text").distinct()
@@ -52,14 +54,36 @@ def _match_inline(rows: DataFrame, patterns: list[Row], identity: StructType) ->
 
 
 def _match_in_lanes(texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Each task takes one lane of the texts and streams the patterns past it, compiling each once."""
+    """Each task takes one lane of the texts and tries a pattern on those that contain its clue."""
     lanes = task_count(texts.sparkSession)
-    cell = ["source", "_lane"]
+    texts = materialize(texts.repartition(lanes, "source", "text"))
+    texts = texts.withColumn("_folded", fold_case("text")).withColumn("_clue", _clues("_folded"))
+    patterns = materialize(_with_rarest_clue(patterns, texts))
+    # Clues are so short that the alphabet limits their number, however long the list is.
+    texts = texts.join(F.broadcast(patterns.select("source", "_clue").distinct()), ["source", "_clue"], "semi")
+
+    cell = ["source", "_clue", "_lane"]
     patterns = patterns.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     texts = texts.withColumn("_lane", F.pmod(F.hash("text"), F.lit(lanes)))
+    # Unlike regexp_like, regexp_instr keeps a pattern compiled for as long as the rows repeat it.
+    occurs = F.regexp_instr("text", with_flags(F.col("pattern"))) > 0
     return (
         patterns.repartition(lanes, *cell)
         .join(texts.repartition(lanes, *cell).hint("merge"), cell)
-        .where(matches("text", F.col("pattern")))
-        .drop("_lane", "pattern")
+        .where(F.contains("_folded", "_required") & occurs)
+        .drop("_clue", "_lane", "_folded", "_required", "pattern")
     )
+
+
+def _with_rarest_clue(patterns: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give each pattern the clue of its required text that the fewest texts contain."""
+    spread = texts.groupBy("source", "_clue").count()
+    offered = patterns.select("source", "_required").distinct().withColumn("_clue", _clues("_required"))
+    rarest = F.min(F.struct(F.coalesce("count", F.lit(0)), "_clue"))["_clue"].alias("_clue")
+    chosen = lookup(offered, spread, ["source", "_clue"]).groupBy("source", "_required").agg(rarest)
+    return lookup(patterns, chosen, ["source", "_required"], "inner")
+
+
+def _clues(text: str) -> Column:
+    """A row for each short piece of the text. The empty piece lets a pattern without any other meet every text."""
+    return F.explode(F.array_append(substrings(text, _CLUE_LENGTH), ""))

@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 
 from siteledger.functions.constants import nested_constant
 from siteledger.functions.patterns import is_valid_pattern
-from siteledger.functions.quantities import shortage, surplus
 from siteledger.functions.records import in_region, is_main_record, link_unit_type
-from siteledger.operators.joins import lookup
+from siteledger.operators.joins import fan_out_join, lookup
 from siteledger.operators.matching import match_patterns
-from siteledger.session import materialize
+from siteledger.session import materialize, materialize_as_table
 from siteledger.vocabulary import HOME_REGION
 
 BOOK, TRANSPORT, RADIO = "book", "transport", "radio"
 RULE_ID = ["network", "rule_ord"]
+_PAIR = ["network", "field_pattern", "book_pattern"]
 
 
 def book_lines(register: DataFrame, region: str = HOME_REGION) -> DataFrame:
@@ -79,8 +79,7 @@ def has_valid_patterns() -> Column:
 
 def rule_matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row once for every usable rule whose pattern for the row's ``source`` matches its ``text``."""
-    sides = F.create_map(F.lit(BOOK), "book_pattern", "network", "field_pattern")
-    return match_patterns(rows, rules.where(_is_usable()).select(*RULE_ID, F.explode(sides).alias("source", "pattern")))
+    return match_patterns(rows, _sides(rules, RULE_ID))
 
 
 def rule_counts(lines: DataFrame, rules: DataFrame, per: Sequence[str] = ("site",)) -> DataFrame:
@@ -136,19 +135,69 @@ def reconcile(lines: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def rule_totals(lines: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each rule with its ``status`` and, if that is ``ok``, its counts and discrepancies summed over all sites."""
-    counts = materialize(rule_counts(lines, rules))
-    sums = {
-        "field_count": F.sum("field_count"),
-        "book_count": F.sum("book_count"),
-        "surplus": F.sum(surplus()),
-        "shortage": F.sum(shortage()),
-        "sites_off": F.count_if(F.col("discrepancy") != 0),
-    }
-    sites = counts.dropna(subset="site").fillna(0).withColumn("discrepancy", F.col("field_count") - F.col("book_count"))
-    totals = sites.groupBy(RULE_ID).agg(*[value.alias(name) for name, value in sums.items()])
-    shown = [F.when(F.col("status") == "ok", F.coalesce(name, F.lit(0))).alias(name) for name in sums]
-    return rule_status(counts, rules).join(totals, RULE_ID, "left").select(*rules.columns, "status", *shown)
+    """Each rule with its ``status`` and, if that is ``ok``, its counts and discrepancies summed over all sites.
+
+    There may be very many rules and sites, so lines are counted per pattern and compared per pair of patterns.
+    """
+    sides = _sides(rules, _PAIR)
+    patterns = materialize(sides.drop(*_PAIR).distinct().withColumn("pattern_id", F.monotonically_increasing_id()))
+    matched = match_patterns(lines, patterns)
+    counts = materialize_as_table(matched.groupBy("pattern_id", "site").agg(F.sum("qty").alias("qty")))
+    found = lookup(sides, patterns.join(_pattern_reach(counts), "pattern_id"), ["source", "pattern"], "inner")
+    totals = _pair_totals(found, counts)
+    counted = materialize(lookup(rules, totals, _PAIR))
+    shown = [F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in totals.drop(*_PAIR).columns]
+    return rule_status(counted, counted).select(*rules.columns, "status", *shown)
+
+
+def _pattern_reach(counts: DataFrame) -> DataFrame:
+    """The ``reach`` of each pattern that matches any line: at how many ``sites`` it finds how many ``units``."""
+    sites, units = F.count_if(_is_held()), F.sum(F.when(_is_held(), F.col("qty")).otherwise(0))
+    reach = F.struct(sites.alias("sites"), units.alias("units"), "pattern_id")
+    return counts.groupBy("pattern_id").agg(reach.alias("reach"))
+
+
+def _pair_totals(found: DataFrame, counts: DataFrame) -> DataFrame:
+    """The totals of each pair of patterns, from its sides' ``reach``. A count is null if no line of its side matches.
+
+    Every unit is a surplus or a shortage unless the other side has one for it at the same site. So only the sites
+    that both sides share need comparing, and those are sought among the sites of the side that has fewer.
+    """
+    in_book, reach = F.col("source") == BOOK, F.col("reach")
+    sides = F.max(F.when(~in_book, reach)).alias("field"), F.max(F.when(in_book, reach)).alias("book")
+    ids = {"narrow": F.least("field", "book")["pattern_id"], "wide": F.greatest("field", "book")["pattern_id"]}
+    pairs = materialize(found.groupBy(_PAIR).agg(*sides).withColumns(ids))
+    overlaps = _overlaps(pairs.dropna(subset=["field", "book"]).select(*ids), counts)
+    compared = pairs.join(overlaps, list(ids), "left").fillna(0)
+    return compared.select(
+        *_PAIR,
+        F.col("field.units").alias("field_count"),
+        F.col("book.units").alias("book_count"),
+        (F.col("field.units") - F.col("shared_units")).alias("surplus"),
+        (F.col("book.units") - F.col("shared_units")).alias("shortage"),
+        (F.col("field.sites") + F.col("book.sites") - F.col("shared_sites") - F.col("even_sites")).alias("sites_off"),
+    )
+
+
+def _overlaps(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    """The units and sites that a ``narrow`` and a ``wide`` pattern share, and the sites where their counts agree."""
+    held = counts.where(_is_held())
+    visited = fan_out_join(held.toDF("narrow", "site", "narrow_qty"), pairs, ["narrow"])
+    shared = lookup(visited, held.toDF("wide", "site", "wide_qty"), ["wide", "site"], "inner")
+    return shared.groupBy("narrow", "wide").agg(
+        F.sum(F.least("narrow_qty", "wide_qty")).alias("shared_units"),
+        F.count("*").alias("shared_sites"),
+        F.count_if(F.col("narrow_qty") == F.col("wide_qty")).alias("even_sites"),
+    )
+
+
+def _is_held() -> Column:
+    return F.col("site").isNotNull() & (F.col("qty") > 0)
+
+
+def _sides(rules: DataFrame, known_by: Sequence[str]) -> DataFrame:
+    sides = F.create_map(F.lit(BOOK), "book_pattern", "network", "field_pattern")
+    return rules.where(_is_usable()).select(*known_by, F.explode(sides).alias("source", "pattern"))
 
 
 def _is_usable() -> Column:
