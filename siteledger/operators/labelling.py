reported_work_check: shuffle the hardware counts once

Symptom: The query shuffled 63 MB for about 14 MB of input (the large input).
Evidence: Counts of every site, model and week were regrouped and joined again (33 MB), though only those beside reported work are used, and items were shuffled (11 MB) before those without a catalog term were dropped.
Fix: Drop unneeded rows ahead of those shuffles: the counting aggregation keeps only the counts that work asks for, a site's weeks come from a two-column scan, and items without a term go at the scan. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 582 -> 362 s, shuffle 0.72 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.15 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2023 -> 1276 s, shuffle 4.49 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.93 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 671 -> 738 MB; with hot keys, at 1 GB of input CPU 623 -> 487 s, shuffle 0.74 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.15 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -65,6 +65,15 @@ class Catalog:
         """Only the rows that have a label, with that label as ``equipment``."""
         return self.label(rows, text, canonical=canonical).dropna(subset="equipment")
 
+    def candidates(self, rows: DataFrame, text: str) -> DataFrame:
+        """The rows that may have a label, by a plain filter that Spark moves ahead of shuffles.
+
+        A long catalog cannot tell without its join, so it keeps every row.
+        """
+        if self._listed is None:
+            return rows
+        return rows.where(F.regexp_like(text, with_flags(any_of([row.sought for row in self._listed]))))
+
     def cut_out(self, texts: DataFrame, text: str, into: str) -> DataFrame:
         """Add the text with a space in place of every occurrence of a term, longer terms going first."""
         if self._listed is not None:

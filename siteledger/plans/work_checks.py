@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siteledger.functions.aggregates import total
 from siteledger.functions.quantities import AMOUNT, amount
 from siteledger.functions.times import utc_day
-from siteledger.operators.joins import lookup
+from siteledger.operators.joins import keep_listed, lookup
 from siteledger.operators.labelling import Catalog
 from siteledger.operators.rows import stack
 from siteledger.operators.snapshots import calendar, valid_on
@@ -25,26 +25,28 @@ def reported_work(requests: DataFrame, radio_hw: DataFrame, catalog: Catalog) ->
     first export or since its last cannot be checked and is left out. Both sides are counted before they meet.
     """
     items = request_items(requests, "posted_at", "item_type", "name", "base_station", "destination")
+    items = catalog.candidates(items, "name")
     work = (
         catalog.labelled(items.withColumn("site", work_site()).dropna(subset="site"), "name")
         .groupBy("site", "equipment", utc_day("posted_at").alias("day"))
         .agg(F.count_if(is_install()).alias("installs"), F.count_if(is_removal()).alias("removals"))
     )
-    units = catalog.label(radio_hw.dropna(subset="site"), "unit_type")
-    counted = materialize(units.groupBy("site", "equipment", "snapshot_week").count())
-    # Both collections have at most one entry per week of the calendar.
-    exports = counted.groupBy("site").agg(F.collect_set("snapshot_week").alias("weeks"))
-    by_week = F.map_from_entries(F.collect_list(F.struct("snapshot_week", "count"))).alias("by_week")
-    installed = counted.groupBy("site", "equipment").agg(by_week)
+    placed = radio_hw.dropna(subset="site")
+    # This and ``by_week`` have at most one entry per week of the calendar.
+    exports = placed.groupBy("site").agg(F.collect_set("snapshot_week").alias("weeks"))
 
     before = F.array_max(F.filter("weeks", lambda week: week <= F.col("day"))).alias("week_before")
     after = F.array_min(F.filter("weeks", lambda week: week > F.col("day"))).alias("week_after")
-    between = (
+    between = materialize(
         lookup(work, exports, ["site"], "inner")
         .groupBy("site", before, after, "equipment")
         .agg(F.sum("installs").alias("installs"), F.sum("removals").alias("removals"))
         .dropna()
     )
+    ends = between.select("site", "equipment", F.explode(F.array("week_before", "week_after")).alias("snapshot_week"))
+    by_week = F.map_from_entries(F.collect_list(F.struct("snapshot_week", "count"))).alias("by_week")
+    installed = _unit_counts(placed, catalog, ends).groupBy("site", "equipment").agg(by_week)
+
     change = _units_in("week_after") - _units_in("week_before")
     confirmed = change == F.col("installs") - F.col("removals")
     checked = lookup(between, installed, ["site", "equipment"])
@@ -73,5 +75,21 @@ def stock_roll_forward(requests: DataFrame, stock: DataFrame) -> DataFrame:
     return rolled.agg(*sums).withColumn("unexplained", unexplained.cast(AMOUNT))
 
 
+def _unit_counts(radio_hw: DataFrame, catalog: Catalog, wanted: DataFrame) -> DataFrame:
+    """The ``count`` of installed units for each wanted ``site``, ``equipment`` and ``snapshot_week``.
+
+    The aggregation that counts also picks the wanted rows, so the other counts are never sorted or shuffled again.
+    """
+    exports = keep_listed(radio_hw, wanted.select("snapshot_week").distinct(), "snapshot_week")
+    units = catalog.labelled(exports, "unit_type").withColumn("wanted", F.lit(False))
+    return (
+        stack(units, wanted.withColumn("wanted", F.lit(True)))
+        .groupBy(wanted.columns)
+        .agg(F.count_if(~F.col("wanted")).alias("count"), F.bool_or("wanted").alias("wanted"))
+        .where("wanted")
+        .drop("wanted")
+    )
+
+
 def _units_in(week: str) -> Column:
     return F.coalesce(F.col("by_week")[F.col(week)], F.lit(0))
