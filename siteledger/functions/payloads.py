@@ -81,6 +81,12 @@ def data_value(item: str, key: str, *, else_own: bool = False, else_key: str | N
     return F.expr(f"IF(map_contains_key({data}, '{key}'), {_last_value(data, key)}, {default})")
 
 
+def items_of_type(items: str, item_type: str) -> Column:
+    """The items of one type, in their order. As in ``data_value``, a type in an item's data hides its own."""
+    effective = f"IF(map_contains_key(item.data, 'type'), {_last_value('item.data', 'type')}, item.type)"
+    return F.expr(f"filter({items}, item -> {effective} = {sql_text(item_type)})")
+
+
 def _seal(body: str) -> str:
     """A value to put after the body that the body itself cannot hold.
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteledger.functions.constants import nested_constant
+from siteledger.functions.payloads import items_of_type
 from siteledger.functions.records import has_asset_number, is_main_record, material_state
 from siteledger.functions.times import utc_day
 from siteledger.operators.joins import fan_out_join, lookup
@@ -59,7 +60,8 @@ def movement_reports(checked: DataFrame, install_rows: DataFrame, removal_rows:
 
     ``checked`` holds each checked request once. Any number of requests may extend the same base report.
     """
-    extending = checked.where((F.col("status") == "ok") & F.col("base_file").isNotNull())
+    sound = checked.where(F.col("status") == "ok")
+    extending = sound.dropna(subset="base_file")
     requests = extending.select("request_id", "posted_at", F.col("base_file").alias("source_file"))
     base_files = requests.select("source_file").distinct()
     extended = lookup(filled_lines(install_rows, removal_rows), base_files, ["source_file"], "semi")
@@ -68,10 +70,12 @@ def movement_reports(checked: DataFrame, install_rows: DataFrame, removal_rows:
 
     base_sizes = base.groupBy("source_file", "sheet").agg(F.count("*").alias("taken"))
     taken = lookup(requests, base_sizes, ["source_file"], "inner")
-    new_lines = (
-        _new_lines(checked)
-        .join(taken.drop("posted_at"), ["request_id", "sheet"], "left")
-        .withColumns({"line_no": F.coalesce("taken", F.lit(0)) + F.col("nth"), "is_new": F.lit(True)})
+    # A request without a base needs no other row to number its lines, unless different requests share an id.
+    ids_are_unique = sound.groupBy("request_id").count().where(F.col("count") > 1).isEmpty()
+    stands_alone = F.col("base_file").isNull() & F.lit(ids_are_unique)
+    continued = _new_lines(sound.where(~stands_alone)).join(taken.drop("posted_at"), ["request_id", "sheet"], "left")
+    new_lines = stack(continued, _new_lines_in_place(sound.where(stands_alone))).withColumns(
+        {"line_no": F.coalesce("taken", F.lit(0)) + F.col("nth"), "is_new": F.lit(True)}
     )
     return stack(base_lines, new_lines).select("request_id", "posted_at", "sheet", "line_no", "is_new", *CELLS)
 
@@ -90,6 +94,14 @@ def _new_lines(checked: DataFrame) -> DataFrame:
     return sheet_cells(install_entries(items, keys), removal_entries(items, keys), keys).withColumn("nth", nth)
 
 
+def _new_lines_in_place(checked: DataFrame) -> DataFrame:
+    """Each request's lines without a shuffle: ``nth`` is an item's position among those that go on the sheet."""
+    installs = explode_items(checked.withColumn("items", items_of_type("items", INSTALL_ITEM)))
+    keys = [*ITEM_ID, "posted_at"]
+    lines = sheet_cells(install_entries(installs, keys), removal_entries(explode_items(checked), keys), keys)
+    return lines.withColumnRenamed("item_no", "nth")
+
+
 def origin_check(requests: DataFrame, registers: DataFrame) -> DataFrame:
     """For each item with an asset number, whether the register valid on that day had it at its origin.
 
