@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siteledger.functions.times import iso_week_start
@@ -89,8 +89,9 @@ def sync(files: DataFrame, output: str) -> DataFrame:
 def _with_known_outcomes(files: DataFrame, before: DataFrame) -> DataFrame:
     """Every file, with a null ``status`` if it must be opened to tell."""
     described = drive.describe_files(files.select("file_path", "modified_at"))
-    newest = described.dropna(subset="branch").groupBy("kind", "branch").agg(F.max(F.struct("taken_on", "file_path")))
-    marked = described.join(newest.toDF("kind", "branch", "newest"), ["kind", "branch"], "left")
+    # A file without a branch is a group of its own, so no group is larger than one branch's snapshots of a kind.
+    rivals = Window.partitionBy("kind", F.coalesce("branch", "file_path"))
+    marked = described.withColumn("newest", F.max(F.struct("taken_on", "file_path")).over(rivals))
     passed_over = F.when(F.col("kind") == "other", "ignored").when(
         F.col("file_path") != F.col("newest.file_path"), "superseded"
     )
@@ -110,7 +111,7 @@ def _sync_kind(to_open: DataFrame, listed: DataFrame, kind: str, output: str) ->
     for name, decoded in _READERS[kind](to_open).items():
         table, file_column = _landed_table(decoded.rows, output, name)
         staying = own.where(F.col("status") == "landed").select(F.col("file_path").alias(file_column))
-        table.upsert(decoded.rows, keys=table.read().select(file_column).distinct().join(staying, file_column, "anti"))
+        table.upsert(decoded.rows, keep=staying)
         landed.append(decoded.rows.select(F.col(file_column).alias("file_path")))
     if kind in _SNAPSHOT_TABLES:
         _dated_files(listed.sparkSession, output, kind).overwrite(own.where(~F.col("status").eqNullSafe("superseded")))

@@ -62,8 +62,11 @@ class StoredTable:
             rows = self._with_blanks(materialize(rows), also)
         self._write(rows, "overwrite", "dynamic")
 
-    def upsert(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
-        """Make ``rows`` the only rows of their keys, and leave no rows for any other key in ``keys``."""
+    def upsert(self, rows: DataFrame, keys: DataFrame | None = None, *, keep: DataFrame | None = None) -> None:
+        """Make ``rows`` the only rows of their keys, and leave no rows for any other key in ``keys``.
+
+        If ``keep`` is given, the stored rows of all keys that it does not list go too.
+        """
         self.recover()
         if not self.exists():
             self.replace_partitions(rows)
@@ -71,15 +74,21 @@ class StoredTable:
         rows = materialize(self._conform(rows))
         key, partition = list(self.key), list(self.partition_by)
         keys = (rows.select(key) if keys is None else rows.select(key).union(keys.select(key))).distinct()
-        stored = self.read()
-        touched = materialize(stack(lookup(stored, keys, key, "semi"), rows).select(partition).distinct())
+        stored = self._with_stays(keys, keep)
+        touched = materialize(
+            stack(stored, rows.withColumn("_stays", F.lit(False)))
+            .groupBy(partition)
+            .agg(F.bool_and("_stays").alias("_all_stay"), F.bool_or("_stays").alias("_some_stay"))
+            .where(~F.col("_all_stay"))
+        )
+        partly_kept, not_kept = touched.where("_some_stay"), touched.where(~F.col("_some_stay"))
+        kept = stored.where("_stays")
         for column in partition:
-            stored = keep_listed(stored, touched, column)
+            kept = keep_listed(kept, partly_kept, column)
         if len(partition) > 1:
-            stored = lookup(stored, touched, partition, "semi")
-        kept = lookup(stored, keys, key, "anti")
+            kept = lookup(kept, partly_kept, partition, "semi")
         # Replacing a partition is not atomic, so its new content is complete elsewhere before that starts.
-        self._staged().overwrite(stack(kept, rows, touched))
+        self._staged().overwrite(stack(kept, self._with_blanks(rows.where(self._is_real()), not_kept)))
         filesystem.write_text(self.spark, self._publishing_flag(), "1")
         self._publish_staged()
 
@@ -105,9 +114,16 @@ class StoredTable:
         partition = list(self.partition_by)
         return stack(rows, partitions.select(partition).join(rows.select(partition).distinct(), partition, "anti"))
 
+    def _with_stays(self, replaced: DataFrame, keep: DataFrame | None) -> DataFrame:
+        """The stored rows, with ``_stays`` true if their key is not replaced and, given ``keep``, is listed there."""
+        key = list(self.key)
+        listed = replaced if keep is None else keep.select(key).distinct().join(replaced, key, "anti")
+        marked = lookup(self.read(), materialize(listed).withColumn("_listed", F.lit(True)), key)
+        stays = F.col("_listed").isNull() if keep is None else F.col("_listed").isNotNull()
+        return marked.withColumn("_stays", stays).drop("_listed")
+
     def _publish_staged(self) -> None:
-        staged = self._staged()._scan()
-        self.replace_partitions(self._with_blanks(staged.where(self._is_real()), staged.where(~self._is_real())))
+        self.replace_partitions(self._staged()._scan())
         filesystem.write_text(self.spark, self._publishing_flag(), "")
 
     def _staged(self) -> StoredTable:
@@ -141,9 +157,9 @@ class KeyedTable:
         """The rows stored now."""
         return self._table.read().drop("bucket")
 
-    def upsert(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
-        """Make ``rows`` the only rows of their keys, and leave no rows for any other key in ``keys``."""
-        self._table.upsert(rows.withColumn("bucket", self._bucket.cast("int")), keys)
+    def upsert(self, rows: DataFrame, keys: DataFrame | None = None, *, keep: DataFrame | None = None) -> None:
+        """Make ``rows`` the only rows of their keys. ``keys`` and ``keep`` are as in ``StoredTable.upsert``."""
+        self._table.upsert(rows.withColumn("bucket", self._bucket.cast("int")), keys, keep=keep)
 
     def merge(self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Upsert ``combine(stored, updates)``, where ``stored`` are the present rows of the updates' keys."""
